@@ -25,7 +25,7 @@ _MARK = " "
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _STRING = r'"[^"]*"'
 # A number outside strings, and everything between it and the number before.
-_NEXT_NUMBER = rf'\G((?:[^"\d-]++|-Infinity|{_STRING})*+)(-?\d[\d.eE+-]*)'
+_NEXT_NUMBER = rf'\G((?:[^"\dNI-]++|{_STRING})*+)(NaN|-?Infinity|-?\d[\d.eE+-]*)'
 
 
 def _hide_escaped_quotes(text: Column) -> Column:

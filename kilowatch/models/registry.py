@@ -1,6 +1,5 @@
 """The table of saved model versions: checking them, choosing the current one and adding more."""
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
@@ -17,8 +16,6 @@ from kilowatch.session import small_table
 from kilowatch.storage.filesystem import exists
 from kilowatch.storage.tables import append_table
 
-log = logging.getLogger(__name__)
-
 MODELS_SCHEMA = (
     "model_id bigint, saved_at timestamp_ntz, feature_names array<string>, "
     f"coefficients array<double>, intercept double, cleaning array<{FIGURES_TYPE}>"
@@ -35,12 +32,12 @@ class Registry:
     usable: tuple[LinearModel, ...]
     rejected: dict[int, str]
 
-    def current(self, kind: str | None = None) -> LinearModel:
-        """The newest usable version, optionally only among `plain` models or `bundle`s."""
+    def current(self, kind: str = "any") -> LinearModel:
+        """The newest usable version of a kind: `plain`, `bundle` or `any`."""
         for model in reversed(self.usable):
-            if kind in (None, model.kind):
+            if kind in ("any", model.kind):
                 return model
-        raise NoModelError(f"no usable {kind or 'load'} model has been saved")
+        raise NoModelError(f"no usable model has been saved (kind: {kind})")
 
     def version(self, model_id: int) -> LinearModel:
         """The usable version with that id."""

@@ -17,8 +17,11 @@ def _read_all(folder) -> dict[str, str]:
 
 def _views_used(sql: str, views: dict[str, str]) -> list[str]:
     """The views that a statement reads, each after those that it reads itself."""
-    names = [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql) if name in views]
-    return list(dict.fromkeys(v for name in names for v in [*_views_used(views[name], views), name]))
+    used = []
+    for name in re.findall(r"\w+", sql):
+        if name in views:
+            used += [*_views_used(views[name], views), name]
+    return list(dict.fromkeys(used))
 
 
 def all_statements() -> dict[str, str]:
@@ -26,6 +29,7 @@ def all_statements() -> dict[str, str]:
     views = _read_all(_SQL / "views")
     statements = {}
     for name, sql in sorted(_read_all(_SQL).items()):
-        shared = ",\n".join(f"{view} AS (\n{views[view]}\n)" for view in _views_used(sql, views))
+        used = _views_used(sql, views)
+        shared = ",\n".join(f"{view} AS MATERIALIZED (\n{views[view]}\n)" for view in used)
         statements[name] = f"WITH {shared}\nSELECT * FROM (\n{sql}\n)" if shared else sql
     return statements

@@ -15,8 +15,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.sql.session.timeZone": "UTC",
         # Streams checkpoint DataFrames in every batch; Spark drops those no longer in use.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Recording a call site for every column operator makes wide plans slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return SparkSession.builder.appName(name).config(map=defaults | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
 @contextmanager

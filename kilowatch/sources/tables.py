@@ -1,6 +1,7 @@
 """Parquet inputs, read at once or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kilowatch.fields import FLAGS, NUMERIC_COLUMNS
 
@@ -37,7 +38,7 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files in a folder, oldest first, passing over files that have expired."""
     reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")

@@ -22,10 +22,11 @@ SESSION_GAP = timedelta(minutes=5)
 # How far one shard of the topic may trail another before its messages miss their session.
 MAX_SHARD_LAG = timedelta(days=1)
 
-_SESSIONS_SCHEMA = (
-    "meter_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
-    "messages bigint, malformed bigint, late bigint"
+_SESSION_FIGURES = (
+    "first_at timestamp_ntz, last_at timestamp_ntz, messages bigint, malformed bigint, late bigint"
 )
+_SESSIONS_SCHEMA = f"meter_id bigint, {_SESSION_FIGURES}"
+_SESSION_STATE = f"meter_id bigint, span struct<a: timestamp, b: timestamp>, {_SESSION_FIGURES}"
 
 # A sketch of 2^14 registers has a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -90,9 +91,11 @@ def publish_open_sessions(spark: SparkSession, output: str, checkpoint: str) ->
     """Store the sessions that were still in the state after the last batch as `open`."""
     if not list_folder(spark, f"{checkpoint}/commits"):
         return
-    state = spark.read.format("statestore").load(checkpoint).select("value.*")
-    columns = StructType.fromDDL(_SESSIONS_SCHEMA).names
-    replace_table(state.drop("session_window").toDF(*columns), f"{output}/open")
+    # The state names its fields after their functions, so the cast renames them by position.
+    layout = StructType.fromDDL(_SESSION_STATE)
+    state = spark.read.format("statestore").load(checkpoint)
+    sessions = state.select(F.col("value").cast(layout).alias("session")).select("session.*")
+    replace_table(sessions.drop("span"), f"{output}/open")
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Starting and stopping streaming queries, and sinks that a replayed batch cannot harm."""
 
 import logging
+import signal
+import threading
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -79,14 +81,48 @@ def finish(query: StreamingQuery) -> None:
         log.warning("%d groups of rows came later than the allowed lag and were left out", dropped)
 
 
+def _last_batch(query: StreamingQuery) -> tuple[int, int] | None:
+    """The id and size of the latest batch that a query reported, which is 0 while it idles."""
+    progress = query.lastProgress
+    return progress and (progress.batchId, progress.numInputRows)
+
+
 def stop_gracefully(query: StreamingQuery) -> None:
     """Let the batch in progress commit, then stop."""
-    last = query.lastProgress
-    while query.isActive and query.status["isTriggerActive"] and query.lastProgress == last:
+    last = _last_batch(query)
+    while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == last:
         time.sleep(0.05)
     query.stop()
 
 
+def run_until_stopped(
+    *queries: StreamingQuery, on_progress: Callable[[], None] = lambda: None
+) -> None:
+    """Wait until all queries end, one fails, or SIGINT or SIGTERM comes; then stop them all.
+
+    `on_progress` is called whenever they have got further, and at the end.
+    """
+    asked_to_stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = [signal.signal(number, lambda *_: asked_to_stop.set()) for number in signals]
+    try:
+        reached = None
+        while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
+            if asked_to_stop.wait(0.5):
+                break
+            if (now := [_last_batch(query) for query in queries]) != reached:
+                reached = now
+                on_progress()
+    finally:
+        for query in queries:
+            stop_gracefully(query)
+        for number, handler in zip(signals, handlers):
+            signal.signal(number, handler)
+    for query in queries:
+        finish(query)
+    on_progress()
+
+
 def write_batch_once(rows: DataFrame, output: str, batch_id: int, file_format: str) -> None:
     """Add a batch to a log, in a folder of its own. What is completely written is never revised."""
     folder = f"{output}/batch_id={batch_id}"
