@@ -4,7 +4,8 @@ Expressions that are repeated for many columns are written as SQL text: one call
 per column instead of one per operator.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,14 @@ def sql_name(name: str) -> str:
 
 def sql_double(value: float | None) -> str:
     """An exact double literal, also for infinities and null."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """What `body` makes of a costly value, which is computed once however often it is used."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

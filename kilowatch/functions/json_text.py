@@ -1,31 +1,48 @@
 """Strict reading of JSON objects with Spark's own parser.
 
-`from_json` alone is too forgiving for meter data: it ignores whatever follows the first value
-and, for a string field, returns `230.1` and `"230.1"` alike. Two cheap rewrites of the text close
-both gaps without leaving the JVM:
+`from_json` alone is too forgiving for meter data: it ignores whatever follows the first value, and
+it reports one wrongly typed field just like a broken text. So a text is read as the content of an
+array, where anything that follows it shows up, and in up to two passes:
 
-* A space goes after every quotation mark that opens or closes a string. Between tokens that
-  changes nothing, but each key and string now begins with a space, which no other value does.
-* The text is wrapped in an array before an end marker. The marker's key has no leading space,
-  so no input can forge it, and it comes second only if the text was exactly one value.
+* Nearly every text is clean, and a single typed pass reads it.
+* Any other is read again as *tokens*. A space is first put after every quotation mark, which
+  changes nothing between values but makes each key and string begin with a space, as no other
+  value does. A token is then that space and the content for a string, null for JSON null or an
+  absent key, and the JSON text for everything else.
 
-A *token* is a value read that way: a space and the content for a string, null for JSON null or
-an absent key, and the JSON text for everything else.
+Only top-level keys count, and of a repeated key the last.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.functions.expressions import sql_name, with_columns_once
-from kilowatch.functions.numbers import present_sql
+from kilowatch.functions.expressions import let, sql_name, with_columns_once
 
 _MARK = " "
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _STRING = r'"[^"]*"'
 # A number outside strings, and everything between it and the number before.
 _NEXT_NUMBER = rf'\G((?:[^"\dNI-]++|{_STRING})*+)(NaN|-?Infinity|-?\d[\d.eE+-]*)'
+# How the parser spells a number that it is asked to read as text.
+_RESPELT_NUMBER = r'^(?:-?\d[\d.E-]*|"NaN"|"-?Infinity")\z'
+
+
+def _fields(keys: Iterable[str], data_type: str) -> list[str]:
+    return [f"{sql_name(key)}: {data_type}" for key in keys]
+
+
+def _struct_type(fields: Iterable[str]) -> str:
+    return f"struct<{', '.join(fields)}>"
+
+
+def _items(text: Column, item_type: str) -> Column:
+    """The array that has the text as its content; null if the parser finds any fault."""
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit("]}"))
+    parsed = F.from_json(wrapped, f"items array<{item_type}>, broken string", _OPTIONS)
+    return let(parsed, lambda found: F.when(found["broken"].isNull(), found["items"]))
 
 
 def _hide_escaped_quotes(text: Column) -> Column:
@@ -35,99 +52,148 @@ def _hide_escaped_quotes(text: Column) -> Column:
 
 
 def _has_foreign_infinity(text: Column) -> Column:
-    """Whether the text uses `+INF`, `-INF` or `+Infinity`, which only Spark takes for numbers."""
-    outside_strings = F.regexp_replace(_hide_escaped_quotes(text), _STRING, "")
-    return (text.contains("INF") | text.contains("+I")) & outside_strings.rlike(r"INF|\+I")
-
-
-def _with_object(df: DataFrame, text: Column, object_type: str, output: str) -> DataFrame:
-    marked = F.replace(_hide_escaped_quotes(text), F.lit('"'), F.lit('"' + _MARK))
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
-    schema = f"items array<{object_type}>, broken string"
-    parsed = F.from_json(F.when(~_has_foreign_infinity(text), wrapped), schema, _OPTIONS)
-    only_item = F.expr(
-        """CASE WHEN _json.broken IS NULL AND get(_json.items, 1)['end'] IS NOT NULL
-           THEN get(_json.items, 0) END"""
-    )
-    return with_columns_once(df, {"_json": parsed}).withColumn(output, only_item).drop("_json")
+    """Whether the text may use `+INF`, `-INF` or `+Infinity`, which are numbers only to Spark."""
+    return text.contains("INF") | text.contains("+I")
 
 
-def with_tokens(df: DataFrame, text: Column, keys: Sequence[str], is_object: str) -> DataFrame:
-    """Add one token column per top-level key, named like it; of a repeated key the last counts.
+def _as_tokens(text: Column, object_type: str) -> Column:
+    """The text's object as a struct or map of tokens; null unless the text is exactly one object.
 
-    The boolean column `is_object` says whether the text holds exactly one JSON object. Where it
-    does not, every token is null.
+    An end marker follows the text. Its key has no leading space, so no input can forge it.
     """
-    fields = [sql_name(_MARK + key) for key in keys]
-    object_type = "struct<" + ", ".join(f"{field}: string" for field in [*fields, "end"]) + ">"
-    tokens = (f"_object.{field} AS {sql_name(key)}" for field, key in zip(fields, keys))
-    return (
-        _with_object(df, text, object_type, "_object")
-        .selectExpr("*", f"_object IS NOT NULL AS {is_object}", *tokens)
-        .drop("_object")
+    plain = _hide_escaped_quotes(text)
+    outside_strings = F.regexp_replace(plain, _STRING, "")
+    is_foreign = _has_foreign_infinity(text) & let(outside_strings, _has_foreign_infinity)
+    marked = F.concat(F.replace(plain, F.lit('"'), F.lit('"' + _MARK)), F.lit(',{"end":""}'))
+    return let(
+        _items(F.when(~is_foreign, marked), object_type),
+        lambda items: F.when(F.get(items, 1)["end"].isNotNull(), F.get(items, 0)),
     )
 
 
-def with_entries(df: DataFrame, text: Column, output: str) -> DataFrame:
-    """Add an array of every distinct top-level `key` with its last `token`; null if no object."""
-    pairs, keys = F.map_entries("_object"), F.map_keys("_object")
-    last_pairs = F.when(F.size(F.array_distinct(keys)) == F.size(keys), pairs).otherwise(
-        F.filter(pairs, lambda p, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), p.key))
+def tokens(text: Column, keys: Sequence[str]) -> Column:
+    """An array with the token of each key; null unless the text is exactly one JSON object."""
+    names = [_MARK + key for key in keys]
+    return let(
+        _as_tokens(text, _struct_type(_fields([*names, "end"], "string"))),
+        lambda found: F.when(found.isNotNull(), _pick(found, names, "string")),
     )
-    entries = F.transform(
-        last_pairs, lambda p: F.struct(string_value(p.key).alias("key"), p.value.alias("token"))
-    )
-    with_object = _with_object(df, text, "map<string, string>", "_object")
-    return with_object.withColumn(output, entries).drop("_object")
 
 
-def number_value(token: str) -> Column:
-    """The named token column's value if it is a finite JSON number, else null."""
-    name = sql_name(token)
-    number = present_sql(f"try_cast({name} AS double)")
-    return F.expr(f"IF(startswith({name}, '{_MARK}'), NULL, {number})")
+def _pick(struct: Column, names: Iterable[str], data_type: str) -> Column:
+    return F.array(*(struct[name] for name in names)).cast(f"array<{data_type}>")
 
 
-def string_value(token: Column) -> Column:
-    """The content of a string token, else null."""
-    return F.when(token.startswith(_MARK), F.substr(token, F.lit(len(_MARK) + 1)))
+def _finite(number: Column) -> Column:
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def is_nested(token: Column) -> Column:
-    """Whether the token is an array or an object."""
-    return token.startswith("[") | token.startswith("{")
+def _number_value(token: Column) -> Column:
+    return F.when(~token.startswith(_MARK), _finite(token.try_cast("double")))
+
+
+def _clean_values(text: Column, numbers: Sequence[str], texts: Sequence[str]) -> Column:
+    """The typed pass. It gives null, for the other pass to decide, wherever there is any doubt."""
+
+    def values(items: Column) -> Column:
+        item = F.get(items, 0)
+        found = F.struct(
+            F.transform(_pick(item, numbers, "double"), _finite).alias("numbers"),
+            _pick(item, texts, "string").alias("texts"),
+        )
+        return F.when((F.size(items) == 1) & item.isNotNull(), found)
+
+    # Without a closing bracket of its own, a text cannot end the array early.
+    is_plain = ~(text.contains("]") | _has_foreign_infinity(text))
+    item_type = _struct_type(_fields(numbers, "double") + _fields(texts, "string"))
+    return let(_items(F.when(is_plain, text), item_type), values)
+
+
+def _parsed_texts(text: Column, keys: Sequence[str]) -> Column:
+    """The keys' values as texts, from a text that is known to be a JSON object."""
+    parsed = F.from_json(text, _struct_type(_fields(keys, "string")))
+    return let(parsed, lambda found: _pick(found, keys, "string"))
+
+
+def _odd_values(text: Column, numbers: Sequence[str], texts: Sequence[str]) -> Column:
+    """What `_clean_values` gives, for any text that is exactly one JSON object."""
 
+    def values(found: Column) -> Column:
+        read = F.transform(found, _number_value).alias("numbers")
+        return F.when(found.isNotNull(), F.struct(read, _parsed_texts(text, texts).alias("texts")))
 
-def is_spelt(token: Column, spellings: Sequence[str]) -> Column:
-    """Whether the token is one of the spellings, as a string or bare."""
-    return token.isin(*spellings, *(_MARK + spelling for spelling in spellings))
+    return let(tokens(text, numbers), values)
 
 
-def kind(token: str) -> Column:
-    """The JSON type of the named token column, with `not_finite` for NaN and infinities."""
-    value = F.col(sql_name(token))
+def with_values(
+    df: DataFrame,
+    text: Column,
+    numbers: Mapping[str, str],
+    texts: Mapping[str, str],
+    is_object: str,
+) -> DataFrame:
+    """Add a column for each entry of `numbers` and `texts`, which map column names to keys.
+
+    A number is null unless it is a finite JSON number. A text is a string's content or any other
+    value's JSON text, and null for JSON null or an absent key. The column `is_object` says whether
+    the row's text is exactly one JSON object; where it is not, all the others are null.
+    """
+    keys = list(numbers.values()), list(texts.values())
+    found = let(text, lambda own: F.coalesce(_clean_values(own, *keys), _odd_values(own, *keys)))
+    columns = (
+        f"get(_object.{part}, {position}) AS {sql_name(name)}"
+        for part, names in (("numbers", numbers), ("texts", texts))
+        for position, name in enumerate(names)
+    )
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_MARK), "string")
-        .when(value.startswith("["), "array")
-        .when(value.startswith("{"), "object")
-        .when(value.isin("true", "false"), "boolean")
-        .when(number_value(token).isNotNull(), "number")
-        .otherwise("not_finite")
+        with_columns_once(df, {"_object": found})
+        .selectExpr("*", f"_object IS NOT NULL AS {is_object}", *columns)
+        .drop("_object")
     )
 
 
-def written_value(text: Column, key: str) -> Column:
-    """A string's content, or any other value's JSON text, for a key given to `with_tokens`.
+def as_written(value: Column, text: Column, key: str) -> Column:
+    """A text from `with_values` with the parser's respelling of a number (`1.50` as `1.5`) undone.
 
-    The parser respells numbers (`1.50` as `1.5`), so a text with a number under the key is read
-    once more, with its numbers in quotation marks.
+    Only where the value may be a number is the object read once more, with its numbers quoted.
     """
-    token = F.col(sql_name(key))
     quoted_numbers = F.regexp_replace(_hide_escaped_quotes(text), _NEXT_NUMBER, '$1"$2"')
-    source = F.when(is_nested(token), text).otherwise(quoted_numbers)
+    written = F.get(_parsed_texts(quoted_numbers, [key]), 0)
+    return F.when(value.rlike(_RESPELT_NUMBER), written).otherwise(value)
+
+
+def entries(text: Column) -> Column:
+    """An array of every distinct `key` with its `token`; null unless the text is a JSON object."""
+
+    def last_pairs(found: Column) -> Column:
+        pairs, keys = F.map_entries(found), F.map_keys(found)
+
+        def is_last(pair: Column, position: Column) -> Column:
+            return ~F.array_contains(F.slice(keys, position + 2, F.size(keys)), pair["key"])
+
+        has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+        return F.when(has_repeats, F.filter(pairs, is_last)).otherwise(pairs)
+
+    def entry(pair: Column) -> Column:
+        key = F.substr(pair["key"], F.lit(len(_MARK) + 1))
+        return F.struct(key.alias("key"), pair["value"].alias("token"))
+
+    return F.transform(let(_as_tokens(text, "map<string, string>"), last_pairs), entry)
+
+
+def is_nested(token: Column) -> Column:
+    """Whether the token is an array or an object."""
+    return token.startswith("[") | token.startswith("{")
+
+
+def kind(token: Column) -> Column:
+    """The token's JSON type, with `not_finite` for NaN and infinities."""
     return (
-        F.when(token.startswith(_MARK), string_value(token))
-        .when(token.isNull() | token.isin("true", "false"), token)
-        .otherwise(F.from_json(source, f"{sql_name(key)} string")[key])
+        F.when(token.isNull(), "null")
+        .when(token.startswith(_MARK), "string")
+        .when(token.startswith("["), "array")
+        .when(token.startswith("{"), "object")
+        .when(token.isin("true", "false"), "boolean")
+        .when(F.abs(token.try_cast("double")) < math.inf, "number")
+        .otherwise("not_finite")
     )

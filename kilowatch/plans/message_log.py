@@ -1,16 +1,17 @@
 """Batch jobs on the stored message log: decoding, audits, and replay of the archive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.fields import FEATURES, FLAGS, MEASURES, SET_FLAG_SPELLINGS, TIME_FIELD, WIRE_NAMES
 from kilowatch.functions import json_text
+from kilowatch.functions.expressions import with_columns_once
 from kilowatch.functions.numbers import count_missing, present
 from kilowatch.functions.times import SECOND, iso_text, period_name, slot_number
 from kilowatch.operators.reshape import one_row_per
 from kilowatch.operators.sequences import SEGMENT, Sequences
 from kilowatch.sources.archive import without_repeats
-from kilowatch.sources.messages import decode, payload_text, with_outcome, with_payload_tokens
+from kilowatch.sources.messages import check, decode, payload_text, with_outcome
 from kilowatch.storage.scratch import checkpointed
 from kilowatch.storage.tables import replace_table
 
@@ -44,13 +45,13 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     expected = [TIME_FIELD, *(WIRE_NAMES[name] for name in FEATURES)]
     fields = F.array_union("entries.key", F.lit(expected))
     pairs = F.arrays_zip(fields.alias("field"), F.col("entries").alias("entry"))
+    kind = F.when(F.isnull("entry"), "absent").otherwise(json_text.kind(F.col("entry.token")))
     return (
-        json_text.with_entries(messages, payload_text(), "entries")
+        with_columns_once(messages, {"entries": json_text.entries(payload_text())})
         .select("meter_id", "received_at", F.inline(pairs))
-        .withColumn("token", F.col("entry.token"))
-        .withColumn("kind", F.when(F.isnull("entry"), "absent").otherwise(json_text.kind("token")))
-        .groupBy("field", "kind", F.col("field").isin(expected).alias("expected"))
+        .groupBy("field", kind.alias("kind"))
         .agg(
+            F.col("field").isin(expected).alias("expected"),
             F.count("*").alias("messages"),
             F.count_distinct("meter_id").alias("meters"),
             F.min("received_at").alias("first_received_at"),
@@ -58,20 +59,27 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+def _spelling(flag: str) -> Column:
+    """How a message spells a flag that `json_text.with_values` has read as a text."""
+    value, key = F.col(flag), WIRE_NAMES[flag]
+    # A string may begin with a bracket too; only the token tells it from an array or an object.
+    token = F.get(json_text.tokens(payload_text(), [key]), 0)
+    return (
+        F.when(value.isNull(), "(none)")
+        .when(json_text.is_nested(value) & json_text.is_nested(token), "(nested)")
+        .otherwise(json_text.as_written(value, payload_text(), key))
+    )
+
+
 def audit_flag_spellings(messages: DataFrame) -> DataFrame:
     """Count how each flag is spelt. A `suspect` spelling looks set but is decoded as unset."""
     keys = {name: WIRE_NAMES[name] for name in FLAGS}
-    spellings = {
-        name: F.when(F.col(key).isNull(), "(none)")
-        .when(json_text.is_nested(F.col(key)), "(nested)")
-        .otherwise(json_text.written_value(payload_text(), key))
-        for name, key in keys.items()
-    }
-    tokens = with_payload_tokens(messages, list(keys.values())).where("well_formed")
+    flags = json_text.with_values(messages, payload_text(), {}, keys, "well_formed")
+    spellings = {name: _spelling(name) for name in FLAGS}
     is_set = F.col("spelling").isin(*SET_FLAG_SPELLINGS)
     looks_set = F.lower(F.trim("spelling")).isin(*_SET_LOOKALIKES)
     return (
-        one_row_per(tokens, spellings, "flag", "spelling")
+        one_row_per(flags.where("well_formed"), spellings, "flag", "spelling")
         .groupBy("flag", "spelling")
         .agg(F.count("*").alias("messages"), F.count_distinct("meter_id").alias("meters"))
         .withColumns({"decoded": is_set.cast("double"), "suspect": looks_set & ~is_set})
@@ -90,7 +98,7 @@ def landing_batches(
 
     A batch's `file_name` comes from the second of its latest message, so names can clash.
     """
-    landed = with_payload_tokens(messages).where("well_formed")
+    landed = check(messages).where("well_formed")
     sizes = landed.selectExpr("shard_id", "shard_offset", "received_at", "length(payload) AS bytes")
     segments = checkpointed(_with_offset_segments(sizes, segment_offsets))
     last_second = slot_number(F.max("received_at"), SECOND)

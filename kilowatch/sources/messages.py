@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.fields import FEATURES, FLAGS, SET_FLAG_SPELLINGS, TIME_FIELD, WIRE_NAMES
+from kilowatch.fields import FEATURES, FLAGS, SET_FLAG_SPELLINGS, WIRE_NAMES
 from kilowatch.functions import json_text
-from kilowatch.functions.expressions import with_columns_once
-from kilowatch.functions.times import parse_time
+from kilowatch.functions.expressions import sql_name
+from kilowatch.sources.json_readings import with_reading
 
 ARRIVAL_ORDER = ("received_at", "message_id")
 QUARANTINED = "quarantined"
@@ -32,16 +32,9 @@ def malformed_reason() -> Column:
     )
 
 
-def with_payload_tokens(messages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add `well_formed` and the JSON token of each key."""
-    return json_text.with_tokens(messages, payload_text(), keys, "well_formed")
-
-
-def _feature(name: str) -> Column:
-    if name not in FLAGS:
-        return json_text.number_value(WIRE_NAMES[name])
-    is_set = json_text.is_spelt(F.col(WIRE_NAMES[name]), SET_FLAG_SPELLINGS)
-    return F.when(is_set, 1.0).otherwise(0.0)
+def check(messages: DataFrame) -> DataFrame:
+    """Add only `well_formed`."""
+    return json_text.with_values(messages, payload_text(), {}, {}, "well_formed")
 
 
 def decode(messages: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -50,13 +43,11 @@ def decode(messages: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame
     `read_at` is null for an invalid time and a measure is null unless it is a finite JSON number.
     A flag is 1.0 for one of the accepted spellings and 0.0 otherwise.
     """
-    keys = [TIME_FIELD, *(WIRE_NAMES[name] for name in features)]
-    values = {name: _feature(name) for name in features}
-    values["read_at"] = parse_time(json_text.string_value(F.col(TIME_FIELD)))
-    return (
-        with_columns_once(with_payload_tokens(messages, keys), values)
-        .withColumn("timestamp_text", json_text.written_value(payload_text(), TIME_FIELD))
-        .drop(*keys)
+    measures = {name: WIRE_NAMES[name] for name in features if name not in FLAGS}
+    flags = {name: WIRE_NAMES[name] for name in features if name in FLAGS}
+    found = with_reading(messages, payload_text(), measures, flags, "well_formed")
+    return found.withColumns(
+        {name: F.when(F.col(name).isin(*SET_FLAG_SPELLINGS), 1.0).otherwise(0.0) for name in flags}
     )
 
 
@@ -72,12 +63,14 @@ def with_outcome(decoded: DataFrame, accepted: str, columns: Sequence[Column | s
     `quarantined` with a `reason` and its original `payload`. Both keep their ids and
     `received_at`.
     """
-    is_accepted = F.col("well_formed")
-    routed = decoded.select(
-        F.struct("message_id", "meter_id", "received_at").alias("ids"),
-        F.when(is_accepted, F.struct(*columns)).alias("accepted"),
-        malformed_reason().alias("reason"),
-        F.when(~is_accepted, F.col("payload")).alias("payload"),
-        F.when(is_accepted, accepted).otherwise(QUARANTINED).alias("outcome"),
+    ids = ["message_id", "meter_id", "received_at"]
+    kept = [*ids, "well_formed", "payload", malformed_reason().alias("reason")]
+    shaped = decoded.select(*kept, *columns)
+    given = map(sql_name, shaped.columns[len(kept) :])
+    return shaped.selectExpr(
+        *ids,
+        *(f"IF(well_formed, {name}, NULL) AS {name}" for name in given),
+        "reason",
+        "IF(well_formed, NULL, payload) AS payload",
+        f"IF(well_formed, '{accepted}', '{QUARANTINED}') AS outcome",
     )
-    return routed.select("ids.*", "accepted.*", "reason", "payload", "outcome")

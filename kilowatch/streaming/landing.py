@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilowatch.sources.messages import QUARANTINED, payload_text, with_outcome, with_payload_tokens
+from kilowatch.sources.messages import QUARANTINED, check, payload_text, with_outcome
 from kilowatch.streaming.json_log import read_outcome, start_json_log
 
 LANDED = "landed"
@@ -25,7 +25,7 @@ def start_landing(
     messages, and a last, smaller one is written too.
     """
     line = F.replace(F.replace(payload_text(), F.lit("\r")), F.lit("\n")).alias("line")
-    routed = with_outcome(with_payload_tokens(messages), LANDED, [line])
+    routed = with_outcome(check(messages), LANDED, [line])
     return start_json_log(routed, landing, checkpoint, interval, lines_per_file)
 
 
