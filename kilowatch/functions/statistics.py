@@ -4,7 +4,7 @@ Merging partial variances leaves a residue near 1e-30 for a constant column, so
 varies is always decided by its minimum and maximum.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from kilowatch.functions.expressions import sql_name
@@ -24,6 +24,25 @@ def summary(name: str) -> Column:
     )
 
 
+def pooled(
+    rows: Column, mean: Column, variance: Column, window: WindowSpec | None = None
+) -> tuple[Column, Column, Column]:
+    """The count, mean and sample deviation of the values behind some summaries of them.
+
+    Each summary stands for `rows` values of that mean and population variance. The spread between
+    summaries comes from covariances, which keep their precision where sums of squares cancel.
+    """
+
+    def over(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
+    count = over(F.sum(rows))
+    center = over(F.sum(rows * mean)) / count
+    between = over(F.covar_pop(rows * mean, mean)) - center * over(F.covar_pop(rows, mean))
+    squares = over(F.sum(rows * variance)) + over(F.count("*")) * F.greatest(between, F.lit(0.0))
+    return count, center, F.sqrt(F.try_divide(squares, count - 1))
+
+
 def pearson(first: str, second: str, *, nulls_as_zero: bool = False) -> Column:
     """The Pearson correlation; null unless both sides vary.
 

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from kilowatch.errors import ModelError
 from kilowatch.fields import FEATURES, LABEL
-from kilowatch.functions.expressions import sql_double, sql_name
-from kilowatch.functions.numbers import present_sql
+from kilowatch.functions.expressions import sql_double
 from kilowatch.operators.cleaning import Figures
 
-FIGURES_TYPE = "struct<fill: double, low: double, high: double, center: double, spread: double>"
+_TERM_PARTS = ("fill", "low", "high", "center", "weight")
 
 
 def weighted_sum_sql(intercept: float, coefficients: Sequence[float], terms: Sequence[str]) -> str:
@@ -68,7 +67,9 @@ class LinearModel:
 
     def capped_features(self) -> Column:
         """How many of a row's features lie strictly outside their limits after filling."""
-        outside = (self.figures(name).is_outside_sql(name) for name in self.features)
+        if self.cleaning is None:
+            return F.lit(0)
+        outside = (self.cleaning[name].is_outside_sql(name) for name in self.features)
         return F.expr(" + ".join(f"int({test})" for test in outside))
 
     def id_column(self) -> Column:
@@ -76,29 +77,33 @@ class LinearModel:
         return F.lit(self.model_id).cast("bigint").alias("model_id")
 
 
+def _flat_figures(model: LinearModel) -> dict[str, float]:
+    """A model as named numbers, with the scaling of features and label folded into the weights."""
+    label = model.figures(LABEL)
+    flat = {"intercept": model.intercept * label.spread + label.center}
+    for name, coefficient in zip(FEATURES, model.coefficients, strict=True):
+        own = model.figures(name)
+        numbers = own.fill, own.low, own.high, own.center, coefficient / own.spread * label.spread
+        flat |= {f"{name}_{part}": number for part, number in zip(_TERM_PARTS, numbers)}
+    return flat
+
+
 def as_array(models: Sequence[LinearModel]) -> Column:
     """Models of the standard features as one constant array, so that rows can choose among them."""
-    names = (*FEATURES, LABEL)
-    values = [
-        {"model_id": m.model_id, "intercept": m.intercept, "coefficients": m.coefficients}
-        | {name: asdict(m.figures(name)) for name in names}
-        for m in models
-    ]
-    figures = ", ".join(f"{name}: {FIGURES_TYPE}" for name in names)
-    fields = f"model_id: bigint, intercept: double, coefficients: array<double>, {figures}"
-    return F.from_json(F.lit(json.dumps(values)), f"array<struct<{fields}>>")
+    values = [{"model_id": model.model_id} | _flat_figures(model) for model in models]
+    terms = ", ".join(f"{name}_{part}: double" for name in FEATURES for part in _TERM_PARTS)
+    schema = f"array<struct<model_id: bigint, intercept: double, {terms}>>"
+    return F.from_json(F.lit(json.dumps(values)), schema)
 
 
 def prediction_of(model: str) -> Column:
     """The prediction of the `as_array` element in the named column; null where that is null.
 
-    Its size does not depend on the number of models.
+    Missing features must be null. The expression's size does not depend on the number of models.
     """
 
-    def term(position: int, name: str) -> str:
-        f = f"{model}.{name}"
-        capped = f"least(greatest({present_sql(sql_name(name), f'{f}.fill')}, {f}.low), {f}.high)"
-        return f"{model}.coefficients[{position}] * (({capped} - {f}.center) / {f}.spread)"
+    def term(name: str) -> str:
+        fill, low, high, center, weight = (f"{model}.{name}_{part}" for part in _TERM_PARTS)
+        return f"{weight} * (least(greatest(coalesce({name}, {fill}), {low}), {high}) - {center})"
 
-    scaled = " + ".join([f"{model}.intercept", *(term(*entry) for entry in enumerate(FEATURES))])
-    return F.expr(f"({scaled}) * {model}.{LABEL}.spread + {model}.{LABEL}.center")
+    return F.expr(" + ".join([f"{model}.intercept", *map(term, FEATURES)]))

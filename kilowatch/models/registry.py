@@ -10,7 +10,7 @@ from pyspark.sql import Row, SparkSession
 
 from kilowatch.errors import ModelError, NoModelError
 from kilowatch.fields import FEATURES, LABEL, WIRE_NAMES
-from kilowatch.models.linear import FIGURES_TYPE, LinearModel
+from kilowatch.models.linear import LinearModel
 from kilowatch.operators.cleaning import Figures
 from kilowatch.session import small_table
 from kilowatch.storage.filesystem import exists
@@ -18,7 +18,8 @@ from kilowatch.storage.tables import append_table
 
 MODELS_SCHEMA = (
     "model_id bigint, saved_at timestamp_ntz, feature_names array<string>, "
-    f"coefficients array<double>, intercept double, cleaning array<{FIGURES_TYPE}>"
+    "coefficients array<double>, intercept double, cleaning "
+    "array<struct<fill: double, low: double, high: double, center: double, spread: double>>"
 )
 
 # Versions are held in memory, so a table with more than this is refused rather than loaded.

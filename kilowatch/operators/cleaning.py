@@ -9,7 +9,7 @@ import sys
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
@@ -49,7 +49,8 @@ class Figures:
 
     def cleaned_sql(self, name: str) -> str:
         """SQL for the filled, capped and scaled column."""
-        return f"(({self.capped_sql(name)} - {sql_double(self.center)}) / {sql_double(self.spread)})"
+        center, spread = sql_double(self.center), sql_double(self.spread)
+        return f"(({self.capped_sql(name)} - {center}) / {spread})"
 
 
 @dataclass(frozen=True)
@@ -75,46 +76,47 @@ def cleanable_columns(df: DataFrame) -> list[str]:
 
 
 def _limits(df: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Per key, a struct for each column with `fill`, `low`, `high`, `varies` and `missing`."""
+    """Per key, `limits`: each column's `fill`, `low`, `high`, `varies` and `missing` count."""
 
-    def moments(name: str) -> Column:
-        x = sql_name(name)
-        return F.expr(
-            f"""struct(count({x}) AS n, avg({x}) AS mean, var_pop({x}) AS variance,
-                       min({x}) AS least, min({x}) < max({x}) AS varies) AS {x}"""
-        )
-
-    def limits(name: str) -> str:
+    def summary(name: str) -> str:
         x = sql_name(name)
         is_integral = isinstance(df.schema[name].dataType, IntegralType)
-        fill = f"double(bigint({x}.mean))" if is_integral else f"{x}.mean"
-        missing = f"({KEY_ROWS} - {x}.n)"
+        fill = f"double(bigint(avg({x})))" if is_integral else f"avg({x})"
+        return f"""struct(count({x}) AS n, avg({x}) AS mean, var_pop({x}) AS variance,
+            {fill} AS fill, double(min({x})) AS least, min({x}) < max({x}) AS varies)"""
+
+    def limits(found: Column) -> Column:
         # The filled column is the present values pooled with `missing` copies of the fill.
-        mean = f"({x}.mean + ({fill} - {x}.mean) * {missing} / {KEY_ROWS})"
-        squares = f"{x}.n * ({x}.variance + pow({fill} - {x}.mean, 2) * {missing} / {KEY_ROWS})"
-        reach = f"{sql_double(SIGMAS)} * sqrt(try_divide({squares}, {KEY_ROWS} - 1))"
-        return f"""struct(IF({x}.varies, {fill}, {x}.least) AS fill,
-                          IF({x}.varies, {mean} - {reach}, {x}.least) AS low,
-                          IF({x}.varies, {mean} + {reach}, {x}.least) AS high,
-                          {x}.varies AS varies, {missing} AS missing) AS {x}"""
+        rows = F.col(KEY_ROWS)
+        missing, shift = rows - found["n"], found["fill"] - found["mean"]
+        mean = found["mean"] + shift * missing / rows
+        squares = found["n"] * (found["variance"] + shift * shift * missing / rows)
+        reach = SIGMAS * F.sqrt(F.try_divide(squares, rows - 1))
+        figures = {"fill": found["fill"], "low": mean - reach, "high": mean + reach}
+        varies = found["varies"]
+        return F.struct(
+            *(F.when(varies, v).otherwise(found["least"]).alias(k) for k, v in figures.items()),
+            varies.alias("varies"),
+            missing.alias("missing"),
+        )
 
+    summaries = F.expr(f"array({', '.join(map(summary, names))}) AS summaries")
     return (
         missing_as_null(df, names)
         .groupBy(*keys)
-        .agg(F.count("*").alias(KEY_ROWS), *map(moments, names))
-        .selectExpr(*keys, KEY_ROWS, *map(limits, names))
+        .agg(F.count("*").alias(KEY_ROWS), summaries)
+        .select(*keys, KEY_ROWS, F.transform("summaries", limits).alias("limits"))
     )
 
 
 def fit_limits(df: DataFrame, names: Sequence[str]) -> dict[str, ColumnFit]:
     """Fit the fill and the cap limits in one pass. An integer column's fill is truncated."""
-    row = _limits(df, names).first()
 
-    def column_fit(found) -> ColumnFit:
+    def column_fit(found: Row) -> ColumnFit:
         figures = None if found.fill is None else Figures(found.fill, found.low, found.high)
         return ColumnFit(figures, bool(found.varies), found.missing)
 
-    return {name: column_fit(row[name]) for name in names}
+    return dict(zip(names, map(column_fit, _limits(df, names).first().limits), strict=True))
 
 
 def fit_cleaning(df: DataFrame, names: Sequence[str]) -> dict[str, ColumnFit]:
@@ -219,7 +221,8 @@ def clean_per_key(
         return Lookup(per_key, [key], broadcast_bytes)
 
     def capped(x: str) -> str:
-        return _limited(present_sql(x, f"_limits.{x}.fill"), f"_limits.{x}.low", f"_limits.{x}.high")
+        fill, low, high = (f"_limits.{x}.{figure}" for figure in ("fill", "low", "high"))
+        return _limited(present_sql(x, fill), low, high)
 
     def scale(x: str) -> str:
         return f"struct(avg({x}) AS center, stddev_samp({x}) AS spread) AS {x}"
@@ -228,7 +231,8 @@ def clean_per_key(
         z_score = f"try_divide({capped(x)} - _scales.{x}.center, _scales.{x}.spread)"
         return F.expr(f"CASE _limits.{x}.varies WHEN true THEN {z_score} WHEN false THEN 0D END")
 
-    packed = f"struct({', '.join(columns)}) AS _limits"
+    by_name = ", ".join(f"limits[{position}] AS {x}" for position, x in enumerate(columns))
+    packed = f"struct({by_name}) AS _limits"
     limits = lookup(_limits(rows, names, [key]).selectExpr(key, KEY_ROWS, packed))
     scales = (
         limits.join_to(rows)

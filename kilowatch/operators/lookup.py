@@ -4,7 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StructType,
+    TimestampNTZType,
+)
 
 from kilowatch.storage.scratch import checkpointed
 
@@ -21,7 +28,7 @@ def _row_bytes(data_type: DataType) -> int:
     """An upper bound on the size of a value, which only fixed-width types have."""
     if isinstance(data_type, StructType):
         return 16 + sum(_row_bytes(field.dataType) for field in data_type)
-    if isinstance(data_type, NumericType | BooleanType | DateType):
+    if isinstance(data_type, NumericType | BooleanType | DateType | TimestampNTZType):
         return 8
     raise TypeError(f"a lookup table cannot hold {data_type.simpleString()}: it has no fixed size")
 

@@ -78,6 +78,12 @@ class Moments:
         norm = np.where(self.varies, np.sqrt(self.scatter.diagonal()), np.nan)
         return self.scatter / np.outer(norm, norm)
 
+    def scaled(self, center: np.ndarray, spread: np.ndarray) -> "Moments":
+        """The moments of the same rows, less `center` and divided by a positive `spread`."""
+        mean, least, greatest = (np.array([self.mean, self.least, self.greatest]) - center) / spread
+        scatter = self.scatter / np.outer(spread, spread)
+        return Moments(self.rows, self.weight, mean, scatter, least, greatest)
+
     def pack(self) -> list[float]:
         """The moments as one flat list, for an `array<double>` column."""
         head = [len(self.mean), self.rows, self.weight]

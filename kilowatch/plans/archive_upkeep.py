@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.fields import NUMERIC_COLUMNS, READING_INTERVAL
 from kilowatch.functions.numbers import all_present, missing_as_null
+from kilowatch.functions.statistics import pooled
 from kilowatch.functions.times import HOUR, micros, micros_between, period_name, slot_number
 from kilowatch.operators.cleaning import SIGMAS
 from kilowatch.operators.latest import keep_last
@@ -113,32 +114,28 @@ def trailing_anomalies(readings: DataFrame, hours: int = 24, min_values: int = 2
         .withColumn("hour", slot_number(F.col("read_at"), HOUR))
     )
     hourly = loads.groupBy("meter_id", "hour").agg(
-        F.expr(
-            """struct(count(*) AS n, avg(power_kw) AS mean, var_pop(power_kw) AS variance,
-                      min(power_kw) AS least, max(power_kw) AS greatest) AS own"""
-        )
+        F.count("*").alias("rows"),
+        F.avg("power_kw").alias("mean"),
+        F.var_pop("power_kw").alias("variance"),
+        F.min("power_kw").alias("least"),
+        F.max("power_kw").alias("greatest"),
     )
     before = Window.partitionBy("meter_id").orderBy("hour").rangeBetween(-hours, -1)
+    names = ("baseline_count", "baseline_mean", "baseline_stddev")
+    baseline = pooled(F.col("rows"), F.col("mean"), F.col("variance"), before)
+    varies = F.min("least").over(before) < F.max("greatest").over(before)
 
-    def total(term: str) -> str:
-        return f"aggregate(past, 0D, (sum, h) -> sum + {term})"
-
-    def is_outlier(value: str) -> str:
-        return f"abs(try_divide({value} - baseline_mean, baseline_stddev)) > {SIGMAS}"
+    def z_score(value: str) -> Column:
+        return F.expr(f"try_divide({value} - baseline_mean, baseline_stddev)")
 
-    squares = total("h.n * (h.variance + pow(h.mean - baseline_mean, 2))")
     suspects = (
-        hourly.withColumn("past", F.collect_list("own").over(before))
-        .withColumn("baseline_count", F.expr(f"bigint({total('h.n')})"))
-        .where(f"baseline_count >= {min_values} AND array_min(past.least) < array_max(past.greatest)")
-        .withColumn("baseline_mean", F.expr(f"try_divide({total('h.n * h.mean')}, baseline_count)"))
-        .withColumn("baseline_stddev", F.expr(f"sqrt(try_divide({squares}, baseline_count - 1))"))
-        .where(f"{is_outlier('own.least')} OR {is_outlier('own.greatest')}")
-        .drop("own", "past")
+        hourly.withColumns(dict(zip(names, baseline), varies=varies))
+        .where(f"varies AND baseline_count >= {min_values}")
+        .where((z_score("least") < -SIGMAS) | (z_score("greatest") > SIGMAS))
     )
     return (
         loads.join(suspects, ["meter_id", "hour"])
-        .where(is_outlier("power_kw"))
-        .select("reading_id", "meter_id", "read_at", "power_kw", *suspects.columns[2:])
-        .withColumn("z", F.expr("(power_kw - baseline_mean) / baseline_stddev"))
+        .select("reading_id", "meter_id", "read_at", "power_kw", *names)
+        .withColumn("z", z_score("power_kw"))
+        .where(F.abs("z") > SIGMAS)
     )

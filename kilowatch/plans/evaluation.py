@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.fields import ALERT_THRESHOLD_KW, FEATURES, LABEL
 from kilowatch.functions.expressions import sql_double, with_columns_once
-from kilowatch.functions.numbers import all_present, count_missing, present
+from kilowatch.functions.numbers import all_present, count_missing, missing_as_null, present
 from kilowatch.functions.statistics import r_squared, rmse
 from kilowatch.functions.times import calendar_buckets, period_name
 from kilowatch.models.linear import LinearModel, as_array, prediction_of
@@ -51,7 +51,7 @@ def backfill(readings: DataFrame, model: LinearModel, output: str) -> DataFrame:
 def compare_models(readings: DataFrame, registry: Registry) -> DataFrame:
     """Every saved version's `kind` and, if usable, its errors on the labelled rows, in one pass."""
     errors = (
-        _labelled(readings)
+        missing_as_null(_labelled(readings), FEATURES)
         .select(*FEATURES, LABEL, F.explode(as_array(registry.usable)).alias("model"))
         .select("model.model_id", LABEL, (F.col(LABEL) - prediction_of("model")).alias("error"))
         .groupBy("model_id")

@@ -1,18 +1,19 @@
 """Descriptive statistics of readings, for the fleet or per meter. Missing values are left out."""
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kilowatch.fields import ALERT_THRESHOLD_KW, LABEL, LOAD_FACTORS, MEASURES, NUMERIC_COLUMNS
 from kilowatch.functions.expressions import sql_double
 from kilowatch.functions.numbers import all_present, missing_as_null
-from kilowatch.functions.statistics import pearson, summary
+from kilowatch.functions.statistics import pearson, pooled, summary
 from kilowatch.operators.cleaning import SIGMAS
-from kilowatch.operators.moments import Moments, collect_grouped, collect_moments
+from kilowatch.operators.moments import Moments, collect_moments
 from kilowatch.operators.ranks import average_ranks
 from kilowatch.operators.reshape import aggregate_each, numbered_cells
 from kilowatch.session import small_table
@@ -108,13 +109,25 @@ def suggest_thresholds(readings: DataFrame, min_rows: int = 30) -> DataFrame:
     )
 
 
-def _sigma_limits(values: Moments) -> tuple[float, float, float, float]:
-    """Mean, sample deviation, low and high limit of one column whose weights are counts."""
-    if not values.varies[0]:
-        only = float(values.least[0])
-        return only, 0.0, only, only
-    mean, deviation = float(values.mean[0]), math.sqrt(values.scatter[0, 0] / (values.weight - 1))
-    return mean, deviation, mean - SIGMAS * deviation, mean + SIGMAS * deviation
+def _sigma_limits(counts: DataFrame, ranges: Mapping[int, tuple[float, float]]) -> dict[int, Row]:
+    """For each column `position`, a summary of its values within a range, with their limits."""
+    bounds = (f"{at}, array({sql_double(a)}, {sql_double(b)})" for at, (a, b) in ranges.items())
+    kept, mean, deviation = pooled(F.col("count"), F.col("value"), F.lit(0.0))
+    least, greatest = F.min("value"), F.max("value")
+    summaries = (
+        counts.withColumn("bounds", F.expr(f"map({', '.join(bounds)})[position]"))
+        .where("value BETWEEN bounds[0] AND bounds[1]")
+        .groupBy("position")
+        .agg(
+            kept.alias("kept"),
+            F.when(least < greatest, mean).otherwise(least).alias("mean"),
+            F.when(least < greatest, deviation).otherwise(0.0).alias("stddev"),
+            least.alias("least"),
+            greatest.alias("greatest"),
+        )
+        .selectExpr("*", f"mean - {SIGMAS} * stddev AS low", f"mean + {SIGMAS} * stddev AS high")
+    )
+    return {row.position: row for row in summaries.collect()}
 
 
 def iterated_limits(
@@ -126,32 +139,24 @@ def iterated_limits(
     """
     cells = numbered_cells(readings, names).where(all_present(["value"]))
     counts = checkpointed(cells.groupBy("position", "value").count())
-
-    def measure(ranges: dict[int, tuple[float, float]]) -> dict[int, Moments]:
-        within = " OR ".join(
-            f"position = {position} AND value BETWEEN {sql_double(low)} AND {sql_double(high)}"
-            for position, (low, high) in ranges.items()
-        )
-        return collect_grouped(counts.where(within), ["value"], F.col("position"), F.col("count"))
-
-    whole = measure(dict.fromkeys(range(len(names)), (-math.inf, math.inf)))
-    kept, trims = dict(whole), dict.fromkeys(whole, 0)
+    whole = _sigma_limits(counts, dict.fromkeys(range(len(names)), (-math.inf, math.inf)))
+    left, trims = dict(whole), Counter()
     for _ in range(max_trims):
-        narrower = {}
-        for position, values in kept.items():
-            *_, low, high = _sigma_limits(values)
-            if values.least[0] < low or values.greatest[0] > high:
-                narrower[position] = max(low, values.least[0]), min(high, values.greatest[0])
-                trims[position] += 1
+        narrower = {
+            position: (max(found.low, found.least), min(found.high, found.greatest))
+            for position, found in left.items()
+            if found.least < found.low or found.greatest > found.high
+        }
         if not narrower:
             break
-        kept |= measure(narrower)
+        trims.update(narrower.keys())
+        left |= _sigma_limits(counts, narrower)
 
     def row(position: int, name: str) -> tuple:
-        if position not in kept:
+        if (found := left.get(position)) is None:
             return name, 0, 0, 0, None, None, None, None
-        left, before = int(kept[position].weight), int(whole[position].weight)
-        return name, trims[position], left, before - left, *_sigma_limits(kept[position])
+        counted = trims[position], found.kept, whole[position].kept - found.kept
+        return name, *counted, found.mean, found.stddev, found.low, found.high
 
     schema = (
         "column_name string, rounds int, kept_values bigint, removed_values bigint, "

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.errors import InputError, TooFewRowsError
-from kilowatch.fields import FEATURES, LABEL, LABEL_CANDIDATES
+from kilowatch.fields import LABEL, LABEL_CANDIDATES, NUMERIC_COLUMNS
 from kilowatch.functions.expressions import sql_name
 from kilowatch.functions.numbers import present_sql
 from kilowatch.functions.statistics import r_squared, rmse
@@ -19,7 +20,6 @@ from kilowatch.models.solvers import MIN_TRAINING_ROWS, PENALTY, ridge
 from kilowatch.operators import cleaning
 from kilowatch.operators.moments import collect_moments
 from kilowatch.operators.split import SEED, is_held_out
-from kilowatch.plans.preparation import clean_readings
 from kilowatch.session import small_table
 from kilowatch.sources.csv_files import CsvInput
 from kilowatch.storage.scratch import cached
@@ -94,13 +94,24 @@ def train_on_csv(
 
 
 def fit_archive(readings: DataFrame, penalty: float = PENALTY) -> tuple[LinearModel, float]:
-    """The ridge bundle of all the readings, and its RMSE on them in z-units. Takes three passes."""
-    cleaned, fits = clean_readings(readings)
-    moments = collect_moments(cleaned, [*FEATURES, LABEL])
-    if moments is None:
+    """The ridge bundle of all the readings, and its RMSE on them in z-units.
+
+    It takes two passes: the moments of the capped columns give both their scaling and the fit.
+    """
+    limits = cleaning.figures_of(cleaning.fit_limits(readings, NUMERIC_COLUMNS))
+    capped = collect_moments(readings, [F.expr(f.capped_sql(name)) for name, f in limits.items()])
+    if capped is None:
         raise TooFewRowsError("there is no reading to train on")
-    fit = ridge(moments, penalty)
-    return as_bundle(fit, FEATURES, LABEL, fits), fit.rmse(moments)
+    sample_variance = capped.scatter.diagonal() / max(capped.rows - 1, 1)
+    center = np.where(capped.varies, capped.mean, capped.least)
+    spread = np.where(capped.varies, np.sqrt(sample_variance), 1.0)
+    figures = {
+        name: replace(limits[name], center=own_center, spread=own_spread)
+        for name, own_center, own_spread in zip(limits, center.tolist(), spread.tolist())
+    }
+    cleaned = capped.scaled(center, spread)
+    fit = ridge(cleaned, penalty)
+    return LinearModel(tuple(fit.coefficients.tolist()), fit.intercept, figures), fit.rmse(cleaned)
 
 
 def feature_effects(readings: DataFrame, penalty: float = PENALTY) -> DataFrame:

@@ -8,15 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+THROUGHPUT_SETTINGS = {
+    # The JVM never compiles a longer method, so a stage that needs one is run in smaller pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes a few partitions, such as a table and its quarantine, need not sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The session that the command line uses. The library also works on any other."""
-    defaults = {
+    defaults = THROUGHPUT_SETTINGS | {
         "spark.sql.session.timeZone": "UTC",
         # Streams checkpoint DataFrames in every batch; Spark drops those no longer in use.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a call site for every column operator makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A class loader for each stream would compile the same generated code again for each.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName(name)
     return builder.config(map=defaults | dict(settings or {})).getOrCreate()
@@ -38,7 +47,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few computed rows, sent through Arrow so that no Python worker starts."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

@@ -4,6 +4,7 @@ Per-key state functions would pass all of a busy meter's records through one Pyt
 jobs keep their state in tables instead and advance it with operators that split a busy meter.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -80,7 +81,7 @@ def start_alert_log(
 ) -> StreamingQuery:
     """Log an alert, exactly once, each time a meter's latest prediction rises above the threshold.
 
-    Files must reach the stream in write order from batch to batch; within a batch any order will do.
+    Batches must bring files in write order; within a batch any order will do.
     """
     state = CarriedState(checkpoint, _EDGE_STATE_SCHEMA)
 
@@ -97,38 +98,47 @@ def read_alert_log(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, output, _ALERT_LOG_SCHEMA)
 
 
-def _hourly_summaries(predictions: DataFrame, threshold: float) -> DataFrame:
-    """Per meter and hour: its first and last load, and its `rises` if the hour began calm."""
-    hour = Window.partitionBy("meter_id", "hour").orderBy("read_at")
-    is_high = F.col("predicted_load_kw") > threshold
+def _joined_up(spans: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
+    """Join each key's spans of time into one; an overload that lasts into the next is one alert."""
+    in_order = Window.partitionBy(*keys).orderBy("latest_at")
+    continues = (F.lag("last_kw").over(in_order) > threshold) & (F.col("first_kw") > threshold)
     return (
-        predictions.withColumn("hour", slot_number(F.col("read_at"), HOUR))
-        .withColumn("rises", is_high & ~F.lag(is_high, default=False).over(hour))
-        .groupBy("meter_id", "hour", "period")
+        spans.withColumn("continues", continues)
+        .groupBy(*keys)
         .agg(
-            F.count("*").alias("predictions"),
-            F.max("read_at").alias("latest_at"),
-            F.min_by("predicted_load_kw", "read_at").alias("first_kw"),
-            F.max_by("predicted_load_kw", "read_at").alias("last_kw"),
-            F.count_if("rises").alias("rises"),
+            F.sum("predictions").alias("predictions"),
+            F.max("latest_at").alias("latest_at"),
+            F.min_by("first_kw", "latest_at").alias("first_kw"),
+            F.max_by("last_kw", "latest_at").alias("last_kw"),
+            (F.sum("alerts") - F.count_if("continues")).alias("alerts"),
         )
     )
 
 
-def _alert_states(hours: DataFrame, threshold: float) -> DataFrame:
-    """Join up a meter's hours: an overload that lasts from one into the next is one alert."""
-    ended_high = F.lag("last_kw").over(Window.partitionBy("meter_id").orderBy("hour")) > threshold
-    last_value = F.max_by("last_kw", "hour")
-    return (
-        hours.withColumn("continues", ended_high & (F.col("first_kw") > threshold))
-        .groupBy("meter_id")
-        .agg(
-            F.sum("predictions").alias("predictions"),
-            F.max("latest_at").alias("latest_at"),
-            last_value.alias("last_value_kw"),
-            (last_value > threshold).alias("active"),
-            (F.sum("rises") - F.count_if("continues")).alias("alerts_raised"),
-        )
+def _period_spans(predictions: DataFrame, threshold: float) -> DataFrame:
+    """One span per meter and period. Hours are joined first, so no task sorts more than one."""
+    single = predictions.select(
+        "meter_id",
+        "period",
+        slot_number(F.col("read_at"), HOUR).alias("hour"),
+        F.lit(1).alias("predictions"),
+        F.col("read_at").alias("latest_at"),
+        F.col("predicted_load_kw").alias("first_kw"),
+        F.col("predicted_load_kw").alias("last_kw"),
+        (F.col("predicted_load_kw") > threshold).cast("int").alias("alerts"),
+    )
+    hours = _joined_up(single, ["meter_id", "period", "hour"], threshold)
+    return _joined_up(hours, ["meter_id", "period"], threshold)
+
+
+def _alert_states(spans: DataFrame, threshold: float) -> DataFrame:
+    return _joined_up(spans, ["meter_id"], threshold).select(
+        "meter_id",
+        "predictions",
+        "latest_at",
+        F.col("last_kw").alias("last_value_kw"),
+        (F.col("last_kw") > threshold).alias("active"),
+        F.col("alerts").alias("alerts_raised"),
     )
 
 
@@ -143,7 +153,7 @@ def start_alert_states(
     """Keep each meter's alert state in `alert_state` under `output`, from a stream of predictions.
 
     A late or corrected prediction takes its place by time and can add or undo an alert. So the
-    winners are stored in `kept`, a batch sums up the periods it touches anew in `hours`, and the
+    winners are stored in `kept`, a batch sums up the periods it touches anew in `spans`, and the
     states are put together from those summaries without reading older predictions again.
     """
 
@@ -151,10 +161,10 @@ def start_alert_states(
         return keep_last(rows, READING_KEY, ARRIVAL_ORDER)
 
     def merge(batch: DataFrame, _: int) -> None:
-        summaries = _hourly_summaries(upsert(batch, f"{output}/kept", "period", newest), threshold)
-        replace_partitions(summaries, f"{output}/hours", "period")
-        hours = read_table(batch.sparkSession, f"{output}/hours", summaries.schema)
-        replace_table(_alert_states(hours, threshold), f"{output}/alert_state")
+        touched = _period_spans(upsert(batch, f"{output}/kept", "period", newest), threshold)
+        replace_partitions(touched, f"{output}/spans", "period")
+        spans = read_table(batch.sparkSession, f"{output}/spans", touched.schema)
+        replace_table(_alert_states(spans, threshold), f"{output}/alert_state")
 
     placed = (
         predictions.select(*READING_KEY, *ARRIVAL_ORDER, "predicted_load_kw")

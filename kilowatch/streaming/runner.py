@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kilowatch.functions.times import micros
-from kilowatch.session import session_settings, small_table
+from kilowatch.session import THROUGHPUT_SETTINGS, session_settings, small_table
 from kilowatch.storage.filesystem import is_complete
 from kilowatch.storage.tables import read_table
 
@@ -43,7 +43,8 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{micros(interval)} microseconds")
-    with session_settings(spark, {_SHUFFLE_PARTITIONS: partitions, **(settings or {})}):
+    own_settings = {**THROUGHPUT_SETTINGS, _SHUFFLE_PARTITIONS: partitions, **(settings or {})}
+    with session_settings(spark, own_settings):
         return writer.start()
 
 

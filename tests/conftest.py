@@ -6,6 +6,8 @@ import pytest
 from kilowatch.session import build_session
 from tests.support.awkward import write_awkward_folder, write_empty_folder
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder in TEST_DATA_DIR to test on")
@@ -18,6 +20,9 @@ def spark():
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
+            # Small inputs gain nothing from the optimising compiler or a concurrent collector.
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "3",
