@@ -4,11 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kilowatch.functions.expressions import sql_name
-from kilowatch.functions.numbers import present_sql
 
 # Spark's casts also accept `1d`, `0x1p3`, `inf` and tabs, so a cell must match these first.
-INTEGER_PATTERN = r"^ *[+-]?\d+ *\z"
-DECIMAL_PATTERN = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_INTEGER = r"^ *[+-]?\d+ *\z"
+_DECIMAL_CHARACTERS = r"^[ +\-.]*+\d[\d.eE+\- ]*+\z"
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
@@ -39,15 +38,24 @@ def split_cells(line: Column) -> Column:
     )
 
 
+def _decimal_sql(name: str) -> str:
+    cell = sql_name(name)
+    return f"IF({cell} RLIKE r'{_DECIMAL_CHARACTERS}', try_cast({cell} AS double), NULL)"
+
+
+def is_decimal(name: str) -> Column:
+    """Whether the named text column is a decimal number, with optional sign, point and exponent."""
+    return F.expr(f"{_decimal_sql(name)} IS NOT NULL")
+
+
 def decimal_cell(name: str) -> Column:
     """The named text column as a double if it is a finite decimal number, else null."""
-    cell = sql_name(name)
-    number = present_sql(f"try_cast({cell} AS double)")
-    return F.expr(f"IF({cell} RLIKE r'{DECIMAL_PATTERN}', {number}, NULL)")
+    # The remainder keeps a finite number and turns an overflow into NaN, without a second parse.
+    return F.expr(f"nanvl({_decimal_sql(name)} % double('inf'), NULL)")
 
 
 def integer_cell(name: str, integer_type: str = "int") -> Column:
     """The named text column as an integer if it is one that fits the type, else null."""
     cell = sql_name(name)
     number = f"try_cast({cell} AS {integer_type})"
-    return F.expr(f"IF({cell} RLIKE r'{INTEGER_PATTERN}', {number}, NULL)")
+    return F.expr(f"IF({cell} RLIKE r'{_INTEGER}', {number}, NULL)")

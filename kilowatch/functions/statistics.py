@@ -10,18 +10,10 @@ from pyspark.sql import functions as F
 from kilowatch.functions.expressions import sql_name
 
 
-def summary(name: str) -> Column:
-    """A struct that counts a column's values and nulls and gives their mean, deviation and range.
-
-    The sample deviation is null for one value and exactly 0 for several equal ones.
-    """
-    x = f"double({sql_name(name)})"
-    return F.expr(
-        f"""struct(count({x}) AS present_values, count(*) - count({x}) AS missing_values,
-                   avg({x}) AS mean,
-                   IF(count({x}) > 1 AND min({x}) = max({x}), 0D, stddev_samp({x})) AS stddev,
-                   min({x}) AS minimum, max({x}) AS maximum)"""
-    )
+def sample_deviation(name: str) -> Column:
+    """The sample standard deviation: null for one value and exactly 0 for several equal ones."""
+    x = sql_name(name)
+    return F.expr(f"IF(count({x}) > 1 AND min({x}) = max({x}), 0D, stddev_samp({x}))")
 
 
 def pooled(

@@ -94,13 +94,14 @@ def parse_time(text: Column) -> Column:
 
 def iso_text(time: Column) -> Column:
     """The time as meters write it: ISO 8601 with six decimals, or none if they are all zero."""
-    text = F.translate(time.cast("string"), " ", "T")
+    text = F.overlay(time.cast("string"), F.lit("T"), PERIODS["day"] + 1)
     return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def period_name(time: Column, period: str) -> Column:
     """The hour, day or month that holds the time, as a text that sorts like the calendar."""
-    return F.translate(time.cast("string"), " ", "T").substr(1, PERIODS[period])
+    text = iso_text(time) if period == "hour" else time.cast("date").cast("string")
+    return text.substr(1, PERIODS[period])
 
 
 def calendar_buckets(time: Column) -> dict[str, Column]:

@@ -17,6 +17,8 @@ from kilowatch.operators.cleaning import ColumnFit, Figures, figures_of
 from kilowatch.operators.moments import collect_moments
 
 _LOGISTIC_PENALTY = 1e-4
+# Every iteration is a pass over the rows, so fitting ends once one gains less than this share.
+_LOGISTIC_TOLERANCE = 1e-4
 
 # Reweighted least squares takes short steps, so longer ones in its direction are tried too.
 _STEP_LENGTHS = (1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0)
@@ -64,7 +66,9 @@ def fit_log_odds(
     cleaned: DataFrame, features: Sequence[str], label: str, fits: Mapping[str, ColumnFit]
 ) -> Fit:
     """Spark ML's logistic regression of a 0/1 label on features cleaned with `fits`."""
-    estimator = LogisticRegression(family="binomial", regParam=_LOGISTIC_PENALTY)
+    estimator = LogisticRegression(
+        family="binomial", regParam=_LOGISTIC_PENALTY, tol=_LOGISTIC_TOLERANCE
+    )
     return _fit_varying(estimator, cleaned, features, label, fits)
 
 

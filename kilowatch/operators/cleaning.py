@@ -17,6 +17,8 @@ from kilowatch.errors import InputError, ModelError
 from kilowatch.functions.expressions import sql_double, sql_name
 from kilowatch.functions.numbers import missing_as_null, present_sql
 from kilowatch.operators.lookup import BROADCAST_BYTES, KEY_ROWS, Lookup
+from kilowatch.operators.reshape import numbered_cells
+from kilowatch.operators.summaries import describe
 
 SIGMAS = 3.0
 
@@ -76,78 +78,73 @@ def cleanable_columns(df: DataFrame) -> list[str]:
 
 
 def _limits(df: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Per key, `limits`: each column's `fill`, `low`, `high`, `varies` and `missing` count."""
-
-    def summary(name: str) -> str:
-        x = sql_name(name)
-        is_integral = isinstance(df.schema[name].dataType, IntegralType)
-        fill = f"double(bigint(avg({x})))" if is_integral else f"avg({x})"
-        return f"""struct(count({x}) AS n, avg({x}) AS mean, var_pop({x}) AS variance,
-            {fill} AS fill, double(min({x})) AS least, min({x}) < max({x}) AS varies)"""
-
-    def limits(found: Column) -> Column:
-        # The filled column is the present values pooled with `missing` copies of the fill.
-        rows = F.col(KEY_ROWS)
-        missing, shift = rows - found["n"], found["fill"] - found["mean"]
-        mean = found["mean"] + shift * missing / rows
-        squares = found["n"] * (found["variance"] + shift * shift * missing / rows)
-        reach = SIGMAS * F.sqrt(F.try_divide(squares, rows - 1))
-        figures = {"fill": found["fill"], "low": mean - reach, "high": mean + reach}
-        varies = found["varies"]
-        return F.struct(
-            *(F.when(varies, v).otherwise(found["least"]).alias(k) for k, v in figures.items()),
-            varies.alias("varies"),
-            missing.alias("missing"),
-        )
-
-    summaries = F.expr(f"array({', '.join(map(summary, names))}) AS summaries")
-    return (
-        missing_as_null(df, names)
-        .groupBy(*keys)
-        .agg(F.count("*").alias(KEY_ROWS), summaries)
-        .select(*keys, KEY_ROWS, F.transform("summaries", limits).alias("limits"))
-    )
+    """What `describe` gives, with each column's `fill`, `low`, `high` and whether it `varies`."""
+    integers = [name for name in names if isinstance(df.schema[name].dataType, IntegralType)]
+    present, missing, mean = F.col("present_values"), F.col("missing_values"), F.col("mean")
+    fill = F.when(F.col("column_name").isin(integers), mean.cast("bigint")).otherwise(mean)
+
+    # The filled column is the present values pooled with `missing` copies of the fill.
+    rows, shift = present + missing, fill - mean
+    center = mean + shift * missing / rows
+    squares = (present - 1) * F.col("stddev") ** 2 + shift**2 * present * missing / rows
+    reach = SIGMAS * F.sqrt(F.try_divide(squares, rows - 1))
+
+    varies = F.col("minimum") < F.col("maximum")
+    figures = {
+        name: F.when(varies, value).otherwise(F.col("minimum"))
+        for name, value in {"fill": fill, "low": center - reach, "high": center + reach}.items()
+    }
+    return describe(df, names, keys).withColumns(figures | {"varies": varies})
 
 
 def fit_limits(df: DataFrame, names: Sequence[str]) -> dict[str, ColumnFit]:
     """Fit the fill and the cap limits in one pass. An integer column's fill is truncated."""
+    found = {row.column_name: row for row in _limits(df, names).collect()}
 
-    def column_fit(found: Row) -> ColumnFit:
-        figures = None if found.fill is None else Figures(found.fill, found.low, found.high)
-        return ColumnFit(figures, bool(found.varies), found.missing)
+    def column_fit(row: Row) -> ColumnFit:
+        figures = None if row.fill is None else Figures(row.fill, row.low, row.high)
+        return ColumnFit(figures, bool(row.varies), row.missing_values)
 
-    return dict(zip(names, map(column_fit, _limits(df, names).first().limits), strict=True))
+    return {name: column_fit(found[name]) for name in names}
 
 
 def fit_cleaning(df: DataFrame, names: Sequence[str]) -> dict[str, ColumnFit]:
     """Fit all three phases. A constant column is centered on its value, with a spread of 1."""
     fits = fit_limits(df, names)
     varying = {name: fit.figures for name, fit in fits.items() if fit.varies}
-    scales = _scales(df, varying).first() if varying else None
+    scales = _scales(df, varying) if varying else {}
 
     def scaled(name: str, fit: ColumnFit) -> ColumnFit:
         if fit.figures is None:
             return fit
         if not fit.varies:
             return replace(fit, figures=replace(fit.figures, center=fit.figures.fill))
-        center, spread, capped_values = scales[name]
-        figures = replace(fit.figures, center=center, spread=spread or 1.0)
-        return replace(fit, figures=figures, capped_values=capped_values)
+        found = scales[name]
+        figures = replace(fit.figures, center=found.center, spread=found.spread or 1.0)
+        return replace(fit, figures=figures, capped_values=found.capped_values)
 
     return {name: scaled(name, fit) for name, fit in fits.items()}
 
 
-def _scales(df: DataFrame, figures: Mapping[str, Figures]) -> DataFrame:
-    capped = (
-        f"struct({f.capped_sql(name)} AS value, {f.is_outside_sql(name)} AS changed) "
-        f"AS {sql_name(name)}"
-        for name, f in figures.items()
+def _scales(df: DataFrame, figures: Mapping[str, Figures]) -> dict[str, Row]:
+    """Each column's `center`, `spread` and `capped_values` once it is filled and capped."""
+    names = list(figures)
+    fill, low, high = (
+        f"array({', '.join(sql_double(getattr(f, part)) for f in figures.values())})[position]"
+        for part in ("fill", "low", "high")
     )
     scales = (
-        f"struct(avg({x}.value), stddev_samp({x}.value), count_if({x}.changed)) AS {x}"
-        for x in map(sql_name, figures)
+        numbered_cells(df, names)
+        .withColumn("filled", F.expr(f"coalesce(value, {fill})"))
+        .withColumn("capped", F.expr(_limited("filled", low, high)))
+        .groupBy("position")
+        .agg(
+            F.avg("capped").alias("center"),
+            F.stddev_samp("capped").alias("spread"),
+            F.expr("count_if(capped != filled) AS capped_values"),
+        )
     )
-    return df.selectExpr(*capped).selectExpr(*scales)
+    return {names[row.position]: row for row in scales.collect()}
 
 
 def figures_of(fits: Mapping[str, ColumnFit]) -> dict[str, Figures]:
@@ -207,6 +204,17 @@ def cap(df: DataFrame, fits: Mapping[str, ColumnFit]) -> DataFrame:
     return df.withColumns(capped)
 
 
+def _limits_per_key(df: DataFrame, names: Sequence[str], key: str) -> DataFrame:
+    """One row per key, with a field for each column in `_limits`."""
+    entry = F.struct("column_name", F.struct("fill", "low", "high", "varies"))
+    per_key = _limits(df, names, [key]).groupBy(key).agg(
+        F.expr(f"max(present_values + missing_values) AS {KEY_ROWS}"),
+        F.map_from_entries(F.collect_list(entry)).alias("by_name"),
+    )
+    limits = F.struct(*(F.col("by_name")[name].alias(name) for name in names))
+    return per_key.select(key, KEY_ROWS, limits.alias("_limits"))
+
+
 def clean_per_key(
     df: DataFrame, names: Sequence[str], key: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -231,9 +239,7 @@ def clean_per_key(
         z_score = f"try_divide({capped(x)} - _scales.{x}.center, _scales.{x}.spread)"
         return F.expr(f"CASE _limits.{x}.varies WHEN true THEN {z_score} WHEN false THEN 0D END")
 
-    by_name = ", ".join(f"limits[{position}] AS {x}" for position, x in enumerate(columns))
-    packed = f"struct({by_name}) AS _limits"
-    limits = lookup(_limits(rows, names, [key]).selectExpr(key, KEY_ROWS, packed))
+    limits = lookup(_limits_per_key(rows, names, key))
     scales = (
         limits.join_to(rows)
         .selectExpr(key, *(f"{capped(x)} AS {x}" for x in columns))

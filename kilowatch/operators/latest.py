@@ -1,6 +1,6 @@
 """Keeping the newest rows, per key or overall. In every order, null is the oldest value."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 _SALTS = 256
 
 
-def _keep_one(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+def _leading(
+    df: DataFrame, keys: Sequence[str], order: Iterable[Column], limit: int, rank: str
 ) -> DataFrame:
-    others = [name for name in df.columns if name not in keys]
-    winner = pick(F.struct(*others), F.struct(*order)).alias("_winner")
-    return df.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(df.columns)
+    """The first `limit` rows of each key, ranked.
+
+    Spark applies a limit on a rank in every task before it shuffles (`WindowGroupLimit`), so a
+    busy key's rows are reduced where they lie.
+    """
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(rank, number).where(F.col(rank) <= limit)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The last row of each key. Every task reduces its own rows before the shuffle."""
-    return _keep_one(df, keys, order, F.max_by)
+    """The last row of each key. At most one row per key leaves each task."""
+    return _leading(df, keys, map(F.desc, order), 1, "_rank").drop("_rank")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key. Every task reduces its own rows before the shuffle."""
-    return _keep_one(df, keys, order, F.min_by)
+    """The first row of each key. At most one row per key leaves each task."""
+    return _leading(df, keys, map(F.asc, order), 1, "_rank").drop("_rank")
 
 
 def newest_per_key(
@@ -32,16 +36,11 @@ def newest_per_key(
     """The last `limit` rows of each key, with `newest_rank` counting from 1 at the very last.
 
     Rows are first ranked within salted parts of their key, so the task that ranks a whole key
-    gets at most `limit` rows from each part, however many rows the key has.
+    gets at most `limit` rows from each part, however many tasks hold rows of that key.
     """
-    newest_first = [F.desc(name) for name in order]
-
-    def best(rows: DataFrame, *groups: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*newest_first))
-        return rows.withColumn("newest_rank", rank).where(F.col("newest_rank") <= limit)
-
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(_SALTS)))
-    return best(best(salted, *keys, "_salt").drop("_salt"), *keys)
+    candidates = _leading(salted, [*keys, "_salt"], map(F.desc, order), limit, "newest_rank")
+    return _leading(candidates.drop("_salt"), keys, map(F.desc, order), limit, "newest_rank")
 
 
 def newest_overall(df: DataFrame, order: Sequence[str], limit: int) -> DataFrame:

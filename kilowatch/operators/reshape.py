@@ -6,19 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.expressions import sql_name
-
-
-def aggregate_each(
-    df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], name_column: str
-) -> DataFrame:
-    """Compute named struct aggregates side by side, then give each its own row.
-
-    The result has the keys, `name_column` and the structs' fields. Turning columns into rows
-    only after aggregating keeps the shuffle at one row per key and task.
-    """
-    wide = df.groupBy(*keys).agg(*(column.alias(name) for name, column in aggregates.items()))
-    long = wide.unpivot(list(keys), [sql_name(name) for name in aggregates], name_column, "_fields")
-    return long.select(*keys, name_column, "_fields.*")
+from kilowatch.functions.numbers import missing_as_null
 
 
 def one_row_per(df: DataFrame, values: Mapping[str, Column], name: str, value: str) -> DataFrame:
@@ -28,6 +16,33 @@ def one_row_per(df: DataFrame, values: Mapping[str, Column], name: str, value: s
 
 
 def numbered_cells(df: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
-    """One row per row and named column: the column's `position` and its `value` as a double."""
+    """One row per row and named column: its `position` and its `value`, null if it is missing."""
     values = ", ".join(f"double({sql_name(name)})" for name in names)
-    return df.selectExpr(*keep, f"posexplode(array({values})) AS (position, value)")
+    cells = df.selectExpr(*keep, f"posexplode(array({values})) AS (position, value)")
+    return missing_as_null(cells, ["value"])
+
+
+def aggregate_each(
+    df: DataFrame,
+    names: Sequence[str],
+    aggregates: Sequence[Column],
+    keys: Sequence[str] = (),
+    beside: Sequence[str] = (),
+) -> DataFrame:
+    """The same aggregates of each named column, as one row per key and `column_name`.
+
+    The aggregates find the column as `value`, and may also use the columns `beside` it. Side by
+    side, so many aggregates would exceed the width up to which Spark generates code, and run three
+    times slower. Without keys every column has its row, with null aggregates if there is no input.
+    """
+    cells = numbered_cells(df, names, *keys, *beside)
+    found = cells.groupBy(*keys, "position").agg(F.struct(*aggregates).alias("found"))
+    if not keys:
+        found = (
+            found.coalesce(1)
+            .selectExpr("map_from_entries(collect_list(struct(position, found))) AS by_position")
+            .selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS position")
+            .selectExpr("position", "by_position[position] AS found")
+        )
+    column_name = F.get(F.lit(list(names)), "position").alias("column_name")
+    return found.select(*keys, column_name, "found.*")

@@ -20,7 +20,8 @@ SEGMENT = "segment"
 
 def with_time_segments(df: DataFrame, time: str, length: timedelta = DAY) -> DataFrame:
     """Cut by the clock. Suits rows that are unique per key and time, so that none pile up."""
-    return df.withColumn(SEGMENT, slot_number(F.col(time), length))
+    # Declared non-null, or a join on it would filter one branch and so compute its input twice.
+    return df.withColumn(SEGMENT, F.coalesce(slot_number(F.col(time), length), F.lit(0)))
 
 
 def with_balanced_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -79,7 +79,7 @@ def _fitting_types(cell: str) -> Column:
         F.when(text.isNull() | (text == ""), None)
         .when(csv_text.integer_cell(cell).isNotNull(), whole | wide | real)
         .when(csv_text.integer_cell(cell, "bigint").isNotNull(), wide | real)
-        .when(text.rlike(csv_text.DECIMAL_PATTERN) | (text == "NaN"), real)
+        .when(csv_text.is_decimal(cell) | (text == "NaN"), real)
         .when(parse_time(text).isNotNull(), time)
         .otherwise(0)
     )

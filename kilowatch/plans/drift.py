@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from kilowatch.fields import MEASURES
 from kilowatch.functions.expressions import sql_double
-from kilowatch.functions.numbers import all_present
 from kilowatch.operators.reshape import numbered_cells
-from kilowatch.plans.statistics import describe
+from kilowatch.operators.summaries import describe
 from kilowatch.session import small_table
 from kilowatch.sources.messages import decode_well_formed
 
@@ -54,7 +53,7 @@ class Baseline:
         passed = " + ".join(f"int(value >= {table}[position * {width} + {k}])" for k in range(width))
         return (
             numbered_cells(readings, MEASURES)
-            .where(all_present(["value"]))
+            .where("value IS NOT NULL")
             .groupBy("position", F.expr(passed).alias("bin"))
             .agg(F.count("*").alias("count"), F.sum("value").alias("total"))
         )

@@ -12,8 +12,9 @@ from kilowatch.errors import InputError
 from kilowatch.fields import LOAD_FACTORS
 from kilowatch.operators.cleaning import CLEANED_TYPES
 from kilowatch.operators.profiles import load_profiles
+from kilowatch.operators.summaries import describe
 from kilowatch.plans.preparation import clean_readings
-from kilowatch.plans.statistics import describe, load_correlations
+from kilowatch.plans.statistics import load_correlations
 from kilowatch.storage.scratch import cached, checkpointed
 from kilowatch.storage.tables import replace_ordered_csv, replace_table
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kilowatch.fields import ALERT_THRESHOLD_KW, LABEL, LOAD_FACTORS, MEASURES, NUMERIC_COLUMNS
 from kilowatch.functions.expressions import sql_double
 from kilowatch.functions.numbers import all_present, missing_as_null
-from kilowatch.functions.statistics import pearson, pooled, summary
+from kilowatch.functions.statistics import pearson, pooled
 from kilowatch.operators.cleaning import SIGMAS
 from kilowatch.operators.moments import Moments, collect_moments
 from kilowatch.operators.ranks import average_ranks
@@ -26,14 +26,6 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 _SKETCH_ACCURACY = 2_000
 
 
-def describe(
-    readings: DataFrame, names: Sequence[str] = NUMERIC_COLUMNS, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Per key and column: its present and missing values, their mean, deviation and range."""
-    summaries = {name: summary(name) for name in names}
-    return aggregate_each(missing_as_null(readings, names), keys, summaries, "column_name")
-
-
 def load_correlations(
     readings: DataFrame, keys: Sequence[str] = (), factors: Sequence[str] = LOAD_FACTORS
 ) -> DataFrame:
@@ -42,17 +34,15 @@ def load_correlations(
     `r_present` uses the `pairs` where both are present; `r_zero_filled` uses all `row_count`
     rows, with missing values as 0.
     """
-    correlations = {
-        name: F.struct(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(power_kw, {name}) AS pairs"),
-            pearson("power_kw", name).alias("r_present"),
-            pearson("power_kw", name, nulls_as_zero=True).alias("r_zero_filled"),
-        )
-        for name in factors
-    }
-    values = missing_as_null(readings, ["power_kw", *factors])
-    return aggregate_each(values, keys, correlations, "factor")
+    aggregates = [
+        F.count("*").alias("row_count"),
+        F.expr("count(power_kw, value) AS pairs"),
+        pearson("power_kw", "value").alias("r_present"),
+        pearson("power_kw", "value", nulls_as_zero=True).alias("r_zero_filled"),
+    ]
+    loads = missing_as_null(readings, ["power_kw"])
+    found = aggregate_each(loads, factors, aggregates, keys, beside=["power_kw"])
+    return found.withColumnRenamed("column_name", "factor").fillna(0, ["row_count", "pairs"])
 
 
 def correlation_matrix(readings: DataFrame) -> DataFrame:
@@ -78,16 +68,14 @@ def column_quantiles(
     readings: DataFrame, names: Sequence[str] = NUMERIC_COLUMNS, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Approximate percentiles of each column, from one mergeable sketch per column."""
-    shares = ", ".join(sql_double(percent / 100) for percent in percents)
-    sketches = {
-        name: F.expr(
-            f"""struct(count({name}) AS present_values,
-                approx_percentile(double({name}), array({shares}), {_SKETCH_ACCURACY}) AS found)"""
-        )
-        for name in names
-    }
+    shares = [percent / 100 for percent in percents]
+    aggregates = [
+        F.count("value").alias("present_values"),
+        F.approx_percentile("value", shares, _SKETCH_ACCURACY).alias("found"),
+    ]
     return (
-        aggregate_each(missing_as_null(readings, names), (), sketches, "column_name")
+        aggregate_each(readings, names, aggregates)
+        .fillna(0, ["present_values"])
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "pct"))
         .selectExpr("column_name", "pct", "present_values", "found[position] AS value")
     )
@@ -137,7 +125,7 @@ def iterated_limits(
 
     The readings are scanned once, into counts per distinct value; the trims only read those.
     """
-    cells = numbered_cells(readings, names).where(all_present(["value"]))
+    cells = numbered_cells(readings, names).where("value IS NOT NULL")
     counts = checkpointed(cells.groupBy("position", "value").count())
     whole = _sigma_limits(counts, dict.fromkeys(range(len(names)), (-math.inf, math.inf)))
     left, trims = dict(whole), Counter()

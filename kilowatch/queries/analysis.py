@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kilowatch.fields import NUMERIC_COLUMNS
 from kilowatch.operators.profiles import PROFILES, load_profile
+from kilowatch.operators.summaries import describe
 from kilowatch.plans import archive_upkeep, demand, exploration, statistics
 from kilowatch.queries import folder
 from kilowatch.sources.csv_files import standard_exports
@@ -52,12 +54,12 @@ def load_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every numeric column of the archive, in real units."""
-    return statistics.describe(folder.readings(spark, data_dir))
+    return describe(folder.readings(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def describe_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics per meter and column, to spot dead and faulty sensors."""
-    return statistics.describe(_known_meters(spark, data_dir), keys=["meter_id"])
+    return describe(_known_meters(spark, data_dir), NUMERIC_COLUMNS, ["meter_id"])
 
 
 def load_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

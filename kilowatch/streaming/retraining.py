@@ -98,12 +98,12 @@ class Outcome:
     promoted_model_id: int | None = None
 
 
-def _validation_error(held_out: DataFrame, model: LinearModel | None) -> float | None:
-    if model is None:
-        return None
+def _validation_errors(held_out: DataFrame, *models: LinearModel | None) -> list[float | None]:
+    """Each model's RMSE in kW on the labelled rows, from one pass; None for an absent model."""
+    names = [f"error_{position}" for position in range(len(models))]
+    errors = (F.col(LABEL) - (model.prediction() if model else F.lit(None)) for model in models)
     labelled = held_out.where(all_present([LABEL]))
-    errors = labelled.select((F.col(LABEL) - model.prediction()).alias("error"))
-    return errors.agg(rmse("error")).first()[0]
+    return list(labelled.select(*errors).toDF(*names).agg(*map(rmse, names)).first())
 
 
 class DriftWatch:
@@ -154,7 +154,7 @@ class DriftWatch:
         serving = registry.current() if registry.usable else None
         held_out = is_held_out("reading_id")
         candidate, _ = fit_archive(archive.where(~held_out))
-        old, new = (_validation_error(archive.where(held_out), m) for m in (serving, candidate))
+        old, new = _validation_errors(archive.where(held_out), serving, candidate)
         outcome = Outcome("kept", serving and serving.model_id, old, new)
         if new is None or (old is not None and new > old * (1 - self._policy.min_gain)):
             return outcome

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilowatch.functions import csv_text, numbers, times
-from kilowatch.functions.statistics import pearson, summary
+from kilowatch.functions.statistics import pearson, sample_deviation
 from kilowatch.session import small_table
 
 # New York, the test session's zone, has no such time on its clocks.
@@ -80,7 +80,8 @@ def test_first_line_ends_at_either_line_end(spark):
 
 
 def test_only_finite_decimal_cells_are_numbers(spark):
-    refused = ["", " ", "NaN", "inf", "1e999", "1d", "1f", "0x1p3", "4,5", "\t1", "1 2", ".", "1e", "٣"]
+    refused = ["", " ", "NaN", "inf", "1e999", "-1e999", "1d", "1f", "0x1p3", "4,5", "\t1"]
+    refused += ["1 2", "- 1", "+-1", "1-", "1.2.3", "..5", "1e1.5", "1ee1", ".", "1e", "٣"]
     expected = {" -1.5 ": -1.5, "+.5": 0.5, "5.": 5.0, "1E2": 100.0} | dict.fromkeys(refused)
     assert_maps(spark, "string", csv_text.decimal_cell("x"), expected)
 
@@ -98,6 +99,6 @@ def test_correlation_skips_nulls_or_counts_them_as_zero(spark):
 
 def test_a_constant_column_has_no_correlation_and_no_deviation(spark):
     table = spark.range(0, 1000, 1, 7).selectExpr("double(id) AS a", "0.1D AS b")
-    correlation, described = table.agg(pearson("a", "b"), summary("b")).first()
+    correlation, deviation = table.agg(pearson("a", "b"), sample_deviation("b")).first()
     assert correlation is None
-    assert described.stddev == 0.0
+    assert deviation == 0.0
