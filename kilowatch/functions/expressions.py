@@ -5,7 +5,7 @@ per column instead of one per operator.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,14 @@ def sql_double(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """What `body` makes of a costly value, which is computed once however often it is used."""
-    return F.get(F.transform(F.array(value), body), 0)
+def sql_string(value: str) -> str:
+    """A string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """SQL for `body`, in which `name` stands for a costly value that is computed only once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

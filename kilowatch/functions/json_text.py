@@ -10,127 +10,106 @@ array, where anything that follows it shows up, and in up to two passes:
   value does. A token is then that space and the content for a string, null for JSON null or an
   absent key, and the JSON text for everything else.
 
-Only top-level keys count, and of a repeated key the last.
+Only top-level keys count, and of a repeated key the last. A `text` is given as SQL.
 """
 
-import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kilowatch.functions.expressions import let, sql_name, with_columns_once
+from kilowatch.functions.expressions import let, sql_name, sql_string
+from kilowatch.functions.numbers import present_sql
 
 _MARK = " "
-_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'broken')"
 _STRING = r'"[^"]*"'
 # A number outside strings, and everything between it and the number before.
 _NEXT_NUMBER = rf'\G((?:[^"\dNI-]++|{_STRING})*+)(NaN|-?Infinity|-?\d[\d.eE+-]*)'
 # How the parser spells a number that it is asked to read as text.
-_RESPELT_NUMBER = r'^(?:-?\d[\d.E-]*|"NaN"|"-?Infinity")\z'
+_RESPELT_NUMBER = r'^(?:-?\d[\d.E-]*+|"NaN"|"-?Infinity")\z'
 
 
-def _fields(keys: Iterable[str], data_type: str) -> list[str]:
-    return [f"{sql_name(key)}: {data_type}" for key in keys]
+def _replaced(text: str, old: str, new: str) -> str:
+    return f"replace({text}, {sql_string(old)}, {sql_string(new)})"
 
 
-def _struct_type(fields: Iterable[str]) -> str:
-    return f"struct<{', '.join(fields)}>"
+def _without_escaped_quotes(text: str) -> str:
+    """The same JSON, respelt so that every quotation mark left opens or closes a string."""
+    return _replaced(_replaced(text, r"\\", r"\u005c"), r"\"", r"\u0022")
 
 
-def _items(text: Column, item_type: str) -> Column:
-    """The array that has the text as its content; null if the parser finds any fault."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit("]}"))
-    parsed = F.from_json(wrapped, f"items array<{item_type}>, broken string", _OPTIONS)
-    return let(parsed, lambda found: F.when(found["broken"].isNull(), found["items"]))
+def _has_foreign_infinity(text: str) -> str:
+    """Whether the text may use `+INF`, `-INF` or `+Infinity`, which are numbers only to Spark."""
+    return f"(contains({text}, 'I') AND (contains({text}, 'INF') OR contains({text}, '+I')))"
 
 
-def _hide_escaped_quotes(text: Column) -> Column:
-    """The same JSON, respelt so that every quotation mark left opens or closes a string."""
-    text = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
-    return F.replace(text, F.lit(r"\""), F.lit(r"\u0022"))
+def _object_type(numbers: Iterable[str] = (), texts: Iterable[str] = ()) -> str:
+    fields = [f"{sql_name(key)}: double" for key in numbers]
+    fields += [f"{sql_name(key)}: string" for key in texts]
+    return f"struct<{', '.join(fields)}>"
 
 
-def _has_foreign_infinity(text: Column) -> Column:
-    """Whether the text may use `+INF`, `-INF` or `+Infinity`, which are numbers only to Spark."""
-    return text.contains("INF") | text.contains("+I")
+def _parsed_as_array(text: str, item_type: str) -> str:
+    """The `items` of the array that has the text as its content; `broken` is set on any fault."""
+    schema = sql_string(f"items array<{item_type}>, broken string")
+    return f"""from_json(concat('{{"items":[', {text}, ']}}'), {schema}, {_OPTIONS})"""
 
 
-def _as_tokens(text: Column, object_type: str) -> Column:
+def _parsed_as_tokens(text: str, object_type: str) -> str:
     """The text's object as a struct or map of tokens; null unless the text is exactly one object.
 
     An end marker follows the text. Its key has no leading space, so no input can forge it.
     """
-    plain = _hide_escaped_quotes(text)
-    outside_strings = F.regexp_replace(plain, _STRING, "")
-    is_foreign = _has_foreign_infinity(text) & let(outside_strings, _has_foreign_infinity)
-    marked = F.concat(F.replace(plain, F.lit('"'), F.lit('"' + _MARK)), F.lit(',{"end":""}'))
-    return let(
-        _items(F.when(~is_foreign, marked), object_type),
-        lambda items: F.when(F.get(items, 1)["end"].isNotNull(), F.get(items, 0)),
-    )
+    plain = _without_escaped_quotes(text)
+    outside_strings = f"regexp_replace({plain}, {sql_string(_STRING)}, '')"
+    is_foreign = f"{_has_foreign_infinity(text)} AND {_has_foreign_infinity(outside_strings)}"
+    marked = _replaced(plain, '"', '"' + _MARK)
+    content = f"""IF({is_foreign}, NULL, concat({marked}, ',{{"end":""}}'))"""
+    is_whole = "parsed.broken IS NULL AND get(parsed.items, 1)['end'] IS NOT NULL"
+    only_item = f"IF({is_whole}, parsed.items[0], NULL)"
+    return let("parsed", _parsed_as_array(content, object_type), only_item)
 
 
-def tokens(text: Column, keys: Sequence[str]) -> Column:
-    """An array with the token of each key; null unless the text is exactly one JSON object."""
-    names = [_MARK + key for key in keys]
-    return let(
-        _as_tokens(text, _struct_type(_fields([*names, "end"], "string"))),
-        lambda found: F.when(found.isNotNull(), _pick(found, names, "string")),
-    )
+def _text_value(text: str, key: str) -> str:
+    """A key's value as the parser spells it, from a text that is known to be a JSON object."""
+    return f"from_json({text}, {sql_string(_object_type(texts=[key]))}).{sql_name(key)}"
 
 
-def _pick(struct: Column, names: Iterable[str], data_type: str) -> Column:
-    return F.array(*(struct[name] for name in names)).cast(f"array<{data_type}>")
-
-
-def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < math.inf, number)
-
-
-def _number_value(token: Column) -> Column:
-    return F.when(~token.startswith(_MARK), _finite(token.try_cast("double")))
-
-
-def _clean_values(text: Column, numbers: Sequence[str], texts: Sequence[str]) -> Column:
+def _clean_values(text: str, numbers: Iterable[str], texts: Iterable[str]) -> str:
     """The typed pass. It gives null, for the other pass to decide, wherever there is any doubt."""
-
-    def values(items: Column) -> Column:
-        item = F.get(items, 0)
-        found = F.struct(
-            F.transform(_pick(item, numbers, "double"), _finite).alias("numbers"),
-            _pick(item, texts, "string").alias("texts"),
-        )
-        return F.when((F.size(items) == 1) & item.isNotNull(), found)
-
     # Without a closing bracket of its own, a text cannot end the array early.
-    is_plain = ~(text.contains("]") | _has_foreign_infinity(text))
-    item_type = _struct_type(_fields(numbers, "double") + _fields(texts, "string"))
-    return let(_items(F.when(is_plain, text), item_type), values)
+    content = f"IF(contains({text}, ']') OR {_has_foreign_infinity(text)}, NULL, {text})"
+    item = "parsed.items[0]"
+    values = [present_sql(f"{item}.{sql_name(key)}") for key in numbers]
+    values += [f"{item}.{sql_name(key)}" for key in texts]
+    is_clean = f"parsed.broken IS NULL AND size(parsed.items) = 1 AND {item} IS NOT NULL"
+    parsed = _parsed_as_array(content, _object_type(numbers, texts))
+    return let("parsed", parsed, _row_if(is_clean, values))
 
 
-def _parsed_texts(text: Column, keys: Sequence[str]) -> Column:
-    """The keys' values as texts, from a text that is known to be a JSON object."""
-    parsed = F.from_json(text, _struct_type(_fields(keys, "string")))
-    return let(parsed, lambda found: _pick(found, keys, "string"))
+def _odd_values(text: str, numbers: Iterable[str], texts: Iterable[str]) -> str:
+    """What `_clean_values` gives, for any text that is exactly one JSON object."""
 
+    def number(marked_key: str) -> str:
+        token = f"tokens.{sql_name(marked_key)}"
+        value = present_sql(f"try_cast({token} AS double)")
+        return f"IF(startswith({token}, '{_MARK}'), NULL, {value})"
 
-def _odd_values(text: Column, numbers: Sequence[str], texts: Sequence[str]) -> Column:
-    """What `_clean_values` gives, for any text that is exactly one JSON object."""
+    marked_keys = [_MARK + key for key in numbers]
+    tokens = _parsed_as_tokens(text, _object_type(texts=[*marked_keys, "end"]))
+    values = [*map(number, marked_keys), *(_text_value(text, key) for key in texts)]
+    return let("tokens", tokens, _row_if("tokens IS NOT NULL", values))
 
-    def values(found: Column) -> Column:
-        read = F.transform(found, _number_value).alias("numbers")
-        return F.when(found.isNotNull(), F.struct(read, _parsed_texts(text, texts).alias("texts")))
 
-    return let(tokens(text, numbers), values)
+def _row_if(condition: str, values: Iterable[str]) -> str:
+    """A struct of `true` and the values where the condition holds, else null."""
+    fields = (f"{value} AS field_{position}" for position, value in enumerate(["true", *values]))
+    return f"IF({condition}, struct({', '.join(fields)}), NULL)"
 
 
 def with_values(
-    df: DataFrame,
-    text: Column,
-    numbers: Mapping[str, str],
-    texts: Mapping[str, str],
-    is_object: str,
+    df: DataFrame, text: str, numbers: Mapping[str, str], texts: Mapping[str, str], is_object: str
 ) -> DataFrame:
     """Add a column for each entry of `numbers` and `texts`, which map column names to keys.
 
@@ -138,62 +117,54 @@ def with_values(
     value's JSON text, and null for JSON null or an absent key. The column `is_object` says whether
     the row's text is exactly one JSON object; where it is not, all the others are null.
     """
-    keys = list(numbers.values()), list(texts.values())
-    found = let(text, lambda own: F.coalesce(_clean_values(own, *keys), _odd_values(own, *keys)))
-    columns = (
-        f"get(_object.{part}, {position}) AS {sql_name(name)}"
-        for part, names in (("numbers", numbers), ("texts", texts))
-        for position, name in enumerate(names)
-    )
-    return (
-        with_columns_once(df, {"_object": found})
-        .selectExpr("*", f"_object IS NOT NULL AS {is_object}", *columns)
-        .drop("_object")
-    )
+    keys = numbers.values(), texts.values()
+    either_pass = f"coalesce({_clean_values('source', *keys)}, {_odd_values('source', *keys)})"
+    names = ", ".join(map(sql_name, [is_object, *numbers, *texts]))
+    found = df.selectExpr("*", f"inline(array({let('source', text, either_pass)})) AS ({names})")
+    return found.withColumn(is_object, F.col(is_object).isNotNull())
 
 
-def as_written(value: Column, text: Column, key: str) -> Column:
-    """A text from `with_values` with the parser's respelling of a number (`1.50` as `1.5`) undone.
+def as_written(name: str, text: str, key: str) -> Column:
+    """A text column of `with_values`, with the respelling of a number (`1.50` as `1.5`) undone.
 
     Only where the value may be a number is the object read once more, with its numbers quoted.
     """
-    quoted_numbers = F.regexp_replace(_hide_escaped_quotes(text), _NEXT_NUMBER, '$1"$2"')
-    written = F.get(_parsed_texts(quoted_numbers, [key]), 0)
-    return F.when(value.rlike(_RESPELT_NUMBER), written).otherwise(value)
-
-
-def entries(text: Column) -> Column:
-    """An array of every distinct `key` with its `token`; null unless the text is a JSON object."""
-
-    def last_pairs(found: Column) -> Column:
-        pairs, keys = F.map_entries(found), F.map_keys(found)
-
-        def is_last(pair: Column, position: Column) -> Column:
-            return ~F.array_contains(F.slice(keys, position + 2, F.size(keys)), pair["key"])
-
-        has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
-        return F.when(has_repeats, F.filter(pairs, is_last)).otherwise(pairs)
+    value, plain = sql_name(name), _without_escaped_quotes(text)
+    quoted_numbers = f"""regexp_replace({plain}, {sql_string(_NEXT_NUMBER)}, '$1"$2"')"""
+    is_number = f"{value} RLIKE {sql_string(_RESPELT_NUMBER)}"
+    return F.expr(f"IF({is_number}, {_text_value(quoted_numbers, key)}, {value})")
 
-    def entry(pair: Column) -> Column:
-        key = F.substr(pair["key"], F.lit(len(_MARK) + 1))
-        return F.struct(key.alias("key"), pair["value"].alias("token"))
 
-    return F.transform(let(_as_tokens(text, "map<string, string>"), last_pairs), entry)
+def is_nested(name: str, text: str, key: str) -> Column:
+    """Whether a text column of `with_values` stands for an array or an object.
 
-
-def is_nested(token: Column) -> Column:
-    """Whether the token is an array or an object."""
-    return token.startswith("[") | token.startswith("{")
+    A string may begin with a bracket too, so only then is the key's token read to tell them apart.
+    """
+    tokens = _parsed_as_tokens(text, _object_type(texts=[_MARK + key, "end"]))
+    values = sql_name(name), f"{tokens}.{sql_name(_MARK + key)}"
+    return F.expr(" AND ".join(f"left({value}, 1) IN ('[', '{{')" for value in values))
 
 
-def kind(token: Column) -> Column:
-    """The token's JSON type, with `not_finite` for NaN and infinities."""
-    return (
-        F.when(token.isNull(), "null")
-        .when(token.startswith(_MARK), "string")
-        .when(token.startswith("["), "array")
-        .when(token.startswith("{"), "object")
-        .when(token.isin("true", "false"), "boolean")
-        .when(F.abs(token.try_cast("double")) < math.inf, "number")
-        .otherwise("not_finite")
+def entries(text: str) -> Column:
+    """An array of every distinct `key` with its `token`; null unless the text is a JSON object."""
+    keys, pairs = "map_keys(tokens)", "map_entries(tokens)"
+    is_last = f"NOT array_contains(slice({keys}, place + 2, size(tokens)), pair.key)"
+    last_pairs = f"""IF(size(array_distinct({keys})) = size(tokens), {pairs},
+                        filter({pairs}, (pair, place) -> {is_last}))"""
+    entry = f"struct(substr(pair.key, {len(_MARK) + 1}) AS key, pair.value AS token)"
+    tokens = _parsed_as_tokens(text, "map<string, string>")
+    return F.expr(let("tokens", tokens, f"transform({last_pairs}, pair -> {entry})"))
+
+
+def kind(token: str) -> Column:
+    """The JSON type of a token, given as SQL, with `not_finite` for NaN and infinities."""
+    number = present_sql(f"try_cast({token} AS double)")
+    return F.expr(
+        f"""CASE WHEN {token} IS NULL THEN 'null'
+                 WHEN startswith({token}, '{_MARK}') THEN 'string'
+                 WHEN startswith({token}, '[') THEN 'array'
+                 WHEN startswith({token}, '{{') THEN 'object'
+                 WHEN {token} IN ('true', 'false') THEN 'boolean'
+                 WHEN {number} IS NOT NULL THEN 'number'
+                 ELSE 'not_finite' END"""
     )

@@ -11,7 +11,7 @@ from kilowatch.functions.times import SECOND, iso_text, period_name, slot_number
 from kilowatch.operators.reshape import one_row_per
 from kilowatch.operators.sequences import SEGMENT, Sequences
 from kilowatch.sources.archive import without_repeats
-from kilowatch.sources.messages import check, decode, payload_text, with_outcome
+from kilowatch.sources.messages import PAYLOAD_TEXT, check, decode, with_outcome
 from kilowatch.storage.scratch import checkpointed
 from kilowatch.storage.tables import replace_table
 
@@ -47,7 +47,7 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     pairs = F.arrays_zip(fields.alias("field"), F.col("entries").alias("entry"))
     kind = F.when(F.isnull("entry"), "absent").otherwise(json_text.kind(F.col("entry.token")))
     return (
-        with_columns_once(messages, {"entries": json_text.entries(payload_text())})
+        with_columns_once(messages, {"entries": json_text.entries(PAYLOAD_TEXT)})
         .select("meter_id", "received_at", F.inline(pairs))
         .groupBy("field", kind.alias("kind"))
         .agg(
@@ -61,20 +61,18 @@ def audit_fields(messages: DataFrame) -> DataFrame:
 
 def _spelling(flag: str) -> Column:
     """How a message spells a flag that `json_text.with_values` has read as a text."""
-    value, key = F.col(flag), WIRE_NAMES[flag]
-    # A string may begin with a bracket too; only the token tells it from an array or an object.
-    token = F.get(json_text.tokens(payload_text(), [key]), 0)
+    source = flag, PAYLOAD_TEXT, WIRE_NAMES[flag]
     return (
-        F.when(value.isNull(), "(none)")
-        .when(json_text.is_nested(value) & json_text.is_nested(token), "(nested)")
-        .otherwise(json_text.as_written(value, payload_text(), key))
+        F.when(F.isnull(flag), "(none)")
+        .when(json_text.is_nested(*source), "(nested)")
+        .otherwise(json_text.as_written(*source))
     )
 
 
 def audit_flag_spellings(messages: DataFrame) -> DataFrame:
     """Count how each flag is spelt. A `suspect` spelling looks set but is decoded as unset."""
     keys = {name: WIRE_NAMES[name] for name in FLAGS}
-    flags = json_text.with_values(messages, payload_text(), {}, keys, "well_formed")
+    flags = json_text.with_values(messages, PAYLOAD_TEXT, {}, keys, "well_formed")
     spellings = {name: _spelling(name) for name in FLAGS}
     is_set = F.col("spelling").isin(*SET_FLAG_SPELLINGS)
     looks_set = F.lower(F.trim("spelling")).isin(*_SET_LOOKALIKES)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.fields import TIME_FIELD
@@ -12,15 +12,11 @@ from kilowatch.functions.times import parse_time
 
 
 def with_reading(
-    df: DataFrame,
-    text: Column,
-    numbers: Mapping[str, str],
-    texts: Mapping[str, str],
-    is_object: str,
+    df: DataFrame, text: str, numbers: Mapping[str, str], texts: Mapping[str, str], is_object: str
 ) -> DataFrame:
     """`json_text.with_values`, plus the time as written in `timestamp_text` and as `read_at`."""
-    time = F.col("timestamp_text")
     all_texts = {"timestamp_text": TIME_FIELD, **texts}
     values = json_text.with_values(df, text, numbers, all_texts, is_object)
-    timed = with_columns_once(values, {"read_at": parse_time(time)})
-    return timed.withColumn("timestamp_text", json_text.as_written(time, text, TIME_FIELD))
+    timed = with_columns_once(values, {"read_at": parse_time(F.col("timestamp_text"))})
+    written = json_text.as_written("timestamp_text", text, TIME_FIELD)
+    return timed.withColumn("timestamp_text", written)

@@ -16,25 +16,23 @@ from kilowatch.sources.json_readings import with_reading
 ARRIVAL_ORDER = ("received_at", "message_id")
 QUARANTINED = "quarantined"
 
-
-def payload_text() -> Column:
-    """The payload as text; null if it is not valid UTF-8."""
-    return F.expr("try_validate_utf8(string(payload))")
+# SQL for the payload as text, which is null if it is not valid UTF-8.
+PAYLOAD_TEXT = "try_validate_utf8(string(payload))"
 
 
 def malformed_reason() -> Column:
     """Why a decoded message is not well-formed; null if it is."""
-    return (
-        F.when(F.col("well_formed"), None)
-        .when(F.expr("coalesce(length(payload), 0) = 0"), "empty_payload")
-        .when(payload_text().isNull(), "not_utf8")
-        .otherwise("not_a_json_object")
+    return F.expr(
+        f"""CASE WHEN well_formed THEN NULL
+                 WHEN coalesce(length(payload), 0) = 0 THEN 'empty_payload'
+                 WHEN {PAYLOAD_TEXT} IS NULL THEN 'not_utf8'
+                 ELSE 'not_a_json_object' END"""
     )
 
 
 def check(messages: DataFrame) -> DataFrame:
     """Add only `well_formed`."""
-    return json_text.with_values(messages, payload_text(), {}, {}, "well_formed")
+    return json_text.with_values(messages, PAYLOAD_TEXT, {}, {}, "well_formed")
 
 
 def decode(messages: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -45,7 +43,7 @@ def decode(messages: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame
     """
     measures = {name: WIRE_NAMES[name] for name in features if name not in FLAGS}
     flags = {name: WIRE_NAMES[name] for name in features if name in FLAGS}
-    found = with_reading(messages, payload_text(), measures, flags, "well_formed")
+    found = with_reading(messages, PAYLOAD_TEXT, measures, flags, "well_formed")
     return found.withColumns(
         {name: F.when(F.col(name).isin(*SET_FLAG_SPELLINGS), 1.0).otherwise(0.0) for name in flags}
     )

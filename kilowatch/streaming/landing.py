@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilowatch.sources.messages import QUARANTINED, check, payload_text, with_outcome
+from kilowatch.sources.messages import PAYLOAD_TEXT, QUARANTINED, check, with_outcome
 from kilowatch.streaming.json_log import read_outcome, start_json_log
 
 LANDED = "landed"
@@ -24,7 +24,7 @@ def start_landing(
     Other messages are quarantined with their bytes. A file holds at most `lines_per_file`
     messages, and a last, smaller one is written too.
     """
-    line = F.replace(F.replace(payload_text(), F.lit("\r")), F.lit("\n")).alias("line")
+    line = F.replace(F.replace(F.expr(PAYLOAD_TEXT), F.lit("\r")), F.lit("\n")).alias("line")
     routed = with_outcome(check(messages), LANDED, [line])
     return start_json_log(routed, landing, checkpoint, interval, lines_per_file)
 

@@ -50,27 +50,28 @@ def kind_of(value):
 
 
 def assert_read_like_python(spark, texts):
-    text = F.col("text")
     table = small_table(spark, enumerate(texts), "id int, text string")
     numbers = {f"number_{position}": key for position, key in enumerate(KEYS)}
-    read = json_text.with_values(table, text, numbers, {}, "is_object")
-    read = json_text.with_values(read, text, {}, {"as_text": "a"}, "has_texts")
-    read = json_text.with_values(read, text, {}, {}, "is_checked")
+    read = json_text.with_values(table, "text", numbers, {}, "is_object")
+    read = json_text.with_values(read, "text", {}, {"as_text": "a"}, "has_texts")
+    read = json_text.with_values(read, "text", {}, {}, "is_checked")
     for row in read.select(
         "text",
         F.array("is_object", "has_texts", "is_checked").alias("verdicts"),
         F.array(*numbers).alias("numbers"),
-        json_text.as_written(F.col("as_text"), text, "a").alias("written"),
+        json_text.as_written("as_text", "text", "a").alias("written"),
+        json_text.is_nested("as_text", "text", "a").alias("nested"),
     ).collect():
         expected = strict_object(row.text)
         assert row.verdicts == [expected is not None] * 3, row.text
         value = (expected or {}).get("a")
         assert row.numbers == [number_of((expected or {}).get(key)) for key in KEYS], row.text
+        assert bool(row.nested) == isinstance(value, list | dict), row.text
         if value is None or isinstance(value, str):
             assert row.written == value, row.text
 
-    entries = table.select("id", F.inline(json_text.entries(text)))
-    kinds = entries.select("id", "key", json_text.kind(F.col("token")))
+    entries = table.select("id", F.inline(json_text.entries("text")))
+    kinds = entries.select("id", "key", json_text.kind("token"))
     found = sorted(map(tuple, kinds.collect()))
     objects = enumerate(strict_object(text) or {} for text in texts)
     assert found == sorted((i, key, kind_of(v)) for i, pairs in objects for key, v in pairs.items())
