@@ -33,7 +33,8 @@ class Run:
     @property
     def sink(self) -> tuple[str, str, timedelta | None]:
         """The output, checkpoint and interval, as the `start_...` functions take them."""
-        return self.output, self.checkpoint, None if self.drain else timedelta(seconds=self.interval)
+        interval = None if self.drain else timedelta(seconds=self.interval)
+        return self.output, self.checkpoint, interval
 
     def topic(self, spark: SparkSession, source: str, start: str = "earliest") -> DataFrame:
         """The stream of messages."""

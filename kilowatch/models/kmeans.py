@@ -18,16 +18,21 @@ _MAX_ITERATIONS = 100
 _SEED = 42
 
 
-def squared_distance(vector: str, center: np.ndarray) -> Column:
-    """The squared Euclidean distance from an array column to a point."""
-    gaps = (f"({vector}[{axis}] - {sql_double(value)})" for axis, value in enumerate(center))
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+def _array_sql(values: np.ndarray) -> str:
+    items = map(_array_sql if values.ndim > 1 else sql_double, values)
+    return f"array({', '.join(items)})"
 
 
-def nearest_center(vector: str, centers: np.ndarray) -> Column:
+def _squared_distance_sql(vector: str, point: str) -> str:
+    squares = f"zip_with({vector}, {point}, (a, b) -> (a - b) * (a - b))"
+    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
+
+
+def _nearest_center(vector: str, centers: np.ndarray) -> Column:
     """The position of the nearest center; the first of them in a tie."""
-    distances = F.array(*(squared_distance(vector, center) for center in centers))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    candidate = f"struct({_squared_distance_sql(vector, 'center')} AS distance, place AS place)"
+    candidates = f"transform({_array_sql(centers)}, (center, place) -> {candidate})"
+    return F.expr(f"array_min({candidates}).place")
 
 
 def _mean_vector(vector: str, width: int) -> Column:
@@ -40,9 +45,10 @@ def _weighted_sample(
     """A priority sample that favours outlying rows. A table that fits is taken whole."""
     spread = " + ".join(f"var_pop({vector}[{axis}])" for axis in range(width))
     mean, variance = df.agg(_mean_vector(vector, width), F.expr(spread)).first()
-    importance = 1 + squared_distance(vector, np.array(mean)) / (variance or 1.0)
+    from_mean = F.expr(_squared_distance_sql(vector, _array_sql(np.array(mean))))
+    importance = 1 + from_mean / (variance or 1.0)
     draw = (F.pmod(F.xxhash64(key), F.lit(2**40)) + 1) / 2**40
-    ranked = df.select(vector, importance.alias("importance"), (importance / draw).alias("priority"))
+    ranked = df.withColumns({"importance": importance, "priority": importance / draw})
     rows = ranked.orderBy(F.desc("priority")).take(size + 1)
     cutoff = rows.pop().priority if len(rows) > size else 0.0
     weights = [max(1.0, cutoff / row.importance) for row in rows]
@@ -62,7 +68,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
             centers = np.vstack([centers, random.choice(points, p=chances / chances.sum())])
             chances = weights * gaps(centers).min(axis=1)
         for _ in range(_MAX_ITERATIONS):
-            nearest = gaps(centers).argmin(axis=1)
+            nearest = ((centers**2).sum(axis=1) - 2 * points @ centers.T).argmin(axis=1)
             shares = (nearest == np.unique(nearest)[:, None]) * weights
             before, centers = centers, shares @ points / shares.sum(axis=1, keepdims=True)
             if np.array_equal(before, centers):
@@ -85,21 +91,17 @@ def cluster(
     means = _best_start(*_weighted_sample(df, key, vector, width, sample_rows), k)
     for _ in range(_MAX_ITERATIONS):
         centers = means
-        assigned = df.withColumn("_center", nearest_center(vector, centers))
+        assigned = df.withColumn("_center", _nearest_center(vector, centers))
         groups = assigned.groupBy("_center").agg(F.min(key), _mean_vector(vector, width)).collect()
         means = np.array([mean for _, _, mean in sorted(groups)])
         if means.shape == centers.shape and np.allclose(means, centers, rtol=0, atol=1e-6):
             break
 
-    ordered = sorted(groups, key=lambda group: group[1])
-    choices = (
-        F.when(
-            F.col("_center") == center,
-            F.struct(
-                F.lit(number).alias("cluster_no"),
-                F.sqrt(squared_distance(vector, mean)).alias("distance"),
-            ),
-        )
-        for number, (center, _, mean) in enumerate(ordered, start=1)
+    positions, _, means = zip(*sorted(groups, key=lambda group: group[1]))
+    own_mean = f"{_array_sql(np.array(means))}[cluster_no - 1]"
+    return (
+        assigned.withColumn("_order", F.lit(list(positions)))
+        .withColumn("cluster_no", F.expr("int(array_position(_order, _center))"))
+        .withColumn("distance", F.expr(f"sqrt({_squared_distance_sql(vector, own_mean)})"))
+        .drop("_order", "_center")
     )
-    return assigned.withColumn("_found", F.coalesce(*choices)).select(*df.columns, "_found.*")

@@ -78,7 +78,9 @@ def read_registry(
 ) -> Registry:
     """Load and check the versions in one or more model tables; an absent table has none."""
     tables = [path for path in dict.fromkeys(paths) if exists(spark, path)]
-    rows = spark.read.schema(MODELS_SCHEMA).parquet(*tables).take(MAX_VERSIONS + 1) if tables else []
+    if not tables:
+        return Registry((), {})
+    rows = spark.read.schema(MODELS_SCHEMA).parquet(*tables).take(MAX_VERSIONS + 1)
     if len(rows) > MAX_VERSIONS:
         raise ModelError(f"more than {MAX_VERSIONS} model versions are saved; archive the old ones")
     usable, rejected = [], {}

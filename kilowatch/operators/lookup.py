@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from kilowatch.functions.expressions import sql_name
 from kilowatch.storage.scratch import checkpointed
 
 BROADCAST_BYTES = 64 << 20
@@ -58,7 +59,8 @@ class Lookup:
         figures = self.table.drop(KEY_ROWS)
         if self.is_small:
             return rows.join(F.broadcast(figures), self.keys, "left")
-        part = F.pmod(F.xxhash64(*rows.columns), F.col("_parts"))
+        # The source partition tells copies of a row apart, and is the same when a task is rerun.
+        part = F.pmod(F.xxhash64(F.spark_partition_id(), *map(sql_name, rows.columns)), "_parts")
         all_parts = F.expr("explode(sequence(0L, _parts - 1))")
         split_rows = self._with_parts(rows).withColumn("_part", part).drop("_parts")
         copies = self._with_parts(figures).withColumn("_part", all_parts).drop("_parts")
@@ -66,12 +68,12 @@ class Lookup:
 
     def _with_parts(self, df: DataFrame) -> DataFrame:
         """Add into how many parts each row's key is split. A busy null key is split too."""
-        key = F.struct(*self.keys)
+        key, parts = F.struct(*self.keys), F.ceil(F.col(KEY_ROWS) / self._rows_per_task)
         busiest = (
             self.table.where(F.col(KEY_ROWS) > self._rows_per_task)
             .orderBy(F.desc(KEY_ROWS), *self.keys)
             .limit(_BUSIEST_KEYS)
-            .select(key.alias("_key"), F.ceil(F.col(KEY_ROWS) / self._rows_per_task).alias("_parts"))
+            .select(key.alias("_key"), parts.alias("_parts"))
         )
         keyed = df.withColumn("_key", key).join(F.broadcast(busiest), "_key", "left")
         return keyed.drop("_key").fillna({"_parts": 1})

@@ -41,9 +41,8 @@ def weekly_profile(readings: DataFrame) -> DataFrame:
     overall = F.sum("total").over(meter) / F.sum("row_count").over(meter)
     return (
         _placed_loads(readings)
-        .groupBy(
-            "meter_id", F.dayofweek("read_at").alias("weekday"), F.hour("read_at").alias("hour_of_day")
-        )
+        .withColumns({"weekday": F.dayofweek("read_at"), "hour_of_day": F.hour("read_at")})
+        .groupBy("meter_id", "weekday", "hour_of_day")
         .agg(
             F.count("*").alias("row_count"),
             F.avg("power_kw").alias("avg_load_kw"),
@@ -126,8 +125,10 @@ def daily_shapes(readings: DataFrame) -> DataFrame:
         .groupBy("meter_id", F.hour("read_at").alias("hour"))
         .agg(F.avg("power_kw").alias("load"))
         .groupBy("meter_id")
-        .agg(F.expr("sort_array(collect_list(struct(hour, load))).load AS loads"))
-        .withColumn("level", F.expr("aggregate(loads, 0D, (sum, load) -> sum + load) / size(loads)"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(hour, load))).load AS loads"),
+            F.avg("load").alias("level"),
+        )
         .where(f"size(loads) = {_HOURS_PER_DAY} AND level > 0")
         .selectExpr("meter_id", "transform(loads, load -> load / level) AS shape")
     )

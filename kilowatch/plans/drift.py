@@ -49,8 +49,8 @@ class Baseline:
             return ", ".join(map(sql_double, levels))
 
         table = f"array({', '.join(map(edges, self._summaries))})"
-        width = len(_EDGES)
-        passed = " + ".join(f"int(value >= {table}[position * {width} + {k}])" for k in range(width))
+        own_edges = (f"{table}[position * {len(_EDGES)} + {k}]" for k in range(len(_EDGES)))
+        passed = " + ".join(f"int(value >= {edge})" for edge in own_edges)
         return (
             numbered_cells(readings, MEASURES)
             .where("value IS NOT NULL")

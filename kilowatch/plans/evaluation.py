@@ -98,7 +98,8 @@ def threshold_sweep(
     ordered = sorted(thresholds)
     exceeded = " + ".join(f"int(predicted > {sql_double(level)})" for level in ordered)
     is_high = (F.col(LABEL) > ALERT_THRESHOLD_KW).alias("high")
-    scored = _labelled(readings).select("reading_id", is_high, model.prediction().alias("predicted"))
+    predicted = model.prediction().alias("predicted")
+    scored = _labelled(readings).select("reading_id", is_high, predicted)
     counts = without_repeats(scored).groupBy("high", F.expr(exceeded).alias("exceeded")).count()
     # A count of nothing keeps every threshold in the result when there are no readings.
     nothing = small_table(readings.sparkSession, [(False, 0, 0)], counts.schema.toDDL())

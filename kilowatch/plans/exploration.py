@@ -15,6 +15,7 @@ from kilowatch.operators.profiles import load_profiles
 from kilowatch.operators.summaries import describe
 from kilowatch.plans.preparation import clean_readings
 from kilowatch.plans.statistics import load_correlations
+from kilowatch.session import small_table
 from kilowatch.storage.scratch import cached, checkpointed
 from kilowatch.storage.tables import replace_ordered_csv, replace_table
 
@@ -22,6 +23,7 @@ log = logging.getLogger(__name__)
 
 PROFILE_FOLDERS = {"hour": "hourly_load", "weekday": "weekday_load", "month": "monthly_load"}
 
+_REPORT_SCHEMA = "section string, item string, row_count bigint, value double"
 _STATISTICS = {
     "count": "double(present_values)",
     "mean": "mean",
@@ -42,7 +44,10 @@ class Exploration:
 
 def _sections(readings: DataFrame) -> list[DataFrame]:
     """The parts of the report that the input's columns allow."""
-    sections = [readings.selectExpr("'records'", "'all'", "count(*)", "double(count(*))")]
+    # Counting first also fills a cache, which the other parts would otherwise wait on together.
+    count = readings.count()
+    total = "records", "all", count, float(count)
+    sections = [small_table(readings.sparkSession, [total], _REPORT_SCHEMA)]
     if numeric := [name for name, data_type in readings.dtypes if data_type in CLEANED_TYPES]:
         rows = (f"'{name}', column_name, present_values, {v}" for name, v in _STATISTICS.items())
         stacked = f"stack({len(_STATISTICS)}, {', '.join(rows)})"
@@ -51,8 +56,8 @@ def _sections(readings: DataFrame) -> list[DataFrame]:
         log.warning("no numeric power_kw column: skipping the load profiles and correlations")
         return sections
 
-    bucket = "coalesce(string(bucket), 'unknown')"
-    sections.append(load_profiles(readings).selectExpr("profile", bucket, "row_count", "avg_load_kw"))
+    item = "coalesce(string(bucket), 'unknown')"
+    sections.append(load_profiles(readings).selectExpr("profile", item, "row_count", "avg_load_kw"))
     for name in LOAD_FACTORS:
         if name not in numeric:
             log.warning("no numeric %s column: skipping its correlation", name)
@@ -72,8 +77,7 @@ def explore(readings: DataFrame, results: str) -> DataFrame:
     """
     if "read_at" not in readings.columns:
         raise InputError(f"the input has no time column; its columns are {readings.columns}")
-    parts = (part.toDF("section", "item", "row_count", "value") for part in _sections(readings))
-    report = checkpointed(reduce(DataFrame.union, parts))
+    report = checkpointed(reduce(DataFrame.union, _sections(readings)).coalesce(1))
     for section, folder in PROFILE_FOLDERS.items():
         profile = report.where(report.section == section)
         rows = profile.selectExpr("try_cast(item AS int) AS bucket", "value")

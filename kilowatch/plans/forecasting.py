@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilowatch.errors import TooFewRowsError
-from kilowatch.fields import FEATURES, FLAGS, LABEL, MEASURES
+from kilowatch.fields import FEATURES, LABEL, MEASURES
 from kilowatch.functions.expressions import sql_double
 from kilowatch.functions.numbers import all_present
 from kilowatch.functions.statistics import r_squared, rmse
@@ -17,13 +17,14 @@ from kilowatch.functions.times import HOUR, slot_start, time_literal
 from kilowatch.models.estimators import as_bundle, fit_log_odds
 from kilowatch.models.linear import weighted_sum_sql
 from kilowatch.models.registry import save_model
-from kilowatch.models.solvers import MIN_TRAINING_ROWS, ridge
+from kilowatch.models.solvers import MIN_TRAINING_ROWS, Fit, ridge
 from kilowatch.operators import cleaning
 from kilowatch.operators.moments import Moments, collect_moments
+from kilowatch.operators.summaries import describe
 from kilowatch.plans.demand import hourly_loads
 from kilowatch.session import small_table
 from kilowatch.sources.archive import complete_rows, without_repeats
-from kilowatch.storage.scratch import checkpointed
+from kilowatch.storage.scratch import cached, checkpointed
 from kilowatch.storage.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -50,7 +51,7 @@ class Piece:
         return f"greatest({self.feature} - {sql_double(self.knot)}, 0D)"
 
 
-def _lightly_penalised(moments: Moments):
+def _lightly_penalised(moments: Moments) -> Fit:
     """A ridge fit whose penalty weighs as much as one row, enough to steady similar terms."""
     return ridge(moments, moments.deviation[-1] / moments.rows)
 
@@ -61,13 +62,12 @@ def fit_additive(training: DataFrame) -> list[Piece]:
     The bends let load rise with heat only above some temperature, and stop following a sensor
     once it reads far too high.
     """
-    spread = collect_moments(training, FEATURES)
-    if spread is None or spread.rows < MIN_TRAINING_ROWS:
+    found = {row.column_name: row for row in describe(training, MEASURES).collect()}
+    if min(row.present_values for row in found.values()) < MIN_TRAINING_ROWS:
         raise TooFewRowsError(f"training needs {MIN_TRAINING_ROWS} complete readings")
     pieces = [Piece(name) for name in FEATURES]
-    for name, mean, deviation in zip(FEATURES, spread.mean, spread.deviation):
-        if name not in FLAGS:
-            pieces += [Piece(name, float(mean + bend * deviation)) for bend in _BENDS]
+    for name in MEASURES:
+        pieces += [Piece(name, found[name].mean + bend * found[name].stddev) for bend in _BENDS]
     columns = [*(F.expr(piece.sql()) for piece in pieces), LABEL]
     fit = _lightly_penalised(collect_moments(training, columns))
     fitted = (replace(p, coefficient=c) for p, c in zip(pieces, fit.coefficients.tolist()))
@@ -92,19 +92,20 @@ def load_additive(spark: SparkSession, path: str) -> list[Piece]:
 
 
 def _split_at(rows: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
-    """The rows before the cutoff and those from it on, computed only once."""
-    stored = checkpointed(rows.where(F.col(time).isNotNull()))
+    """The rows before the cutoff and those from it on. A row without a time is in neither."""
     is_early = F.col(time) < time_literal(cutoff)
-    return stored.where(is_early), stored.where(~is_early)
+    return rows.where(is_early), rows.where(~is_early)
 
 
 def predict_nonlinear(readings: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """Fit and save an additive model on earlier complete readings, and predict the later ones."""
-    training, later = _split_at(without_repeats(complete_rows(readings)), "read_at", cutoff)
-    pieces = fit_additive(training)
+    earlier, later = _split_at(complete_rows(readings), "read_at", cutoff)
+    with cached(without_repeats(earlier).select(*FEATURES, LABEL)) as training:
+        pieces = fit_additive(training)
     save_additive(readings.sparkSession, pieces, model_path)
     predicted = additive_prediction(pieces).alias("predicted_load_kw")
-    predictions = later.select("reading_id", "meter_id", LABEL, predicted)
+    scored = later.select("reading_id", "meter_id", LABEL, predicted)
+    predictions = checkpointed(without_repeats(scored))
     errors = predictions.withColumn("error", F.expr(f"{LABEL} - predicted_load_kw"))
     quality = errors.agg(rmse("error"), r_squared("error", LABEL)).first()
     log.info("additive load model on readings from %s on: RMSE %s kW, R² %s", cutoff, *quality)
@@ -141,7 +142,7 @@ def forecast_next_hour(readings: DataFrame, cutoff: datetime) -> DataFrame:
         .where("previous_kw IS NOT NULL")
         .withColumn("hour_start", slot_start(F.col("hour"), HOUR))
     )
-    training, later = _split_at(hours, "hour_start", cutoff)
+    training, later = _split_at(checkpointed(hours), "hour_start", cutoff)
 
     levels = ("previous_least", "previous_greatest", "second_last", "day_mean", "yesterday")
     pulls = [f"coalesce({level} - previous_kw, 0D)" for level in levels]
@@ -160,19 +161,18 @@ def forecast_next_hour(readings: DataFrame, cutoff: datetime) -> DataFrame:
 def predict_fault_risk(readings: DataFrame, cutoff: datetime, models: str) -> DataFrame:
     """Learn the chance of a transformer fault from the measures, and rate the later readings.
 
-    A logistic regression on cleaned measures is added to the model table `models` as a bundle
+    A logistic regression on capped measures is added to the model table `models` as a bundle
     that predicts log-odds.
     """
     flag = "transformer_fault"
     usable = readings.where(all_present(MEASURES) & F.col(flag).isin(0, 1))
-    rows = without_repeats(usable).select("reading_id", "meter_id", "read_at", flag, *MEASURES)
-    training, later = _split_at(rows, "read_at", cutoff)
-    if not training.agg(F.min(flag) < F.max(flag)).first()[0]:
-        raise TooFewRowsError("training needs readings both with and without a fault")
-
-    fits = cleaning.fit_cleaning(training, MEASURES)
-    cleaned = cleaning.apply_figures(training, cleaning.figures_of(fits))
-    bundle = as_bundle(fit_log_odds(cleaned, MEASURES, flag, fits), MEASURES, flag, fits)
-    log_odds = save_model(readings.sparkSession, bundle, models).prediction()
-    probability = (1 / (1 + F.exp(-log_odds))).alias("fault_probability")
-    return later.select("reading_id", "meter_id", flag, probability)
+    earlier, later = _split_at(usable, "read_at", cutoff)
+    with cached(without_repeats(earlier).select(*MEASURES, flag)) as training:
+        fits = cleaning.fit_limits(training, training.columns)
+        if not fits.pop(flag).varies:
+            raise TooFewRowsError("training needs readings both with and without a fault")
+        fit = fit_log_odds(cleaning.cap(training, fits), MEASURES, flag, fits)
+
+    bundle = save_model(readings.sparkSession, as_bundle(fit, MEASURES, flag, fits), models)
+    probability = (1 / (1 + F.exp(-bundle.prediction()))).alias("fault_probability")
+    return without_repeats(later.select("reading_id", "meter_id", flag, probability))

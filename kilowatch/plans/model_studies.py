@@ -109,7 +109,9 @@ def sparse_model(readings: DataFrame, penalty: float = PENALTY) -> DataFrame:
         fit = lasso(moments, penalty)
         summary = moments.rows, lasso_objective(fit, moments, penalty)
         results = [(term, value, value != 0, *summary) for term, value in fit.terms(FEATURES)]
-    schema = "term string, coefficient double, selected boolean, train_rows bigint, objective double"
+    schema = (
+        "term string, coefficient double, selected boolean, train_rows bigint, objective double"
+    )
     return small_table(readings.sparkSession, results, schema)
 
 

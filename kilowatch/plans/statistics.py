@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kilowatch.fields import ALERT_THRESHOLD_KW, LABEL, LOAD_FACTORS, MEASURES, NUMERIC_COLUMNS
@@ -97,25 +97,28 @@ def suggest_thresholds(readings: DataFrame, min_rows: int = 30) -> DataFrame:
     )
 
 
-def _sigma_limits(counts: DataFrame, ranges: Mapping[int, tuple[float, float]]) -> dict[int, Row]:
-    """For each column `position`, a summary of its values within a range, with their limits."""
-    bounds = (f"{at}, array({sql_double(a)}, {sql_double(b)})" for at, (a, b) in ranges.items())
+def _limit_aggregates() -> list[Column]:
+    """The size, mean, deviation, range and three-sigma limits of values that have a `count`."""
     kept, mean, deviation = pooled(F.col("count"), F.col("value"), F.lit(0.0))
     least, greatest = F.min("value"), F.max("value")
-    summaries = (
-        counts.withColumn("bounds", F.expr(f"map({', '.join(bounds)})[position]"))
-        .where("value BETWEEN bounds[0] AND bounds[1]")
-        .groupBy("position")
-        .agg(
-            kept.alias("kept"),
-            F.when(least < greatest, mean).otherwise(least).alias("mean"),
-            F.when(least < greatest, deviation).otherwise(0.0).alias("stddev"),
-            least.alias("least"),
-            greatest.alias("greatest"),
-        )
-        .selectExpr("*", f"mean - {SIGMAS} * stddev AS low", f"mean + {SIGMAS} * stddev AS high")
-    )
-    return {row.position: row for row in summaries.collect()}
+    mean = F.when(least < greatest, mean).otherwise(least)
+    deviation = F.when(least < greatest, deviation).otherwise(0.0)
+    return [
+        kept.alias("kept"),
+        mean.alias("mean"),
+        deviation.alias("stddev"),
+        least.alias("least"),
+        greatest.alias("greatest"),
+        (mean - SIGMAS * deviation).alias("low"),
+        (mean + SIGMAS * deviation).alias("high"),
+    ]
+
+
+def _is_within(ranges: Mapping[int, tuple[float, float]]) -> str:
+    """SQL for whether a `value` lies within the range of its `position`, if that has one."""
+    entries = (f"{at}, array({sql_double(a)}, {sql_double(b)})" for at, (a, b) in ranges.items())
+    bounds = f"map({', '.join(entries)})[position]"
+    return f"value >= {bounds}[0] AND value <= {bounds}[1]"
 
 
 def iterated_limits(
@@ -127,7 +130,13 @@ def iterated_limits(
     """
     cells = numbered_cells(readings, names).where("value IS NOT NULL")
     counts = checkpointed(cells.groupBy("position", "value").count())
-    whole = _sigma_limits(counts, dict.fromkeys(range(len(names)), (-math.inf, math.inf)))
+    aggregates = _limit_aggregates()
+
+    def measure(ranges: Mapping[int, tuple[float, float]]) -> dict[int, Row]:
+        summaries = counts.where(_is_within(ranges)).groupBy("position").agg(*aggregates)
+        return {row.position: row for row in summaries.collect()}
+
+    whole = measure(dict.fromkeys(range(len(names)), (-math.inf, math.inf)))
     left, trims = dict(whole), Counter()
     for _ in range(max_trims):
         narrower = {
@@ -138,7 +147,7 @@ def iterated_limits(
         if not narrower:
             break
         trims.update(narrower.keys())
-        left |= _sigma_limits(counts, narrower)
+        left |= measure(narrower)
 
     def row(position: int, name: str) -> tuple:
         if (found := left.get(position)) is None:

@@ -31,6 +31,7 @@ def path(data_dir: str, table: str) -> str:
 
 
 def scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table under its known schema, split as it is stored."""
     return spark.read.schema(_SCHEMAS[table]).parquet(path(data_dir, table))
 
 

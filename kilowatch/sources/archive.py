@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from kilowatch.fields import NUMERIC_COLUMNS
 from kilowatch.functions.numbers import all_present
-from kilowatch.operators.latest import keep_last
+from kilowatch.operators.latest import keep_first, keep_last
 
 READING_KEY = ("meter_id", "read_at")
 LOAD_ORDER = ("loaded_at", "reading_id")
@@ -14,7 +14,8 @@ LOAD_ORDER = ("loaded_at", "reading_id")
 
 def without_repeats(readings: DataFrame) -> DataFrame:
     """One row per `reading_id`. Rows that share an id are copies, so any of them will do."""
-    return readings.dropDuplicates(["reading_id"])
+    # `dropDuplicates` would shuffle an aggregation buffer for every column, half as much again.
+    return keep_first(readings, ["reading_id"], ["reading_id"])
 
 
 def complete_rows(readings: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ PREDICTION_FILES_SCHEMA = (
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a scan has so few splits that most cores would have nothing to do."""
-    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a scan has so few splits that a quarter of the cores would have nothing to do."""
+    return scan.rdd.getNumPartitions() <= 0.75 * scan.sparkSession.sparkContext.defaultParallelism
 
 
 def on_all_cores(df: DataFrame) -> DataFrame:

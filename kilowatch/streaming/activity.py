@@ -143,5 +143,7 @@ def start_reporting_counts(
 
 def read_reporting_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts that `start_reporting_counts` keeps."""
-    schema = "hour_start timestamp_ntz, messages bigint, approx_meters bigint, approx_readings bigint"
+    schema = (
+        "hour_start timestamp_ntz, messages bigint, approx_meters bigint, approx_readings bigint"
+    )
     return read_table(spark, output, schema)

@@ -40,8 +40,8 @@ def _set_aside(decoded: DataFrame, reason: Column, quarantine: str, batch_id: in
         .withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
         .drop("shard_id", "shard_offset", "well_formed", "timestamp_text")
     )
-    refused = marked.where("reason IS NOT NULL").select(*ARRIVAL_ORDER, "meter_id", "reason", "payload")
-    write_batch_once(refused, quarantine, batch_id, "parquet")
+    logged = marked.select(*ARRIVAL_ORDER, "meter_id", "reason", "payload")
+    write_batch_once(logged.where("reason IS NOT NULL"), quarantine, batch_id, "parquet")
     return marked.where("reason IS NULL").drop("reason", "payload")
 
 
@@ -71,8 +71,9 @@ def start_live_readings(
 
 def read_live_readings(spark: SparkSession, output: str) -> DataFrame:
     """The table that `start_live_readings` keeps."""
-    schema = "meter_id bigint, read_at timestamp_ntz, message_id bigint, received_at timestamp_ntz, "
-    return read_table(spark, f"{output}/readings", schema + ", ".join(f"{n} double" for n in FEATURES))
+    ids = "meter_id bigint, read_at timestamp_ntz, message_id bigint, received_at timestamp_ntz"
+    features = ", ".join(f"{name} double" for name in FEATURES)
+    return read_table(spark, f"{output}/readings", f"{ids}, {features}")
 
 
 def sliding_load(readings: DataFrame, *keys: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kilowatch.functions.expressions import sql_double
 from kilowatch.functions.numbers import missing_as_null
+from kilowatch.functions.statistics import pooled
 from kilowatch.operators.cleaning import SIGMAS
 from kilowatch.operators.lookup import BROADCAST_BYTES, KEY_ROWS, Lookup
 from kilowatch.sources.messages import decode_well_formed
@@ -18,48 +19,62 @@ WATCHED = ("voltage_v", "current_a", "power_kw", "volt_fluct_pct")
 MIN_HISTORY = 30
 
 
-def _limits(name: str) -> Column:
-    """A column's three-sigma `low` and `high`; null if its values are too few or all equal."""
-    reach = f"{SIGMAS} * stddev_samp({name})"
+def _history(name: str) -> Column:
+    """A summary of a column's present values, from which those of several meters can be pooled."""
     return F.expr(
-        f"""IF(count({name}) >= {MIN_HISTORY} AND min({name}) < max({name}),
-               struct(avg({name}) - {reach} AS low, avg({name}) + {reach} AS high), NULL)
-            AS {name}_limits"""
+        f"""struct(count({name}) AS rows, avg({name}) AS mean, var_pop({name}) AS variance,
+                   min({name}) AS least, max({name}) AS greatest) AS {name}_history"""
     )
 
 
+def _limits(rows: Column, mean: Column, deviation: Column, varies: Column) -> Column:
+    """The three-sigma `low` and `high`; null if the values are too few or all equal."""
+    low, high = mean - SIGMAS * deviation, mean + SIGMAS * deviation
+    return F.when((rows >= MIN_HISTORY) & varies, F.struct(low.alias("low"), high.alias("high")))
+
+
+def _fleet_limits(per_meter: DataFrame) -> Column:
+    """The whole fleet's limits for a row's `column_name`, as constants."""
+    histories = ", ".join(f"'{name}', {name}_history" for name in WATCHED)
+    totals = pooled(F.col("own.rows"), F.col("own.mean"), F.col("own.variance"))
+    found = dict(
+        per_meter.selectExpr(f"stack({len(WATCHED)}, {histories}) AS (column_name, own)")
+        .where("own.rows > 0")
+        .groupBy("column_name")
+        .agg(_limits(*totals, F.min("own.least") < F.max("own.greatest")))
+        .collect()
+    )
+
+    def entry(name: str) -> str:
+        low, high = map(sql_double, found.get(name) or (None, None))
+        return f"'{name}', struct({low} AS low, {high} AS high)"
+
+    return F.expr(f"map({', '.join(map(entry, WATCHED))})[column_name]")
+
+
 def find_outliers(
     messages: DataFrame, history: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """One row per message and watched column whose value lies outside three sigma of `history`.
 
-    The `basis` is the `meter`'s own history, or the `fleet`'s where that is too thin. The limits
-    are computed once, here, so a stream never changes them.
+    The `basis` is the `meter`'s own history, or the `fleet`'s where that is too thin. The history
+    is read once, here, so a stream never changes the limits.
     """
-    values = missing_as_null(history, WATCHED)
-    limits = [_limits(name) for name in WATCHED]
-    fleet = values.agg(*limits).first()
-    per_meter = values.groupBy("meter_id").agg(F.count("*").alias(KEY_ROWS), *limits)
+    meters = missing_as_null(history, WATCHED).groupBy("meter_id")
+    summaries = meters.agg(F.count("*").alias(KEY_ROWS), *map(_history, WATCHED))
+    per_meter = Lookup(summaries, ["meter_id"], broadcast_bytes)
     decoded = decode_well_formed(messages, WATCHED).select("message_id", "meter_id", *WATCHED)
 
-    def cells(name: str, fleet_limits: tuple[float, float] | None) -> str:
-        low, high = map(sql_double, fleet_limits or (None, None))
-        return f"'{name}', {name}, IF(meter_id IS NULL, NULL, {name}_limits), {low}, {high}"
-
-    stacked = f"stack({len(WATCHED)}, {', '.join(map(cells, WATCHED, fleet))})"
+    cells = ", ".join(f"'{name}', {name}, {name}_history" for name in WATCHED)
+    deviation = F.expr("sqrt(try_divide(own.variance * own.rows, own.rows - 1))")
+    varies = F.expr("own.least < own.greatest")
     return (
-        Lookup(per_meter, ["meter_id"], broadcast_bytes)
-        .join_to(decoded)
-        .selectExpr("*", f"{stacked} AS (column_name, value, own, fleet_low, fleet_high)")
-        .selectExpr(
-            "message_id",
-            "column_name",
-            "meter_id",
-            "value",
-            "coalesce(own.low, fleet_low) AS low",
-            "coalesce(own.high, fleet_high) AS high",
-            "IF(own IS NULL, 'fleet', 'meter') AS basis",
-        )
+        per_meter.join_to(decoded)
+        .selectExpr("*", f"stack({len(WATCHED)}, {cells}) AS (column_name, value, own)")
+        .withColumn("own_limits", _limits(F.col("own.rows"), F.col("own.mean"), deviation, varies))
+        .withColumn("limits", F.coalesce("own_limits", _fleet_limits(per_meter.table)))
+        .withColumn("basis", F.expr("IF(own_limits IS NULL, 'fleet', 'meter')"))
+        .select("message_id", "column_name", "meter_id", "value", "limits.*", "basis")
         .where("value < low OR value > high")
     )
 

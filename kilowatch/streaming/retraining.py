@@ -51,7 +51,8 @@ def start_monthly_refits(
 
     def refit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        months = {m: Moments.unpack(packed) for m, packed in state.before(spark, batch_id).collect()}
+        stored = state.before(spark, batch_id).collect()
+        months = {month: Moments.unpack(packed) for month, packed in stored}
         arrived = monthly_moments(batch, "loaded_at")
         for month, rows in arrived.items():
             months[month] = months[month] + rows if month in months else rows
@@ -110,7 +111,13 @@ class DriftWatch:
     """Handles the batches of `start_drift_watch`."""
 
     def __init__(
-        self, archive: str, models: str, promoted: str, output: str, checkpoint: str, policy: DriftPolicy
+        self,
+        archive: str,
+        models: str,
+        promoted: str,
+        output: str,
+        checkpoint: str,
+        policy: DriftPolicy,
     ) -> None:
         self._archive, self._models, self._promoted = archive, models, promoted
         self._output, self._policy = output, policy
@@ -143,7 +150,7 @@ class DriftWatch:
         self._gathered.save(counts.limit(0), batch_id)
 
     def _retrain(self, spark: SparkSession) -> Outcome:
-        """Train a candidate, unless the archive has not grown since the last, and maybe promote it."""
+        """Train a candidate if the archive has grown since the last one, and maybe promote it."""
         archive = spark.read.parquet(self._archive)
         rows = archive.count()
         if rows == self._trained_on_rows or rows < MIN_TRAINING_ROWS:

@@ -62,10 +62,11 @@ def start_scoring(
 
 def read_predictions(spark: SparkSession, output: str, *, streaming: bool = False) -> DataFrame:
     """What `start_scoring` wrote, under column names and with the time parsed as `read_at`."""
-    numbers = {WIRE_NAMES[name]: name for name in FEATURES} | {PREDICTION_FIELD: "predicted_load_kw"}
-    fields = ", ".join(f"{sql_name(key)} double" for key in numbers)
+    numbers = {WIRE_NAMES[name]: name for name in FEATURES}
+    numbers[PREDICTION_FIELD] = "predicted_load_kw"
+    fields = f"{TIME_FIELD} string, " + ", ".join(f"{sql_name(key)} double" for key in numbers)
     fields += ", model_id bigint, filled_features int, capped_features int"
-    lines = read_outcome(spark, output, SCORED, f"{TIME_FIELD} string, {fields}", streaming=streaming)
+    lines = read_outcome(spark, output, SCORED, fields, streaming=streaming)
     named = lines.withColumnsRenamed(numbers | {TIME_FIELD: "timestamp_text"})
     return named.withColumn("read_at", parse_time(F.col("timestamp_text")))
 
