@@ -5,6 +5,7 @@ import pytest
 
 from kilowatch.session import build_session
 from tests.support.awkward import write_awkward_folder, write_empty_folder
+from tests.support.fleet import write_fleet_folder
 
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -44,7 +45,6 @@ def given_dir(request):
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """Enough readings for the models' accuracy to be judged."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -58,6 +58,17 @@ def empty_dir(tmp_path_factory):
     return write_empty_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def fleet_dir(tmp_path_factory):
+    return write_fleet_folder(tmp_path_factory.mktemp("fleet"))
+
+
+@pytest.fixture(params=["larger", "fleet"])
+def learnable_dir(request):
+    """A folder with enough of a pattern in it for a model's accuracy to be judged."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(params=["given", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

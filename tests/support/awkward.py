@@ -10,8 +10,6 @@ import math
 from pathlib import Path
 from random import Random
 
-import pyarrow.parquet as pq
-
 from kilowatch.fields import FLAGS, MEASURES, WIRE_NAMES
 from tests.support import rows
 
@@ -61,13 +59,15 @@ def _time_text(random: Random, minute):
         f"{rows.at(minute + 330).isoformat()}+05:30",
         f"{rows.at(minute - 18 * 60).isoformat()}-18:00",
     ]
-    invalid = ["", "2024-02-30T00:00:00", "2024-03-10", f"{time.isoformat()}+18:01", None, 1710000000]
+    invalid = ["", "2024-02-30T00:00:00", "2024-03-10", f"{time.isoformat()}+18:01"]
+    invalid += [None, 1710000000]
     return random.choice([time.isoformat()] * 30 + spellings + invalid)
 
 
 def _payload(random: Random, minute):
     values = _numbers(random, None)
-    fields = {"Timestamp": _time_text(random, minute)} | {WIRE_NAMES[n]: values[n] for n in MEASURES}
+    fields = {"Timestamp": _time_text(random, minute)}
+    fields |= {WIRE_NAMES[name]: values[name] for name in MEASURES}
     flags = [1, 0, 1.0, True, False, None, "1", "Yes", "yes", " Y", "", [1], {"on": 1}]
     fields |= {WIRE_NAMES[name]: random.choice(flags) for name in FLAGS if random.random() < 0.5}
     if random.random() < 0.3:
@@ -126,10 +126,11 @@ def _prediction_files(random: Random):
     for file_id in random.sample(range(600), 600):
         written = random.choice([random.randrange(3000) / 24] * 30 + [None, 60])
         lines = []
-        for _ in range(2500 if file_id == 7 else random.choice([0, 1, 1, 1, 4])):
+        for _ in range(6000 if file_id == 7 else random.choice([0, 1, 1, 1, 4])):
             minute = round(written or 0) - random.choice([0, 0, 1, random.randrange(6000) / 60])
             load = random.choice([random.uniform(5, 15)] * 9 + [10.0, "high", None, -1e-4, 1.0005])
-            line = json.dumps({"Timestamp": _time_text(random, minute), "Predicted Load (kW)": load})
+            record = {"Timestamp": _time_text(random, minute), "Predicted Load (kW)": load}
+            line = json.dumps(record)
             lines.append(random.choice([line] * 30 + [line + "\r", line[:20], "", "[1]", "{}"]))
         if file_id == 7:
             yield rows.prediction_file(file_id, *lines, written=120)
@@ -165,12 +166,6 @@ def _line_items(random: Random):
         }
 
 
-def _write(folder: Path, tables) -> str:
-    for name in rows.SCHEMAS:
-        pq.write_table(rows.arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
-
-
 def write_awkward_folder(folder: Path) -> str:
     tables = {
         "meter_readings": _readings(Random(1)),
@@ -180,8 +175,8 @@ def write_awkward_folder(folder: Path) -> str:
         "load_models": _models(),
         "lineitem": _line_items(Random(5)),
     }
-    return _write(folder, tables)
+    return rows.write_folder(folder, tables)
 
 
 def write_empty_folder(folder: Path, *, with_models: bool = True) -> str:
-    return _write(folder, {"load_models": _models()} if with_models else {})
+    return rows.write_folder(folder, {"load_models": _models()} if with_models else {})

@@ -109,6 +109,13 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow(table, rows), from_arrow_schema(types, True))
 
 
+def write_folder(folder: Path, tables) -> str:
+    """Write a data folder; a table that is not given has no rows."""
+    for name in SCHEMAS:
+        pq.write_table(arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 class Feed:
     """A folder into which a test drops files one after another, for a stream to read."""
 

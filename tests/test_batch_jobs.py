@@ -46,7 +46,8 @@ def test_a_merge_that_stopped_between_its_tables_can_be_run_again(spark, tmp_pat
 
 
 def test_importing_a_file_again_adds_no_rows(spark, awkward_dir, tmp_path):
-    exports, paths = folder.exports(spark, awkward_dir), (f"{tmp_path}/table", f"{tmp_path}/refused")
+    exports = folder.exports(spark, awkward_dir)
+    paths = f"{tmp_path}/table", f"{tmp_path}/refused"
     csv_intake.import_exports(exports.where("export_id < 12"), *paths)
     imported = csv_intake.import_exports(exports, *paths)
     assert_matches_statement(imported, "import_csv_by_header", awkward_dir)
@@ -109,8 +110,9 @@ def test_the_power_balance_is_exact_at_halves_and_at_the_tolerance(spark):
         rows.reading(3, voltage_v=1e9, current_a=1.0),
         rows.reading(4, voltage_v=999999999.9999999, current_a=999999999.0, solar_kw=None),
     ]
+    balance = archive_upkeep.power_balance(rows.frame(spark, "meter_readings", readings))
     assert_rows(
-        archive_upkeep.power_balance(rows.frame(spark, "meter_readings", readings)).drop("meter_id"),
+        balance.drop("meter_id"),
         [
             (1, 1.005, 1.01, True, True),
             (2, -1.005, 0.0, False, None),

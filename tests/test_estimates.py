@@ -22,9 +22,9 @@ def assert_is_quantile(answer, values, share, slack):
     assert values.min() <= answer <= values.max()
 
 
-def test_column_quantiles_are_within_their_rank_error(spark, larger_dir):
-    frame = readings_frame(larger_dir)
-    rows = analysis.approx_column_quantiles(spark, larger_dir).collect()
+def test_column_quantiles_are_within_their_rank_error(spark, learnable_dir):
+    frame = readings_frame(learnable_dir)
+    rows = analysis.approx_column_quantiles(spark, learnable_dir).collect()
     assert len(rows) == 105
     for row in rows:
         values = frame[row.column_name].dropna()
@@ -56,7 +56,7 @@ def test_reporting_counts_are_near_the_true_ones(spark, data_dir):
     assert sorted(row.hour_start for row in rows) == sorted(sent)
     for row in rows:
         hour = pd.Timestamp(row.hour_start)
-        pairs = decoded[hour][["meter_id", "read_at"]].dropna() if hour in decoded else pd.DataFrame()
+        pairs = decoded.get(hour, pd.DataFrame()).reindex(columns=["meter_id", "read_at"]).dropna()
         assert row.messages == len(sent[hour])
         assert row.approx_meters == pytest.approx(sent[hour].meter_id.nunique(), rel=0.05)
         assert row.approx_readings == pytest.approx(len(pairs.drop_duplicates()), rel=0.05)
@@ -99,9 +99,9 @@ def test_trimming_ends_after_twenty_times_or_at_one_value(spark):
     assert_rows(statistics.iterated_limits(table, table.columns), expected)
 
 
-def test_the_split_is_even_within_meters_and_months(spark, larger_dir):
-    sides = cleaning.split_train_test(spark, larger_dir).toPandas()
-    readings = readings_frame(larger_dir).drop_duplicates("reading_id")
+def test_the_split_is_even_within_meters_and_months(spark, learnable_dir):
+    sides = cleaning.split_train_test(spark, learnable_dir).toPandas()
+    readings = readings_frame(learnable_dir).drop_duplicates("reading_id")
     assert sorted(sides.reading_id) == sorted(readings.reading_id)
     both = readings.merge(sides[["reading_id", "side"]])
     for groups in (both.reading_id * 0, both.meter_id, both.read_at.dt.to_period("M")):
@@ -145,11 +145,11 @@ def best_of_many_groupings(points, k):
     return best
 
 
-def test_meters_are_grouped_by_the_shape_of_their_day(spark, larger_dir):
-    frame = readings_frame(larger_dir)
+def test_meters_are_grouped_by_the_shape_of_their_day(spark, learnable_dir):
+    frame = readings_frame(learnable_dir)
     means = frame.groupby(["meter_id", frame.read_at.dt.hour]).power_kw.mean().unstack().dropna()
     shapes = means.div(means.mean(axis=1), axis=0)[means.mean(axis=1) > 0]
-    result = analysis.load_shape_clusters(spark, larger_dir).orderBy("meter_id").toPandas()
+    result = analysis.load_shape_clusters(spark, learnable_dir).orderBy("meter_id").toPandas()
     assert list(result.meter_id) == list(shapes.index)
     np.testing.assert_allclose(np.stack(result["shape"]), shapes)
     assert set(result.cluster_no) == {1, 2, 3, 4}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kilowatch.functions import csv_text, numbers, times
-from kilowatch.functions.statistics import pearson, sample_deviation
+from kilowatch.functions.statistics import pearson, pooled, sample_deviation
 from kilowatch.session import small_table
 
 # New York, the test session's zone, has no such time on its clocks.
@@ -97,6 +97,14 @@ def test_correlation_skips_nulls_or_counts_them_as_zero(spark):
     assert tuple(found) == pytest.approx((0.9631231, 0.8571946))
 
 
+def test_pooled_summaries_keep_their_precision_far_from_zero(spark):
+    table = spark.range(1000).selectExpr("bigint(sqrt(id)) AS part", "1e9 + sin(id / 9) AS x")
+    summaries = table.groupBy("part").agg(F.count("*"), F.avg("x"), F.var_pop("x"))
+    found = summaries.agg(*pooled(*(summaries[position] for position in (1, 2, 3)))).first()
+    expected = table.agg(F.count("*"), F.avg("x"), F.stddev_samp("x")).first()
+    assert tuple(found) == pytest.approx(tuple(expected), rel=1e-5)
+
+
 def test_a_constant_column_has_no_correlation_and_no_deviation(spark):
     table = spark.range(0, 1000, 1, 7).selectExpr("double(id) AS a", "0.1D AS b")
     correlation, deviation = table.agg(pearson("a", "b"), sample_deviation("b")).first()

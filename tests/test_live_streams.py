@@ -138,7 +138,8 @@ def test_a_running_stream_takes_up_new_model_versions(spark, topic, sink, tmp_pa
     query = scoring.start_rolling_scoring(topic.stream(spark), models.path, *sink, AT_ONCE)
     topic.add([sent(1)])
     query.processAllAvailable()
-    models.add([saved_model(7, 0), saved_model(8, 3, intercept=5.0), saved_model(9, 3, cleaning=[])])
+    unusable = saved_model(9, 3, cleaning=[])
+    models.add([saved_model(7, 0), saved_model(8, 3, intercept=5.0), unusable])
     topic.add([sent(2), sent(3)])
     query.processAllAvailable()
     stop_gracefully(query)
@@ -183,7 +184,7 @@ def test_messages_behind_the_allowed_lag_are_reported(spark, topic, sink, caplog
     assert "later than the allowed lag" in caplog.text
 
 
-def test_drift_leads_to_one_retraining_and_a_better_model(spark, awkward_dir, topic, sink, tmp_path):
+def test_drift_retrains_once_for_a_better_model(spark, awkward_dir, topic, sink, tmp_path):
     archive = folder.path(awkward_dir, "meter_readings")
     models = Feed(tmp_path / "models", "load_models")
     models.add([saved_model(1, intercept=5.0)])

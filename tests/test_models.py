@@ -23,15 +23,15 @@ def weights_of(result: pd.DataFrame) -> np.ndarray:
     return result.set_index("term").coefficient[TERMS].to_numpy()
 
 
-def test_training_on_csv_nearly_minimises_the_ridge_objective(spark, larger_dir):
-    records = standard_exports(folder.exports(spark, larger_dir)).records.toPandas()
+def test_training_on_csv_nearly_minimises_the_ridge_objective(spark, learnable_dir):
+    records = standard_exports(folder.exports(spark, learnable_dir)).records.toPandas()
     cleaned = regression.cleaned(records, regression.cleaning_figures(records))
 
     def objective(weights):
         sizes = weights * regression.design(cleaned).std(axis=0)
         return rmse(cleaned, weights) ** 2 + 0.1 / cleaned[LABEL].std(ddof=0) * sizes @ sizes
 
-    result = modelling.train_load_model(spark, larger_dir).toPandas()
+    result = modelling.train_load_model(spark, learnable_dir).toPandas()
     summary, count = result.iloc[0], len(records)
     assert summary.record_count == count
     assert abs(summary.test_rows - 0.2 * count) <= 2 * count**0.5
@@ -76,7 +76,8 @@ def test_ridge_per_meter(spark, data_dir):
     for meter, own in complete_frame(data_dir).groupby("meter_id"):
         if len(own) >= 50:
             weights = ridge(own)
-            expected += [(int(meter), *t, len(own), rmse(own, weights)) for t in zip(TERMS, weights)]
+            error = rmse(own, weights)
+            expected += [(int(meter), *term, len(own), error) for term in zip(TERMS, weights)]
     assert_rows(modelling.ridge_by_meter(spark, data_dir), expected, 1e-8)
 
 
@@ -134,14 +135,15 @@ def test_the_robust_model_nearly_minimises_the_absolute_error(spark, data_dir):
     frame = complete_frame(data_dir)
     result = modelling.robust_load_model(spark, data_dir).toPandas()
     assert result.train_rows[0] == len(frame)
-    assert result.mae_kw[0] == pytest.approx(abs(regression.errors(frame, weights_of(result))).mean())
+    errors = regression.errors(frame, weights_of(result))
+    assert result.mae_kw[0] == pytest.approx(abs(errors).mean())
     assert result.mae_kw[0] <= 1.002 * regression.least_mean_absolute_error(frame)
 
 
-def test_the_additive_model_beats_least_squares_and_reloads(spark, larger_dir, tmp_path):
-    frame = complete_frame(larger_dir).drop_duplicates("reading_id")
+def test_the_additive_model_beats_least_squares_and_reloads(spark, learnable_dir, tmp_path):
+    frame = complete_frame(learnable_dir).drop_duplicates("reading_id")
     early, later = frame[frame.read_at < FORECAST_CUTOFF], frame[frame.read_at >= FORECAST_CUTOFF]
-    readings, path = folder.readings(spark, larger_dir), f"{tmp_path}/model"
+    readings, path = folder.readings(spark, learnable_dir), f"{tmp_path}/model"
     predictions = forecasting.predict_nonlinear(readings, FORECAST_CUTOFF, path)
     result = predictions.toPandas()
     assert sorted(result.reading_id) == sorted(later.reading_id)
@@ -153,8 +155,8 @@ def test_the_additive_model_beats_least_squares_and_reloads(spark, larger_dir, t
     assert both.where(F.col("predicted_load_kw") != reloaded).count() == 0
 
 
-def test_the_forecast_beats_repeating_the_last_hour(spark, larger_dir):
-    frame = readings_frame(larger_dir).sort_values(["loaded_at", "reading_id"])
+def test_the_forecast_beats_repeating_the_last_hour(spark, learnable_dir):
+    frame = readings_frame(learnable_dir).sort_values(["loaded_at", "reading_id"])
     current = frame.drop_duplicates(["meter_id", "read_at"], keep="last").dropna(subset="power_kw")
     loads = current.groupby(["meter_id", current.read_at.dt.floor("h")]).power_kw.mean().to_dict()
     expected = [
@@ -162,7 +164,7 @@ def test_the_forecast_beats_repeating_the_last_hour(spark, larger_dir):
         for (meter, hour), load in loads.items()
         if hour >= FORECAST_CUTOFF and (before := (meter, hour - pd.Timedelta(hours=1))) in loads
     ]
-    forecasts = modelling.next_hour_forecast(spark, larger_dir)
+    forecasts = modelling.next_hour_forecast(spark, learnable_dir)
     assert_rows(forecasts.drop("forecast_kw"), expected)
     misses = (f"avg(pow(actual_kw - {guess}, 2))" for guess in ("forecast_kw", "previous_kw"))
     ours, naive = forecasts.selectExpr(*misses).first()
@@ -174,7 +176,9 @@ def test_a_forecast_knows_nothing_of_its_own_hour_or_later(spark, awkward_dir):
     cutoff, turn = rows.at(30 * 24 * 60), f"TIMESTAMP_NTZ '{rows.at(60 * 24 * 60 + 300)}'"
     changed = readings.withColumn("power_kw", F.expr(f"power_kw * IF(read_at >= {turn}, 9, 1)"))
     original, after_change = (
-        forecasting.forecast_next_hour(table, cutoff).where(f"hour_start <= {turn}").drop("actual_kw")
+        forecasting.forecast_next_hour(table, cutoff)
+        .where(f"hour_start <= {turn}")
+        .drop("actual_kw")
         for table in (readings, changed)
     )
     assert tuples(original)
@@ -186,17 +190,17 @@ def test_with_nothing_to_learn_the_forecast_is_the_previous_hour(spark, awkward_
     assert forecasts.selectExpr("bool_and(forecast_kw = previous_kw)").first()[0]
 
 
-def test_fault_risk_ranks_better_than_fluctuation_alone(spark, larger_dir):
-    readings = readings_frame(larger_dir).drop_duplicates("reading_id")
-    risks = modelling.transformer_fault_risk(spark, larger_dir).toPandas()
+def test_fault_risk_ranks_better_than_fluctuation_alone(spark, learnable_dir):
+    readings = readings_frame(learnable_dir).drop_duplicates("reading_id")
+    risks = modelling.transformer_fault_risk(spark, learnable_dir).toPandas()
     result = risks.merge(readings[["reading_id", "read_at", "volt_fluct_pct"]])
 
     def mean_rank_of_faults(score):
-        return score.rank()[result.transformer_fault == 1].mean()
+        return result[score].rank()[result.transformer_fault == 1].mean()
 
     assert (result.read_at >= FORECAST_CUTOFF).all()
     assert result.fault_probability.between(0, 1).all()
-    assert mean_rank_of_faults(result.fault_probability) > mean_rank_of_faults(result.volt_fluct_pct)
+    assert mean_rank_of_faults("fault_probability") > mean_rank_of_faults("volt_fluct_pct")
     assert 0.5 < result.fault_probability.mean() / result.transformer_fault.mean() < 2
 
 

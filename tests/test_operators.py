@@ -1,6 +1,7 @@
 """The skew-safe operators give what the plain, single-task way gives."""
 
 import math
+from collections import Counter
 from datetime import timedelta
 from random import Random
 
@@ -106,6 +107,14 @@ def test_a_large_lookup_is_shuffled_with_its_busy_keys_split(spark):
         assert len({row.task for row in tasks if row.key == busy}) > 1
 
 
+def test_a_large_lookup_spreads_even_identical_rows(spark):
+    copies = spark.range(0, 3000, 1, 12).selectExpr("sign(id + 1) AS key")
+    per_key = copies.groupBy("key").agg(F.count("*").alias(KEY_ROWS), F.sum("key").alias("total"))
+    joined = Lookup(per_key, ["key"], broadcast_bytes=0, rows_per_task=50).join_to(copies)
+    tasks = Counter(joined.select("total", F.spark_partition_id()).collect())
+    assert tasks.total() == 3000 and len(tasks) > 1
+
+
 def test_a_lookup_refuses_columns_whose_size_it_cannot_bound(spark):
     with pytest.raises(TypeError, match="no fixed size"):
         Lookup(spark.range(1).selectExpr("id", f"1 AS {KEY_ROWS}", "'text'"), ["id"])
@@ -137,13 +146,15 @@ def test_percentiles_are_values_of_the_data(series):
 @pytest.fixture(scope="module")
 def far_from_zero(spark):
     """Values whose spread is lost in plain sums of squares."""
-    columns = ["IF(id < 900, 0, id % 7) AS key", "1e9 + sin(id) AS a", "cos(id) AS b", "1 + id % 3 AS w"]
-    return spark.range(0, 1000, 1, 5).selectExpr(*columns)
+    return spark.range(0, 1000, 1, 5).selectExpr(
+        "IF(id < 900, 0, id % 7) AS key", "1e9 + sin(id) AS a", "cos(id) AS b", "1 + id % 3 AS w"
+    )
 
 
 def test_moments_are_accurate_weighted_and_repeatable(far_from_zero):
     frame = far_from_zero.toPandas()
-    first, second = (moments.collect_moments(far_from_zero, ["a", "b"], F.col("w")) for _ in range(2))
+    first = moments.collect_moments(far_from_zero, ["a", "b"], F.col("w"))
+    second = moments.collect_moments(far_from_zero, ["a", "b"], F.col("w"))
     expected = np.cov(frame[["a", "b"]].T, fweights=frame.w, bias=True)
     assert (first.rows, first.weight) == (1000, frame.w.sum())
     np.testing.assert_allclose(first.scatter / first.weight, expected, atol=1e-7)

@@ -29,7 +29,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert not list((path / "_staging").iterdir())
 
 
-def test_an_upsert_that_died_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
+def test_an_upsert_that_died_midway_loses_nothing(spark, tmp_path, monkeypatch):
     path = tmp_path / "table"
     merge(spark, path, (1, 1, "a"), (2, 1, "a"))
 

@@ -8,7 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from kilowatch.queries import folder
-from kilowatch.streaming import activity, alerts, landing, live_tables, outliers, retraining, scoring
+from kilowatch.streaming import (
+    activity,
+    alerts,
+    landing,
+    live_tables,
+    outliers,
+    retraining,
+    scoring,
+)
 from kilowatch.streaming.runner import finish, start_parquet_log
 from tests.support.compare import assert_matches_statement, assert_rows, tuples
 from tests.support.regression import monthly_versions
@@ -122,12 +130,17 @@ def test_dashboard_view(spark, awkward_dir, bumpy_run):
 
 def test_alert_log(spark, awkward_dir, bumpy_run):
     output = bumpy_run("prediction_files", alerts.start_alert_log, in_write_order)
-    assert_matches_statement(alerts.read_alert_log(spark, output), "stream_alert_edges", awkward_dir)
+    raised = alerts.read_alert_log(spark, output)
+    assert_matches_statement(raised, "stream_alert_edges", awkward_dir)
 
 
 def test_alert_chain(spark, awkward_dir, bumpy_run):
     model = folder.models(spark, awkward_dir).current("plain")
-    output = bumpy_run("meter_messages", lambda rows, *to: alerts.start_alert_chain(rows, model, *to))
+
+    def start(messages, *to):
+        return alerts.start_alert_chain(messages, model, *to)
+
+    output = bumpy_run("meter_messages", start)
     states = alerts.read_alert_states(spark, output)
     assert_matches_statement(states, "messages_to_alerts", awkward_dir)
 
@@ -166,4 +179,5 @@ def test_reporting_counts(spark, awkward_dir, bumpy_run):
 
 def test_monthly_refits(spark, awkward_dir, bumpy_run):
     output = bumpy_run("meter_readings", retraining.start_monthly_refits)
-    assert_rows(retraining.read_monthly_versions(spark, output), monthly_versions(awkward_dir), 1e-8)
+    versions = retraining.read_monthly_versions(spark, output)
+    assert_rows(versions, monthly_versions(awkward_dir), 1e-8)
