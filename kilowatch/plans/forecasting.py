@@ -24,7 +24,7 @@ from kilowatch.operators.summaries import describe
 from kilowatch.plans.demand import hourly_loads
 from kilowatch.session import small_table
 from kilowatch.sources.archive import complete_rows, without_repeats
-from kilowatch.storage.scratch import cached, checkpointed
+from kilowatch.storage.scratch import checkpointed
 from kilowatch.storage.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ _PIECES_SCHEMA = "position int, feature string, knot double, coefficient double"
 
 @dataclass(frozen=True)
 class Piece:
-    """One term of an additive model: a feature, only its excess over a knot, or the intercept."""
+    """One term of an additive model: a feature, a feature raised to a knot, or the intercept."""
 
     feature: str | None
     knot: float | None = None
@@ -48,7 +48,7 @@ class Piece:
             return "1D"
         if self.knot is None:
             return f"double({self.feature})"
-        return f"greatest({self.feature} - {sql_double(self.knot)}, 0D)"
+        return f"greatest({self.feature}, {sql_double(self.knot)})"
 
 
 def _lightly_penalised(moments: Moments) -> Fit:
@@ -100,8 +100,7 @@ def _split_at(rows: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame,
 def predict_nonlinear(readings: DataFrame, cutoff: datetime, model_path: str) -> DataFrame:
     """Fit and save an additive model on earlier complete readings, and predict the later ones."""
     earlier, later = _split_at(complete_rows(readings), "read_at", cutoff)
-    with cached(without_repeats(earlier).select(*FEATURES, LABEL)) as training:
-        pieces = fit_additive(training)
+    pieces = fit_additive(checkpointed(without_repeats(earlier).select(*FEATURES, LABEL)))
     save_additive(readings.sparkSession, pieces, model_path)
     predicted = additive_prediction(pieces).alias("predicted_load_kw")
     scored = later.select("reading_id", "meter_id", LABEL, predicted)
@@ -167,12 +166,12 @@ def predict_fault_risk(readings: DataFrame, cutoff: datetime, models: str) -> Da
     flag = "transformer_fault"
     usable = readings.where(all_present(MEASURES) & F.col(flag).isin(0, 1))
     earlier, later = _split_at(usable, "read_at", cutoff)
-    with cached(without_repeats(earlier).select(*MEASURES, flag)) as training:
-        fits = cleaning.fit_limits(training, training.columns)
-        if not fits.pop(flag).varies:
-            raise TooFewRowsError("training needs readings both with and without a fault")
-        fit = fit_log_odds(cleaning.cap(training, fits), MEASURES, flag, fits)
+    training = checkpointed(without_repeats(earlier).select(*MEASURES, flag))
+    fits = cleaning.fit_limits(training, training.columns)
+    if not fits.pop(flag).varies:
+        raise TooFewRowsError("training needs readings both with and without a fault")
 
+    fit = fit_log_odds(cleaning.cap(training, fits), MEASURES, flag, fits)
     bundle = save_model(readings.sparkSession, as_bundle(fit, MEASURES, flag, fits), models)
     probability = (1 / (1 + F.exp(-bundle.prediction()))).alias("fault_probability")
     return without_repeats(later.select("reading_id", "meter_id", flag, probability))

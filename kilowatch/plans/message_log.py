@@ -45,7 +45,7 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     expected = [TIME_FIELD, *(WIRE_NAMES[name] for name in FEATURES)]
     fields = F.array_union("entries.key", F.lit(expected))
     pairs = F.arrays_zip(fields.alias("field"), F.col("entries").alias("entry"))
-    kind = F.when(F.isnull("entry"), "absent").otherwise(json_text.kind(F.col("entry.token")))
+    kind = F.when(F.isnull("entry"), "absent").otherwise(json_text.kind("entry.token"))
     return (
         with_columns_once(messages, {"entries": json_text.entries(PAYLOAD_TEXT)})
         .select("meter_id", "received_at", F.inline(pairs))
