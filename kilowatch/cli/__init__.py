@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import fields
 from typing import Literal, get_args, get_origin
 
@@ -40,6 +40,13 @@ def _parameters(job: Callable) -> Iterator[inspect.Parameter]:
             yield parameter
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser whose result holds the chosen `job` and its arguments."""
     parser = argparse.ArgumentParser("kilowatch", description="Electric-load analytics on Spark.")
@@ -47,25 +54,28 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (*batch_jobs.JOBS, *stream_jobs.JOBS):
         name = job.__name__.replace("_", "-")
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        command.set_defaults(job=job)
+        command.set_defaults(job=job, conf=[])
         for parameter in _parameters(job):
             _add_option(command, parameter)
+        command.add_argument(
+            "--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
 def main(
     arguments: Sequence[str] | None = None,
-    open_session: Callable[[str], SparkSession] = build_session,
+    open_session: Callable[[str, Mapping[str, str]], SparkSession] = build_session,
 ) -> int:
     """Run one job and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, settings = options.pop("job"), dict(options.pop("conf"))
     if job in stream_jobs.JOBS:
         options["run"] = Run(*(options.pop(field.name) for field in fields(Run)))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kilowatch").setLevel(logging.INFO)
     try:
-        job(open_session(f"kilowatch {job.__name__}"), **options)
+        job(open_session(f"kilowatch {job.__name__}", settings), **options)
     except KilowatchError as error:
         print(f"kilowatch: {error}", file=sys.stderr)
         return 1

@@ -9,6 +9,7 @@ from kilowatch.errors import SettingsError
 from kilowatch.fields import ALERT_THRESHOLD_KW
 from kilowatch.models.registry import from_spark_ml, read_registry, save_model
 from kilowatch.models.solvers import PENALTY
+from kilowatch.operators.cleaning import apply_figures, cleanable_columns
 from kilowatch.operators.split import SEED
 from kilowatch.plans import (
     archive_upkeep,
@@ -23,7 +24,7 @@ from kilowatch.plans import (
 )
 from kilowatch.queries.catalog import all_queries
 from kilowatch.sources.csv_files import read_csv, read_exports
-from kilowatch.sources.prediction_files import list_folders
+from kilowatch.sources.folders import list_folders
 from kilowatch.storage.tables import replace_table
 
 _ROWS_SHOWN = 200
@@ -40,6 +41,20 @@ def clean(
     preparation.clean_csv(read_csv(spark, raw, layout), cleaned)
 
 
+def fit_cleaning(spark: SparkSession, table: opt.Table, figures: opt.Figures) -> None:
+    """Fit and save the cleaning of a table's int and double columns."""
+    rows = spark.read.parquet(table)
+    preparation.save_figures(rows, cleanable_columns(rows), figures).show(_ROWS_SHOWN)
+
+
+def apply_cleaning(
+    spark: SparkSession, table: opt.Table, figures: opt.Figures, cleaned: opt.Cleaned
+) -> None:
+    """Clean a table with saved figures, without fitting anything anew."""
+    saved = preparation.load_figures(spark, figures)
+    replace_table(apply_figures(spark.read.parquet(table), saved), cleaned)
+
+
 def explore(
     spark: SparkSession,
     cleaned: opt.Cleaned,
@@ -176,6 +191,8 @@ def query(
 
 JOBS = (
     clean,
+    fit_cleaning,
+    apply_cleaning,
     explore,
     clean_and_explore,
     train,

@@ -6,6 +6,8 @@ Readings = Annotated[str, "Parquet table of typed readings"]
 Messages = Annotated[str, "Parquet table of the message log"]
 Models = Annotated[str, "Parquet table of saved model versions"]
 ModelKind = Annotated[Literal["plain", "bundle", "any"], "use the newest usable model of this kind"]
+Table = Annotated[str, "Parquet table of any schema"]
+Figures = Annotated[str, "Parquet table of cleaning figures, one row per column"]
 Cleaned = Annotated[str, "Parquet table of cleaned records"]
 RawCsv = Annotated[str, "raw CSV input, see --layout"]
 CsvLayout = Annotated[
@@ -22,7 +24,7 @@ Threshold = Annotated[float, "load in kW above which an alert is raised"]
 RowLimit = Annotated[int, "rows kept per meter"]
 Penalty = Annotated[float, "ridge penalty"]
 
-Source = Annotated[str, "kafka://host:port/topic, or a folder of Parquet message files"]
+Source = Annotated[str, "kafka://host:port/topic, a folder of Parquet messages, or jsonl:FOLDER"]
 Start = Annotated[Literal["earliest", "latest"], "where to begin if there is no checkpoint yet"]
 BatchSize = Annotated[int | None, "most messages (Kafka) or files (folders) in one batch"]
 Checkpoint = Annotated[str, "folder for the stream's progress; reuse it to resume"]

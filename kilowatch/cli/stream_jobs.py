@@ -12,7 +12,7 @@ from kilowatch.fields import ALERT_THRESHOLD_KW, REFRESH_INTERVAL
 from kilowatch.models.registry import read_registry
 from kilowatch.models.solvers import PENALTY
 from kilowatch.plans.dashboard import VIEW_ROWS
-from kilowatch.sources.prediction_files import stream_folders
+from kilowatch.sources.folders import stream_folders
 from kilowatch.sources.tables import PREDICTION_FILES_SCHEMA, READINGS_SCHEMA, stream_parquet
 from kilowatch.sources.topics import Topic
 from kilowatch.streaming import activity, alerts, landing, live_tables, outliers, scoring

@@ -25,7 +25,7 @@ from kilowatch.plans.demand import hourly_loads
 from kilowatch.session import small_table
 from kilowatch.sources.archive import complete_rows, without_repeats
 from kilowatch.storage.scratch import checkpointed
-from kilowatch.storage.tables import read_table, replace_table
+from kilowatch.storage.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +88,8 @@ def save_additive(spark: SparkSession, pieces: Sequence[Piece], path: str) -> No
 
 def load_additive(spark: SparkSession, path: str) -> list[Piece]:
     """The model that `save_additive` stored."""
-    return [Piece(*row[1:]) for row in sorted(read_table(spark, path, _PIECES_SCHEMA).collect())]
+    rows = spark.read.schema(_PIECES_SCHEMA).parquet(path).collect()
+    return [Piece(*row[1:]) for row in sorted(rows)]
 
 
 def _split_at(rows: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -17,6 +17,9 @@ from kilowatch.storage.tables import replace_table
 
 LANDING_BATCH_SIZE = 20
 
+# A replayed file is read whole by one task, so it is kept to some 20 MB.
+_REPLAY_FILE_LINES = 50_000
+
 # Spellings that look like a set flag once they are trimmed and lower-cased.
 _SET_LOOKALIKES = ("1", "1.0", "yes", "true", "y")
 
@@ -148,7 +151,11 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 
 
 def export_for_replay(readings: DataFrame, output: str) -> DataFrame:
-    """Write the payloads of `encode_readings`, one per line, and return the encoded readings."""
+    """Write the payloads of `encode_readings`, one per line, and return the encoded readings.
+
+    Any stream job can then replay the folder as a `jsonl:` topic.
+    """
     encoded = checkpointed(encode_readings(readings))
-    encoded.select("payload").write.mode("overwrite").text(output)
+    writer = encoded.select("payload").write.option("maxRecordsPerFile", _REPLAY_FILE_LINES)
+    writer.mode("overwrite").text(output)
     return encoded

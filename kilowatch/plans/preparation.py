@@ -16,7 +16,7 @@ from kilowatch.session import small_table
 from kilowatch.sources.archive import without_repeats
 from kilowatch.sources.csv_files import CsvInput
 from kilowatch.storage.scratch import cached
-from kilowatch.storage.tables import read_table, replace_table
+from kilowatch.storage.tables import replace_table
 
 FIGURES_SCHEMA = (
     "column_name string, missing_values bigint, fill double, low double, high double, "
@@ -85,7 +85,7 @@ def save_figures(df: DataFrame, names: Sequence[str], output: str) -> DataFrame:
 
 def load_figures(spark: SparkSession, path: str) -> Mapping[str, Figures]:
     """The figures that `save_figures` stored, ready for `apply_figures` on a table or stream."""
-    rows = read_table(spark, path, FIGURES_SCHEMA).where("fill IS NOT NULL").collect()
+    rows = spark.read.schema(FIGURES_SCHEMA).parquet(path).where("fill IS NOT NULL").collect()
     return {r.column_name: Figures(r.fill, r.low, r.high, r.center, r.spread) for r in rows}
 
 

@@ -17,9 +17,10 @@ THROUGHPUT_SETTINGS = {
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The session that the command line uses. The library also works on any other."""
+    """The command line's session, with `settings` on top. The library also works on any other."""
     defaults = THROUGHPUT_SETTINGS | {
         "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
         # Streams checkpoint DataFrames in every batch; Spark drops those no longer in use.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a call site for every column operator makes wide plans slow to build.

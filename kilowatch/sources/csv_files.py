@@ -16,6 +16,7 @@ from kilowatch.fields import FLAGS, NUMERIC_COLUMNS, TIME_FIELD, WIRE_NAMES
 from kilowatch.functions import csv_text
 from kilowatch.functions.expressions import with_columns_once
 from kilowatch.functions.times import parse_time
+from kilowatch.sources.folders import numbered_lines
 from kilowatch.sources.tables import EXPORTS_SCHEMA, spread_if_small
 from kilowatch.storage.scratch import checkpointed
 from kilowatch.storage.tables import replace_table
@@ -50,13 +51,7 @@ def header_line() -> Column:
 
 def record_cells(exports: DataFrame) -> DataFrame:
     """One row per record, with `line_no` (the header is 1) and `cells` in place of `content`."""
-    numbered = F.posexplode(csv_text.split_lines(F.col("content"))).alias("line_no", "line")
-    lines = (
-        exports.select("*", numbered)
-        .drop("content")
-        .where("line_no > 0 AND line != ''")
-        .withColumn("line_no", F.expr("line_no + 1"))
-    )
+    lines = numbered_lines(exports).where("line_no > 1")
     return with_columns_once(lines, {"cells": csv_text.split_cells(F.col("line"))}).drop("line")
 
 

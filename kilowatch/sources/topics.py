@@ -1,16 +1,18 @@
-"""The live message topic, on a Kafka broker or kept as a folder of Parquet files.
+"""The live message topic, on a Kafka broker or kept as a folder of Parquet or JSON-lines files.
 
-Both kinds yield the columns of `MESSAGES_SCHEMA`, so every stream job runs on either.
+All kinds yield the columns of `MESSAGES_SCHEMA`, so every stream job runs on any of them.
 """
 
 from dataclasses import dataclass
+from datetime import datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.errors import SettingsError
-from kilowatch.functions.times import from_instant
+from kilowatch.functions.times import from_instant, time_literal, to_instant
+from kilowatch.sources.folders import list_folders, numbered_lines, stream_folders
 from kilowatch.sources.tables import MESSAGES_SCHEMA, stream_parquet
 from kilowatch.storage.filesystem import is_complete
 
@@ -18,15 +20,17 @@ START_POSITIONS = ("earliest", "latest")
 
 # A Kafka message's id is its partition in the high bits and its offset in these low ones.
 _OFFSET_BITS = 48
+_JSON_LINES = "jsonl:"
 
 
 @dataclass(frozen=True)
 class Topic:
     """Where messages come from and how they are taken.
 
-    `location` is `kafka://host:port[,host:port]/topic` or a folder. `start` only matters until a
-    checkpoint exists. `batch_size` limits a batch in messages on Kafka and in files on a folder.
-    Data that expired before it was read is passed over.
+    `location` is `kafka://host:port[,host:port]/topic`, a folder of Parquet files, or `jsonl:` and
+    a folder of files with one payload per line. `start` only matters until a checkpoint exists.
+    `batch_size` limits a batch in messages on Kafka and in files on a folder. Data that expired
+    before it was read is passed over.
     """
 
     location: str
@@ -42,11 +46,16 @@ class Topic:
         if self.location.startswith("kafka://"):
             options = self.kafka_options(spark.sparkContext.defaultParallelism)
             return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
-        messages = stream_parquet(spark, self.location, MESSAGES_SCHEMA, self.batch_size)
+        if self.location.startswith(_JSON_LINES):
+            messages = from_json_lines(stream_folders(spark, self._folder, self.batch_size))
+            written = to_instant(F.col("received_at"))
+        else:
+            messages = stream_parquet(spark, self._folder, MESSAGES_SCHEMA, self.batch_size)
+            written = F.col("_metadata.file_modification_time")
         backlog_end = self._backlog_end(spark, checkpoint) if self.start == "latest" else None
         if backlog_end is None:
             return messages
-        return messages.where(f"_metadata.file_modification_time > timestamp_micros({backlog_end})")
+        return messages.where(written > to_instant(time_literal(backlog_end)))
 
     def kafka_options(self, tasks: int) -> dict[str, str]:
         """Options of Spark's Kafka source. A busy partition is split to fill `tasks` tasks."""
@@ -65,14 +74,29 @@ class Topic:
             options["maxOffsetsPerTrigger"] = str(self.batch_size)
         return options
 
-    def _backlog_end(self, spark: SparkSession, checkpoint: str) -> int | None:
+    @property
+    def _folder(self) -> str:
+        return self.location.removeprefix(_JSON_LINES)
+
+    def _backlog_end(self, spark: SparkSession, checkpoint: str) -> datetime | None:
         """When the folder's newest file was written, as of the job's very first start."""
         mark = f"{checkpoint}/backlog_end"
         if not is_complete(spark, mark):
-            files = spark.read.format("binaryFile").load(self.location)
-            newest = files.selectExpr("unix_micros(max(modificationTime)) AS micros")
+            newest = list_folders(spark, self._folder).selectExpr("max(modified_at) AS written_at")
             newest.write.mode("overwrite").parquet(mark)
-        return spark.read.parquet(mark).first().micros
+        return spark.read.parquet(mark).first().written_at
+
+
+def from_json_lines(listing: DataFrame) -> DataFrame:
+    """The lines of files as messages. A file is a shard, received when it was written."""
+    return numbered_lines(listing).selectExpr(
+        "file_id div 2 + line_no AS message_id",
+        "meter_id",
+        "file_id AS shard_id",
+        "bigint(line_no) AS shard_offset",
+        "modified_at AS received_at",
+        "binary(line) AS payload",
+    )
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

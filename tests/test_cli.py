@@ -7,9 +7,11 @@ import pytest
 
 from kilowatch import cli
 from kilowatch.models.registry import read_registry
+from kilowatch.operators.cleaning import clean
 from kilowatch.queries import folder
 from kilowatch.session import session_settings
 from kilowatch.sources.csv_files import RECORD_COLUMNS, read_standard_files, standard_exports
+from kilowatch.streaming.scoring import read_predictions
 from tests.support.compare import assert_matches_statement, assert_rows, tuples
 from tests.support.rows import Feed, export, message, payload, reading, saved_model
 
@@ -17,7 +19,7 @@ from tests.support.rows import Feed, export, message, payload, reading, saved_mo
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which `@` stands for the test's own folder."""
-    return lambda line: cli.main(line.replace("@", str(tmp_path)).split(), lambda _: spark)
+    return lambda line: cli.main(line.replace("@", str(tmp_path)).split(), lambda *_: spark)
 
 
 @pytest.fixture
@@ -46,6 +48,33 @@ def test_every_job_explains_its_options(capsys):
     assert "--checkpoint" in capsys.readouterr().out
 
 
+def test_spark_settings_reach_the_session(spark):
+    given = {}
+
+    def open_session(_, settings):
+        given.update(settings)
+        return spark
+
+    cli.main("query --name nothing --data-dir . --conf a=1 --conf b=x=y".split(), open_session)
+    assert given == {"a": "1", "b": "x=y"}
+
+
+def test_saved_figures_clean_a_table_as_fitting_it_does(spark, run, awkward_dir, tmp_path):
+    table = folder.path(awkward_dir, "meter_readings")
+    assert run(f"fit-cleaning --table {table} --figures @/figures") == 0
+    assert run(f"apply-cleaning --table {table} --figures @/figures --cleaned @/cleaned") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/cleaned"), tuples(clean(spark.read.parquet(table))))
+
+
+def test_encoded_history_replays_through_the_scoring_job(spark, run, small_inputs, tmp_path):
+    assert run("encode --readings @/archive --output @/replay") == 0
+    score = "score --source jsonl:@/replay --start earliest --models @/models"
+    assert run(f"{score} --output @/scored --checkpoint @/checkpoint --drain") == 0
+    scored = read_predictions(spark, f"{tmp_path}/scored").select("read_at", "predicted_load_kw")
+    archive = spark.read.parquet(f"{tmp_path}/archive")
+    assert_rows(scored, tuples(archive.select("read_at", "power_kw")))
+
+
 def test_files_in_a_folder_read_like_exports_even_when_split(spark, awkward_dir, csv_folder):
     expected = standard_exports(folder.exports(spark, awkward_dir)).records
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):

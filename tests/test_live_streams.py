@@ -80,6 +80,21 @@ def test_starting_at_latest_skips_the_backlog_but_not_what_came_while_stopped(sp
     assert_rows(scoring.read_predictions(spark, sink[0]).select("message_id"), [(2,), (3,)])
 
 
+def test_json_lines_are_messages_in_the_order_of_their_lines(spark, sink, tmp_path):
+    meter = tmp_path / "lines/7"
+    meter.mkdir(parents=True)
+    (meter / "backlog.json").write_text(payload(9, power_kw=9.0))
+    os.utime(meter / "backlog.json", (1e9, 1e9))
+    messages = Topic(f"jsonl:{meter.parent}", "latest").open(spark, sink[1])
+    # The last line is corrupted on purpose.
+    versions = "".join(payload(1, power_kw=float(power)) + "\r\n\n" for power in range(20))
+    (meter / "new.json").write_bytes(versions.encode() + b'{"a": "\xff"}')
+    finish(live_tables.start_live_readings(messages, *sink))
+    readings = live_tables.read_live_readings(spark, sink[0])
+    assert_rows(readings.select("meter_id", "read_at", "power_kw"), [(7, at(1), 19.0)])
+    assert spark.read.parquet(f"{sink[0]}/quarantine").count() == 1
+
+
 def test_a_stream_goes_on_when_its_data_has_expired(spark, topic, sink):
     def crash(*_):
         raise RuntimeError("stopped before the batch was written")
