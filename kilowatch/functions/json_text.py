@@ -26,8 +26,12 @@ _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', 'brok
 _STRING = r'"[^"]*"'
 # A number outside strings, and everything between it and the number before.
 _NEXT_NUMBER = rf'\G((?:[^"\dNI-]++|{_STRING})*+)(NaN|-?Infinity|-?\d[\d.eE+-]*)'
-# How the parser spells a number that it is asked to read as text.
-_RESPELT_NUMBER = r'^(?:-?\d[\d.E-]*+|"NaN"|"-?Infinity")\z'
+# How the parser spells a number other than an integer when it is asked to read it as text.
+_RESPELT_NUMBER = r'^(?:-?\d++[.E][\dE+-]++|"NaN"|"-?Infinity")\z'
+_NEGATIVE_ZERO = r"-0(?![\d.])"
+# The end of a key and a plain number or time after it. A quotation mark that follows a letter,
+# digit or bracket can only close a string, so this never matches inside one.
+_PLAIN_VALUE = r'":(?<=[\w)]":) ?(?:-?(?:0|[1-9]\d{0,99})(?:\.\d++)?|(")[\d:T. -]++")(?=[,}])'
 
 
 def _replaced(text: str, old: str, new: str) -> str:
@@ -127,12 +131,13 @@ def with_values(
 def as_written(name: str, text: str, key: str) -> Column:
     """A text column of `with_values`, with the respelling of a number (`1.50` as `1.5`) undone.
 
-    Only where the value may be a number is the object read once more, with its numbers quoted.
+    Only where that may have happened is the object read once more, with its numbers quoted.
     """
     value, plain = sql_name(name), _without_escaped_quotes(text)
     quoted_numbers = f"""regexp_replace({plain}, {sql_string(_NEXT_NUMBER)}, '$1"$2"')"""
-    is_number = f"{value} RLIKE {sql_string(_RESPELT_NUMBER)}"
-    return F.expr(f"IF({is_number}, {_text_value(quoted_numbers, key)}, {value})")
+    may_be_respelt = f"""{value} RLIKE {sql_string(_RESPELT_NUMBER)}
+                         OR {value} = '0' AND {text} RLIKE {sql_string(_NEGATIVE_ZERO)}"""
+    return F.expr(f"IF({may_be_respelt}, {_text_value(quoted_numbers, key)}, {value})")
 
 
 def is_nested(name: str, text: str, key: str) -> Column:
@@ -145,6 +150,16 @@ def is_nested(name: str, text: str, key: str) -> Column:
     return F.expr(" AND ".join(f"left({value}, 1) IN ('[', '{{')" for value in values))
 
 
+def outline(text: str) -> Column:
+    """The text with its plain numbers and times blanked out.
+
+    It is a JSON object exactly if the text is, with the same keys and kinds. Most messages of one
+    sender share an outline, so they can be counted first and parsed once.
+    """
+    blank = r'":$1\0$1'
+    return F.expr(f"regexp_replace({text}, {sql_string(_PLAIN_VALUE)}, {sql_string(blank)})")
+
+
 def entries(text: str) -> Column:
     """An array of every distinct `key` with its `token`; null unless the text is a JSON object."""
     keys, pairs = "map_keys(tokens)", "map_entries(tokens)"

@@ -49,13 +49,16 @@ def audit_fields(messages: DataFrame) -> DataFrame:
     fields = F.array_union("entries.key", F.lit(expected))
     pairs = F.arrays_zip(fields.alias("field"), F.col("entries").alias("entry"))
     kind = F.when(F.isnull("entry"), "absent").otherwise(json_text.kind("entry.token"))
+    outlines = messages.groupBy("meter_id", json_text.outline(PAYLOAD_TEXT).alias("outline")).agg(
+        F.count("*").alias("alike"), F.min("received_at").alias("received_at")
+    )
     return (
-        with_columns_once(messages, {"entries": json_text.entries(PAYLOAD_TEXT)})
-        .select("meter_id", "received_at", F.inline(pairs))
+        with_columns_once(outlines, {"entries": json_text.entries("outline")})
+        .select("meter_id", "alike", "received_at", F.inline(pairs))
         .groupBy("field", kind.alias("kind"))
         .agg(
             F.col("field").isin(expected).alias("expected"),
-            F.count("*").alias("messages"),
+            F.sum("alike").alias("messages"),
             F.count_distinct("meter_id").alias("meters"),
             F.min("received_at").alias("first_received_at"),
         )

@@ -1,3 +1,4 @@
+-- DuckDB respells numbers, so this cannot tell 1.00 from 1.0 as the query does.
 WITH spellings AS (
     SELECT meter_id, column_name AS flag,
         if(json_type IN ('ARRAY', 'OBJECT'), '(nested)', coalesce(text, '(none)')) AS spelling

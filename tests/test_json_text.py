@@ -23,6 +23,7 @@ TRICKY = [
     *['{"a":1,"a":"x"}', '{"a":"x","a":2}', '{"a":1,"a":null}', '{"b":{"a":1}}'],
     *[r'{"\u0061":2}', r'{"Temperature (\u00b0C)":3}', r'{"a":"\" \\\" \u0022 "}', r'{"a\\":"\\"}'],
     *['{"a":"x\t, "b":1}', '{"a":"x\n}', '{"b":"x\ty"}', r'{"a":"\x"}', r'{"b":"\x"}', '{"a":[1,}'],
+    *['{": 12,": 1}', r'{"x\": 12,": 1}', '{"b": "10:30", "a": -0 }', '{"a":' + "9" * 400 + "}"],
     '{"b":"' + 'long \\" ' * 50_000 + '","a":4.0}',
 ]
 
@@ -70,11 +71,18 @@ def assert_read_like_python(spark, texts):
         if value is None or isinstance(value, str):
             assert row.written == value, row.text
 
-    entries = table.select("id", F.inline(json_text.entries("text")))
-    kinds = entries.select("id", "key", json_text.kind("token"))
-    found = sorted(map(tuple, kinds.collect()))
     objects = enumerate(strict_object(text) or {} for text in texts)
-    assert found == sorted((i, key, kind_of(v)) for i, pairs in objects for key, v in pairs.items())
+    kinds = sorted((i, key, kind_of(v)) for i, pairs in objects for key, v in pairs.items())
+    for source in (table, table.withColumn("text", json_text.outline("text"))):
+        entries = source.select("id", F.inline(json_text.entries("text")))
+        found = entries.select("id", "key", json_text.kind("token")).collect()
+        assert sorted(map(tuple, found)) == kinds
+
+
+def test_readings_of_one_layout_share_an_outline(spark):
+    texts = ['{"t": "2025-03-01T00:00:00.5", "a (V)": -2.5}', '{"t": "2025-03-02", "a (V)": 7}']
+    outlines = small_table(spark, zip(texts), "text string").select(json_text.outline("text"))
+    assert {row[0] for row in outlines.collect()} == {'{"t":"0", "a (V)":0}'}
 
 
 def test_tricky_texts(spark):
