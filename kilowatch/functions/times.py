@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
 
 # Length of the part of an ISO time that names each calendar period.
 PERIODS = {"hour": 13, "day": 10, "month": 7}
@@ -89,7 +88,7 @@ def parse_time(text: Column) -> Column:
         F.when(trimmed.rlike(_CLOCK_TIME + r"\z"), F.concat(trimmed, F.lit("Z")))
         .when(trimmed.rlike(_CLOCK_TIME + _ZONE + r"\z"), trimmed)
     )
-    return from_instant(zoned.try_cast("timestamp"))
+    return from_instant(zoned.try_cast("timestamp_ltz"))
 
 
 def iso_text(time: Column) -> Column:

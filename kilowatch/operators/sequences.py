@@ -12,13 +12,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kilowatch.functions.times import DAY, slot_number
+from kilowatch.functions.times import slot_number
 from kilowatch.storage.scratch import checkpointed
 
 SEGMENT = "segment"
 
+# A year of one meter spreads over some 2,000 tasks, yet an ordinary segment still has 16 readings.
+SEGMENT_LENGTH = timedelta(hours=4)
 
-def with_time_segments(df: DataFrame, time: str, length: timedelta = DAY) -> DataFrame:
+
+def with_time_segments(df: DataFrame, time: str, length: timedelta = SEGMENT_LENGTH) -> DataFrame:
     """Cut by the clock. Suits rows that are unique per key and time, so that none pile up."""
     # Declared non-null, or a join on it would filter one branch and so compute its input twice.
     return df.withColumn(SEGMENT, F.coalesce(slot_number(F.col(time), length), F.lit(0)))
@@ -103,7 +106,7 @@ def with_end_time(
     time: str,
     longest: timedelta,
     output: str,
-    length: timedelta = DAY,
+    length: timedelta = SEGMENT_LENGTH,
 ) -> DataFrame:
     """Add when each row ends: at its key's next time, but after `longest` at the latest.
 
@@ -124,7 +127,7 @@ def join_as_of(
     keys: Sequence[str],
     time: str,
     tolerance: timedelta,
-    length: timedelta = DAY,
+    length: timedelta = SEGMENT_LENGTH,
 ) -> DataFrame:
     """Give each left row the other columns of its key's latest right row that is not newer.
 

@@ -28,7 +28,8 @@ def replace_table(
 ) -> DataFrame:
     """Write a table in place of an earlier one. With few partitions, clustering is not worth it."""
     rows = _clustered(df, partition_by) if cluster else df
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(path)
     return read_table(df.sparkSession, path, df.schema)
 
 

@@ -31,6 +31,9 @@ _SESSION_STATE = f"meter_id bigint, span struct<a: timestamp, b: timestamp>, {_S
 # A sketch of 2^14 registers has a standard error of about 0.8%.
 _SKETCH_BITS = 14
 
+# State that is keyed by the calendar alone has few keys, and every state partition costs a commit.
+_FEW_KEYS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def start_load_profiles(
     readings: DataFrame, output: str, checkpoint: str, interval: timedelta | None = None
@@ -44,7 +47,7 @@ def start_load_profiles(
         replace_partitions(profiles.repartition(1), output, "profile")
 
     profiles = load_profiles(readings).fillna({"bucket": -1})
-    return start_each_batch(profiles, publish, checkpoint, interval, "complete")
+    return start_each_batch(profiles, publish, checkpoint, interval, "complete", _FEW_KEYS)
 
 
 def read_load_profiles(spark: SparkSession, output: str) -> DataFrame:
@@ -138,7 +141,8 @@ def start_reporting_counts(
         month = times.period_name(F.col("hour_start"), "month")
         upsert(changed.withColumn("month", month), output, "month", fullest)
 
-    return start_each_batch(hourly_reporting(messages), merge, checkpoint, interval, "update")
+    counts = hourly_reporting(messages)
+    return start_each_batch(counts, merge, checkpoint, interval, "update", _FEW_KEYS)
 
 
 def read_reporting_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -69,9 +69,14 @@ def start_each_batch(
     checkpoint: str,
     interval: timedelta | None,
     mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Call `handle` with every batch and its id. After a failure the last batch comes again."""
-    return start(stream, lambda w: w.outputMode(mode).foreachBatch(handle), checkpoint, interval)
+
+    def sink(writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode(mode).foreachBatch(handle)
+
+    return start(stream, sink, checkpoint, interval, settings)
 
 
 def finish(query: StreamingQuery) -> None:
@@ -128,8 +133,9 @@ def write_batch_once(rows: DataFrame, output: str, batch_id: int, file_format: s
     """Add a batch to a log, in a folder of its own. What is completely written is never revised."""
     folder = f"{output}/batch_id={batch_id}"
     if not is_complete(rows.sparkSession, folder):
-        writer = rows.write.format(file_format).options(**JSON_OPTIONS).mode("overwrite")
-        writer.partitionBy(*{"outcome"}.intersection(rows.columns)).save(folder)
+        outcomes = ["outcome"] if "outcome" in rows.columns else []
+        writer = rows.write.options(partitionOverwriteMode="static", **JSON_OPTIONS)
+        writer.save(folder, file_format, "overwrite", outcomes)
 
 
 @dataclass(frozen=True)
