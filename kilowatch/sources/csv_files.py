@@ -16,6 +16,7 @@ from kilowatch.fields import FLAGS, NUMERIC_COLUMNS, TIME_FIELD, WIRE_NAMES
 from kilowatch.functions import csv_text
 from kilowatch.functions.expressions import with_columns_once
 from kilowatch.functions.times import parse_time
+from kilowatch.operators.lookup import KEY_ROWS, Lookup
 from kilowatch.sources.folders import numbered_lines
 from kilowatch.sources.tables import EXPORTS_SCHEMA, spread_if_small
 from kilowatch.storage.scratch import checkpointed
@@ -24,7 +25,8 @@ from kilowatch.storage.tables import replace_table
 log = logging.getLogger(__name__)
 
 LAYOUTS = ("exports", "files", "inferred")
-STANDARD_HEADER = ",".join([TIME_FIELD, *WIRE_NAMES.values()])
+_STANDARD_NAMES = (TIME_FIELD, *WIRE_NAMES.values())
+STANDARD_HEADER = ",".join(_STANDARD_NAMES)
 RECORD_COLUMNS = ("read_at", *NUMERIC_COLUMNS)
 
 
@@ -88,19 +90,23 @@ def read_standard_files(spark: SparkSession, path: str) -> CsvInput:
     Unlike an export, a file may be of any size: Spark shares a large one among many tasks.
     """
     file_name = "_metadata.file_path AS file_name"
-    others = (
+    file_key = F.xxhash64("file_name").alias("file_key")
+    others = checkpointed(
         spark.read.text(path)
         .where("_metadata.file_block_start = 0")
         .selectExpr(file_name, "value", "monotonically_increasing_id() AS position")
         .groupBy("file_name")
-        .agg(F.min_by("value", "position").alias("header"))
+        .agg(F.min_by("value", "position").alias("header"), F.count("*").alias(KEY_ROWS))
         .where(F.col("header") != STANDARD_HEADER)
-        .transform(checkpointed)
     )
-    schema = ", ".join(f"{name} string" for name in RECORD_COLUMNS)
-    texts = spark.read.csv(path, schema, header=True, escape='"').selectExpr(file_name, "*")
-    records = texts.join(others, "file_name", "left_anti")
-    return CsvInput(records.withColumns(typed_columns()), others)
+    refused = Lookup(others.select(file_key, KEY_ROWS, F.lit(True).alias("refused")), ["file_key"])
+
+    schema = StructType([StructField(name, StringType()) for name in _STANDARD_NAMES])
+    lines = spark.read.csv(path, schema, header=True, escape='"').selectExpr(file_name, "*")
+    texts = lines.toDF("file_name", *RECORD_COLUMNS)
+    records = refused.join_to(texts.select("*", file_key)).where("refused IS NULL")
+    typed = records.select(texts.columns).withColumns(typed_columns())
+    return CsvInput(typed, others.drop(KEY_ROWS))
 
 
 def read_any_csv(spark: SparkSession, path: str) -> CsvInput:

@@ -100,10 +100,13 @@ def from_json_lines(listing: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. A record's key, if it is a number in text, names the meter."""
+    """Kafka records as messages. A record's key, if it is a number in text, names the meter.
+
+    A single device needs no key, so records without one count as meter 0.
+    """
     return records.select(
         F.expr(f"shiftleft(bigint(partition), {_OFFSET_BITS}) + offset AS message_id"),
-        F.expr("try_cast(string(key) AS bigint) AS meter_id"),
+        F.expr("try_cast(coalesce(string(key), '0') AS bigint) AS meter_id"),
         F.expr("bigint(partition) AS shard_id"),
         F.col("offset").alias("shard_offset"),
         from_instant(F.col("timestamp")).alias("received_at"),

@@ -57,9 +57,10 @@ def test_kafka_records_become_messages(spark):
     records = spark.sql(
         """SELECT binary(key) AS key, binary('{}') AS value, partition, 5L AS offset,
                   TIMESTAMP '2024-03-09 23:00:00Z' AS timestamp
-           FROM VALUES ('17', 0), ('gateway', 2) AS records(key, partition)"""
+           FROM VALUES ('17', 0), ('gateway', 2), (NULL, 1) AS records(key, partition)"""
     )
     expected = [(5, 17, 0, 5, at(0), b"{}"), (2 * 2**48 + 5, None, 2, 5, at(0), b"{}")]
+    expected += [(2**48 + 5, 0, 1, 5, at(0), b"{}")]
     assert_rows(from_kafka_records(records), expected)
 
 
