@@ -1,6 +1,6 @@
 """Batch jobs on the stored message log: decoding, audits, and replay of the archive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.fields import FEATURES, FLAGS, MEASURES, SET_FLAG_SPELLINGS, TIME_FIELD, WIRE_NAMES
@@ -11,7 +11,7 @@ from kilowatch.functions.times import SECOND, iso_text, period_name, slot_number
 from kilowatch.operators.reshape import one_row_per
 from kilowatch.operators.sequences import SEGMENT, Sequences
 from kilowatch.sources.archive import without_repeats
-from kilowatch.sources.messages import PAYLOAD_TEXT, check, decode, with_outcome
+from kilowatch.sources.messages import PAYLOAD_TEXT, check, decode, unplaced_reason, with_outcome
 from kilowatch.storage.scratch import checkpointed
 from kilowatch.storage.tables import replace_table
 
@@ -91,6 +91,21 @@ def audit_flag_spellings(messages: DataFrame) -> DataFrame:
     )
 
 
+def audit_losses(messages: DataFrame) -> DataFrame:
+    """Per sender and `reason`, the messages that give no reading, and their `share` of all it sent.
+
+    These are what the live table quarantines. Unknown senders are counted under a null meter.
+    """
+    sent = F.sum("messages").over(Window.partitionBy("meter_id"))
+    return (
+        decode(messages, features=())
+        .groupBy("meter_id", unplaced_reason().alias("reason"))
+        .agg(F.count("*").alias("messages"), F.max("received_at").alias("last_received_at"))
+        .withColumn("share", F.col("messages") / sent)
+        .where("reason IS NOT NULL")
+    )
+
+
 def _with_offset_segments(messages: DataFrame, segment_offsets: int) -> DataFrame:
     return messages.withColumn(SEGMENT, F.expr(f"shard_offset div {segment_offsets}"))
 

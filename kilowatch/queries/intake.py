@@ -33,6 +33,11 @@ def flag_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_log.audit_flag_spellings(folder.messages(spark, data_dir))
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which meters send messages that give no reading, and why, to find those that need repair."""
+    return message_log.audit_losses(folder.messages(spark, data_dir))
+
+
 def landing_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shard's messages in landing batches of 20, with their offsets and file names."""
     return message_log.landing_batches(folder.messages(spark, data_dir))

@@ -80,6 +80,12 @@ def scoring_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_history.daily_delay(folder.prediction_files(spark, data_dir))
 
 
+def newest_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a dashboard refresh reads, each meter's newest 200, with their sizes."""
+    files = dashboard.newest_files(folder.scan(spark, data_dir, "prediction_files"))
+    return files.selectExpr("meter_id", "file_id", "modified_at", "octet_length(content) AS bytes")
+
+
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's dashboard view and alert after one refresh from its newest 200 files."""
     listing = folder.prediction_files(spark, data_dir)

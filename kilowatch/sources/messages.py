@@ -30,6 +30,12 @@ def malformed_reason() -> Column:
     )
 
 
+def unplaced_reason() -> Column:
+    """Why a decoded message cannot be put down to a meter and a time; null if it can."""
+    lacking = F.when(F.isnull("meter_id"), "no_meter").when(F.isnull("read_at"), "invalid_time")
+    return F.coalesce(malformed_reason(), lacking)
+
+
 def check(messages: DataFrame) -> DataFrame:
     """Add only `well_formed`."""
     return json_text.with_values(messages, PAYLOAD_TEXT, {}, {}, "well_formed")

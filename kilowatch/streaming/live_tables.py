@@ -16,7 +16,7 @@ from kilowatch.functions.times import micros, period_name
 from kilowatch.operators.latest import keep_first, keep_last
 from kilowatch.plans.dashboard import VIEW_ROWS, latest_entries
 from kilowatch.sources.archive import READING_KEY
-from kilowatch.sources.messages import ARRIVAL_ORDER, decode, malformed_reason
+from kilowatch.sources.messages import ARRIVAL_ORDER, decode, unplaced_reason
 from kilowatch.sources.prediction_files import data_files, timed_records
 from kilowatch.storage.scratch import checkpointed
 from kilowatch.storage.tables import read_table, replace_partitions
@@ -27,12 +27,6 @@ WINDOW = timedelta(minutes=15)
 SLIDE = timedelta(minutes=5)
 
 
-def _unplaced_reason() -> Column:
-    """Why a decoded message cannot be put down to a meter and a time; null if it can."""
-    lacking = F.when(F.isnull("meter_id"), "no_meter").when(F.isnull("read_at"), "invalid_time")
-    return F.coalesce(malformed_reason(), lacking)
-
-
 def _set_aside(decoded: DataFrame, reason: Column, quarantine: str, batch_id: int) -> DataFrame:
     """Log the messages that have a reason, with their bytes, and return the others."""
     marked = checkpointed(
@@ -62,7 +56,7 @@ def start_live_readings(
         return keep_last(rows, READING_KEY, ARRIVAL_ORDER)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        placed = _set_aside(decode(batch), _unplaced_reason(), f"{output}/quarantine", batch_id)
+        placed = _set_aside(decode(batch), unplaced_reason(), f"{output}/quarantine", batch_id)
         changes = placed.withColumn("period", period_name(F.col("read_at"), period))
         upsert(changes, f"{output}/readings", "period", newest)
 
@@ -105,7 +99,7 @@ def start_window_load(
     """
     delay = F.col("received_at") - F.col("read_at")
     reason = F.coalesce(
-        _unplaced_reason(),
+        unplaced_reason(),
         F.when(F.isnull("power_kw"), "no_power")
         .when(delay > F.lit(MAX_DELAY), "too_late")
         .when(delay < F.lit(-MAX_DELAY), "too_far_ahead"),
