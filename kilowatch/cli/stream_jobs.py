@@ -164,8 +164,8 @@ def watch_outliers(
     spark: SparkSession, source: opt.Source, readings: opt.Readings, run: Run
 ) -> None:
     """Flag live values more than three standard deviations from their meter's history."""
-    history = spark.read.parquet(readings)
-    run_until_stopped(outliers.start_outlier_watch(run.topic(spark, source), history, *run.sink))
+    limits = outliers.HistoryLimits(spark.read.parquet(readings))
+    run_until_stopped(outliers.start_outlier_watch(run.topic(spark, source), limits, *run.sink))
 
 
 def watch_drift(

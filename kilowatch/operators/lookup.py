@@ -52,7 +52,15 @@ class Lookup:
         self.table = checkpointed(table)
         self.keys = list(keys)
         self.is_small = self.table.count() * _row_bytes(table.schema) <= broadcast_bytes
-        self._rows_per_task = rows_per_task
+        self._broadcast_bytes, self._rows_per_task = broadcast_bytes, rows_per_task
+
+    def for_other_rows(self, rows: DataFrame) -> "Lookup":
+        """The lookup for rows that it was not computed from, whose busy keys may be others."""
+        if self.is_small:
+            return self
+        counts = rows.groupBy(*self.keys).agg(F.count("*").alias(KEY_ROWS))
+        table = counts.join(self.table.drop(KEY_ROWS), self.keys, "left")
+        return Lookup(table, self.keys, self._broadcast_bytes, self._rows_per_task)
 
     def join_to(self, rows: DataFrame) -> DataFrame:
         """Add the table's columns to the rows, as nulls where it lacks their key."""

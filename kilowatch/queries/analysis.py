@@ -148,6 +148,6 @@ def stream_outlier_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live values more than three standard deviations from their meter's history."""
     output, checkpoint = folder.stream_folders(spark, "outliers")
     messages = folder.stream(spark, data_dir, "meter_messages")
-    history = folder.readings(spark, data_dir)
-    finish(outliers.start_outlier_watch(messages, history, output, checkpoint))
+    limits = outliers.HistoryLimits(folder.readings(spark, data_dir))
+    finish(outliers.start_outlier_watch(messages, limits, output, checkpoint))
     return outliers.read_outliers(spark, output)

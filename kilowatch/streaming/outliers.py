@@ -13,7 +13,7 @@ from kilowatch.operators.cleaning import SIGMAS
 from kilowatch.operators.lookup import BROADCAST_BYTES, KEY_ROWS, Lookup
 from kilowatch.sources.messages import decode_well_formed
 from kilowatch.storage.tables import read_table
-from kilowatch.streaming.runner import start_parquet_log
+from kilowatch.streaming.runner import start_each_batch, write_batch_once
 
 WATCHED = ("voltage_v", "current_a", "power_kw", "volt_fluct_pct")
 MIN_HISTORY = 30
@@ -52,42 +52,50 @@ def _fleet_limits(per_meter: DataFrame) -> Column:
     return F.expr(f"map({', '.join(map(entry, WATCHED))})[column_name]")
 
 
-def find_outliers(
-    messages: DataFrame, history: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """One row per message and watched column whose value lies outside three sigma of `history`.
-
-    The `basis` is the `meter`'s own history, or the `fleet`'s where that is too thin. The history
-    is read once, here, so a stream never changes the limits.
-    """
-    meters = missing_as_null(history, WATCHED).groupBy("meter_id")
-    summaries = meters.agg(F.count("*").alias(KEY_ROWS), *map(_history, WATCHED))
-    per_meter = Lookup(summaries, ["meter_id"], broadcast_bytes)
-    decoded = decode_well_formed(messages, WATCHED).select("message_id", "meter_id", *WATCHED)
-
-    cells = ", ".join(f"'{name}', {name}, {name}_history" for name in WATCHED)
-    deviation = F.expr("sqrt(try_divide(own.variance * own.rows, own.rows - 1))")
-    varies = F.expr("own.least < own.greatest")
-    return (
-        per_meter.join_to(decoded)
-        .selectExpr("*", f"stack({len(WATCHED)}, {cells}) AS (column_name, value, own)")
-        .withColumn("own_limits", _limits(F.col("own.rows"), F.col("own.mean"), deviation, varies))
-        .withColumn("limits", F.coalesce("own_limits", _fleet_limits(per_meter.table)))
-        .withColumn("basis", F.expr("IF(own_limits IS NULL, 'fleet', 'meter')"))
-        .select("message_id", "column_name", "meter_id", "value", "limits.*", "basis")
-        .where("value < low OR value > high")
-    )
+class HistoryLimits:
+    """Three-sigma limits per meter. The history is read once, so later data never changes them."""
+
+    def __init__(self, history: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> None:
+        meters = missing_as_null(history, WATCHED).groupBy("meter_id")
+        summaries = meters.agg(F.count("*").alias(KEY_ROWS), *map(_history, WATCHED))
+        self._per_meter = Lookup(summaries, ["meter_id"], broadcast_bytes)
+        self._fleet = _fleet_limits(self._per_meter.table)
+
+    def outliers(self, messages: DataFrame) -> DataFrame:
+        """One row per message and watched column whose value lies outside its limits.
+
+        The `basis` is the `meter`'s own history, or the `fleet`'s where that is too thin.
+        """
+        decoded = decode_well_formed(messages, WATCHED).select("message_id", "meter_id", *WATCHED)
+        cells = ", ".join(f"'{name}', {name}, {name}_history" for name in WATCHED)
+        deviation = F.expr("sqrt(try_divide(own.variance * own.rows, own.rows - 1))")
+        varies = F.expr("own.least < own.greatest")
+        own_limits = _limits(F.col("own.rows"), F.col("own.mean"), deviation, varies)
+        return (
+            self._per_meter.for_other_rows(messages)
+            .join_to(decoded)
+            .selectExpr("*", f"stack({len(WATCHED)}, {cells}) AS (column_name, value, own)")
+            .withColumn("own_limits", own_limits)
+            .withColumn("limits", F.coalesce("own_limits", self._fleet))
+            .withColumn("basis", F.expr("IF(own_limits IS NULL, 'fleet', 'meter')"))
+            .select("message_id", "column_name", "meter_id", "value", "limits.*", "basis")
+            .where("value < low OR value > high")
+        )
 
 
 def start_outlier_watch(
     messages: DataFrame,
-    history: DataFrame,
+    limits: HistoryLimits,
     output: str,
     checkpoint: str,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append what `find_outliers` finds in a stream to a Parquet table, exactly once."""
-    return start_parquet_log(find_outliers(messages, history), output, checkpoint, interval)
+    """Append the outliers of a stream to a Parquet table, exactly once."""
+
+    def log_outliers(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(limits.outliers(batch), output, batch_id, "parquet")
+
+    return start_each_batch(messages, log_outliers, checkpoint, interval)
 
 
 def read_outliers(spark: SparkSession, output: str) -> DataFrame:

@@ -115,6 +115,16 @@ def test_a_large_lookup_spreads_even_identical_rows(spark):
     assert tasks.total() == 3000 and len(tasks) > 1
 
 
+def test_a_large_lookup_splits_the_busy_keys_of_other_rows(spark):
+    per_key = spark.range(10).selectExpr("id AS key", f"1L AS {KEY_ROWS}", "id * 2 AS double_key")
+    others = spark.range(3000).selectExpr("id", "IF(id < 2990, 7, id) AS key")
+    lookup = Lookup(per_key, ["key"], broadcast_bytes=0, rows_per_task=50).for_other_rows(others)
+    joined = lookup.join_to(others)
+    assert_rows(joined, tuples(others.join(per_key.drop(KEY_ROWS), "key", "left")))
+    tasks = joined.select("double_key", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in tasks if row.double_key == 14}) > 1
+
+
 def test_a_lookup_refuses_columns_whose_size_it_cannot_bound(spark):
     with pytest.raises(TypeError, match="no fixed size"):
         Lookup(spark.range(1).selectExpr("id", f"1 AS {KEY_ROWS}", "'text'"), ["id"])

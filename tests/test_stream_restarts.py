@@ -17,7 +17,7 @@ from kilowatch.streaming import (
     retraining,
     scoring,
 )
-from kilowatch.streaming.runner import finish, start_parquet_log
+from kilowatch.streaming.runner import finish
 from tests.support.compare import assert_matches_statement, assert_rows, tuples
 from tests.support.regression import monthly_versions
 from tests.support.rows import Feed
@@ -147,8 +147,8 @@ def test_alert_chain(spark, awkward_dir, bumpy_run):
 
 def test_outlier_watch_without_a_broadcast(spark, awkward_dir, bumpy_run):
     def start(messages, *to):
-        history = folder.readings(spark, awkward_dir)
-        return start_parquet_log(outliers.find_outliers(messages, history, 0), *to, None)
+        limits = outliers.HistoryLimits(folder.readings(spark, awkward_dir), broadcast_bytes=0)
+        return outliers.start_outlier_watch(messages, limits, *to)
 
     findings = outliers.read_outliers(spark, bumpy_run("meter_messages", start))
     assert_matches_statement(findings, "stream_outlier_watch", awkward_dir)
