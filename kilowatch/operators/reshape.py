@@ -38,9 +38,9 @@ def aggregate_each(
     cells = numbered_cells(df, names, *keys, *beside)
     found = cells.groupBy(*keys, "position").agg(F.struct(*aggregates).alias("found"))
     if not keys:
+        by_position = F.map_from_entries(F.collect_list(F.struct("position", "found")))
         found = (
-            found.coalesce(1)
-            .selectExpr("map_from_entries(collect_list(struct(position, found))) AS by_position")
+            found.agg(by_position.alias("by_position"))
             .selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS position")
             .selectExpr("position", "by_position[position] AS found")
         )

@@ -77,7 +77,7 @@ def explore(readings: DataFrame, results: str) -> DataFrame:
     """
     if "read_at" not in readings.columns:
         raise InputError(f"the input has no time column; its columns are {readings.columns}")
-    report = checkpointed(reduce(DataFrame.union, _sections(readings)).coalesce(1))
+    report = checkpointed(reduce(DataFrame.union, _sections(readings)))
     for section, folder in PROFILE_FOLDERS.items():
         profile = report.where(report.section == section)
         rows = profile.selectExpr("try_cast(item AS int) AS bucket", "value")

@@ -20,8 +20,8 @@ LANDING_BATCH_SIZE = 20
 # A replayed file is read whole by one task, so it is kept to some 20 MB.
 _REPLAY_FILE_LINES = 50_000
 
-# Spellings that look like a set flag once they are trimmed and lower-cased.
-_SET_LOOKALIKES = ("1", "1.0", "yes", "true", "y")
+# Spellings that look like a set flag, in any case and with any outer spaces.
+_SET_LOOKALIKE = r"(?i)^ *(?:1|1\.0|yes|true|y) *\z"
 
 # Offsets are unique within a shard, so this also bounds the rows of a segment.
 _SEGMENT_OFFSETS = 1 << 16
@@ -81,7 +81,7 @@ def audit_flag_spellings(messages: DataFrame) -> DataFrame:
     flags = json_text.with_values(messages, PAYLOAD_TEXT, {}, keys, "well_formed")
     spellings = {name: _spelling(name) for name in FLAGS}
     is_set = F.col("spelling").isin(*SET_FLAG_SPELLINGS)
-    looks_set = F.lower(F.trim("spelling")).isin(*_SET_LOOKALIKES)
+    looks_set = F.col("spelling").rlike(_SET_LOOKALIKE)
     return (
         one_row_per(flags.where("well_formed"), spellings, "flag", "spelling")
         .groupBy("flag", "spelling")

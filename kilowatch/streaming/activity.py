@@ -15,7 +15,7 @@ from kilowatch.sources.messages import decode
 from kilowatch.storage.filesystem import list_folder
 from kilowatch.storage.tables import read_table, replace_partitions, replace_table
 from kilowatch.storage.upsert import upsert
-from kilowatch.streaming.runner import start_each_batch, start_parquet_log
+from kilowatch.streaming.runner import start_each_batch, start_parquet_log, state_partitions
 
 SESSION_GAP = timedelta(minutes=5)
 
@@ -32,7 +32,7 @@ _SESSION_STATE = f"meter_id bigint, span struct<a: timestamp, b: timestamp>, {_S
 _SKETCH_BITS = 14
 
 # State that is keyed by the calendar alone has few keys, and every state partition costs a commit.
-_FEW_KEYS = {"spark.sql.shuffle.partitions": "4"}
+_CALENDAR_PARTITIONS = 32
 
 
 def start_load_profiles(
@@ -47,7 +47,8 @@ def start_load_profiles(
         replace_partitions(profiles.repartition(1), output, "profile")
 
     profiles = load_profiles(readings).fillna({"bucket": -1})
-    return start_each_batch(profiles, publish, checkpoint, interval, "complete", _FEW_KEYS)
+    settings = state_partitions(readings.sparkSession, _CALENDAR_PARTITIONS)
+    return start_each_batch(profiles, publish, checkpoint, interval, "complete", settings)
 
 
 def read_load_profiles(spark: SparkSession, output: str) -> DataFrame:
@@ -142,7 +143,8 @@ def start_reporting_counts(
         upsert(changed.withColumn("month", month), output, "month", fullest)
 
     counts = hourly_reporting(messages)
-    return start_each_batch(counts, merge, checkpoint, interval, "update", _FEW_KEYS)
+    settings = state_partitions(messages.sparkSession, _CALENDAR_PARTITIONS)
+    return start_each_batch(counts, merge, checkpoint, interval, "update", settings)
 
 
 def read_reporting_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Starting and stopping streaming queries, and sinks that a replayed batch cannot harm."""
 
 import logging
+import math
 import signal
 import threading
 import time
@@ -21,7 +22,16 @@ log = logging.getLogger(__name__)
 # By default Spark writes times to JSON in whole milliseconds.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+def state_partitions(spark: SparkSession, at_most: float = math.inf) -> dict[str, str]:
+    """The setting for a stream's number of partitions.
+
+    State cannot be repartitioned later, so where the session leaves the number open it follows
+    the number of cores instead of Spark's fixed default.
+    """
+    key = "spark.sql.shuffle.partitions"
+    wanted = int(spark.conf.get(key, str(spark.sparkContext.defaultParallelism)))
+    return {key: str(min(wanted, at_most))}
 
 
 def start(
@@ -31,19 +41,14 @@ def start(
     interval: timedelta | None,
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a query with SQL `settings` of its own.
-
-    State cannot be repartitioned later, so where the session leaves the number of partitions
-    open it follows the number of cores instead of Spark's fixed default.
-    """
+    """Start a query with SQL `settings` of its own."""
     spark = stream.sparkSession
-    partitions = spark.conf.get(_SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism))
     writer = sink(stream.writeStream).option("checkpointLocation", checkpoint)
     if interval is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{micros(interval)} microseconds")
-    own_settings = {**THROUGHPUT_SETTINGS, _SHUFFLE_PARTITIONS: partitions, **(settings or {})}
+    own_settings = {**THROUGHPUT_SETTINGS, **state_partitions(spark), **(settings or {})}
     with session_settings(spark, own_settings):
         return writer.start()
 
