@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -34,12 +34,19 @@ def _row_bytes(data_type: DataType) -> int:
     raise TypeError(f"a lookup table cannot hold {data_type.simpleString()}: it has no fixed size")
 
 
+def _table_bytes(table: DataFrame, row_bytes: Column | None) -> int:
+    if row_bytes is None:
+        return _row_bytes(table.schema) * table.count()
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 class Lookup:
     """A table with one row per key and a `key_rows` column, computed once and then measured.
 
     If it fits `broadcast_bytes` it is broadcast. Otherwise both sides are shuffled, and each of
     the 10,000 busiest keys is split into parts of about `rows_per_task` rows; no other key can
-    hold more than a ten-thousandth of the rows.
+    hold more than a ten-thousandth of the rows. A table whose rows have no fixed width needs
+    `row_bytes`, an expression for the size of a row.
     """
 
     def __init__(
@@ -48,11 +55,13 @@ class Lookup:
         keys: Sequence[str],
         broadcast_bytes: int = BROADCAST_BYTES,
         rows_per_task: int = _ROWS_PER_TASK,
+        row_bytes: Column | None = None,
     ) -> None:
         self.table = checkpointed(table)
         self.keys = list(keys)
-        self.is_small = self.table.count() * _row_bytes(table.schema) <= broadcast_bytes
+        self.is_small = _table_bytes(self.table, row_bytes) <= broadcast_bytes
         self._broadcast_bytes, self._rows_per_task = broadcast_bytes, rows_per_task
+        self._row_bytes = row_bytes
 
     def for_other_rows(self, rows: DataFrame) -> "Lookup":
         """The lookup for rows that it was not computed from, whose busy keys may be others."""
@@ -60,7 +69,7 @@ class Lookup:
             return self
         counts = rows.groupBy(*self.keys).agg(F.count("*").alias(KEY_ROWS))
         table = counts.join(self.table.drop(KEY_ROWS), self.keys, "left")
-        return Lookup(table, self.keys, self._broadcast_bytes, self._rows_per_task)
+        return Lookup(table, self.keys, self._broadcast_bytes, self._rows_per_task, self._row_bytes)
 
     def join_to(self, rows: DataFrame) -> DataFrame:
         """Add the table's columns to the rows, as nulls where it lacks their key."""

@@ -8,6 +8,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.errors import SettingsError
+from kilowatch.session import session_settings
+from kilowatch.storage.filesystem import hadoop_path
+
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,6 +38,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """Checkpoint a DataFrame and free the disk of its shuffles at once, not at some later GC."""
+    with session_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+        # The setting is read when a DataFrame is made, hence the fresh projection.
+        return checkpointed(df.select("*"))
+
+
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """A DataFrame written as Parquet to a new folder, which is removed again after the block."""
+    spark = df.sparkSession
+    folder = new_folder(spark, purpose)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        filesystem, resolved = hadoop_path(spark, folder)
+        filesystem.delete(resolved, True)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a DataFrame for the passes made within a block. Lost blocks are recomputed."""
