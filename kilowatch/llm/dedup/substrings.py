@@ -231,14 +231,17 @@ def repeated_passages(
 
 
 def cut_repeated_passages(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, group_bytes: int = GROUP_BYTES
+    docs: DataFrame, min_bytes: int = MIN_BYTES, drop_emptied: bool = False
 ) -> DataFrame:
-    """All rows and columns, with the spans of `repeated_passages` cut out of `text`.
+    """The rows with all their columns, and the spans of `repeated_passages` cut out of `text`.
 
     A character that a span covers in part goes entirely, so the text stays valid UTF-8. A text
-    without such spans, null included, is unchanged.
+    without such spans, null included, is unchanged. With `drop_emptied`, the rows whose text is
+    one repeated span from end to end are left out.
     """
     rest = _remainder(_character_boundary("gap.start", 1), _character_boundary("gap.end", -1))
     text = F.expr(f"if(size(removed_spans) = 0, text, {rest})")
-    rows = _with_removed_spans(docs, min_bytes, group_bytes)
+    rows = _with_removed_spans(docs, min_bytes, GROUP_BYTES)
+    if drop_emptied:
+        rows = rows.where("NOT exists(removed_spans, s -> s.end - s.start = octet_length(text))")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -1,15 +1,29 @@
 """The corpus operators applied to the tables of a data folder, with compact results.
 
-Where an operator returns long texts or token ids, its query returns their digests.
+Where an operator returns long texts or token ids, its query returns their digests. Vocabulary
+files are taken from the folder that `TOKENIZER_DIR` names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kilowatch.llm.dedup.embeddings import embedding_groups
 from kilowatch.llm.dedup.simhash import simhash_groups
 from kilowatch.llm.dedup.substrings import repeated_passages
+from kilowatch.llm.quality.classifier import fit_classifier
 from kilowatch.llm.quality.rules import with_verdicts
 from kilowatch.llm.quality.statistics import with_statistics
+from kilowatch.llm.scans.licences import scan_licences
+from kilowatch.llm.scans.secrets import PATTERNS, with_secrets
+from kilowatch.llm.tokens import bpe
+from kilowatch.llm.tokens.packing import pack_by_retrieval
+from kilowatch.llm.tokens.vocabularies import BYTE_RANKS, WORD_TOKENIZER, vocabulary_file
+from kilowatch.llm.web.extraction import extract_main_text
 from kilowatch.sources.tables import spread_if_small
+from kilowatch.storage.scratch import checkpointed
+
+_HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
+_MIN_GOOD_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -21,6 +35,16 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies and its group of them."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return scan_licences(_texts(spark, data_dir))
+
+
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
     return simhash_groups(spread_if_small(_texts(spark, data_dir)))
@@ -34,6 +58,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of the ids and their decoding."""
+    texts = spread_if_small(_texts(spark, data_dir))
+    return bpe.encode(texts, vocabulary_file(BYTE_RANKS), round_trip=True).selectExpr(
+        "doc_id",
+        "length(token_ids) DIV 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a digest of the rest."""
     return repeated_passages(_texts(spark, data_dir)).selectExpr(
@@ -44,3 +79,48 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(kept_bytes, 256) AS kept_sha256",
         "removed_spans",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each web page."""
+    return extract_main_text(spread_if_small(read_table(spark, data_dir, "pages")))
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with `ids_crc32`, by which a reader can verify their token ids."""
+    return pieces.selectExpr(
+        *("doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset", "token_ids"),
+    )
+
+
+def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    texts = spread_if_small(_texts(spark, data_dir))
+    pieces = pack_by_retrieval(texts, vocabulary_file(WORD_TOKENIZER))
+    return with_checksums(pieces).drop("token_ids")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those of known patterns, and all spans."""
+
+    def listed(spans: str) -> str:
+        described = f"transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end))"
+        return f"array_join({described}, ',')"
+
+    by_pattern = f"filter(secrets, s -> s.kind IN {tuple(PATTERNS)})"
+    return with_secrets(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(secrets, s -> s.kind = '{k}'))) AS n_{k}" for k in PATTERNS),
+        f"sha2({listed(by_pattern)}, 256) AS base_sha256",
+        f"{listed('secrets')} AS spans",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good. A fifth of the labels is held out unseen."""
+    measured = checkpointed(with_statistics(spread_if_small(_texts(spark, data_dir))).drop("text"))
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {_HELD_OUT}")
+    scored = fit_classifier(measured, labels).with_scores(measured)
+    predicted = (F.col("score") >= _MIN_GOOD_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", F.expr(_HELD_OUT).alias("held_out"), "score", predicted)

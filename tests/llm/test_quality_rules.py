@@ -36,7 +36,7 @@ def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, larger_dir,
 
 
 def test_statistics_of_odd_texts(spark):
-    texts = [None, "", " \n\t", "a " * 8, "a " * 9, "x\r\nx\n x\nx\n\n\n", "😀 <b> #\x0b\x1c"]
+    texts = [None, "", " \n\t", "a " * 8, "a " * 9, "x\r\nx\n x\nx\n\n\n", "😀 <b>\u00a0#\x0b\x1c"]
     texts += ["ab c d e f g h i, a bc d e f g h i,", prose(1, 40_000) + "\n" + prose(1, 20_000)]
     rows = list(enumerate(texts))
     docs = with_clashing_columns(documents(spark, rows), "words lines n_words whole at")

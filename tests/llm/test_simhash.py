@@ -58,7 +58,7 @@ def test_no_link_is_missed_in_buckets_that_are_cut_into_tiles(spark, distance):
 
 
 def test_odd_texts_and_repeated_rows(spark):
-    texts = [None, "", " \t\n", "One", "one  TWO", "ONE\ttwo", "É a b", "é a b", "a b c d"]
+    texts = [None, "", " \t\n", "One", "one  TWO", "ONE\ttwo", "É a b", "é a b", "a\u00a0b c d"]
     rows = [*enumerate([*texts, prose(1, 60_000), prose(1, 60_000) + " end"]), (3, "One")]
     docs = with_clashing_columns(documents(spark, rows), "node fingerprint component_id key_rows")
     assert sorted(simhash_groups(docs).collect()) == expected_rows(rows)
