@@ -1,5 +1,6 @@
 """Fits that make their own passes over the rows."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -16,6 +17,8 @@ from kilowatch.models.solvers import PENALTY, Fit, least_squares
 from kilowatch.operators.cleaning import ColumnFit, Figures, figures_of
 from kilowatch.operators.moments import collect_moments
 
+log = logging.getLogger(__name__)
+
 _LOGISTIC_PENALTY = 1e-4
 # Every iteration is a pass over the rows, so fitting ends once one gains less than this share.
 _LOGISTIC_TOLERANCE = 1e-4
@@ -108,4 +111,6 @@ def minimise_absolute_error(
             fit, mae = fit.toward(target, best_step), best_mae
         if gain < _LEAST_GAIN:
             break
+    else:
+        log.warning("the robust fit was still improving after %d iterations", _MAX_REWEIGHTINGS)
     return fit, mae

@@ -1,21 +1,35 @@
 """Repeatable k-means with well-chosen starting centers.
 
 A single start, which is what Spark ML's `KMeans` makes, often ends far from the best grouping
-and depends on how the rows are partitioned. Here many starts compete on a small weighted sample
-(a lightweight coreset, after Bachem, Lucic and Krause). The sample only supplies the starting
-centers: Lloyd's iterations then run in Spark over all rows.
+and depends on how the rows are partitioned. Here a hundred k-means++ starts advance together, in
+the same passes over all rows, and the best of them is iterated to the end. Draws come from hashes
+of the keys, so they do not depend on the partitioning. Only centers leave the cluster.
 """
 
+import logging
+import sys
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.functions.expressions import sql_double
 
-_SAMPLE_ROWS = 4_000
+# Tasks get this module's code along with their work.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+log = logging.getLogger(__name__)
+
 _STARTS = 100
 _MAX_ITERATIONS = 100
-_SEED = 42
+# The starts compete until an iteration gains the best of them less than this share.
+_LEAST_GAIN = 1e-3
+_ROWS_AT_ONCE = 2048
+_NOMINEES = "start bigint, speed double, point array<double>"
 
 
 def _array_sql(values: np.ndarray) -> str:
@@ -39,48 +53,68 @@ def _mean_vector(vector: str, width: int) -> Column:
     return F.expr("array(" + ", ".join(f"avg({vector}[{axis}])" for axis in range(width)) + ")")
 
 
-def _weighted_sample(
-    df: DataFrame, key: str, vector: str, width: int, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours outlying rows. A table that fits is taken whole."""
-    spread = " + ".join(f"var_pop({vector}[{axis}])" for axis in range(width))
-    mean, variance = df.agg(_mean_vector(vector, width), F.expr(spread)).first()
-    from_mean = F.expr(_squared_distance_sql(vector, _array_sql(np.array(mean))))
-    importance = 1 + from_mean / (variance or 1.0)
-    draw = (F.pmod(F.xxhash64(key), F.lit(2**40)) + 1) / 2**40
-    ranked = df.withColumns({"importance": importance, "priority": importance / draw})
-    rows = ranked.orderBy(F.desc("priority")).take(size + 1)
-    cutoff = rows.pop().priority if len(rows) > size else 0.0
-    weights = [max(1.0, cutoff / row.importance) for row in rows]
-    return np.array([row[vector] for row in rows]), np.array(weights)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The centers of the best among many k-means++ runs on the sample."""
-    random = np.random.default_rng(_SEED)
-
-    def gaps(centers: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centers) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centers, chances = np.empty((0, points.shape[1])), weights
-        while len(centers) < k and chances.sum() > 0:
-            centers = np.vstack([centers, random.choice(points, p=chances / chances.sum())])
-            chances = weights * gaps(centers).min(axis=1)
-        for _ in range(_MAX_ITERATIONS):
-            nearest = ((centers**2).sum(axis=1) - 2 * points @ centers.T).argmin(axis=1)
-            shares = (nearest == np.unique(nearest)[:, None]) * weights
-            before, centers = centers, shares @ points / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(before, centers):
-                break
-        return centers
-
-    return min((run() for _ in range(_STARTS)), key=lambda c: weights @ gaps(c).min(axis=1))
-
-
-def cluster(
-    df: DataFrame, key: str, vector: str, width: int, k: int, sample_rows: int = _SAMPLE_ROWS
-) -> DataFrame:
+def _with_gaps(
+    centers: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, their points, and squared distances by row, start and center."""
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            rows = batch.slice(first, _ROWS_AT_ONCE)
+            points = rows["point"].flatten().to_numpy().reshape(len(rows), -1)
+            gaps = (centers**2).sum(axis=2) - 2 * np.tensordot(points, centers, (1, 2))
+            yield rows, points, (gaps + (points**2).sum(axis=1)[:, None, None]).clip(min=0)
+
+
+def _nominate(centers: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each start's winner in a race where a point's chance follows its squared distance."""
+    for rows, points, gaps in _with_gaps(centers, batches):
+        draws = rows["draws"].flatten().to_numpy().reshape(len(rows), -1)
+        speeds = (gaps.min(axis=2) if centers.size else 1.0) / -np.log(draws)
+        winners = {"speed": speeds.max(axis=0), "point": points[speeds.argmax(axis=0)].tolist()}
+        yield pa.record_batch({"start": np.arange(_STARTS)} | winners)
+
+
+def _seeded_starts(points: DataFrame, width: int, k: int) -> np.ndarray:
+    centers = np.empty((_STARTS, 0, width))
+    for step in range(k):
+        draw = f"(shiftrightunsigned(xxhash64(key, {step}, start), 24) + 0.5D) / {2**40}"
+        winners = (
+            points.selectExpr("point", f"transform(sequence(1, {_STARTS}), start -> {draw}) draws")
+            .mapInArrow(partial(_nominate, centers), _NOMINEES)
+            .groupBy("start")
+            .agg(F.max(F.struct("speed", "point")).point)
+        )
+        chosen = np.array([[point] for _, point in sorted(winners.collect())])
+        centers = np.concatenate([centers, chosen], axis=1)
+    return centers
+
+
+def _tally(centers: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each start and center: its points' cost, their number and their sum, as flat cells."""
+    totals = np.zeros((*centers.shape[:2], centers.shape[2] + 2))
+    for _, points, gaps in _with_gaps(centers, batches):
+        members = gaps.argmin(axis=2, keepdims=True) == np.arange(centers.shape[1])
+        totals[..., 0] += (gaps * members).sum(axis=0)
+        totals[..., 1] += members.sum(axis=0)
+        totals[..., 2:] += np.tensordot(members, points, (0, 0))
+    yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+
+
+def _best_start(points: DataFrame, width: int, k: int) -> np.ndarray:
+    centers, least = _seeded_starts(points, width, k), np.inf
+    while True:
+        cells = points.mapInArrow(partial(_tally, centers), "cell long, total double")
+        summed = cells.groupBy("cell").sum("total").toArrow().sort_by("cell")
+        totals = summed[1].to_numpy().reshape(_STARTS, k, -1)
+        costs, sizes = totals[..., 0].sum(axis=1), totals[..., 1:2]
+        centers = np.where(sizes > 0, totals[..., 2:] / sizes.clip(min=1), centers)
+        if not costs.min() < least * (1 - _LEAST_GAIN):
+            # Costs that differ only by the order of summing are ties, and go to the first start.
+            return centers[np.argmax(costs <= costs.min() * (1 + 1e-9) + 1e-12)]
+        least = costs.min()
+
+
+def cluster(df: DataFrame, key: str, vector: str, width: int, k: int) -> DataFrame:
     """Add `cluster_no` and the `distance` to the cluster's mean. The rows should be checkpointed.
 
     Clusters are numbered from 1 in the order of their smallest `key`. There are fewer than `k`
@@ -88,7 +122,7 @@ def cluster(
     """
     if df.isEmpty():
         return df.selectExpr("*", "int(NULL) AS cluster_no", "double(NULL) AS distance")
-    means = _best_start(*_weighted_sample(df, key, vector, width, sample_rows), k)
+    means = _best_start(df.select(key, vector).toDF("key", "point"), width, k)
     for _ in range(_MAX_ITERATIONS):
         centers = means
         assigned = df.withColumn("_center", _nearest_center(vector, centers))
@@ -96,6 +130,8 @@ def cluster(
         means = np.array([mean for _, _, mean in sorted(groups)])
         if means.shape == centers.shape and np.allclose(means, centers, rtol=0, atol=1e-6):
             break
+    else:
+        log.warning("the clusters were still moving after %d iterations", _MAX_ITERATIONS)
 
     positions, _, means = zip(*sorted(groups, key=lambda group: group[1]))
     own_mean = f"{_array_sql(np.array(means))}[cluster_no - 1]"

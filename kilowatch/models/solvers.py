@@ -4,6 +4,7 @@ Spark has already reduced the rows to one small matrix, so these only solve a sy
 equation per feature. Constant features, and all features of a constant label, get coefficient 0.
 """
 
+import logging
 import sys
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from kilowatch.operators.moments import Moments
 # Per-meter models are solved inside tasks, which get this module's code along with their work.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 PENALTY = 0.1
 MIN_TRAINING_ROWS = 50
 
@@ -92,7 +95,8 @@ def lasso(rows: Moments, penalty: float = PENALTY) -> Fit:
                 pull = label[index] - among[index] @ weights + weights[index]
                 weights[index] = pull - min(max(pull, -threshold), threshold)
             if np.abs(weights - before).max() < 1e-12:
-                break
+                return weights
+        log.warning("the lasso fit had not settled after %d sweeps", _MAX_SWEEPS)
         return weights
 
     return _fit(rows, solve)
