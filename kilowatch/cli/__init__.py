@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import fields
+from datetime import datetime, timedelta
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ from kilowatch.errors import KilowatchError
 from kilowatch.session import build_session
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=None) - (time.utcoffset() or timedelta(0))
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Make an option of a job's parameter, which is annotated with its type and a help text."""
     value_type, text = get_args(parameter.annotation)
@@ -25,7 +31,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif get_origin(value_type) is Literal:
         settings["choices"] = get_args(value_type)
     else:
-        settings["type"] = (get_args(value_type) or [value_type])[0]
+        plain_type = (get_args(value_type) or [value_type])[0]
+        settings["type"] = _utc_time if plain_type is datetime else plain_type
     if not settings["required"] and parameter.default:
         settings |= {"default": parameter.default, "help": f"{text} (default: %(default)s)"}
     parser.add_argument("--" + parameter.name.replace("_", "-"), **settings)

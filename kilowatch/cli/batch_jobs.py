@@ -1,6 +1,6 @@
 """Entry points of the batch jobs."""
 
-from typing import Annotated
+from typing import Annotated, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from kilowatch.models.registry import from_spark_ml, read_registry, save_model
 from kilowatch.models.solvers import PENALTY
 from kilowatch.operators.cleaning import apply_figures, cleanable_columns
 from kilowatch.operators.split import SEED
+from kilowatch.operators.summaries import describe_table
 from kilowatch.plans import (
     archive_upkeep,
     csv_intake,
@@ -26,8 +27,18 @@ from kilowatch.queries.catalog import all_queries
 from kilowatch.sources.csv_files import read_csv, read_exports
 from kilowatch.sources.folders import list_folders
 from kilowatch.storage.tables import replace_table
+from kilowatch.streaming import activity, alerts, labelling, live_tables
+from kilowatch.streaming.recovery import rebuild_dashboard
 
 _ROWS_SHOWN = 200
+_LIVE_TABLES = {
+    "keep-view": live_tables.read_dashboard_view,
+    "keep-readings": live_tables.read_live_readings,
+    "keep-windows": live_tables.read_window_load,
+    "label-readings": labelling.read_labelled_readings,
+    "score-and-alert": alerts.read_alert_states,
+    "track-sessions": activity.read_sessions,
+}
 
 
 def _listing(spark: SparkSession, path: str, layout: str) -> DataFrame:
@@ -55,6 +66,11 @@ def apply_cleaning(
     replace_table(apply_figures(spark.read.parquet(table), saved), cleaned)
 
 
+def describe(spark: SparkSession, table: opt.Table) -> None:
+    """Show summary statistics of a table's numeric and text columns."""
+    describe_table(spark.read.parquet(table)).show(_ROWS_SHOWN)
+
+
 def explore(
     spark: SparkSession,
     cleaned: opt.Cleaned,
@@ -166,10 +182,36 @@ def refresh(
     file_limit: Annotated[int, "newest files read per meter"] = dashboard.FILE_LIMIT,
     row_limit: opt.RowLimit = dashboard.VIEW_ROWS,
     threshold: opt.Threshold = ALERT_THRESHOLD_KW,
+    refreshed_at: opt.RefreshTime = None,
 ) -> None:
     """Rebuild every meter's dashboard view and alert state from its newest prediction files."""
     listing = _listing(spark, predictions, layout)
-    dashboard.refresh(listing, output, file_limit, row_limit, threshold)
+    dashboard.refresh(listing, output, file_limit, row_limit, threshold, refreshed_at)
+
+
+def rebuild(
+    spark: SparkSession,
+    landing: Annotated[str, "folder that the landing job wrote"],
+    models: opt.Models,
+    output: opt.Output,
+    kind: opt.ModelKind = "any",
+    row_limit: opt.RowLimit = dashboard.VIEW_ROWS,
+    threshold: opt.Threshold = ALERT_THRESHOLD_KW,
+    refreshed_at: opt.RefreshTime = None,
+) -> None:
+    """Rebuild predictions, dashboard view and alerts from the landed files alone."""
+    model = read_registry(spark, models).current(kind)
+    rebuild_dashboard(spark, landing, model, output, refreshed_at, row_limit, threshold)
+
+
+def snapshot(
+    spark: SparkSession,
+    of: Annotated[Literal[tuple(_LIVE_TABLES)], "the streaming job whose table is wanted"],
+    folder: Annotated[str, "that job's output folder"],
+    output: opt.Output,
+) -> None:
+    """Write the table that a streaming job keeps, as it now is, as a plain Parquet table."""
+    replace_table(_LIVE_TABLES[of](spark, folder), output)
 
 
 def query(
@@ -193,6 +235,7 @@ JOBS = (
     clean,
     fit_cleaning,
     apply_cleaning,
+    describe,
     explore,
     clean_and_explore,
     train,
@@ -205,5 +248,7 @@ JOBS = (
     encode,
     compact,
     refresh,
+    rebuild,
+    snapshot,
     query,
 )

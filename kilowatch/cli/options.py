@@ -1,5 +1,6 @@
 """The options that several jobs share, each as a type with its help text."""
 
+from datetime import datetime
 from typing import Annotated, Literal
 
 Readings = Annotated[str, "Parquet table of typed readings"]
@@ -12,20 +13,22 @@ Cleaned = Annotated[str, "Parquet table of cleaned records"]
 RawCsv = Annotated[str, "raw CSV input, see --layout"]
 CsvLayout = Annotated[
     Literal["files", "inferred", "exports"],
-    "CSV files with the standard header, CSV files with any header, or a Parquet table of files",
+    "CSV files with the standard header, CSV files with any headers, or a Parquet table of files",
 ]
 Predictions = Annotated[str, "prediction files, see --layout"]
 PredictionLayout = Annotated[
-    Literal["folders", "listing"], "one folder of JSON files per meter, or a Parquet table of files"
+    Literal["folders", "listing"], "folders of JSON files, or a Parquet table of files"
 ]
 Output = Annotated[str, "folder that the job writes"]
 Period = Annotated[Literal["hour", "day", "month"], "calendar period of one table partition"]
 Threshold = Annotated[float, "load in kW above which an alert is raised"]
 RowLimit = Annotated[int, "rows kept per meter"]
+RefreshTime = Annotated[datetime | None, "UTC time to stamp on the alerts; by default the clock's"]
 Penalty = Annotated[float, "ridge penalty"]
 
 Source = Annotated[str, "kafka://host:port/topic, a folder of Parquet messages, or jsonl:FOLDER"]
 Start = Annotated[Literal["earliest", "latest"], "where to begin if there is no checkpoint yet"]
+AsOf = Annotated[datetime | None, "join a Parquet topic at the offsets it had at this UTC time"]
 BatchSize = Annotated[int | None, "most messages (Kafka) or files (folders) in one batch"]
 Checkpoint = Annotated[str, "folder for the stream's progress; reuse it to resume"]
 Interval = Annotated[float, "seconds between batches; 0 starts each as soon as the last has ended"]

@@ -1,8 +1,7 @@
 """Entry points of the streaming jobs. SIGINT or SIGTERM stops one after its current batch."""
 
 from dataclasses import dataclass
-from datetime import timedelta
-from functools import partial
+from datetime import datetime, timedelta
 from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,11 @@ from kilowatch.fields import ALERT_THRESHOLD_KW, REFRESH_INTERVAL
 from kilowatch.models.registry import read_registry
 from kilowatch.models.solvers import PENALTY
 from kilowatch.plans.dashboard import VIEW_ROWS
+from kilowatch.sources import tables
 from kilowatch.sources.folders import stream_folders
-from kilowatch.sources.tables import PREDICTION_FILES_SCHEMA, READINGS_SCHEMA, stream_parquet
+from kilowatch.sources.tables import stream_parquet
 from kilowatch.sources.topics import Topic
-from kilowatch.streaming import activity, alerts, landing, live_tables, outliers, scoring
+from kilowatch.streaming import activity, alerts, labelling, landing, live_tables, outliers, scoring
 from kilowatch.streaming.retraining import DriftPolicy, start_drift_watch, start_monthly_refits
 from kilowatch.streaming.runner import run_until_stopped
 
@@ -36,19 +36,25 @@ class Run:
         interval = None if self.drain else timedelta(seconds=self.interval)
         return self.output, self.checkpoint, interval
 
-    def topic(self, spark: SparkSession, source: str, start: str = "earliest") -> DataFrame:
+    def topic(
+        self,
+        spark: SparkSession,
+        source: str,
+        start: str = "earliest",
+        as_of: datetime | None = None,
+    ) -> DataFrame:
         """The stream of messages."""
-        return Topic(source, start, self.batch_size).open(spark, self.checkpoint)
+        return Topic(source, start, self.batch_size, as_of).open(spark, self.checkpoint)
 
     def readings(self, spark: SparkSession, folder: str) -> DataFrame:
         """The stream of archived readings."""
-        return stream_parquet(spark, folder, READINGS_SCHEMA, self.batch_size)
+        return stream_parquet(spark, folder, tables.READINGS_SCHEMA, self.batch_size)
 
     def listing(self, spark: SparkSession, path: str, layout: str) -> DataFrame:
         """The stream of prediction files."""
         if layout == "folders":
             return stream_folders(spark, path, self.batch_size)
-        return stream_parquet(spark, path, PREDICTION_FILES_SCHEMA, self.batch_size)
+        return stream_parquet(spark, path, tables.PREDICTION_FILES_SCHEMA, self.batch_size)
 
 
 def land(
@@ -68,11 +74,12 @@ def score(
     run: Run,
     start: opt.Start = "latest",
     kind: opt.ModelKind = "any",
-    folder_per_meter: Annotated[bool, "write one folder per meter, for the dashboard"] = False,
+    as_of: opt.AsOf = None,
+    folder_per_meter: Annotated[bool, "write each meter's files to its own folder"] = False,
 ) -> None:
     """Predict load for every message with the current model and append it to JSON files."""
     model = read_registry(spark, models).current(kind)
-    messages = run.topic(spark, source, start)
+    messages = run.topic(spark, source, start, as_of)
     query = scoring.start_scoring(messages, model, *run.sink, folder_per_meter=folder_per_meter)
     run_until_stopped(query)
 
@@ -129,18 +136,25 @@ def log_alerts(
     run_until_stopped(alerts.start_alert_log(listing, *run.sink, threshold))
 
 
-def keep_readings(
-    spark: SparkSession, source: opt.Source, run: Run, period: opt.Period = "hour"
-) -> None:
+def keep_readings(spark: SparkSession, source: opt.Source, run: Run) -> None:
     """Keep a table of live readings with one row per meter and time."""
-    run_until_stopped(live_tables.start_live_readings(run.topic(spark, source), *run.sink, period))
+    run_until_stopped(live_tables.start_live_readings(run.topic(spark, source), *run.sink))
 
 
-def keep_windows(
-    spark: SparkSession, source: opt.Source, run: Run, period: opt.Period = "hour"
+def label_readings(
+    spark: SparkSession,
+    source: opt.Source,
+    loads: Annotated[str, "folder of Parquet files with the loads observed"],
+    run: Run,
 ) -> None:
+    """Keep a table to train on, of live readings and the loads that are reported for them."""
+    reports = stream_parquet(spark, loads, tables.OBSERVED_LOADS_SCHEMA, run.batch_size)
+    run_until_stopped(labelling.start_labelling(run.topic(spark, source), reports, *run.sink))
+
+
+def keep_windows(spark: SparkSession, source: opt.Source, run: Run) -> None:
     """Keep each meter's 15-minute load, sliding every 5 minutes."""
-    run_until_stopped(live_tables.start_window_load(run.topic(spark, source), *run.sink, period))
+    run_until_stopped(live_tables.start_window_load(run.topic(spark, source), *run.sink))
 
 
 def keep_profiles(spark: SparkSession, readings: opt.Readings, run: Run) -> None:
@@ -150,9 +164,7 @@ def keep_profiles(spark: SparkSession, readings: opt.Readings, run: Run) -> None
 
 def track_sessions(spark: SparkSession, source: opt.Source, run: Run) -> None:
     """Track each meter's periods of continuous sending."""
-    query = activity.start_sessions(run.topic(spark, source), *run.sink)
-    publish = partial(activity.publish_open_sessions, spark, run.output, run.checkpoint)
-    run_until_stopped(query, on_progress=publish)
+    run_until_stopped(activity.start_sessions(run.topic(spark, source), *run.sink))
 
 
 def count_meters(spark: SparkSession, source: opt.Source, run: Run) -> None:
@@ -196,6 +208,7 @@ JOBS = (
     keep_view,
     log_alerts,
     keep_readings,
+    label_readings,
     keep_windows,
     keep_profiles,
     track_sessions,

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kilowatch.functions.expressions import sql_name
+from kilowatch.functions.times import parse_time
 
 # Spark's casts also accept `1d`, `0x1p3`, `inf` and tabs, so a cell must match these first.
 _INTEGER = r"^ *[+-]?\d+ *\z"
@@ -11,6 +12,9 @@ _DECIMAL_CHARACTERS = r"^[ +\-.]*+\d[\d.eE+\- ]*+\z"
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
+# One bit for each type that a cell can be read as, narrowest type first.
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
+
 
 def split_lines(content: Column) -> Column:
     """The lines of a text whose lines end in LF or CRLF."""
@@ -59,3 +63,23 @@ def integer_cell(name: str, integer_type: str = "int") -> Column:
     cell = sql_name(name)
     number = f"try_cast({cell} AS {integer_type})"
     return F.expr(f"IF({cell} RLIKE r'{_INTEGER}', {number}, NULL)")
+
+
+def fitting_types(name: str) -> Column:
+    """A bit for each type that fits the named trimmed cell; null if it is empty."""
+    text = F.col(name)
+    whole, wide, real, time = _TYPE_BITS.values()
+    return (
+        F.when(text.isNull() | (text == ""), None)
+        .when(integer_cell(name).isNotNull(), whole | wide | real)
+        .when(integer_cell(name, "bigint").isNotNull(), wide | real)
+        .when(is_decimal(name) | (text == "NaN"), real)
+        .when(parse_time(text).isNotNull(), time)
+        .otherwise(0)
+    )
+
+
+def narrowest_type(types: Column) -> Column:
+    """The name of the first type among the bits of `fitting_types`, and else `string`."""
+    fitting = (F.when(types.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items())
+    return F.coalesce(*fitting, F.lit("string"))

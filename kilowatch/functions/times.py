@@ -4,7 +4,7 @@ Spark's `date_trunc`, `date_format` and `unix_micros` pass a zoneless time throu
 time zone, which moves it on days when the clocks change. Nothing here depends on that zone.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +15,14 @@ HOUR = timedelta(hours=1)
 # Length of the part of an ISO time that names each calendar period.
 PERIODS = {"hour": 13, "day": 10, "month": 7}
 
+# By default Spark writes times to JSON in whole milliseconds.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 _CLOCK_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_BARE_MINUTE = r"[T ]\d\d?:\d\d(?!:)"
 
 
 def micros(length: timedelta) -> int:
@@ -26,6 +30,11 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def utc_now() -> datetime:
+    """The clock's time as a naive UTC datetime."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def time_literal(time: datetime) -> Column:
     """A naive datetime as a zoneless literal."""
     return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(' ')}'")
@@ -51,11 +60,6 @@ def from_epoch_micros(count: Column) -> Column:
     return F.expr(_EPOCH) + F.expr(_MICROSECOND) * count
 
 
-def to_instant(time: Column) -> Column:
-    """A zoneless UTC time as a `timestamp`, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: Column) -> Column:
     """A `timestamp` as a zoneless UTC time."""
     return from_epoch_micros(F.unix_micros(instant))
@@ -91,6 +95,17 @@ def parse_time(text: Column) -> Column:
     return from_instant(zoned.try_cast("timestamp_ltz"))
 
 
+def parse_loose_time(text: Column) -> Column:
+    """Like `parse_time`, but also for times without seconds and for dates, which mean midnight."""
+    trimmed = F.trim(text)
+    zoned = from_instant(F.regexp_replace(trimmed, _BARE_MINUTE, "$0:00").try_cast("timestamp_ltz"))
+    return (
+        F.when(~trimmed.rlike(r"^\d{4}-\d\d?-\d"), None)
+        .when(trimmed.rlike(rf":[\d.]+ ?{_ZONE}\z"), zoned)
+        .otherwise(trimmed.try_cast("timestamp_ntz"))
+    )
+
+
 def iso_text(time: Column) -> Column:
     """The time as meters write it: ISO 8601 with six decimals, or none if they are all zero."""
     text = F.overlay(time.cast("string"), F.lit("T"), PERIODS["day"] + 1)

@@ -1,106 +1,152 @@
 """The table of saved model versions: checking them, choosing the current one and adding more."""
 
-import math
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
-from datetime import datetime, timezone
+from datetime import datetime
+from itertools import count
 
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from kilowatch.errors import ModelError, NoModelError
+from kilowatch.errors import NoModelError
 from kilowatch.fields import FEATURES, LABEL, WIRE_NAMES
+from kilowatch.functions.expressions import sql_string
+from kilowatch.functions.numbers import present_sql
+from kilowatch.functions.times import time_literal, utc_now
 from kilowatch.models.linear import LinearModel
 from kilowatch.operators.cleaning import Figures
 from kilowatch.session import small_table
 from kilowatch.storage.filesystem import exists
 from kilowatch.storage.tables import append_table
 
+log = logging.getLogger(__name__)
+
 MODELS_SCHEMA = (
     "model_id bigint, saved_at timestamp_ntz, feature_names array<string>, "
     "coefficients array<double>, intercept double, cleaning "
     "array<struct<fill: double, low: double, high: double, center: double, spread: double>>"
 )
 
-# Versions are held in memory, so a table with more than this is refused rather than loaded.
-MAX_VERSIONS = 10_000
+_FIRST_PAGE = 32
 
 
 @dataclass(frozen=True)
 class Registry:
-    """The `usable` versions, oldest first, and the reason for each `rejected` model id."""
+    """Saved `versions`, each with its `kind` and, if it is `unusable`, its `defect`.
+
+    They are checked and chosen in Spark; only those that a job asks for are loaded.
+    """
 
-    usable: tuple[LinearModel, ...]
-    rejected: dict[int, str]
+    versions: DataFrame
+    features: tuple[str, ...]
+    label: str
 
     def current(self, kind: str = "any") -> LinearModel:
-        """The newest usable version of a kind: `plain`, `bundle` or `any`."""
-        for model in reversed(self.usable):
-            if kind in ("any", model.kind):
-                return model
+        """The newest usable version of a kind: `plain`, `bundle` or `any`.
+
+        Newer versions that are passed over for being unusable are reported.
+        """
+        wanted = ("plain", "bundle") if kind == "any" else (kind,)
+        for saved in _newest_first(self.versions.where(F.col("kind").isin(*wanted, "unusable"))):
+            if not saved.defect:
+                return self._model(saved)
+            report_rejection(saved.model_id, saved.defect)
         raise NoModelError(f"no usable model has been saved (kind: {kind})")
 
     def version(self, model_id: int) -> LinearModel:
         """The usable version with that id."""
-        for model in self.usable:
-            if model.model_id == model_id:
-                return model
-        raise NoModelError(f"model {model_id}: {self.rejected.get(model_id, 'it was never saved')}")
+        saved = self.versions.where(F.col("model_id") == model_id).first()
+        if saved is None or saved.defect:
+            raise NoModelError(f"model {model_id}: {saved.defect if saved else 'never saved'}")
+        return self._model(saved)
+
+    def usable(self) -> list[LinearModel]:
+        """All usable versions, oldest first."""
+        return [*map(self._model, _newest_first(self.versions.where("defect IS NULL")))][::-1]
+
+    def in_service(self, start: datetime, end: datetime) -> list[LinearModel]:
+        """The versions that were the newest usable one at some time of a period, oldest first."""
+        in_time = self.versions.where(F.isnull("defect") & (F.col("saved_at") <= time_literal(end)))
+        models = []
+        for saved in _newest_first(in_time):
+            if not models or saved.saved_at < models[-1].saved_at:
+                models.append(self._model(saved))
+            if saved.saved_at <= start:
+                break
+        return models[::-1]
+
+    def rejected(self) -> dict[int, str]:
+        """The defect of each unusable version, by its id."""
+        return dict(self.versions.select("model_id", "defect").dropna().collect())
 
     def next_id(self) -> int:
         """An id above all that are taken."""
-        return max([0, *self.rejected, *(model.model_id for model in self.usable)]) + 1
+        return max(self.versions.agg(F.max("model_id")).first()[0] or 0, 0) + 1
+
+    def _model(self, saved: Row) -> LinearModel:
+        entries = zip([*self.features, self.label], saved.cleaning or ())
+        return LinearModel(
+            coefficients=tuple(saved.coefficients),
+            intercept=saved.intercept,
+            cleaning={name: Figures(*entry) for name, entry in entries} or None,
+            features=self.features,
+            label=self.label,
+            model_id=saved.model_id,
+            saved_at=saved.saved_at,
+        )
+
 
+def report_rejection(model_id: int, defect: str) -> None:
+    """Warn that a version will not be used."""
+    log.warning("model %d is rejected: %s", model_id, defect)
 
-def _all_present(numbers: Sequence[float | None] | None) -> bool:
-    return numbers is not None and all(n is not None and math.isfinite(n) for n in numbers)
 
+def _newest_first(versions: DataFrame) -> Iterator[Row]:
+    """Versions in growing pages, so that a reader who stops early has loaded few."""
+    ordered, seen = versions.orderBy(F.desc("saved_at"), F.desc("model_id")), 0
+    for size in (_FIRST_PAGE**power for power in count(1)):
+        page = ordered.take(size)
+        yield from page[seen:]
+        if (seen := len(page)) < size:
+            return
 
-def _defect(saved: Row, features: Sequence[str]) -> str | None:
-    """What makes a saved version unusable, if anything."""
-    if saved.feature_names != [WIRE_NAMES.get(name, name) for name in features]:
-        return f"its features are not the expected {len(features)}, in order"
-    if saved.coefficients is None or len(saved.coefficients) != len(features):
-        return "it does not have one coefficient per feature"
-    if not _all_present([saved.intercept, *saved.coefficients]):
-        return "a coefficient or the intercept is missing"
-    if saved.cleaning is None:
-        return None
-    if len(saved.cleaning) != len(features) + 1 or not all(map(_all_present, saved.cleaning)):
-        return "its cleaning figures are incomplete"
-    if not all(entry.low <= entry.high and entry.spread > 0 for entry in saved.cleaning):
-        return "a cleaning entry has crossed limits or a spread that is not positive"
-    return None
+
+def _defect(features: Sequence[str]) -> str:
+    """SQL for what makes a saved version unusable, if anything."""
+
+    def all_present(numbers: str) -> str:
+        return f"forall({numbers}, number -> {present_sql('number')} IS NOT NULL)"
+
+    names = ", ".join(sql_string(WIRE_NAMES.get(name, name)) for name in features)
+    is_whole = all_present("array(e.fill, e.low, e.high, e.center, e.spread)")
+    return f"""CASE
+        WHEN NOT feature_names <=> array({names})
+            THEN 'its features are not the expected {len(features)}, in order'
+        WHEN NOT array_size(coefficients) <=> {len(features)}
+            THEN 'it does not have one coefficient per feature'
+        WHEN NOT {all_present("array_append(coefficients, intercept)")}
+            THEN 'a coefficient or the intercept is missing'
+        WHEN cleaning IS NULL THEN NULL
+        WHEN size(cleaning) != {len(features) + 1} OR NOT forall(cleaning, e -> {is_whole})
+            THEN 'its cleaning figures are incomplete'
+        WHEN NOT forall(cleaning, e -> e.low <= e.high AND e.spread > 0)
+            THEN 'a cleaning entry has crossed limits or a spread that is not positive'
+        END"""
 
 
 def read_registry(
     spark: SparkSession, *paths: str, features: Sequence[str] = FEATURES, label: str = LABEL
 ) -> Registry:
-    """Load and check the versions in one or more model tables; an absent table has none."""
-    tables = [path for path in dict.fromkeys(paths) if exists(spark, path)]
-    if not tables:
-        return Registry((), {})
-    rows = spark.read.schema(MODELS_SCHEMA).parquet(*tables).take(MAX_VERSIONS + 1)
-    if len(rows) > MAX_VERSIONS:
-        raise ModelError(f"more than {MAX_VERSIONS} model versions are saved; archive the old ones")
-    usable, rejected = [], {}
-    for saved in sorted(rows, key=lambda row: (row.saved_at, row.model_id)):
-        if defect := _defect(saved, features):
-            rejected[saved.model_id] = defect
-            continue
-        entries = zip([*features, label], saved.cleaning or ())
-        usable.append(
-            LinearModel(
-                coefficients=tuple(saved.coefficients),
-                intercept=saved.intercept,
-                cleaning={name: Figures(*entry) for name, entry in entries} or None,
-                features=tuple(features),
-                label=label,
-                model_id=saved.model_id,
-                saved_at=saved.saved_at,
-            )
-        )
-    return Registry(tuple(usable), rejected)
+    """The versions now in one or more model tables; an absent table has none."""
+    if tables := [path for path in dict.fromkeys(paths) if exists(spark, path)]:
+        saved = spark.read.schema(MODELS_SCHEMA).parquet(*tables)
+    else:
+        saved = small_table(spark, [], MODELS_SCHEMA)
+    kind = F.expr("IF(defect IS NOT NULL, 'unusable', IF(cleaning IS NULL, 'plain', 'bundle'))")
+    versions = saved.withColumn("defect", F.expr(_defect(features))).withColumn("kind", kind)
+    return Registry(versions, tuple(features), label)
 
 
 def save_model(spark: SparkSession, model: LinearModel, path: str) -> LinearModel:
@@ -113,7 +159,7 @@ def save_model(spark: SparkSession, model: LinearModel, path: str) -> LinearMode
     columns = (*model.features, model.label)
     row = (
         model.model_id,
-        model.saved_at or datetime.now(timezone.utc).replace(tzinfo=None),
+        model.saved_at or utc_now(),
         [WIRE_NAMES.get(name, name) for name in model.features],
         model.coefficients,
         model.intercept,

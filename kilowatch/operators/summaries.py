@@ -1,12 +1,22 @@
-"""Summary statistics of any number of numeric columns, in one pass."""
+"""Summary statistics of any number of numeric and text columns."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
+from kilowatch.functions.csv_text import decimal_cell
+from kilowatch.functions.expressions import sql_name
 from kilowatch.functions.statistics import sample_deviation
 from kilowatch.operators.reshape import aggregate_each
+from kilowatch.session import small_table
+
+_SUMMARY_SCHEMA = (
+    "column_name string, present_values bigint, mean double, stddev double, "
+    "minimum double, maximum double, min_text string, max_text string"
+)
 
 
 def describe(df: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -21,3 +31,41 @@ def describe(df: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> D
     ]
     summaries = aggregate_each(df, names, aggregates, keys)
     return summaries.fillna(0, ["present_values", "missing_values"])
+
+
+def columns_of_type(df: DataFrame, data_type: type) -> list[str]:
+    """The names of the columns whose type is of that class."""
+    return [field.name for field in df.schema if isinstance(field.dataType, data_type)]
+
+
+def _describe_texts(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Side by side, because grouping by column would make Spark sort all the texts."""
+    cells, summaries = [], []
+    for position, name in enumerate(names):
+        text, number = f"text_{position}", f"number_{position}"
+        cells += [F.col(sql_name(name)).alias(text), decimal_cell(name).alias(number)]
+        summaries.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.count(text).alias("present_values"),
+                F.avg(number).alias("mean"),
+                sample_deviation(number).alias("stddev"),
+                F.min(text).alias("min_text"),
+                F.max(text).alias("max_text"),
+            )
+        )
+    return df.select(cells).agg(F.array(*summaries).alias("all")).select(F.inline("all"))
+
+
+def describe_table(df: DataFrame) -> DataFrame:
+    """One row for each column of any numeric or text type; other columns give none.
+
+    A text column has its range in `min_text` and `max_text`, by code point. Its mean and deviation
+    cover the values that are finite decimal numbers.
+    """
+    parts = [small_table(df.sparkSession, [], _SUMMARY_SCHEMA)]
+    if numbers := columns_of_type(df, NumericType):
+        parts.append(describe(df, numbers).drop("missing_values"))
+    if texts := columns_of_type(df, StringType):
+        parts.append(_describe_texts(df, texts))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

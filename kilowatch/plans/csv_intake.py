@@ -16,14 +16,10 @@ from kilowatch.fields import (
 )
 from kilowatch.functions import csv_text
 from kilowatch.functions.expressions import with_columns_once
-from kilowatch.functions.times import parse_time
 from kilowatch.operators.cleaning import CLEANED_TYPES
 from kilowatch.sources.csv_files import RECORD_COLUMNS, header_line, record_cells, typed_columns
 from kilowatch.storage.tables import append_table, not_yet_stored
 
-# One bit for each type that a cell can be read as, narrowest type first.
-_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8}
-
 
 def _with_header(exports: DataFrame) -> DataFrame:
     with_line = with_columns_once(exports, {"header_line": header_line()})
@@ -71,20 +67,6 @@ def check_headers(exports: DataFrame) -> DataFrame:
     )
 
 
-def _fitting_types(cell: str) -> Column:
-    """The `_TYPE_BITS` of a trimmed cell; null if it is empty."""
-    text = F.col(cell)
-    whole, wide, real, time = _TYPE_BITS.values()
-    return (
-        F.when(text.isNull() | (text == ""), None)
-        .when(csv_text.integer_cell(cell).isNotNull(), whole | wide | real)
-        .when(csv_text.integer_cell(cell, "bigint").isNotNull(), wide | real)
-        .when(csv_text.is_decimal(cell) | (text == "NaN"), real)
-        .when(parse_time(text).isNotNull(), time)
-        .otherwise(0)
-    )
-
-
 def infer_column_types(exports: DataFrame) -> DataFrame:
     """Per file and column: the narrowest type that fits all its cells, and whether it is cleaned.
 
@@ -95,14 +77,13 @@ def infer_column_types(exports: DataFrame) -> DataFrame:
     )
     per_column = (
         cells.withColumn("cell", F.trim("cell"))
-        .withColumn("types", _fitting_types("cell"))
+        .withColumn("types", csv_text.fitting_types("cell"))
         .groupBy("export_id", "position")
         .agg(F.bit_and("types").alias("types"), F.count("types").alias("filled"))
     )
     columns = _with_record_count(_with_header(exports)).select(
         "export_id", "record_count", F.posexplode("header").alias("position", "column_name")
     )
-    fitting = (F.when(F.expr(f"types & {bit} != 0"), name) for name, bit in _TYPE_BITS.items())
     return (
         columns.join(per_column, ["export_id", "position"], "left")
         .fillna({"filled": 0})
@@ -110,7 +91,7 @@ def infer_column_types(exports: DataFrame) -> DataFrame:
             "export_id",
             F.expr("position + 1 AS column_no"),
             "column_name",
-            F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+            csv_text.narrowest_type(F.col("types")).alias("inferred_type"),
             F.expr("filled AS filled_cells"),
             F.expr("record_count - filled AS empty_cells"),
         )

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -20,6 +20,8 @@ BIN_COUNTS_SCHEMA = "position int, bin int, count bigint, total double"
 # Bin edges in standard deviations from the archive's mean.
 _EDGES = range(-3, 4)
 _BINS = range(len(_EDGES) + 1)
+# Chi-squared with seven degrees of freedom exceeds this once in 100,000 times.
+_CHANCE_LIMIT = 35.3
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,19 @@ class Baseline:
             drifts.append(Drift(*counted, shift, _stability_index(archive, live)))
         return drifts
 
+    def significant_shifts(self, live_counts: Sequence[Row]) -> dict[str, float]:
+        """The stability index of each measure whose live bins differ by more than chance allows.
+
+        `psi` does not suit a short window: half a value weighs far more in its empty bins than in
+        a large archive's. Here both are first scaled to the same size.
+        """
+        shifts = {}
+        for position, summary in enumerate(self._summaries):
+            archive, live = _by_bin(self._counts, position), _by_bin(live_counts, position)
+            if live and summary.stddev and (index := significant_index(archive, live)):
+                shifts[summary.column_name] = index
+        return shifts
+
 
 def _by_bin(counts: Iterable[Row], position: int) -> Counter:
     return Counter({row.bin: row["count"] for row in counts if row.position == position})
@@ -87,6 +102,14 @@ def _stability_index(archive: Mapping[int, int], live: Mapping[int, int]) -> flo
     return sum((now - was) * math.log(now / was) for was, now in zip(shares(archive), shares(live)))
 
 
+def significant_index(archive: Counter, live: Counter) -> float | None:
+    """The stability index of two sets of bins at equal size, unless sampling can explain it."""
+    size = min(archive.total(), live.total())
+    scaled = ({k: counts[k] * size / counts.total() for k in _BINS} for counts in (archive, live))
+    index = _stability_index(*scaled)
+    return index if index > _CHANCE_LIMIT * (1 / archive.total() + 1 / live.total()) else None
+
+
 def feature_drift(archive: DataFrame, messages: DataFrame) -> DataFrame:
     """The `Drift` of each measure from the archive to a message log."""
     baseline = Baseline(archive)

@@ -52,7 +52,7 @@ def compare_models(readings: DataFrame, registry: Registry) -> DataFrame:
     """Every saved version's `kind` and, if usable, its errors on the labelled rows, in one pass."""
     errors = (
         missing_as_null(_labelled(readings), FEATURES)
-        .select(*FEATURES, LABEL, F.explode(as_array(registry.usable)).alias("model"))
+        .select(*FEATURES, LABEL, F.explode(as_array(registry.usable())).alias("model"))
         .select("model.model_id", LABEL, (F.col(LABEL) - prediction_of("model")).alias("error"))
         .groupBy("model_id")
         .agg(
@@ -62,9 +62,7 @@ def compare_models(readings: DataFrame, registry: Registry) -> DataFrame:
             r_squared("error", LABEL).alias("r2"),
         )
     )
-    kinds = {model.model_id: model.kind for model in registry.usable}
-    kinds |= dict.fromkeys(registry.rejected, "unusable")
-    versions = small_table(readings.sparkSession, kinds.items(), "model_id bigint, kind string")
+    versions = registry.versions.select("model_id", "kind")
     row_count = F.expr("IF(kind = 'unusable', NULL, coalesce(row_count, 0))")
     return versions.join(errors, "model_id", "left").withColumn("row_count", row_count)
 

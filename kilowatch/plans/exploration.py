@@ -7,12 +7,12 @@ from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from kilowatch.errors import InputError
-from kilowatch.fields import LOAD_FACTORS
-from kilowatch.operators.cleaning import CLEANED_TYPES
+from kilowatch.fields import LOAD_FACTORS, TIME_FIELD
 from kilowatch.operators.profiles import load_profiles
-from kilowatch.operators.summaries import describe
+from kilowatch.operators.summaries import columns_of_type, describe_table
 from kilowatch.plans.preparation import clean_readings
 from kilowatch.plans.statistics import load_correlations
 from kilowatch.session import small_table
@@ -23,13 +23,13 @@ log = logging.getLogger(__name__)
 
 PROFILE_FOLDERS = {"hour": "hourly_load", "weekday": "weekday_load", "month": "monthly_load"}
 
-_REPORT_SCHEMA = "section string, item string, row_count bigint, value double"
+_REPORT_SCHEMA = "section string, item string, row_count bigint, value double, text string"
 _STATISTICS = {
-    "count": "double(present_values)",
-    "mean": "mean",
-    "stddev": "stddev",
-    "min": "minimum",
-    "max": "maximum",
+    "count": "double(present_values), NULL",
+    "mean": "mean, NULL",
+    "stddev": "stddev, NULL",
+    "min": "minimum, min_text",
+    "max": "maximum, max_text",
 }
 _TABLE_IS_ABSENT = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -46,24 +46,27 @@ def _sections(readings: DataFrame) -> list[DataFrame]:
     """The parts of the report that the input's columns allow."""
     # Counting first also fills a cache, which the other parts would otherwise wait on together.
     count = readings.count()
-    total = "records", "all", count, float(count)
-    sections = [small_table(readings.sparkSession, [total], _REPORT_SCHEMA)]
-    if numeric := [name for name, data_type in readings.dtypes if data_type in CLEANED_TYPES]:
-        rows = (f"'{name}', column_name, present_values, {v}" for name, v in _STATISTICS.items())
-        stacked = f"stack({len(_STATISTICS)}, {', '.join(rows)})"
-        sections.append(describe(readings, numeric).selectExpr(stacked))
+    total = "records", "all", count, float(count), None
+    rows = (f"'{name}', column_name, present_values, {v}" for name, v in _STATISTICS.items())
+    sections = [
+        small_table(readings.sparkSession, [total], _REPORT_SCHEMA),
+        describe_table(readings).selectExpr(f"stack({len(_STATISTICS)}, {', '.join(rows)})"),
+    ]
+    numeric = columns_of_type(readings, NumericType)
     if "power_kw" not in numeric:
         log.warning("no numeric power_kw column: skipping the load profiles and correlations")
         return sections
 
     item = "coalesce(string(bucket), 'unknown')"
-    sections.append(load_profiles(readings).selectExpr("profile", item, "row_count", "avg_load_kw"))
+    profiles = load_profiles(readings)
+    sections.append(profiles.selectExpr("profile", item, "row_count", "avg_load_kw", "NULL"))
     for name in LOAD_FACTORS:
         if name not in numeric:
             log.warning("no numeric %s column: skipping its correlation", name)
     if factors := [name for name in LOAD_FACTORS if name in numeric]:
         found = load_correlations(readings, factors=factors)
-        sections.append(found.selectExpr("'correlation'", "factor", "row_count", "r_zero_filled"))
+        columns = "'correlation'", "factor", "row_count", "r_zero_filled", "NULL"
+        sections.append(found.selectExpr(*columns))
     return sections
 
 
@@ -73,10 +76,10 @@ def explore(readings: DataFrame, results: str) -> DataFrame:
     The report has a `value` and the `row_count` behind it for each `section` and `item`: the
     number of `records`; each column's `count`, `mean`, `stddev`, `min` and `max`; mean power by
     `hour`, `weekday` and `month`; and its `correlation` with each load factor, missing values
-    counting as 0.
+    counting as 0. The `min` and `max` of a text column are in `text`.
     """
     if "read_at" not in readings.columns:
-        raise InputError(f"the input has no time column; its columns are {readings.columns}")
+        raise InputError(f"the input has no time column ({TIME_FIELD}); it has {readings.columns}")
     report = checkpointed(reduce(DataFrame.union, _sections(readings)))
     for section, folder in PROFILE_FOLDERS.items():
         profile = report.where(report.section == section)

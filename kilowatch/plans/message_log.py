@@ -171,9 +171,11 @@ def encode_readings(readings: DataFrame) -> DataFrame:
 def export_for_replay(readings: DataFrame, output: str) -> DataFrame:
     """Write the payloads of `encode_readings`, one per line, and return the encoded readings.
 
-    Any stream job can then replay the folder as a `jsonl:` topic.
+    A payload holds no ids, so each meter gets a folder. Any stream job can then replay `output`
+    as a `jsonl:` topic.
     """
-    encoded = checkpointed(encode_readings(readings))
-    writer = encoded.select("payload").write.option("maxRecordsPerFile", _REPLAY_FILE_LINES)
-    writer.mode("overwrite").text(output)
+    encoded = encode_readings(readings)
+    lines = encoded.select("meter_id", "payload").hint("rebalance", "meter_id")
+    options = {"maxRecordsPerFile": _REPLAY_FILE_LINES, "partitionOverwriteMode": "static"}
+    lines.write.options(**options).save(output, "text", "overwrite", ["meter_id"])
     return encoded

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.fields import NUMERIC_COLUMNS
 from kilowatch.operators.profiles import PROFILES, load_profile
-from kilowatch.operators.summaries import describe
+from kilowatch.operators.summaries import describe, describe_table
 from kilowatch.plans import archive_upkeep, demand, exploration, statistics
 from kilowatch.queries import folder
-from kilowatch.sources.csv_files import standard_exports
+from kilowatch.sources.csv_files import RECORD_COLUMNS, standard_exports
 from kilowatch.sources.tables import spread_if_small
 from kilowatch.storage.scratch import new_folder
 from kilowatch.streaming import activity, live_tables, outliers
@@ -23,10 +23,10 @@ def explore_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "exploration")
 
     def read_raw() -> DataFrame:
-        return standard_exports(folder.exports(spark, data_dir)).records
+        return standard_exports(folder.exports(spark, data_dir)).records.select(*RECORD_COLUMNS)
 
     found = exploration.explore_best_source(spark, f"{root}/cleaned", read_raw, f"{root}/results")
-    return found.report.drop("row_count")
+    return found.report.drop("row_count", "text")
 
 
 def clean_then_explore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def clean_then_explore(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "exploration")
     readings = folder.readings(spark, data_dir)
     report = exploration.clean_and_explore(readings, f"{root}/cleaned", f"{root}/results").report
-    return report.where(report.section.isin(*PROFILES, "correlation"))
+    return report.where(report.section.isin(*PROFILES, "correlation")).drop("text")
 
 
 def load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,17 @@ def describe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(folder.readings(spark, data_dir), NUMERIC_COLUMNS)
 
 
+def describe_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the numeric and text columns of `lineitem` and `events`."""
+    line_items, events = (
+        describe_table(spark.read.parquet(folder.path(data_dir, name))).selectExpr(
+            f"'{name}' AS table_name", "*"
+        )
+        for name in ("lineitem", "events")
+    )
+    return line_items.union(events)
+
+
 def describe_by_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics per meter and column, to spot dead and faulty sensors."""
     return describe(_known_meters(spark, data_dir), NUMERIC_COLUMNS, ["meter_id"])

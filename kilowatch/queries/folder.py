@@ -20,6 +20,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _SCHEMAS = {
     "meter_readings": tables.READINGS_SCHEMA,
     "meter_messages": tables.MESSAGES_SCHEMA,
+    "observed_loads": tables.OBSERVED_LOADS_SCHEMA,
     "csv_exports": tables.EXPORTS_SCHEMA,
     "prediction_files": tables.PREDICTION_FILES_SCHEMA,
 }
@@ -30,6 +31,11 @@ def path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def pattern(data_dir: str, table: str) -> str:
+    """The table's `path` as a pattern, since a stream cannot be read from a single file's name."""
+    return path(data_dir, f"{{{table}}}")
+
+
 def scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table under its known schema, split as it is stored."""
     return spark.read.schema(_SCHEMAS[table]).parquet(path(data_dir, table))
@@ -62,9 +68,8 @@ def models(spark: SparkSession, data_dir: str) -> Registry:
 
 def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as a stream. All that is there forms one batch, so its row order does not matter."""
-    # The file source wants a folder or a pattern; the braces make a single file's name a pattern.
-    rows = tables.stream_parquet(spark, path(data_dir, f"{{{table}}}"), _SCHEMAS[table])
-    holds_text = table != "meter_readings"
+    rows = tables.stream_parquet(spark, pattern(data_dir, table), _SCHEMAS[table])
+    holds_text = table in ("meter_messages", "prediction_files")
     if holds_text and tables.leaves_cores_idle(scan(spark, data_dir, table)):
         return tables.on_all_cores(rows)
     return rows

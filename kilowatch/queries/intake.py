@@ -67,7 +67,6 @@ def stream_meter_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = folder.stream_folders(spark, "sessions")
     messages = folder.stream(spark, data_dir, "meter_messages")
     finish(activity.start_sessions(messages, output, checkpoint))
-    activity.publish_open_sessions(spark, output, checkpoint)
     return activity.read_sessions(spark, output)
 
 

@@ -9,7 +9,7 @@ from kilowatch.queries import folder
 from kilowatch.sources.csv_files import standard_exports
 from kilowatch.storage.scratch import new_folder
 from kilowatch.storage.tables import replace_table
-from kilowatch.streaming import retraining
+from kilowatch.streaming import labelling, retraining
 from kilowatch.streaming.runner import finish
 
 # The forecasting queries learn from readings before this time and predict the others.
@@ -117,6 +117,15 @@ def stream_ridge_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return retraining.read_monthly_versions(spark, output)
 
 
+def stream_label_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live readings joined with the loads reported for them, as a table to train on."""
+    output, checkpoint = folder.stream_folders(spark, "labelled-readings")
+    messages = folder.stream(spark, data_dir, "meter_messages")
+    loads = folder.stream(spark, data_dir, "observed_loads")
+    finish(labelling.start_labelling(messages, loads, output, checkpoint))
+    return labelling.read_labelled_readings(spark, output)
+
+
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decisions of the drift watch: what drifted, and whether a retrained model took over."""
     output, checkpoint = folder.stream_folders(spark, "drift-watch")

@@ -1,5 +1,7 @@
 """Predicting load with saved models, and the dashboard views and alerts on those predictions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.fields import FEATURES
@@ -8,10 +10,14 @@ from kilowatch.models.registry import save_model
 from kilowatch.plans import alert_history, dashboard, evaluation, prediction_history, statistics
 from kilowatch.plans.training import fit_archive
 from kilowatch.queries import folder
+from kilowatch.sources.topics import Topic
 from kilowatch.storage.scratch import new_folder
-from kilowatch.streaming import alerts, live_tables, scoring
+from kilowatch.streaming import alerts, landing, live_tables, recovery, scoring
 from kilowatch.streaming.runner import finish
 
+# When the live scoring job is taken to have started for the first time.
+FIRST_START = datetime(2025, 3, 2)
+
 SCORED_MESSAGES_SCHEMA = (
     "message_id bigint, meter_id bigint, timestamp_text string, "
     + ", ".join(f"{name} double" for name in (*FEATURES, "predicted_load_kw"))
@@ -31,6 +37,19 @@ def score_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_topic(spark, data_dir, folder.models(spark, data_dir).current("plain"))
 
 
+@folder.empty_without_model(
+    "message_id bigint, meter_id bigint, shard_id bigint, shard_offset bigint, "
+    "timestamp_text string, predicted_load_kw double"
+)
+def score_live_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the scoring job writes if it joins the topic at its latest offsets on `FIRST_START`."""
+    model = folder.models(spark, data_dir).current("plain")
+    output, checkpoint = folder.stream_folders(spark, "predictions")
+    topic = Topic(folder.pattern(data_dir, "meter_messages"), "latest", as_of=FIRST_START)
+    finish(scoring.start_scoring(topic.open(spark, checkpoint), model, output, checkpoint))
+    return scoring.read_predictions(spark, output)
+
+
 @folder.empty_without_model(
     "message_id bigint, meter_id bigint, read_at timestamp_ntz, model_id bigint, "
     "filled_features int, capped_features int, predicted_load_kw double"
@@ -82,14 +101,32 @@ def scoring_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a dashboard refresh reads, each meter's newest 200, with their sizes."""
-    files = dashboard.newest_files(folder.scan(spark, data_dir, "prediction_files"))
-    return files.selectExpr("meter_id", "file_id", "modified_at", "octet_length(content) AS bytes")
+
+    def measure(files: DataFrame) -> DataFrame:
+        return files.selectExpr("*", "octet_length(content) AS bytes").drop("content")
+
+    files = dashboard.read_newest_files(folder.scan(spark, data_dir, "prediction_files"), measure)
+    return files.select("meter_id", "file_id", "modified_at", "bytes")
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every meter's dashboard view and alert after one refresh from its newest 200 files."""
     listing = folder.prediction_files(spark, data_dir)
-    return dashboard.refresh(listing, new_folder(spark, "dashboard"))
+    return dashboard.refresh(listing, new_folder(spark, "dashboard")).drop("alert_updated_at")
+
+
+@folder.empty_without_model(
+    "meter_id bigint, row_no int, message_id bigint, timestamp_text string, "
+    "predicted_load_kw double, alert_active boolean, alert_updated_at string"
+)
+def replay_landed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard as rebuilt from the landed files alone, when the last message had arrived."""
+    model = folder.models(spark, data_dir).current("plain")
+    landed, checkpoint = folder.stream_folders(spark, "landing")
+    messages = folder.stream(spark, data_dir, "meter_messages")
+    finish(landing.start_landing(messages, landed, checkpoint))
+    (end,) = folder.scan(spark, data_dir, "meter_messages").selectExpr("max(received_at)").first()
+    return recovery.rebuild_dashboard(spark, landed, model, new_folder(spark, "dashboard"), end)
 
 
 def dashboard_view_stream(spark: SparkSession, data_dir: str) -> DataFrame:

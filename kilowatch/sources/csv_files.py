@@ -5,17 +5,18 @@ has the time and the 15 numeric columns, in order.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kilowatch.errors import SettingsError
+from kilowatch.errors import InputError, SettingsError
 from kilowatch.fields import FLAGS, NUMERIC_COLUMNS, TIME_FIELD, WIRE_NAMES
 from kilowatch.functions import csv_text
-from kilowatch.functions.expressions import with_columns_once
-from kilowatch.functions.times import parse_time
+from kilowatch.functions.expressions import sql_name, with_columns_once
+from kilowatch.functions.times import parse_loose_time, parse_time
 from kilowatch.operators.lookup import KEY_ROWS, Lookup
 from kilowatch.sources.folders import numbered_lines
 from kilowatch.sources.tables import EXPORTS_SCHEMA, spread_if_small
@@ -28,6 +29,7 @@ LAYOUTS = ("exports", "files", "inferred")
 _STANDARD_NAMES = (TIME_FIELD, *WIRE_NAMES.values())
 STANDARD_HEADER = ",".join(_STANDARD_NAMES)
 RECORD_COLUMNS = ("read_at", *NUMERIC_COLUMNS)
+_FILE_NAME = "_metadata.file_path AS file_name"
 
 
 @dataclass(frozen=True)
@@ -84,41 +86,101 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
     return spread_if_small(spark.read.schema(EXPORTS_SCHEMA).parquet(path))
 
 
+def _file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's first line as `header`, from a scan of text files."""
+    return (
+        lines.where("_metadata.file_block_start = 0")
+        .selectExpr(_FILE_NAME, "value", "monotonically_increasing_id() AS position")
+        .groupBy("file_name")
+        .agg(F.min_by("value", "position").alias("header"), F.count("*").alias(KEY_ROWS))
+    )
+
+
 def read_standard_files(spark: SparkSession, path: str) -> CsvInput:
     """The records of the standard files at `path`, with their `file_name`.
 
     Unlike an export, a file may be of any size: Spark shares a large one among many tasks.
     """
-    file_name = "_metadata.file_path AS file_name"
     file_key = F.xxhash64("file_name").alias("file_key")
-    others = checkpointed(
-        spark.read.text(path)
-        .where("_metadata.file_block_start = 0")
-        .selectExpr(file_name, "value", "monotonically_increasing_id() AS position")
-        .groupBy("file_name")
-        .agg(F.min_by("value", "position").alias("header"), F.count("*").alias(KEY_ROWS))
-        .where(F.col("header") != STANDARD_HEADER)
-    )
+    headers = _file_headers(spark.read.text(path))
+    others = checkpointed(headers.where(F.col("header") != STANDARD_HEADER))
     refused = Lookup(others.select(file_key, KEY_ROWS, F.lit(True).alias("refused")), ["file_key"])
 
     schema = StructType([StructField(name, StringType()) for name in _STANDARD_NAMES])
-    lines = spark.read.csv(path, schema, header=True, escape='"').selectExpr(file_name, "*")
+    lines = spark.read.csv(path, schema, header=True, escape='"').selectExpr(_FILE_NAME, "*")
     texts = lines.toDF("file_name", *RECORD_COLUMNS)
     records = refused.join_to(texts.select("*", file_key)).where("refused IS NULL")
     typed = records.select(texts.columns).withColumns(typed_columns())
     return CsvInput(typed, others.drop(KEY_ROWS))
 
 
+def _cells_by_name(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """All header names in order of appearance, and each record's `cells` in that order."""
+    headers = checkpointed(
+        _file_headers(spark.read.text(path).where("trim(value) != ''"))
+        .withColumn("header", csv_text.split_cells(F.col("header")))
+        .withColumn("file_key", F.xxhash64("file_name"))
+    )
+    columns = (
+        headers.select("file_name", F.posexplode("header"))
+        .groupBy("col")
+        .agg(F.min(F.struct("file_name", "pos")).alias("first_seen"), F.max("pos").alias("last"))
+        .collect()
+    )
+    if not columns:
+        raise InputError(f"there is no CSV file with a header at {path}")
+    names = [column.col for column in sorted(columns, key=lambda column: column.first_seen)]
+    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
+    layouts = headers.select("file_key", KEY_ROWS, places.alias("places"))
+
+    slots = [f"c{position}" for position in range(max(column.last for column in columns) + 1)]
+    schema = ", ".join(f"{slot} string" for slot in slots)
+    lines = spark.read.csv(path, schema, header=True, escape='"').select(
+        F.xxhash64("_metadata.file_path").alias("file_key"), F.array(*slots).alias("own")
+    )
+    placed = Lookup(layouts, ["file_key"], row_bytes=F.size("places") * 4 + 48).join_to(lines)
+    return names, placed.selectExpr("transform(places, place -> get(own, place - 1)) AS cells")
+
+
+def _distinct_names(names: Sequence[str]) -> list[str]:
+    """Column names for header names. Spark cannot tell apart names that differ only in case."""
+    known = {wire: name for name, wire in WIRE_NAMES.items()} | {TIME_FIELD: "read_at"}
+    chosen: dict[str, str] = {}
+    for position, header_name in enumerate(names):
+        name = known.get(header_name, header_name)
+        while not name or name.lower() in chosen:
+            name += f"_{position}"
+        chosen[name.lower()] = name
+    return list(chosen.values())
+
+
+def _read_as(name: str, data_type: str) -> Column:
+    if data_type == "timestamp":
+        return parse_loose_time(F.col(sql_name(name)))
+    return F.col(sql_name(name)).try_cast(data_type)
+
+
 def read_any_csv(spark: SparkSession, path: str) -> CsvInput:
-    """Files that share any one header, with inferred types. Known fields get their column names."""
-    inferred = spark.read.csv(path, header=True, inferSchema=True).schema
-    time_as_text = StructField(TIME_FIELD, StringType())
-    schema = StructType([time_as_text if f.name == TIME_FIELD else f for f in inferred])
-    records = spark.read.csv(path, schema, header=True)
-    if TIME_FIELD in schema.names:
-        records = records.withColumn(TIME_FIELD, parse_time(F.col(TIME_FIELD)))
-    column_names = {wire: name for name, wire in WIRE_NAMES.items()} | {TIME_FIELD: "read_at"}
-    return CsvInput(records.toDF(*(column_names.get(name, name) for name in schema.names)))
+    """Files with any headers. Columns are matched by exact name, and null where a file lacks them.
+
+    Each gets the narrowest type that fits all its cells, and `double` if all are empty. Times may
+    lack seconds or be bare dates. Known fields get their column names.
+    """
+    header_names, records = _cells_by_name(spark, path)
+    types = dict(
+        records.select(F.posexplode("cells"))
+        .withColumn("col", F.trim("col"))
+        .where("col != ''")
+        .groupBy("pos")
+        .agg(csv_text.narrowest_type(F.bit_and(csv_text.fitting_types("col"))))
+        .collect()
+    )
+    if TIME_FIELD in header_names:
+        types[header_names.index(TIME_FIELD)] = "timestamp"
+    names = dict(enumerate(_distinct_names(header_names)))
+    texts = records.select(*(F.col("cells")[at].alias(name) for at, name in names.items()))
+    typed = (_read_as(name, types.get(at, "double")).alias(name) for at, name in names.items())
+    return CsvInput(texts.select(*typed))
 
 
 def read_csv(spark: SparkSession, path: str, layout: str) -> CsvInput:

@@ -1,43 +1,67 @@
-"""Folders of text files, one folder per meter, as a *listing* with one row per file.
+"""Folders of text files as a *listing*, with one row per file.
 
-Files lie in `root/123/` or `root/meter_id=123/` for meter 123. Those in any other folder, such as
-the only folder of a single device, count as meter 0. The quarantine that a job keeps beside its
-output is left out. A listing has the columns of `PREDICTION_FILES_SCHEMA`.
+Files lie in `root/123/` or `root/meter_id=123/` for meter 123. A folder that a job fills for the
+whole fleet, or for unknown senders, has no meter, and each of its lines names its own. Files in
+any other folder, such as the only folder of a single device, count as meter 0. The quarantine that
+a job keeps beside its output is left out. A listing of folders has the columns of
+`PREDICTION_FILES_SCHEMA` and each file's `path`.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.functions.csv_text import split_lines
 from kilowatch.functions.times import from_instant
 from kilowatch.sources.messages import QUARANTINED
+from kilowatch.sources.tables import file_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOLDER_OPTIONS = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+_METER_FOLDER = r"/(?:meter_id=)?(-?\d+)/[^/]+$"
+_SHARED_FOLDER = r"/(?:outcome|meter_id)=[^/]+/[^/]+$"
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+_CUT_FROM = "cut_from"
 
 
 def list_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The listing of all files under `root`."""
+    """The listing of all files under `root`. A file is opened only if `content` is used."""
     return _as_listing(spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(root))
 
 
+def open_files(chosen: DataFrame) -> DataFrame:
+    """The listing of just the files with a `path` in `chosen`, so that no other is opened.
+
+    The paths are collected. They come from a listing, all of whose paths Spark holds anyway.
+    """
+    paths = [_GLOB_SIGN.sub(r"\\\g<0>", row.path) for row in chosen.select("path").collect()]
+    reader = chosen.sparkSession.read.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _as_listing(reader.options(**_FOLDER_OPTIONS).load(paths))
+
+
 def stream_folders(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """`list_folders` as a stream, oldest file first. Each file is read only once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_listing(reader.options(**_FOLDER_OPTIONS).load(root))
+    reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
+    listing = _as_listing(reader.options(**_FOLDER_OPTIONS).load(root))
+    return listing if files_per_batch is None else listing.withMetadata("path", {_CUT_FROM: root})
+
+
+def cut_from(listing: DataFrame) -> str | None:
+    """The root of a stream of folders whose batches are limited, and so may part tied files."""
+    return listing.schema["path"].metadata.get(_CUT_FROM) if "path" in listing.columns else None
 
 
 def _as_listing(files: DataFrame) -> DataFrame:
-    meter = F.regexp_extract("path", r"/(?:meter_id=)?(-?\d+)/[^/]+$", 1).try_cast("bigint")
+    meter = F.regexp_extract("path", _METER_FOLDER, 1).try_cast("bigint")
     return files.where(~F.col("path").contains(f"/outcome={QUARANTINED}/")).select(
         F.xxhash64("path").alias("file_id"),
-        F.coalesce(meter, F.lit(0)).alias("meter_id"),
+        F.coalesce(meter, F.when(~F.col("path").rlike(_SHARED_FOLDER), 0)).alias("meter_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.lit("FILE").alias("entry_type"),
         from_instant(F.col("modificationTime")).alias("modified_at"),
         F.col("content").cast("string").alias("content"),
+        "path",
     )
 
 

@@ -1,6 +1,7 @@
 """Parquet inputs, read at once or as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kilowatch.fields import FLAGS, NUMERIC_COLUMNS
@@ -9,9 +10,14 @@ READINGS_SCHEMA = (
     "reading_id bigint, meter_id bigint, read_at timestamp_ntz, loaded_at timestamp_ntz, "
     + ", ".join(f"{name} {'int' if name in FLAGS else 'double'}" for name in NUMERIC_COLUMNS)
 )
-MESSAGES_SCHEMA = (
+ENVELOPE_SCHEMA = (
     "message_id bigint, meter_id bigint, shard_id bigint, shard_offset bigint, "
-    "received_at timestamp_ntz, payload binary"
+    "received_at timestamp_ntz"
+)
+MESSAGES_SCHEMA = f"{ENVELOPE_SCHEMA}, payload binary"
+OBSERVED_LOADS_SCHEMA = (
+    "observation_id bigint, meter_id bigint, read_at timestamp_ntz, reported_at timestamp_ntz, "
+    "load_kw double"
 )
 EXPORTS_SCHEMA = (
     "export_id bigint, meter_id bigint, file_name string, uploaded_at timestamp_ntz, content string"
@@ -37,11 +43,19 @@ def spread_if_small(scan: DataFrame) -> DataFrame:
     return on_all_cores(scan) if leaves_cores_idle(scan) else scan
 
 
+def file_stream(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader that takes every new file, oldest first, and passes over those that have expired."""
+    # By default Spark ignores a new file that is dated a week before the newest, as in a restore.
+    reader = spark.readStream.schema(schema).options(ignoreMissingFiles=True, maxFileAge="365000d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files in a folder, oldest first, passing over files that have expired."""
-    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The Parquet files in a folder as a `file_stream`."""
+    return file_stream(spark, schema, files_per_batch).parquet(path)

@@ -3,23 +3,28 @@
 All kinds yield the columns of `MESSAGES_SCHEMA`, so every stream job runs on any of them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.errors import SettingsError
-from kilowatch.functions.times import from_instant, time_literal, to_instant
+from kilowatch.functions.times import from_instant, time_literal
+from kilowatch.operators.lookup import KEY_ROWS, Lookup
 from kilowatch.sources.folders import list_folders, numbered_lines, stream_folders
+from kilowatch.sources.landed import unwrapped
 from kilowatch.sources.tables import MESSAGES_SCHEMA, stream_parquet
-from kilowatch.storage.filesystem import is_complete
+from kilowatch.storage.tables import written_once
 
 START_POSITIONS = ("earliest", "latest")
 
 # A Kafka message's id is its partition in the high bits and its offset in these low ones.
 _OFFSET_BITS = 48
+_KAFKA = "kafka://"
 _JSON_LINES = "jsonl:"
 
 
@@ -28,34 +33,41 @@ class Topic:
     """Where messages come from and how they are taken.
 
     `location` is `kafka://host:port[,host:port]/topic`, a folder of Parquet files, or `jsonl:` and
-    a folder of files with one payload per line. `start` only matters until a checkpoint exists.
-    `batch_size` limits a batch in messages on Kafka and in files on a folder. Data that expired
-    before it was read is passed over.
+    a folder of landed files or of files with one payload per line. `batch_size` limits a batch in
+    messages on Kafka and in files on a folder. Data that expired before it was read is passed over.
+
+    `start` only matters until a checkpoint exists. On a folder, `latest` passes over the files that
+    are there at the first start. A Parquet topic can instead be joined `as_of` a past time: each
+    shard then begins after the highest offset that it had received before that time.
     """
 
     location: str
     start: str = "earliest"
     batch_size: int | None = None
+    as_of: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.start not in START_POSITIONS:
             raise SettingsError(f"start must be one of {START_POSITIONS}, not {self.start!r}")
+        is_parquet = not self.location.startswith((_KAFKA, _JSON_LINES))
+        if self.as_of and not (is_parquet and self.start == "latest"):
+            raise SettingsError("only a Parquet topic can start at the latest offsets as of a time")
 
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The topic as a stream, for the job that keeps its progress in `checkpoint`."""
-        if self.location.startswith("kafka://"):
+        if self.location.startswith(_KAFKA):
             options = self.kafka_options(spark.sparkContext.defaultParallelism)
             return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
         if self.location.startswith(_JSON_LINES):
-            messages = from_json_lines(stream_folders(spark, self._folder, self.batch_size))
-            written = to_instant(F.col("received_at"))
-        else:
-            messages = stream_parquet(spark, self._folder, MESSAGES_SCHEMA, self.batch_size)
-            written = F.col("_metadata.file_modification_time")
-        backlog_end = self._backlog_end(spark, checkpoint) if self.start == "latest" else None
-        if backlog_end is None:
-            return messages
-        return messages.where(written > to_instant(time_literal(backlog_end)))
+            folder = self.location.removeprefix(_JSON_LINES)
+            files = stream_folders(spark, folder, self.batch_size)
+            new = self._new_files(files, partial(list_folders, spark, folder), "path", checkpoint)
+            return from_json_lines(new)
+        messages = stream_parquet(spark, self.location, MESSAGES_SCHEMA, self.batch_size)
+        stored = partial(spark.read.schema(MESSAGES_SCHEMA).parquet, self.location)
+        if self.as_of:
+            return self._new_offsets(messages, stored, checkpoint)
+        return self._new_files(messages, stored, "_metadata.file_path", checkpoint)
 
     def kafka_options(self, tasks: int) -> dict[str, str]:
         """Options of Spark's Kafka source. A busy partition is split to fill `tasks` tasks."""
@@ -74,29 +86,44 @@ class Topic:
             options["maxOffsetsPerTrigger"] = str(self.batch_size)
         return options
 
-    @property
-    def _folder(self) -> str:
-        return self.location.removeprefix(_JSON_LINES)
-
-    def _backlog_end(self, spark: SparkSession, checkpoint: str) -> datetime | None:
-        """When the folder's newest file was written, as of the job's very first start."""
-        mark = f"{checkpoint}/backlog_end"
-        if not is_complete(spark, mark):
-            newest = list_folders(spark, self._folder).selectExpr("max(modified_at) AS written_at")
-            newest.write.mode("overwrite").parquet(mark)
-        return spark.read.parquet(mark).first().written_at
+    def _new_files(
+        self, stream: DataFrame, stored: Callable[[], DataFrame], path: str, checkpoint: str
+    ) -> DataFrame:
+        """The backlog is recorded by path, since a file that comes later may bear any date."""
+        if self.start == "earliest":
+            return stream
+        file_key = F.xxhash64(path).alias("file_key")
+        backlog = written_once(
+            stream.sparkSession,
+            f"{checkpoint}/backlog",
+            lambda: stored().groupBy(file_key).agg(F.count("*").alias(KEY_ROWS)),
+        )
+        marked = Lookup(backlog.withColumn("is_old", F.lit(True)), ["file_key"])
+        return marked.join_to(stream.select("*", file_key)).where("is_old IS NULL")[stream.columns]
+
+    def _new_offsets(
+        self, messages: DataFrame, stored: Callable[[], DataFrame], checkpoint: str
+    ) -> DataFrame:
+        earlier = F.when(F.col("received_at") < time_literal(self.as_of), F.col("shard_offset"))
+        figures = F.max(earlier).alias("latest_offset"), F.count("*").alias(KEY_ROWS)
+        offsets = written_once(
+            messages.sparkSession,
+            f"{checkpoint}/start_offsets",
+            lambda: stored().groupBy("shard_id").agg(*figures),
+        )
+        placed = Lookup(offsets, ["shard_id"]).join_to(messages)
+        return placed.where("coalesce(shard_offset > latest_offset, true)")[messages.columns]
 
 
 def from_json_lines(listing: DataFrame) -> DataFrame:
-    """The lines of files as messages. A file is a shard, received when it was written."""
-    return numbered_lines(listing).selectExpr(
-        "file_id div 2 + line_no AS message_id",
-        "meter_id",
-        "file_id AS shard_id",
-        "bigint(line_no) AS shard_offset",
-        "modified_at AS received_at",
-        "binary(line) AS payload",
-    )
+    """The lines of files as messages. A landed line becomes the message that it was.
+
+    For other lines, a file is a shard that its folder's meter sent when the file was written.
+    """
+    by_file = "struct(file_id div 2 + line_no, meter_id, file_id, bigint(line_no), modified_at)"
+    lines = unwrapped(numbered_lines(listing))
+    envelope = F.coalesce("envelope", F.expr(by_file).cast(lines.schema["envelope"].dataType))
+    return lines.withColumn("envelope", envelope).select("envelope.*", "payload")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

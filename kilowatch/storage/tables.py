@@ -1,13 +1,13 @@
 """Parquet and CSV sinks for batch jobs. The Parquet sinks return the table as it is then stored."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kilowatch.functions.expressions import sql_name
 from kilowatch.session import small_table
-from kilowatch.storage.filesystem import exists
+from kilowatch.storage.filesystem import exists, is_complete
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -18,6 +18,13 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return spark.read.schema(struct).parquet(path).selectExpr(*map(sql_name, struct.names))
 
 
+def written_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A table that the first run to need it computes and stores, and that later runs reuse."""
+    if not is_complete(spark, path):
+        compute().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together to avoid small files; Spark splits large partitions."""
     return df.hint("rebalance", *partition_by) if partition_by else df

@@ -1,32 +1,27 @@
-"""Streaming aggregations in Spark's state store: load profiles, sessions and hourly counts."""
+"""Streaming aggregations: load profiles, sessions and hourly counts."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from kilowatch.fields import MAX_DELAY
 from kilowatch.functions import times
 from kilowatch.operators.latest import keep_last
 from kilowatch.operators.profiles import load_profiles
 from kilowatch.sources.messages import decode
-from kilowatch.storage.filesystem import list_folder
-from kilowatch.storage.tables import read_table, replace_partitions, replace_table
+from kilowatch.storage.layers import LayeredTable
+from kilowatch.storage.tables import read_table, replace_partitions
 from kilowatch.storage.upsert import upsert
-from kilowatch.streaming.runner import start_each_batch, start_parquet_log, state_partitions
+from kilowatch.streaming.runner import start_each_batch, state_partitions
 
 SESSION_GAP = timedelta(minutes=5)
 
-# How far one shard of the topic may trail another before its messages miss their session.
-MAX_SHARD_LAG = timedelta(days=1)
-
-_SESSION_FIGURES = (
-    "first_at timestamp_ntz, last_at timestamp_ntz, messages bigint, malformed bigint, late bigint"
+_SESSION_COUNTS = ("messages", "malformed", "late")
+_SESSIONS_SCHEMA = "meter_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, " + ", ".join(
+    f"{name} bigint" for name in _SESSION_COUNTS
 )
-_SESSIONS_SCHEMA = f"meter_id bigint, {_SESSION_FIGURES}"
-_SESSION_STATE = f"meter_id bigint, span struct<a: timestamp, b: timestamp>, {_SESSION_FIGURES}"
 
 # A sketch of 2^14 registers has a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -57,57 +52,51 @@ def read_load_profiles(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, output, schema)
 
 
-def start_sessions(
-    messages: DataFrame,
-    output: str,
-    checkpoint: str,
-    interval: timedelta | None = None,
-    max_lag: timedelta = MAX_SHARD_LAG,
-) -> StreamingQuery:
-    """Track each meter's periods of sending without a silence of more than `SESSION_GAP`.
+def _joined_sessions(fragments: DataFrame) -> DataFrame:
+    """Join a meter's fragments that overlap or lie at most `SESSION_GAP` apart.
 
-    A session is appended to `closed` under `output`, and leaves the state, once the broker's
-    clock is `max_lag` past its end. `publish_open_sessions` stores the others.
+    Each task joins its own fragments first, so a busy meter's messages are not shuffled.
     """
-    is_late = F.col("received_at") - F.col("read_at") > F.lit(MAX_DELAY)
-    gap, lag = (f"{times.micros(span)} microseconds" for span in (SESSION_GAP, max_lag))
-    sessions = (
-        decode(messages.where("meter_id IS NOT NULL"), features=())
-        .select("meter_id", "received_at", "well_formed", is_late.alias("is_late"))
-        .withColumn("received", times.to_instant(F.col("received_at")))
-        .withWatermark("received", lag)
-        .groupBy("meter_id", F.session_window("received", gap))
+    length = F.col("last_at") - F.col("first_at") + F.lit(SESSION_GAP)
+    reach = F.make_interval(secs=length.cast("decimal(18, 6)"))
+    return (
+        fragments.groupBy("meter_id", F.session_window("first_at", reach))
         .agg(
-            F.min("received_at").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.count("*").alias("messages"),
-            F.count_if(~F.col("well_formed")).alias("malformed"),
-            F.count_if("is_late").alias("late"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            *(F.sum(name).alias(name) for name in _SESSION_COUNTS),
         )
         .drop("session_window")
     )
-    # Each task merges its own sessions first, so a busy meter's messages are not shuffled.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return start_parquet_log(sessions, f"{output}/closed", checkpoint, interval, settings)
 
 
-def publish_open_sessions(spark: SparkSession, output: str, checkpoint: str) -> None:
-    """Store the sessions that were still in the state after the last batch as `open`."""
-    if not list_folder(spark, f"{checkpoint}/commits"):
-        return
-    # The state names its fields after their functions, so the cast renames them by position.
-    layout = StructType.fromDDL(_SESSION_STATE)
-    state = spark.read.format("statestore").load(checkpoint)
-    sessions = state.select(F.col("value").cast(layout).alias("session")).select("session.*")
-    replace_table(sessions.drop("span"), f"{output}/open")
+def _sessions(output: str) -> LayeredTable:
+    return LayeredTable(output, _SESSIONS_SCHEMA, _joined_sessions, "meter_id")
 
 
-def read_sessions(spark: SparkSession, output: str) -> DataFrame:
-    """The closed sessions, and those that were open when they were last published."""
-    closed, still_open = (
-        read_table(spark, f"{output}/{part}", _SESSIONS_SCHEMA) for part in ("closed", "open")
+def start_sessions(
+    messages: DataFrame, output: str, checkpoint: str, interval: timedelta | None = None
+) -> StreamingQuery:
+    """Track each meter's periods of sending without a silence of more than `SESSION_GAP`.
+
+    A batch stores the sessions of its own messages, and these are joined with those of other
+    batches. There is no watermark: a message counts however far its shard lags behind.
+    """
+    is_late = F.col("received_at") - F.col("read_at") > F.lit(MAX_DELAY)
+    fragments = decode(messages.where("meter_id IS NOT NULL"), features=()).select(
+        "meter_id",
+        F.col("received_at").alias("first_at"),
+        F.col("received_at").alias("last_at"),
+        F.lit(1).alias("messages"),
+        F.when(F.col("well_formed"), 0).otherwise(1).alias("malformed"),
+        F.when(is_late, 1).otherwise(0).alias("late"),
     )
-    return closed.union(still_open.join(closed, ["meter_id", "first_at"], "left_anti"))
+    return start_each_batch(fragments, _sessions(output).add, checkpoint, interval)
+
+
+def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The sessions that `start_sessions` has seen, those still open included."""
+    return _sessions(output).read(spark)
 
 
 def _approx_distinct(value: Column) -> Column:

@@ -6,24 +6,26 @@ jobs keep their state in tables instead and advance it with operators that split
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kilowatch.fields import ALERT_THRESHOLD_KW
-from kilowatch.functions.times import HOUR, period_name, slot_number
+from kilowatch.functions.times import period_name, slot_number, time_literal
 from kilowatch.models.linear import LinearModel
 from kilowatch.operators.latest import keep_last
 from kilowatch.operators.sequences import Sequences, with_balanced_segments
 from kilowatch.plans.dashboard import alert_value
 from kilowatch.sources.archive import READING_KEY
+from kilowatch.sources.folders import cut_from, list_folders, open_files
 from kilowatch.sources.messages import ARRIVAL_ORDER
 from kilowatch.sources.prediction_files import WRITE_ORDER, data_files, timed_records
-from kilowatch.storage.scratch import checkpointed
-from kilowatch.storage.tables import read_table, replace_partitions, replace_table
-from kilowatch.storage.upsert import upsert
-from kilowatch.streaming.runner import CarriedState, finish, start_each_batch, write_batch_once
+from kilowatch.storage.layers import KeyedTable, LayeredTable
+from kilowatch.storage.scratch import cached, checkpointed
+from kilowatch.storage.tables import read_table
+from kilowatch.streaming.runner import finish, start_each_batch, write_batch_once
 from kilowatch.streaming.scoring import read_predictions, start_scoring
 
 _ALERT_LOG_SCHEMA = (
@@ -34,12 +36,21 @@ ALERT_STATE_SCHEMA = (
     "meter_id bigint, predictions bigint, latest_at timestamp_ntz, last_value_kw double, "
     "active boolean, alerts_raised bigint"
 )
+_KEPT_SCHEMA = (
+    "meter_id bigint, read_at timestamp_ntz, received_at timestamp_ntz, message_id bigint, "
+    "predicted_load_kw double, period string"
+)
+_SPANS_SCHEMA = (
+    "meter_id bigint, period string, predictions bigint, latest_at timestamp_ntz, "
+    "first_kw double, last_kw double, alerts bigint"
+)
+_FINEST_SPAN = timedelta(minutes=1)
 
 
 def advance_alerts(
-    state: DataFrame, listing: DataFrame, threshold: float
+    state: DataFrame, records: DataFrame, threshold: float
 ) -> tuple[DataFrame, DataFrame]:
-    """The alerts that new prediction files raise, and each meter's state after them.
+    """The alerts that new prediction records raise, and each meter's state after them.
 
     Records count in write order, and one that is older than a time already seen is ignored. So
     the record in force is always the greatest so far by time and then write order, and a running
@@ -47,10 +58,7 @@ def advance_alerts(
     """
     order = ("is_new", *WRITE_ORDER)
     meters = Sequences(["meter_id"], order)
-    records = timed_records(data_files(listing)).select(
-        "meter_id", "read_at", *WRITE_ORDER, alert_value().alias("load_kw")
-    )
-    new = checkpointed(records).selectExpr("*", "1L AS alerts", "true AS is_new")
+    new = records.selectExpr("*", "1L AS alerts", "true AS is_new")
     rows = new.unionByName(state.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
     rows = with_balanced_segments(rows, ["meter_id"], order)
 
@@ -72,6 +80,21 @@ def advance_alerts(
     return alerts, after.fillna({"alerts": 0})
 
 
+def _with_all_ties(batch: DataFrame, batch_id: int, root: str, taken: KeyedTable) -> DataFrame:
+    """A batch of files, with all that tie with its newest and without those taken that way before.
+
+    Spark cuts among files of one time in no particular order, so they are always handled together.
+    """
+    newest = batch.agg(F.max("modified_at")).first()[0]
+    if newest is None:
+        return batch
+    is_tied = F.col("modified_at") == time_literal(newest)
+    listed = list_folders(batch.sparkSession, root).where(is_tied)
+    tied = taken.add(listed.select("modified_at", "path"), batch_id)
+    earlier = taken.matching(batch.select("modified_at"), before=batch_id)
+    return batch.where(~is_tied).union(open_files(tied)).join(earlier, "path", "left_anti")
+
+
 def start_alert_log(
     listing: DataFrame,
     output: str,
@@ -81,14 +104,23 @@ def start_alert_log(
 ) -> StreamingQuery:
     """Log an alert, exactly once, each time a meter's latest prediction rises above the threshold.
 
-    Batches must bring files in write order; within a batch any order will do.
+    Batches must bring files in write order, which a stream of folders does: by time and then path.
+    Within a batch any order will do. A batch reads and writes the state of its own meters only.
     """
-    state = CarriedState(checkpoint, _EDGE_STATE_SCHEMA)
+    state = KeyedTable(f"{checkpoint}/meters", _EDGE_STATE_SCHEMA, ["meter_id"])
+    ties = KeyedTable(
+        f"{checkpoint}/ties", "modified_at timestamp_ntz, path string", ["modified_at", "path"]
+    )
+    root = cut_from(listing)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        alerts, after = advance_alerts(state.before(batch.sparkSession, batch_id), batch, threshold)
+        files = _with_all_ties(batch, batch_id, root, ties) if root else batch
+        columns = "meter_id", "read_at", *WRITE_ORDER, alert_value().alias("load_kw")
+        with cached(timed_records(data_files(files)).select(*columns)) as records:
+            before = state.matching(records.select("meter_id"), before=batch_id).drop("batch_id")
+            alerts, after = advance_alerts(before, records, threshold)
         write_batch_once(alerts, output, batch_id, "parquet")
-        state.save(after, batch_id)
+        state.add(after, batch_id)
 
     return start_each_batch(listing, advance, checkpoint, interval)
 
@@ -116,19 +148,19 @@ def _joined_up(spans: DataFrame, keys: Sequence[str], threshold: float) -> DataF
 
 
 def _period_spans(predictions: DataFrame, threshold: float) -> DataFrame:
-    """One span per meter and period. Hours are joined first, so no task sorts more than one."""
+    """One span per meter and period. Minutes are joined first, so no task sorts more than one."""
     single = predictions.select(
         "meter_id",
         "period",
-        slot_number(F.col("read_at"), HOUR).alias("hour"),
+        slot_number(F.col("read_at"), _FINEST_SPAN).alias("minute"),
         F.lit(1).alias("predictions"),
         F.col("read_at").alias("latest_at"),
         F.col("predicted_load_kw").alias("first_kw"),
         F.col("predicted_load_kw").alias("last_kw"),
         (F.col("predicted_load_kw") > threshold).cast("int").alias("alerts"),
     )
-    hours = _joined_up(single, ["meter_id", "period", "hour"], threshold)
-    return _joined_up(hours, ["meter_id", "period"], threshold)
+    minutes = _joined_up(single, ["meter_id", "period", "minute"], threshold)
+    return _joined_up(minutes, ["meter_id", "period"], threshold)
 
 
 def _alert_states(spans: DataFrame, threshold: float) -> DataFrame:
@@ -142,6 +174,10 @@ def _alert_states(spans: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _state_table(output: str) -> KeyedTable:
+    return KeyedTable(f"{output}/alert_state", ALERT_STATE_SCHEMA, ["meter_id"])
+
+
 def start_alert_states(
     predictions: DataFrame,
     output: str,
@@ -153,18 +189,18 @@ def start_alert_states(
     """Keep each meter's alert state in `alert_state` under `output`, from a stream of predictions.
 
     A late or corrected prediction takes its place by time and can add or undo an alert. So the
-    winners are stored in `kept`, a batch sums up the periods it touches anew in `spans`, and the
-    states are put together from those summaries without reading older predictions again.
+    winners are stored in `kept`, and a batch sums up anew in `spans` each meter's periods that it
+    touches. Those meters' states are put together from their summaries; no other meter's change.
     """
+    newest = partial(keep_last, keys=READING_KEY, order=ARRIVAL_ORDER)
+    kept = LayeredTable(f"{output}/kept", _KEPT_SCHEMA, newest, "period")
+    spans = KeyedTable(f"{output}/spans", _SPANS_SCHEMA, ["meter_id", "period"])
+    states = _state_table(output)
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return keep_last(rows, READING_KEY, ARRIVAL_ORDER)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        touched = _period_spans(upsert(batch, f"{output}/kept", "period", newest), threshold)
-        replace_partitions(touched, f"{output}/spans", "period")
-        spans = read_table(batch.sparkSession, f"{output}/spans", touched.schema)
-        replace_table(_alert_states(spans, threshold), f"{output}/alert_state")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        in_periods = kept.touched(kept.add(batch, batch_id).select("meter_id", "period"), batch_id)
+        meters = spans.add(_period_spans(in_periods, threshold), batch_id).select("meter_id")
+        states.add(_alert_states(spans.touched(meters, batch_id), threshold), batch_id)
 
     placed = (
         predictions.select(*READING_KEY, *ARRIVAL_ORDER, "predicted_load_kw")
@@ -198,4 +234,4 @@ def start_alert_chain(
 
 def read_alert_states(spark: SparkSession, output: str) -> DataFrame:
     """The states that `start_alert_states` keeps."""
-    return read_table(spark, f"{output}/alert_state", ALERT_STATE_SCHEMA)
+    return _state_table(output).read(spark).drop("batch_id")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kilowatch.functions.times import JSON_OPTIONS
 from kilowatch.sources.messages import QUARANTINED
-from kilowatch.streaming.runner import JSON_OPTIONS, start
+from kilowatch.streaming.runner import start
 
 _IDS = "message_id bigint, meter_id bigint, received_at timestamp_ntz"
 
@@ -23,11 +24,17 @@ def start_json_log(
     interval: timedelta | None,
     lines_per_file: int | None = None,
     subfolders: Sequence[str] = (),
+    *,
+    preformatted: bool = False,
 ) -> StreamingQuery:
-    """Append messages shaped by `with_outcome`. File names are unique, so none is overwritten."""
+    """Append messages shaped by `with_outcome`. File names are unique, so none is overwritten.
+
+    `preformatted` rows have their whole line in their only other column.
+    """
+    file_format = "text" if preformatted else "json"
 
     def sink(writer: DataStreamWriter) -> DataStreamWriter:
-        writer = writer.format("json").partitionBy("outcome", *subfolders)
+        writer = writer.format(file_format).partitionBy("outcome", *subfolders)
         return writer.options(path=output, maxRecordsPerFile=lines_per_file or 0, **JSON_OPTIONS)
 
     return start(routed, sink, checkpoint, interval)

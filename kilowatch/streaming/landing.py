@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kilowatch.sources.messages import PAYLOAD_TEXT, QUARANTINED, check, with_outcome
-from kilowatch.streaming.json_log import read_outcome, start_json_log
+from kilowatch.functions.times import JSON_OPTIONS
+from kilowatch.sources.landed import landed_line, unwrapped
+from kilowatch.sources.messages import QUARANTINED, check, with_outcome
+from kilowatch.streaming.json_log import read_quarantine, start_json_log
 
 LANDED = "landed"
 
@@ -19,20 +21,29 @@ def start_landing(
     interval: timedelta | None = None,
     lines_per_file: int | None = None,
 ) -> StreamingQuery:
-    """Land each well-formed payload as `line`, unchanged but for its line breaks.
+    """Land each well-formed message as a `landed_line`.
 
     Other messages are quarantined with their bytes. A file holds at most `lines_per_file`
     messages, and a last, smaller one is written too.
     """
-    line = F.replace(F.replace(F.expr(PAYLOAD_TEXT), F.lit("\r")), F.lit("\n")).alias("line")
-    routed = with_outcome(check(messages), LANDED, [line])
-    return start_json_log(routed, landing, checkpoint, interval, lines_per_file)
+    routed = with_outcome(check(messages), LANDED, [landed_line().alias("line")])
+    refused = F.to_json(F.struct(*routed.drop("line", "outcome").columns), JSON_OPTIONS)
+    lines = routed.select(F.coalesce("line", refused).alias("line"), "outcome")
+    return start_json_log(lines, landing, checkpoint, interval, lines_per_file, preformatted=True)
+
+
+def landed_messages(spark: SparkSession, landing: str, *, streaming: bool = False) -> DataFrame:
+    """The messages in the committed landed files, with the columns that they had on the topic."""
+    reader = spark.readStream if streaming else spark.read
+    lines = unwrapped(reader.text(landing).selectExpr("value AS line"))
+    return lines.where("envelope IS NOT NULL").select("envelope.*", "payload")
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
-    """Every message that the job has handled, with its `outcome` and, if it landed, its `line`."""
-    landed, quarantined = (
-        read_outcome(spark, landing, outcome, "line string").withColumn("outcome", F.lit(outcome))
-        for outcome in (LANDED, QUARANTINED)
+    """Every message that the job has handled, with its `outcome` and any landed text as `line`."""
+    ids = "message_id", "meter_id"
+    landed = landed_messages(spark, landing).selectExpr(
+        *ids, f"'{LANDED}' AS outcome", "string(payload) AS line"
     )
-    return landed.union(quarantined).select("message_id", "meter_id", "outcome", "line")
+    quarantined = read_quarantine(spark, landing).selectExpr(*ids, f"'{QUARANTINED}'", "NULL")
+    return landed.union(quarantined)

@@ -2,80 +2,87 @@
 
 Spark's stream deduplication keeps whichever row it meets first and forgets keys behind the
 watermark. Here the winner must follow a stated order however late it comes, so each batch is
-merged into the table itself. Neither the order of batches nor a replay changes the result.
+added to a layered table. Neither the order of batches nor a replay changes the result.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kilowatch.fields import FEATURES, MAX_DELAY, REFRESH_INTERVAL
-from kilowatch.functions.times import micros, period_name
+from kilowatch.functions.times import micros, slot_number, slot_start
 from kilowatch.operators.latest import keep_first, keep_last
 from kilowatch.plans.dashboard import VIEW_ROWS, latest_entries
 from kilowatch.sources.archive import READING_KEY
 from kilowatch.sources.messages import ARRIVAL_ORDER, decode, unplaced_reason
 from kilowatch.sources.prediction_files import data_files, timed_records
-from kilowatch.storage.scratch import checkpointed
-from kilowatch.storage.tables import read_table, replace_partitions
-from kilowatch.storage.upsert import upsert
+from kilowatch.storage.layers import KeyedTable, LayeredTable
+from kilowatch.storage.scratch import cached
 from kilowatch.streaming.runner import start_each_batch, write_batch_once
 
 WINDOW = timedelta(minutes=15)
 SLIDE = timedelta(minutes=5)
 
+_IDS = "meter_id bigint, read_at timestamp_ntz, message_id bigint, received_at timestamp_ntz"
+_VIEW_COLUMNS = (
+    "meter_id bigint, timestamp_text string, read_at timestamp_ntz, "
+    "predicted_load_kw double, file_id bigint, newest_rank int"
+)
 
-def _set_aside(decoded: DataFrame, reason: Column, quarantine: str, batch_id: int) -> DataFrame:
-    """Log the messages that have a reason, with their bytes, and return the others."""
-    marked = checkpointed(
-        decoded.withColumn("reason", reason)
-        .withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))
-        .drop("shard_id", "shard_offset", "well_formed", "timestamp_text")
-    )
-    logged = marked.select(*ARRIVAL_ORDER, "meter_id", "reason", "payload")
-    write_batch_once(logged.where("reason IS NOT NULL"), quarantine, batch_id, "parquet")
-    return marked.where("reason IS NULL").drop("reason", "payload")
+
+@contextmanager
+def _accepted(
+    batch: DataFrame, features: Sequence[str], reason: Column, quarantine: str, batch_id: int
+) -> Iterator[DataFrame]:
+    """Decode a batch, log the messages that have a reason with their bytes, and give the others."""
+    marked = decode(batch, features).withColumn("reason", reason)
+    refused_bytes = F.expr("IF(reason IS NULL, NULL, payload) AS payload")
+    columns = *READING_KEY, *ARRIVAL_ORDER, *features
+    with cached(marked.select(*columns, "reason", refused_bytes)) as rows:
+        logged = rows.select(*ARRIVAL_ORDER, "meter_id", "reason", "payload")
+        write_batch_once(logged.where("reason IS NOT NULL"), quarantine, batch_id, "parquet")
+        yield rows.where("reason IS NULL").select(*columns)
+
+
+def _live_readings(output: str) -> LayeredTable:
+    schema = ", ".join([_IDS, *(f"{name} double" for name in FEATURES)])
+    newest = partial(keep_last, keys=READING_KEY, order=ARRIVAL_ORDER)
+    return LayeredTable(f"{output}/readings", schema, newest, "read_at")
 
 
 def start_live_readings(
-    messages: DataFrame,
-    output: str,
-    checkpoint: str,
-    interval: timedelta | None = None,
-    period: str = "day",
+    messages: DataFrame, output: str, checkpoint: str, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Keep `readings` under `output` at one row per meter and time: the message that came last.
 
-    A batch rewrites the calendar periods it touches, so a busy topic wants `period="hour"`.
     Messages without a meter or a valid time go to `quarantine`.
     """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return keep_last(rows, READING_KEY, ARRIVAL_ORDER)
+    readings, quarantine = _live_readings(output), f"{output}/quarantine"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        placed = _set_aside(decode(batch), unplaced_reason(), f"{output}/quarantine", batch_id)
-        changes = placed.withColumn("period", period_name(F.col("read_at"), period))
-        upsert(changes, f"{output}/readings", "period", newest)
+        with _accepted(batch, FEATURES, unplaced_reason(), quarantine, batch_id) as placed:
+            readings.add(placed, batch_id)
 
     return start_each_batch(messages, merge, checkpoint, interval)
 
 
 def read_live_readings(spark: SparkSession, output: str) -> DataFrame:
     """The table that `start_live_readings` keeps."""
-    ids = "meter_id bigint, read_at timestamp_ntz, message_id bigint, received_at timestamp_ntz"
-    features = ", ".join(f"{name} double" for name in FEATURES)
-    return read_table(spark, f"{output}/readings", f"{ids}, {features}")
+    return _live_readings(output).read(spark)
 
 
-def sliding_load(readings: DataFrame, *keys: str) -> DataFrame:
+def sliding_load(readings: DataFrame) -> DataFrame:
     """The number, mean and peak of each meter's power readings in sliding windows."""
     length, slide = (f"{micros(span)} microseconds" for span in (WINDOW, SLIDE))
     return (
         readings.withColumn("window_start", F.window("read_at", length, slide).start)
-        .groupBy("meter_id", "window_start", *keys)
+        .groupBy("meter_id", "window_start")
         .agg(
             F.count("*").alias("readings"),
             F.avg("power_kw").alias("avg_load_kw"),
@@ -84,18 +91,27 @@ def sliding_load(readings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _windows(output: str) -> KeyedTable:
+    schema = (
+        "meter_id bigint, window_start timestamp_ntz, readings bigint, "
+        "avg_load_kw double, peak_load_kw double"
+    )
+    return KeyedTable(f"{output}/windows", schema, ["window_start", "meter_id"])
+
+
+def _nearby_slides(readings: DataFrame, back: int, ahead: int) -> DataFrame:
+    slides = readings.select("meter_id", "slide").distinct()
+    return slides.withColumn("slide", F.expr(f"explode(sequence(slide - {back}, slide + {ahead}))"))
+
+
 def start_window_load(
-    messages: DataFrame,
-    output: str,
-    checkpoint: str,
-    interval: timedelta | None = None,
-    period: str = "day",
+    messages: DataFrame, output: str, checkpoint: str, interval: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the `sliding_load` of the topic in `windows` under `output`, open windows included.
 
     Only a meter's first message for a time counts; those are kept in `first_readings`. Messages
-    that are unusable, too late or too far ahead go to `set_aside`. A batch recomputes the
-    calendar periods it touches, so a busy topic wants `period="hour"`.
+    that are unusable, too late or too far ahead go to `set_aside`. A batch recomputes only the
+    windows that its own readings fall in.
     """
     delay = F.col("received_at") - F.col("read_at")
     reason = F.coalesce(
@@ -104,31 +120,31 @@ def start_window_load(
         .when(delay > F.lit(MAX_DELAY), "too_late")
         .when(delay < F.lit(-MAX_DELAY), "too_far_ahead"),
     )
-    # A reading is stored in every period in which one of its windows starts.
-    starts = (F.col("read_at"), F.col("read_at") - F.lit(WINDOW - SLIDE))
-    periods = F.explode(F.array_distinct(F.array(*(period_name(at, period) for at in starts))))
-
-    def first(rows: DataFrame) -> DataFrame:
-        return keep_first(rows, [*READING_KEY, "period"], ARRIVAL_ORDER)
+    first = partial(keep_first, keys=READING_KEY, order=ARRIVAL_ORDER)
+    schema = f"{_IDS}, power_kw double, slide bigint"
+    readings = LayeredTable(f"{output}/first_readings", schema, first, "slide")
+    windows, reach = _windows(output), WINDOW // SLIDE - 1
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        timely = _set_aside(decode(batch, ["power_kw"]), reason, f"{output}/set_aside", batch_id)
-        changes = timely.withColumn("period", periods)
-        touched = upsert(changes, f"{output}/first_readings", "period", first)
-        starts_here = F.col("period") == period_name(F.col("window_start"), period)
-        windows = sliding_load(touched, "period").where(starts_here)
-        replace_partitions(windows, f"{output}/windows", "period")
+        with _accepted(batch, ["power_kw"], reason, f"{output}/set_aside", batch_id) as timely:
+            slide = slot_number(F.col("read_at"), SLIDE)
+            added = readings.add(timely.withColumn("slide", slide), batch_id)
+        nearby = readings.touched(_nearby_slides(added, reach, reach), batch_id)
+        start = slot_start(F.col("slide"), SLIDE).alias("window_start")
+        changed = _nearby_slides(added, reach, 0).select("meter_id", start)
+        windows.add(sliding_load(nearby).join(changed, changed.columns, "left_semi"), batch_id)
 
     return start_each_batch(messages, merge, checkpoint, interval)
 
 
 def read_window_load(spark: SparkSession, output: str) -> DataFrame:
     """The windows that `start_window_load` keeps."""
-    schema = (
-        "meter_id bigint, window_start timestamp_ntz, readings bigint, "
-        "avg_load_kw double, peak_load_kw double"
-    )
-    return read_table(spark, f"{output}/windows", schema)
+    return _windows(output).read(spark).drop("batch_id")
+
+
+def _dashboard_view(view: str, row_limit: int) -> LayeredTable:
+    schema = f"{_VIEW_COLUMNS}, modified_at timestamp_ntz, path string, line_no int, row_limit int"
+    return LayeredTable(view, schema, partial(latest_entries, row_limit=row_limit), "meter_id")
 
 
 def start_dashboard_view(
@@ -137,29 +153,18 @@ def start_dashboard_view(
     checkpoint: str,
     interval: timedelta | None = REFRESH_INTERVAL,
     row_limit: int = VIEW_ROWS,
-    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep each meter's latest `row_limit` predictions in `view` as prediction files arrive.
 
-    Meters are dealt into `buckets` partitions, which must stay the same for a view's whole life.
-    Only those that receive a record are rewritten.
+    A batch writes only its own latest records. Entries that these push out of the view are hidden
+    at once, and removed from storage when layers are merged.
     """
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return latest_entries(rows.drop("newest_rank"), row_limit)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        bucket = F.pmod(F.hash("meter_id"), F.lit(buckets))
-        placing = {"bucket": bucket, "newest_rank": F.expr("int(NULL)")}
-        upsert(timed_records(data_files(batch)).withColumns(placing), view, "bucket", latest)
-
-    return start_each_batch(listing, merge, checkpoint, interval)
+    records = timed_records(data_files(listing)).withColumn("row_limit", F.lit(row_limit))
+    return start_each_batch(records, _dashboard_view(view, row_limit).add, checkpoint, interval)
 
 
 def read_dashboard_view(spark: SparkSession, view: str) -> DataFrame:
-    """The view that `start_dashboard_view` keeps."""
-    schema = (
-        "meter_id bigint, timestamp_text string, read_at timestamp_ntz, "
-        "predicted_load_kw double, file_id bigint, newest_rank int"
-    )
-    return read_table(spark, view, schema)
+    """The view that `start_dashboard_view` keeps, under the limit that it last ran with."""
+    last_written = _dashboard_view(view, VIEW_ROWS).last_written(spark)
+    entries = _dashboard_view(view, last_written.row_limit if last_written else VIEW_ROWS)
+    return entries.read(spark).select(StructType.fromDDL(_VIEW_COLUMNS).names)

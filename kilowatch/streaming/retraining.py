@@ -1,6 +1,8 @@
 """Keeping the load model current: monthly refits from running moments, and retraining on drift."""
 
 import logging
+from collections import Counter
+from contextlib import suppress
 from dataclasses import astuple, dataclass, replace
 from datetime import timedelta
 
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kilowatch.errors import NoModelError
 from kilowatch.fields import FEATURES, LABEL, MEASURES
 from kilowatch.functions.numbers import all_present
 from kilowatch.functions.statistics import rmse
@@ -21,18 +24,22 @@ from kilowatch.plans.model_studies import monthly_moments, running_totals
 from kilowatch.plans.training import fit_archive
 from kilowatch.session import small_table
 from kilowatch.sources.messages import decode_well_formed
-from kilowatch.storage.scratch import checkpointed
+from kilowatch.storage.filesystem import is_complete
 from kilowatch.storage.tables import read_table, replace_partitions
 from kilowatch.streaming.runner import CarriedState, start_each_batch, write_batch_once
 
 log = logging.getLogger(__name__)
 
 _VERSIONS_SCHEMA = "month_start date, term string, coefficient double, train_rows bigint"
-_DECISIONS_SCHEMA = (
-    "batch_no bigint, live_values bigint, drifted_columns string, max_psi double, action string, "
-    "serving_model_id bigint, serving_rmse_kw double, candidate_rmse_kw double, "
+_OUTCOME_SCHEMA = (
+    "action string, serving_model_id bigint, serving_rmse_kw double, candidate_rmse_kw double, "
     "promoted_model_id bigint"
 )
+_DECISIONS_SCHEMA = (
+    "batch_no bigint, live_values bigint, drifted_columns string, max_psi double, "
+    + _OUTCOME_SCHEMA
+)
+_TRAININGS_SCHEMA = f"batch_no bigint, archive_rows bigint, candidate_id bigint, {_OUTCOME_SCHEMA}"
 
 
 def start_monthly_refits(
@@ -79,12 +86,15 @@ class DriftPolicy:
     """When to retrain, and when to switch models.
 
     Drift is judged once `min_values` live values of some measure have gathered. A stability index
-    above `max_psi` is drift; 0.1 is the usual mark of a noticeable shift. A new model takes over if
-    its validation error is lower than the serving model's by the share `min_gain`.
+    that chance cannot explain in so many values is drift if it is above `max_psi`; 0.1 is the usual
+    mark of a noticeable shift. Training is repeated only on an archive that has changed in size by
+    the share `min_growth`. A new model takes over if its validation error is lower than the serving
+    model's by the share `min_gain`.
     """
 
     min_values: int = 200
     max_psi: float = 0.1
+    min_growth: float = 0.01
     min_gain: float = 0.01
 
 
@@ -108,7 +118,11 @@ def _validation_errors(held_out: DataFrame, *models: LinearModel | None) -> list
 
 
 class DriftWatch:
-    """Handles the batches of `start_drift_watch`."""
+    """Handles the batches of `start_drift_watch`.
+
+    Every training is recorded in the checkpoint, with its model, before anything is promoted. So a
+    restart does not train again, and a replayed batch completes the promotion that it had begun.
+    """
 
     def __init__(
         self,
@@ -121,52 +135,76 @@ class DriftWatch:
     ) -> None:
         self._archive, self._models, self._promoted = archive, models, promoted
         self._output, self._policy = output, policy
+        self._trainings, self._candidates = f"{checkpoint}/trainings", f"{checkpoint}/candidates"
         self._gathered = CarriedState(checkpoint, BIN_COUNTS_SCHEMA)
         self._baseline: Baseline | None = None
-        self._trained_on_rows: int | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self._baseline = self._baseline or Baseline(spark.read.parquet(self._archive))
-        arrived = self._baseline.bin_counts(decode_well_formed(batch, MEASURES))
-        counts = checkpointed(
-            arrived.union(self._gathered.before(spark, batch_id))
+        counts = (
+            self._baseline.bin_counts(decode_well_formed(batch, MEASURES))
+            .union(self._gathered.before(spark, batch_id))
             .groupBy("position", "bin")
             .agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+            .collect()
         )
-        drifts = self._baseline.compare(counts)
-        live_values = max(drift.live_values for drift in drifts)
-        if live_values < self._policy.min_values:
-            self._gathered.save(counts, batch_id)
-            return
-
-        indices = {drift.column_name: drift.psi or 0.0 for drift in drifts}
-        drifted = [name for name, psi in indices.items() if psi > self._policy.max_psi]
-        outcome = self._retrain(spark) if drifted else Outcome("no_drift")
+        per_measure = Counter()
+        for row in counts:
+            per_measure[row.position] += row["count"]
+        if (live_values := max(per_measure.values(), default=0)) >= self._policy.min_values:
+            self._decide(spark, batch_id, live_values, self._baseline.significant_shifts(counts))
+            counts = []
+        self._gathered.save(small_table(spark, counts, BIN_COUNTS_SCHEMA).coalesce(1), batch_id)
+
+    def _decide(
+        self, spark: SparkSession, batch_id: int, live_values: int, shifts: dict[str, float]
+    ) -> None:
+        drifted = [name for name, psi in shifts.items() if psi > self._policy.max_psi]
+        has_trained = is_complete(spark, f"{self._trainings}/batch_id={batch_id}")
+        outcome = self._retrain(spark, batch_id) if drifted or has_trained else Outcome("no_drift")
         log.info("batch %d, drift in %s: %s", batch_id, drifted or "nothing", outcome)
-        row = (batch_id, live_values, ",".join(drifted), max(indices.values()), *astuple(outcome))
-        decision = small_table(spark, [row], _DECISIONS_SCHEMA)
+        found = batch_id, live_values, ",".join(drifted), max(shifts.values(), default=0.0)
+        decision = small_table(spark, [(*found, *astuple(outcome))], _DECISIONS_SCHEMA)
         write_batch_once(decision, self._output, batch_id, "parquet")
-        self._gathered.save(counts.limit(0), batch_id)
-
-    def _retrain(self, spark: SparkSession) -> Outcome:
-        """Train a candidate if the archive has grown since the last one, and maybe promote it."""
-        archive = spark.read.parquet(self._archive)
-        rows = archive.count()
-        if rows == self._trained_on_rows or rows < MIN_TRAINING_ROWS:
-            return Outcome("awaiting_readings")
-        self._trained_on_rows, self._baseline = rows, None
-
-        registry = read_registry(spark, self._models, self._promoted)
-        serving = registry.current() if registry.usable else None
-        held_out = is_held_out("reading_id")
-        candidate, _ = fit_archive(archive.where(~held_out))
+
+    def _retrain(self, spark: SparkSession, batch_id: int) -> Outcome:
+        """Train if the archive has changed enough since the last time, and promote the winner."""
+        trainings = read_table(spark, self._trainings, _TRAININGS_SCHEMA)
+        last = trainings.orderBy(F.desc("batch_no")).first()
+        if last is None or last.batch_no != batch_id:
+            archive = spark.read.parquet(self._archive)
+            rows, before = archive.count(), last.archive_rows if last else 0
+            if rows < MIN_TRAINING_ROWS or abs(rows - before) <= before * self._policy.min_growth:
+                return Outcome("awaiting_readings")
+            candidate_id, outcome = self._train(archive)
+            last, self._baseline = (batch_id, rows, candidate_id, *astuple(outcome)), None
+            record = small_table(spark, [last], _TRAININGS_SCHEMA)
+            write_batch_once(record, self._trainings, batch_id, "parquet")
+
+        candidate_id, outcome = last[2], Outcome(*last[3:])
+        if outcome.action == "promoted":
+            self._promote(spark, candidate_id, outcome.promoted_model_id)
+        return outcome
+
+    def _train(self, archive: DataFrame) -> tuple[int, Outcome]:
+        """A new model's id among the candidates, and how it compares with the serving one."""
+        spark, held_out = archive.sparkSession, is_held_out("reading_id")
+        registry, serving = read_registry(spark, self._models, self._promoted), None
+        with suppress(NoModelError):
+            serving = registry.current()
+        candidate = save_model(spark, fit_archive(archive.where(~held_out))[0], self._candidates)
         old, new = _validation_errors(archive.where(held_out), serving, candidate)
         outcome = Outcome("kept", serving and serving.model_id, old, new)
-        if new is None or (old is not None and new > old * (1 - self._policy.min_gain)):
-            return outcome
-        saved = save_model(spark, replace(candidate, model_id=registry.next_id()), self._promoted)
-        return replace(outcome, action="promoted", promoted_model_id=saved.model_id)
+        if new is not None and (old is None or new <= old * (1 - self._policy.min_gain)):
+            outcome = replace(outcome, action="promoted", promoted_model_id=registry.next_id())
+        return candidate.model_id, outcome
+
+    def _promote(self, spark: SparkSession, candidate_id: int, model_id: int) -> None:
+        saved = read_registry(spark, self._promoted).versions
+        if saved.where(F.col("model_id") == model_id).isEmpty():
+            candidate = read_registry(spark, self._candidates).version(candidate_id)
+            save_model(spark, replace(candidate, model_id=model_id, saved_at=None), self._promoted)
 
 
 def start_drift_watch(

@@ -1,6 +1,5 @@
 """Starting and stopping streaming queries, and sinks that a replayed batch cannot harm."""
 
-import logging
 import math
 import signal
 import threading
@@ -12,16 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kilowatch.functions.times import micros
+from kilowatch.functions.times import JSON_OPTIONS, micros
 from kilowatch.session import THROUGHPUT_SETTINGS, session_settings, small_table
 from kilowatch.storage.filesystem import is_complete
 from kilowatch.storage.tables import read_table
 
-log = logging.getLogger(__name__)
-
-# By default Spark writes times to JSON in whole milliseconds.
-JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-
 
 def state_partitions(spark: SparkSession, at_most: float = math.inf) -> dict[str, str]:
     """The setting for a stream's number of partitions.
@@ -85,11 +79,8 @@ def start_each_batch(
 
 
 def finish(query: StreamingQuery) -> None:
-    """Wait until a query ends, raising its error if it fails and warning if it left rows out."""
+    """Wait until a query ends, raising its error if it fails."""
     query.awaitTermination()
-    operators = (op for progress in query.recentProgress for op in progress.stateOperators)
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("%d groups of rows came later than the allowed lag and were left out", dropped)
 
 
 def _last_batch(query: StreamingQuery) -> tuple[int, int] | None:
@@ -106,24 +97,15 @@ def stop_gracefully(query: StreamingQuery) -> None:
     query.stop()
 
 
-def run_until_stopped(
-    *queries: StreamingQuery, on_progress: Callable[[], None] = lambda: None
-) -> None:
-    """Wait until all queries end, one fails, or SIGINT or SIGTERM comes; then stop them all.
-
-    `on_progress` is called whenever they have got further, and at the end.
-    """
+def run_until_stopped(*queries: StreamingQuery) -> None:
+    """Wait until all queries end, one fails, or SIGINT or SIGTERM comes; then stop them all."""
     asked_to_stop = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     handlers = [signal.signal(number, lambda *_: asked_to_stop.set()) for number in signals]
     try:
-        reached = None
         while any(q.isActive for q in queries) and not any(q.exception() for q in queries):
             if asked_to_stop.wait(0.5):
                 break
-            if (now := [_last_batch(query) for query in queries]) != reached:
-                reached = now
-                on_progress()
     finally:
         for query in queries:
             stop_gracefully(query)
@@ -131,7 +113,6 @@ def run_until_stopped(
             signal.signal(number, handler)
     for query in queries:
         finish(query)
-    on_progress()
 
 
 def write_batch_once(rows: DataFrame, output: str, batch_id: int, file_format: str) -> None:

@@ -1,6 +1,7 @@
 """The scoring jobs: predict load for every message and append the predictions to JSON files."""
 
-import logging
+import json
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from kilowatch.fields import FEATURES, MEASURES, PREDICTION_FIELD, TIME_FIELD, WIRE_NAMES
 from kilowatch.functions.expressions import sql_name, with_columns_once
 from kilowatch.functions.numbers import count_missing
-from kilowatch.functions.times import parse_time, time_literal
+from kilowatch.functions.times import parse_time
 from kilowatch.models.linear import LinearModel, as_array, prediction_of
-from kilowatch.models.registry import Registry, read_registry
+from kilowatch.models.registry import read_registry, report_rejection
 from kilowatch.sources.messages import decode, with_outcome
 from kilowatch.streaming.json_log import read_outcome, start_json_log
 from kilowatch.streaming.runner import start_each_batch, write_batch_once
 
-log = logging.getLogger(__name__)
-
 SCORED = "scored"
 
 
@@ -32,6 +31,8 @@ def score_messages(messages: DataFrame, model: LinearModel) -> DataFrame:
     model.check_features()
     filled = (F.expr(model.figures(n).filled_sql(n)).alias(WIRE_NAMES[n]) for n in FEATURES)
     columns = [
+        "shard_id",
+        "shard_offset",
         F.col("timestamp_text").alias(TIME_FIELD),
         *filled,
         model.prediction().alias(PREDICTION_FIELD),
@@ -53,7 +54,8 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score a stream with one model, which is checked before the stream starts.
 
-    `folder_per_meter` lays `outcome=scored` out the way that the dashboard jobs read it.
+    Every line names its meter. `folder_per_meter` lets a dashboard refresh open only each meter's
+    newest files, at the price of one file per meter in every batch.
     """
     subfolders = ["meter_id"] if folder_per_meter else []
     lines = score_messages(messages, model)
@@ -66,22 +68,25 @@ def read_predictions(spark: SparkSession, output: str, *, streaming: bool = Fals
     numbers[PREDICTION_FIELD] = "predicted_load_kw"
     fields = f"{TIME_FIELD} string, " + ", ".join(f"{sql_name(key)} double" for key in numbers)
     fields += ", model_id bigint, filled_features int, capped_features int"
+    fields += ", shard_id bigint, shard_offset bigint"
     lines = read_outcome(spark, output, SCORED, fields, streaming=streaming)
     named = lines.withColumnsRenamed(numbers | {TIME_FIELD: "timestamp_text"})
     return named.withColumn("read_at", parse_time(F.col("timestamp_text")))
 
 
-def score_as_of_receipt(messages: DataFrame, registry: Registry) -> DataFrame:
-    """Score each message with the newest usable version saved by the time it was received.
+def score_as_of_receipt(messages: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """Score each message with the last of the versions that was saved by the time it was received.
 
     The model and the prediction are null for a message that came before the first version.
     """
-    saved = F.array(*(time_literal(model.saved_at) for model in registry.usable))
-    in_time = F.filter(saved.cast("array<timestamp_ntz>"), lambda at: at <= F.col("received_at"))
-    model = F.get(as_array(registry.usable), F.size(in_time) - 1)
+    times = json.dumps([model.saved_at.isoformat() for model in models])
+    saved = F.from_json(F.lit(times), "array<string>").cast("array<timestamp_ntz>")
+    in_time = F.filter(saved, lambda at: at <= F.col("received_at"))
+    model = F.get(as_array(models), F.size(in_time) - 1)
     chosen = with_columns_once(decode(messages), {"model": model})
     prediction = prediction_of("model").alias(PREDICTION_FIELD)
-    return with_outcome(chosen, SCORED, ["model.model_id", prediction])
+    time_text = F.col("timestamp_text").alias(TIME_FIELD)
+    return with_outcome(chosen, SCORED, [time_text, "model.model_id", prediction])
 
 
 def start_rolling_scoring(
@@ -99,10 +104,12 @@ def start_rolling_scoring(
 
     def score(batch: DataFrame, batch_id: int) -> None:
         registry = read_registry(batch.sparkSession, models)
-        for model_id in sorted(registry.rejected.keys() - reported):
-            log.warning("model %d is rejected: %s", model_id, registry.rejected[model_id])
-            reported.add(model_id)
-        write_batch_once(score_as_of_receipt(batch, registry), output, batch_id, "json")
+        for rejection in sorted(registry.rejected().items() - reported):
+            report_rejection(*rejection)
+            reported.add(rejection)
+        start, end = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        serving = registry.in_service(start, end) if start else []
+        write_batch_once(score_as_of_receipt(batch, serving), output, batch_id, "json")
 
     return start_each_batch(messages, score, checkpoint, interval)
 

@@ -87,6 +87,18 @@ def _messages(random: Random):
         offsets[shard] += random.choice([1] * 30 + [2, 200_000])
         body, meter = _payload(random, minute), random.choice(_METERS)
         yield rows.message(message_id, body, meter, received, shard, offsets[shard])
+    # Around midnight of 2 March 2025, with offsets out of step with the broker's clock.
+    for number, (shard, offset, minute) in enumerate([(2, 5, -1), (2, 4, 1), (2, 6, 0), (3, 1, 0)]):
+        received = 357 * _DAY + 60 + minute
+        yield rows.message(700 + number, rows.payload(received), 2, received, shard, offset)
+
+
+def _observed_loads(random: Random):
+    for observation_id in random.sample(range(400), 400):
+        minute = random.choice([2.5 * random.randrange(90)] * 30 + [None])
+        load = random.choice([round(random.uniform(0, 20), 2)] * 12 + _MISSING)
+        meter, reported = random.choice(_METERS), random.choice([0, 100, 9 * _DAY])
+        yield rows.observation(observation_id, load, meter, minute, reported)
 
 
 def _exports(random: Random):
@@ -166,6 +178,16 @@ def _line_items(random: Random):
         }
 
 
+def _events(random: Random):
+    for index in range(60):
+        yield {
+            "event_id": 2**40 + index,
+            "event_type": random.choice(["", " a", "Z", "é", "😀", "\uffff", None]),
+            "value": random.choice([0.1, *_MISSING]),
+            "props": random.choice([" 7 ", "1e2", "-.5", "1d", "NaN", "1e999", "x", None]),
+        }
+
+
 def write_awkward_folder(folder: Path) -> str:
     tables = {
         "meter_readings": _readings(Random(1)),
@@ -173,6 +195,8 @@ def write_awkward_folder(folder: Path) -> str:
         "csv_exports": _exports(Random(3)),
         "prediction_files": _prediction_files(Random(4)),
         "load_models": _models(),
+        "observed_loads": _observed_loads(Random(6)),
+        "events": _events(Random(7)),
         "lineitem": _line_items(Random(5)),
     }
     return rows.write_folder(folder, tables)

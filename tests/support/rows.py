@@ -29,6 +29,10 @@ SCHEMAS = {
     | {"entry_type": _TEXT, "modified_at": _TIME, "content": _TEXT},
     "load_models": {"model_id": _ID, "saved_at": _TIME, "feature_names": pa.list_(_TEXT)}
     | {"coefficients": pa.list_(_NUMBER), "intercept": _NUMBER, "cleaning": pa.list_(_FIGURES)},
+    "observed_loads": {"observation_id": _ID, "meter_id": _ID, "read_at": _TIME}
+    | {"reported_at": _TIME, "load_kw": _NUMBER},
+    "events": {"event_id": _ID, "ts": _TIME, "user_id": _ID, "event_type": _TEXT}
+    | {"value": _NUMBER, "props": _TEXT},
     "lineitem": dict.fromkeys(["l_orderkey", "l_partkey", "l_suppkey"], _ID)
     | {"l_linenumber": pa.int32()}
     | dict.fromkeys(["l_quantity", "l_extendedprice", "l_discount", "l_tax"], _NUMBER)
@@ -63,6 +67,11 @@ def message(message_id, body, meter_id=1, received=0, shard=0, offset=None):
     }
 
 
+def observation(observation_id, load, meter_id=1, minute=0, reported=0):
+    ids = {"observation_id": observation_id, "meter_id": meter_id}
+    return ids | {"read_at": at(minute), "reported_at": at(reported), "load_kw": load}
+
+
 def prediction(minute, load):
     return json.dumps({"Timestamp": at(minute).isoformat(), "Predicted Load (kW)": load})
 
@@ -125,11 +134,11 @@ class Feed:
         self._clock = itertools.count(int(time.time()))
         folder.mkdir()
 
-    def add(self, rows) -> Path:
+    def add(self, rows, days_old=0) -> Path:
         second = next(self._clock)
         hidden = self.folder / f".{second}"
         pq.write_table(arrow(self.table, rows), hidden)
-        os.utime(hidden, (second, second))
+        os.utime(hidden, (second, second - days_old * 24 * 3600))
         return hidden.rename(self.folder / f"{second}.parquet")
 
     def stream(self, spark):

@@ -1,8 +1,15 @@
 """What the batch jobs store, and what they do when they are run again."""
 
+import os
+import re
+from datetime import datetime, timedelta
+from functools import partial
+
 import pytest
 
 from kilowatch.errors import InputError
+from kilowatch.functions.times import utc_now
+from kilowatch.operators.lookup import Lookup
 from kilowatch.plans import (
     archive_upkeep,
     csv_intake,
@@ -14,6 +21,8 @@ from kilowatch.plans import (
     training,
 )
 from kilowatch.queries import folder
+from kilowatch.sources.folders import list_folders
+from kilowatch.sources.prediction_files import timed_records
 from tests.support import rows
 from tests.support.compare import assert_matches_statement, assert_rows, tuples
 
@@ -100,7 +109,10 @@ def test_a_refresh_obeys_its_limits_and_stores_the_alert(spark, tmp_path):
     listing = rows.frame(spark, "prediction_files", files)
     view = dashboard.refresh(listing, str(tmp_path), file_limit=2, row_limit=2, threshold=3)
     assert_rows(view.select("row_no", "predicted_load_kw"), [(1, 2.5), (2, 3.5)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/alerts"), [(1, 3.5, True, 3.0)])
+    alerts = spark.read.parquet(f"{tmp_path}/alerts")
+    assert_rows(alerts.drop("alert_updated_at"), [(1, 3.5, True, 3.0)])
+    age = utc_now() - datetime.fromisoformat(alerts.first().alert_updated_at)
+    assert timedelta(0) <= age < timedelta(minutes=5)
 
 
 def test_the_power_balance_is_exact_at_halves_and_at_the_tolerance(spark):
@@ -144,3 +156,36 @@ def test_exploring_skips_analyses_whose_columns_are_absent(spark, awkward_dir, t
 )
 def test_the_label_is_a_well_known_name_or_the_last_column(columns, label):
     assert training.choose_label(columns) == label
+
+
+def test_a_refresh_opens_only_each_meters_newest_files(spark, tmp_path):
+    for meter, minute in [(7, 0), (7, 1), (7, 2), (7, 3), (8, 0)]:
+        file = tmp_path / f"files/{meter}/part [{minute}].json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(rows.prediction(minute, float(minute)))
+        os.utime(file, (1e9, 1e9 + min(minute, 1)))
+    # These checksums are corrupted on purpose, so that opening the two oldest files fails.
+    for minute in (0, 1):
+        (tmp_path / f"files/7/.part [{minute}].json.crc").write_bytes(b"crc\0\0\0\2\0XXXX")
+    listing = list_folders(spark, f"{tmp_path}/files")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        listing.collect()
+    view = dashboard.refresh(listing, f"{tmp_path}/dashboard", file_limit=2)
+    assert_rows(view.select("meter_id", "predicted_load_kw"), [(7, 2.0), (7, 3.0), (8, 0.0)])
+
+
+def test_a_refresh_of_an_empty_folder_gives_an_empty_view(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    listing = list_folders(spark, f"{tmp_path}/files")
+    assert dashboard.refresh(listing, f"{tmp_path}/dashboard").count() == 0
+
+
+def test_contents_are_not_shuffled_when_the_cutoffs_are_many(spark, awkward_dir, monkeypatch):
+    listing = folder.scan(spark, awkward_dir, "prediction_files")
+    expected = tuples(dashboard.read_newest_files(listing, timed_records))
+    monkeypatch.setattr(dashboard, "Lookup", partial(Lookup, broadcast_bytes=0))
+    records = dashboard.read_newest_files(listing, timed_records)
+    plan = spark._jvm.PythonSQLUtils.explainString(records._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert shuffled and not any("content" in columns for columns in shuffled)
+    assert_rows(records, expected)

@@ -1,5 +1,6 @@
 """The jobs from their command lines, on real CSV and JSON files."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,28 @@ import pytest
 from kilowatch import cli
 from kilowatch.models.registry import read_registry
 from kilowatch.operators.cleaning import clean
+from kilowatch.plans.exploration import explore
 from kilowatch.queries import folder
 from kilowatch.session import session_settings
-from kilowatch.sources.csv_files import RECORD_COLUMNS, read_standard_files, standard_exports
+from kilowatch.sources.csv_files import (
+    RECORD_COLUMNS,
+    read_any_csv,
+    read_standard_files,
+    standard_exports,
+)
+from kilowatch.streaming import (
+    activity,
+    alerts,
+    labelling,
+    landing,
+    live_tables,
+    outliers,
+    retraining,
+    scoring,
+)
 from kilowatch.streaming.scoring import read_predictions
 from tests.support.compare import assert_matches_statement, assert_rows, tuples
-from tests.support.rows import Feed, export, message, payload, reading, saved_model
+from tests.support.rows import Feed, export, message, observation, payload, reading, saved_model
 
 
 @pytest.fixture
@@ -33,11 +50,12 @@ def csv_folder(awkward_dir, tmp_path):
 
 @pytest.fixture
 def small_inputs(tmp_path):
-    readings = (reading(i, minute=i, power_kw=i / 10, load_kw=i / 9) for i in range(60))
+    readings = (reading(i, i % 3 or None, i, power_kw=i / 10, load_kw=i / 9) for i in range(60))
     messages = (message(i, payload(power_kw=50.0)) for i in range(200))
     Feed(tmp_path / "archive", "meter_readings").add(readings)
     Feed(tmp_path / "topic", "meter_messages").add(messages)
     Feed(tmp_path / "models", "load_models").add([saved_model(1)])
+    Feed(tmp_path / "loads", "observed_loads").add([observation(1, 48.0)])
     Feed(tmp_path / "exports", "csv_exports").add([export(1, "Timestamp,load\n,1")])
 
 
@@ -70,9 +88,10 @@ def test_encoded_history_replays_through_the_scoring_job(spark, run, small_input
     assert run("encode --readings @/archive --output @/replay") == 0
     score = "score --source jsonl:@/replay --start earliest --models @/models"
     assert run(f"{score} --output @/scored --checkpoint @/checkpoint --drain") == 0
-    scored = read_predictions(spark, f"{tmp_path}/scored").select("read_at", "predicted_load_kw")
+    scored = read_predictions(spark, f"{tmp_path}/scored")
     archive = spark.read.parquet(f"{tmp_path}/archive")
-    assert_rows(scored, tuples(archive.select("read_at", "power_kw")))
+    expected = tuples(archive.select("meter_id", "read_at", "power_kw"))
+    assert_rows(scored.select("meter_id", "read_at", "predicted_load_kw"), expected)
 
 
 def test_files_in_a_folder_read_like_exports_even_when_split(spark, awkward_dir, csv_folder):
@@ -104,7 +123,7 @@ def test_training_on_a_csv_of_any_schema(spark, run, tmp_path):
     line = "train --layout inferred --raw @/site.csv --cleaned @/cleaned --models @/models"
     assert run(line) == run(line) == 0
     columns = {"features": ["No. of units", "heat"], "label": "consumption"}
-    first, second = read_registry(spark, f"{tmp_path}/models", **columns).usable
+    first, second = read_registry(spark, f"{tmp_path}/models", **columns).usable()
     assert first.coefficients == pytest.approx(second.coefficients)
     assert first.coefficients[0] == pytest.approx(0.91, abs=0.01)
 
@@ -115,7 +134,33 @@ def test_training_without_a_numeric_feature_fails_clearly(run, tmp_path, capsys)
     assert "no numeric feature" in capsys.readouterr().err
 
 
-def test_from_the_topic_to_the_dashboard(spark, run, tmp_path):
+def test_own_csv_files_are_matched_by_name_and_may_spell_times_loosely(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(
+        "Timestamp,Voltage (V),Current (A),serial\n2024-01-01 00:15,230,5.5,3000000000\n,,,\n"
+    )
+    (tmp_path / "b.csv").write_text(
+        '\nCurrent (A),"Site, name",Voltage (V),Timestamp\n'
+        '7,"x, y",229,2024-01-03\n8,z,228,2024-03-10T04:30+02:00\n9,z,227,yesterday\n'
+    )
+    records = read_any_csv(spark, str(tmp_path)).records
+    names, types = zip(*records.dtypes)
+    assert names == ("read_at", "voltage_v", "current_a", "serial", "Site, name")
+    assert types == ("timestamp_ntz", "int", "double", "bigint", "string")
+    expected = [
+        (datetime(2024, 1, 1, 0, 15), 230, 5.5, 3_000_000_000, None),
+        (None,) * 5,
+        (datetime(2024, 1, 3), 229, 7.0, None, "x, y"),
+        (datetime(2024, 3, 10, 2, 30), 228, 8.0, None, "z"),
+        (None, 227, 9.0, None, "z"),
+    ]
+    assert_rows(records, expected)
+    report = explore(records, f"{tmp_path}/_results")
+    maxima = report.where("section = 'max' AND item RLIKE '^[sS]'")
+    assert_rows(maxima.select("value", "text"), [(3e9, None), (None, "z")])
+
+
+@pytest.fixture
+def fleet_topic(tmp_path):
     Feed(tmp_path / "models", "load_models").add([saved_model(1)])
     Feed(tmp_path / "topic", "meter_messages").add(
         [
@@ -123,60 +168,154 @@ def test_from_the_topic_to_the_dashboard(spark, run, tmp_path):
             message(2, payload(2, power_kw=12.0), meter_id=7),
             message(3, payload(1, power_kw=4.0), meter_id=8),
             message(4, "{"),
+            message(5, payload(1, power_kw=99.0), meter_id=None),
         ]
     )
-    score = "score --source @/topic --start earliest --models @/models --folder-per-meter"
-    assert run(f"{score} --output @/files --checkpoint @/1 --drain") == 0
-    assert run("refresh --predictions @/files --output @/dashboard") == 0
-    assert run("compact --predictions @/files --output @/history") == 0
-    assert run("keep-view --predictions @/files --output @/view --checkpoint @/2 --drain") == 0
-    assert run("log-alerts --predictions @/files --output @/log --checkpoint @/3 --drain") == 0
+    return [(7, 3.0), (7, 12.0), (8, 4.0)]
+
+
+@pytest.mark.parametrize(
+    "score", ["score", "score --folder-per-meter", "score-rolling", "score-and-alert"]
+)
+def test_from_the_topic_to_the_dashboard(spark, run, fleet_topic, tmp_path, score):
+    source = "--source @/topic --start earliest --models @/models"
+    assert run(f"{score} {source} --output @/files --checkpoint @/1 --drain") == 0
+    files = "--predictions @/files" + "/predictions" * (score == "score-and-alert")
+    assert run(f"refresh {files} --output @/dashboard --refreshed-at 2024-03-10T03:00:00.5+01") == 0
+    assert run(f"compact {files} --output @/history") == 0
+    assert run(f"keep-view {files} --output @/kept --checkpoint @/2 --drain") == 0
+    assert run("snapshot --of keep-view --folder @/kept --output @/view") == 0
+    assert run(f"log-alerts {files} --output @/log --checkpoint @/3 --drain") == 0
 
     def table(name, *columns):
         return spark.read.parquet(f"{tmp_path}/{name}").select("meter_id", *columns)
 
-    assert_rows(table("dashboard/alerts", "alert_active"), [(7, True), (8, False)])
-    for name in ("view", "history"):
-        assert_rows(table(name, "predicted_load_kw"), [(7, 3.0), (7, 12.0), (8, 4.0)])
+    states = table("dashboard/alerts", "alert_active", "alert_updated_at")
+    assert_rows(states, [(7, True, "2024-03-10T02:00:00"), (8, False, "2024-03-10T02:00:00")])
+    assert_rows(table("view", "predicted_load_kw"), fleet_topic)
+    assert_rows(table("history", "predicted_load_kw"), [*fleet_topic, (None, 99.0)])
     assert_rows(table("log", "load_kw"), [(7, 12.0)])
 
 
+def test_landed_files_replay_as_the_messages_they_were(spark, run, fleet_topic, tmp_path):
+    assert run("land --source @/topic --output @/landed --checkpoint @/1 --drain") == 0
+    for name, source in [("direct", "@/topic"), ("replayed", "jsonl:@/landed")]:
+        score = f"score --source {source} --start earliest --models @/models"
+        assert run(f"{score} --output @/{name} --checkpoint @/{name}-progress --drain") == 0
+    rebuild = "rebuild --landing @/landed --models @/models --output @/rebuilt"
+    assert run(rebuild) == run(rebuild) == 0
+
+    direct = tuples(read_predictions(spark, f"{tmp_path}/direct"))
+    for name in ("replayed", "rebuilt/predictions"):
+        assert_rows(read_predictions(spark, f"{tmp_path}/{name}"), direct)
+    view = spark.read.parquet(f"{tmp_path}/rebuilt/view")
+    assert_rows(view.select("meter_id", "predicted_load_kw"), fleet_topic)
+
+
 @pytest.mark.parametrize(
-    ("line", "written"),
+    ("line", "read", "summary", "expected"),
     [
-        ("land --source @/topic", "outcome=landed"),
-        ("score-rolling --source @/topic --start earliest --models @/models", "batch_id=0"),
-        ("score-and-alert --source @/topic --start earliest --models @/models", "alert_state"),
-        ("keep-readings --source @/topic", "readings"),
-        ("keep-windows --source @/topic", "windows"),
-        ("keep-profiles --readings @/archive", "profile=hour"),
-        ("track-sessions --source @/topic", "open"),
-        ("count-meters --source @/topic", "month=2024-03"),
-        ("watch-outliers --source @/topic --readings @/archive", ""),
-        ("watch-drift --source @/topic --readings @/archive --models @/models --max-psi 99", ""),
-        ("refit-monthly --readings @/archive", "month_start=2024-03-01"),
+        ("land", landing.read_landing, "count(line), max(message_id)", (200, 199)),
+        (
+            "score-rolling --start earliest --models @/models",
+            scoring.read_rolling_predictions,
+            "sum(predicted_load_kw), max(model_id)",
+            (200 * 50.0, 1),
+        ),
+        (
+            "score --as-of 2024-03-09T23:00 --models @/models",
+            read_predictions,
+            "sum(predicted_load_kw), min(shard_offset)",
+            (200 * 50.0, 0),
+        ),
+        (
+            "score-and-alert --start earliest --models @/models",
+            alerts.read_alert_states,
+            "last_value_kw, active, alerts_raised",
+            (50.0, True, 1),
+        ),
+        ("keep-readings", live_tables.read_live_readings, "message_id, power_kw", (199, 50.0)),
+        (
+            "label-readings --loads @/loads",
+            labelling.read_labelled_readings,
+            "status, power_kw, load_kw",
+            ("labelled", 50.0, 48.0),
+        ),
+        ("keep-windows", live_tables.read_window_load, "count(*), avg(peak_load_kw)", (3, 50.0)),
+        ("track-sessions", activity.read_sessions, "meter_id, messages, late", (1, 200, 0)),
+        ("count-meters", activity.read_reporting_counts, "messages, approx_meters", (200, 1)),
+        (
+            "watch-outliers --readings @/archive",
+            outliers.read_outliers,
+            "count(*), max(column_name)",
+            (200, "power_kw"),
+        ),
+        (
+            "watch-drift --readings @/archive --models @/models --max-psi 99",
+            retraining.read_drift_decisions,
+            "live_values, action",
+            (200, "no_drift"),
+        ),
     ],
 )
-def test_stream_jobs_write_their_output(run, small_inputs, tmp_path, line, written):
-    assert run(f"{line} --output @/output --checkpoint @/checkpoint --drain") == 0
-    assert list((tmp_path / "output" / written).glob("**/part-*"))
+def test_jobs_on_the_topic(spark, run, small_inputs, tmp_path, line, read, summary, expected):
+    assert run(f"{line} --source @/topic --output @/output --checkpoint @/checkpoint --drain") == 0
+    assert_rows(read(spark, f"{tmp_path}/output").selectExpr(summary.split(", ")), [expected])
 
 
 @pytest.mark.parametrize(
-    "line",
+    ("line", "table", "summary", "expected"),
     [
-        "clean-and-explore --readings @/archive --cleaned @/cleaned --output @/output",
-        "train-on-archive --readings @/archive --models @/output",
-        "backfill --readings @/archive --models @/models --kind plain --output @/output",
-        "import-csv --exports @/exports --output @/output",
-        "merge --readings @/archive --output @/output",
-        "decode --messages @/topic --output @/output",
-        "encode --readings @/archive --output @/output",
+        (
+            "keep-profiles --readings @/archive --checkpoint @/1 --drain --output @/output",
+            "profile=hour",
+            "bucket, row_count, avg_load_kw",
+            (23, 60, 2.95),
+        ),
+        (
+            "refit-monthly --readings @/archive --penalty 0 --checkpoint @/1 --drain "
+            "--output @/output",
+            "",
+            "max(coefficient), max(train_rows)",
+            (10 / 9, 60),
+        ),
+        (
+            "clean-and-explore --readings @/archive --cleaned @/output --output @/results",
+            "",
+            "avg(power_kw), stddev(power_kw)",
+            (0.0, 1.0),
+        ),
+        (
+            "train-on-archive --readings @/archive --penalty 0 --models @/output",
+            "",
+            "model_id, coefficients[2]",
+            (1, 1.0),
+        ),
+        (
+            "backfill --readings @/archive --models @/models --kind plain --output @/output",
+            "",
+            "count(*), avg(predicted_load_kw)",
+            (60, 2.95),
+        ),
+        ("import-csv --exports @/exports --output @/output", "records", "load_kw", (1.0,)),
+        ("merge --readings @/archive --output @/output", "readings", "sum(power_kw)", (120.0,)),
+        ("decode --messages @/topic --output @/output", "", "sum(power_kw)", (200 * 50.0,)),
     ],
 )
-def test_batch_jobs_write_their_output(run, small_inputs, tmp_path, line):
+def test_jobs_on_tables(spark, run, small_inputs, tmp_path, line, table, summary, expected):
     assert run(line) == 0
-    assert list((tmp_path / "output").glob("**/part-*"))
+    written = spark.read.parquet(f"{tmp_path}/output/{table}")
+    assert_rows(written.selectExpr(summary.split(", ")), [expected])
+
+
+def test_describing_covers_every_numeric_type_and_text(spark, run, tmp_path, capsys):
+    columns = "float(id / 4) f", "cast(id / 8 AS decimal(9, 3)) d", "tinyint(id) t", "'abc' s"
+    spark.range(3).selectExpr(*columns, "true AS skipped").write.parquet(f"{tmp_path}/table")
+    assert run("describe --table @/table") == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    for row in ("f|3|0.25|0.25|0.0|0.5|", "d|3|0.125|0.125|0.0|0.25|", "t|3|1.0|1.0|", "|abc|abc|"):
+        assert row in shown
+    assert "skipped" not in shown
 
 
 def test_a_query_runs_by_name(spark, run, awkward_dir, tmp_path, capsys):

@@ -120,7 +120,7 @@ def test_encoded_readings_parse_back_exactly(spark, data_dir, tmp_path):
         expected |= {WIRE_NAMES[name]: source[name] for name in MEASURES if name in source}
         assert list(json.loads(row.payload).items()) == list(expected.items())
         assert (row.timestamp_text, row.key_count) == (expected.get("Timestamp"), len(expected))
-    written = "".join(Path(part).read_text("utf-8") for part in output.glob("part-*"))
+    written = "".join(Path(part).read_text("utf-8") for part in output.glob("meter_id=*/part-*"))
     assert sorted(written.splitlines()) == sorted(row.payload for row in rows)
 
 
@@ -157,14 +157,22 @@ def test_meters_are_grouped_by_the_shape_of_their_day(spark, learnable_dir):
     assert (result.distance**2).sum() <= 1.01 * best_of_many_groupings(shapes.to_numpy(), 4)
 
 
-def test_clustering_settles_on_all_rows_when_the_sample_is_small(spark):
+def test_clustering_finds_a_lone_outlier_among_many_rows(spark):
     point = "array(id % 3 * 4 + sin(id), IF(id = 77, 500D, cos(id))) AS point"
     points = spark.range(3000).selectExpr("id", point)
-    result = kmeans.cluster(points, "id", "point", 2, 4, sample_rows=60).toPandas()
+    result = kmeans.cluster(points, "id", "point", 2, 4).toPandas()
     assert_is_settled_clustering(result, "id", "point")
     assert sorted(result.cluster_no.value_counts()) == [1, 999, 1000, 1000]
 
 
+def test_many_rows_get_the_best_grouping_however_they_are_split(spark):
+    point = "array(pow(id % 7, 2) + sin(id), id % 7 % 2 * 9 + cos(id * 3)) AS point"
+    tables = (spark.range(0, 6000, 1, parts).selectExpr("id", point) for parts in (1, 5))
+    whole, split = (kmeans.cluster(t, "id", "point", 2, 4).orderBy("id").toPandas() for t in tables)
+    assert list(whole.cluster_no) == list(split.cluster_no)
+    assert (whole.distance**2).sum() <= 1.01 * best_of_many_groupings(np.stack(whole.point), 4)
+
+
 def test_there_are_no_more_clusters_than_distinct_points(spark):
     points = spark.range(9).select("id", F.array(F.col("id") % 2 * 0.1).alias("point"))
     found = kmeans.cluster(points, "id", "point", 1, 4).select("id", "cluster_no", "distance")

@@ -3,22 +3,44 @@
 import json
 import os
 import signal
+from collections import Counter
 from datetime import timedelta
+from functools import partial
+from random import Random
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from kilowatch.errors import ModelError, SettingsError
 from kilowatch.fields import FEATURES, PREDICTION_FIELD, TIME_FIELD, WIRE_NAMES
 from kilowatch.models.linear import LinearModel
 from kilowatch.models.registry import read_registry
+from kilowatch.plans.drift import significant_index
 from kilowatch.plans.message_log import encode_readings
 from kilowatch.queries import folder
+from kilowatch.sources.folders import stream_folders
 from kilowatch.sources.topics import Topic, from_kafka_records
 from kilowatch.streaming import activity, alerts, landing, live_tables, retraining, scoring
 from kilowatch.streaming.json_log import read_quarantine
-from kilowatch.streaming.runner import finish, run_until_stopped, start_each_batch, stop_gracefully
+from kilowatch.streaming.runner import (
+    finish,
+    run_until_stopped,
+    start_each_batch,
+    stop_gracefully,
+    write_batch_once,
+)
 from tests.support.compare import assert_rows
-from tests.support.rows import Feed, at, message, payload, prediction, prediction_file, saved_model
+from tests.support.rows import (
+    Feed,
+    at,
+    message,
+    payload,
+    prediction,
+    prediction_file,
+    reading,
+    saved_model,
+)
 
 AT_ONCE = timedelta(0)
 POWER = LinearModel(tuple(float(name == "power_kw") for name in FEATURES), 0.0)
@@ -125,7 +147,7 @@ def test_landing_fills_files_of_the_given_size_and_keeps_bad_bytes(spark, topic,
     # The bytes are corrupted on purpose.
     topic.add([*map(sent, range(45)), message(90, b"\xff\x00{"), message(91, None)])
     finish(landing.start_landing(topic.stream(spark), *sink, lines_per_file=20))
-    files = (tmp_path / "output/outcome=landed").glob("*.json")
+    files = (tmp_path / "output/outcome=landed").glob("part-*")
     assert sorted(len(file.read_text().splitlines()) for file in files) == [5, 20, 20]
     refused = read_quarantine(spark, sink[0]).select("message_id", "reason", "payload")
     assert_rows(refused, [(90, "not_utf8", b"\xff\x00{"), (91, "empty_payload", None)])
@@ -187,17 +209,91 @@ def test_a_batch_without_records_leaves_the_view_untouched(spark, sink, tmp_path
     def view_files_after(file):
         files.add([file])
         finish(live_tables.start_dashboard_view(files.stream(spark), *sink, None))
-        return set((tmp_path / "output").glob("**/*.parquet"))
+        stored = (tmp_path / "output").glob("**/*.parquet")
+        return {path for path in stored if pq.read_metadata(path).num_rows}
 
     before = view_files_after(prediction_file(1, prediction(0, 1.0)))
     assert before and view_files_after(prediction_file(2, "not a record")) == before
 
 
-def test_messages_behind_the_allowed_lag_are_reported(spark, topic, sink, caplog):
-    for minute in (5000, 5001, 1):
+def test_a_view_is_read_under_the_limit_it_was_kept_with(spark, sink, tmp_path):
+    files = Feed(tmp_path / "files", "prediction_files")
+    for minute in (3, 1, 2):
+        files.add([prediction_file(minute, prediction(minute, 1.0))])
+    finish(live_tables.start_dashboard_view(files.stream(spark), *sink, None, row_limit=2))
+    view = live_tables.read_dashboard_view(spark, sink[0])
+    assert_rows(view.select("read_at", "newest_rank"), [(at(3), 1), (at(2), 2)])
+
+
+def test_a_message_that_is_days_behind_still_joins_two_sessions(spark, topic, sink):
+    for minute in (1, 11, 9000, 9001, 6):
         topic.add([sent(minute)])
     finish(activity.start_sessions(topic.stream(spark), *sink))
-    assert "later than the allowed lag" in caplog.text
+    sessions = activity.read_sessions(spark, sink[0]).select("first_at", "last_at", "messages")
+    assert_rows(sessions, [(at(1), at(11), 3), (at(9000), at(9001), 2)])
+
+
+@pytest.mark.parametrize(("start", "expected"), [("earliest", [1, 2, 3]), ("latest", [2, 3])])
+def test_a_month_old_file_added_after_a_restart_is_landed(spark, topic, sink, start, expected):
+    for message_id, days_old in [(1, 0), (2, 0), (3, 31)]:
+        topic.add([sent(message_id)], days_old)
+        finish(landing.start_landing(Topic(topic.path, start).open(spark, sink[1]), *sink))
+    assert_rows(landing.read_landing(spark, sink[0]).select("message_id"), zip(expected))
+
+
+def test_a_landed_line_is_the_reading_itself(spark, topic, sink, tmp_path):
+    topic.add([message(5, payload(1, power_kw=3.5), meter_id=7)])
+    finish(landing.start_landing(topic.stream(spark), *sink))
+    (file,) = (tmp_path / "output/outcome=landed").glob("part-*")
+    line = json.loads(file.read_text("utf-8"))
+    assert line.pop("_message").items() >= {"message_id": 5, "meter_id": 7}.items()
+    assert line == json.loads(payload(1, power_kw=3.5))
+
+
+def rows_by_file(folder):
+    return {path: pq.ParquetFile(path).read().to_pylist() for path in folder.glob("**/*.parquet")}
+
+
+@pytest.mark.parametrize(
+    ("table", "start"),
+    [
+        ("meter_messages", live_tables.start_live_readings),
+        ("meter_messages", live_tables.start_window_load),
+        ("meter_messages", activity.start_sessions),
+        ("meter_messages", lambda rows, *to: alerts.start_alert_chain(rows, POWER, *to)[-1]),
+        ("prediction_files", partial(live_tables.start_dashboard_view, interval=None)),
+        ("prediction_files", alerts.start_alert_log),
+    ],
+)
+def test_a_batch_of_one_meter_writes_no_other_meters_rows(spark, tmp_path, table, start):
+    feed, job = Feed(tmp_path / "feed", table), tmp_path / "job"
+
+    def stored_after(meters, minute):
+        if table == "meter_messages":
+            body = payload(minute, power_kw=12.0)
+            feed.add(message(100 * minute + meter, body, meter, minute) for meter in meters)
+        else:
+            line = prediction(minute, 12.0)
+            feed.add(prediction_file(100 * minute + m, line, meter_id=m) for m in meters)
+        finish(start(feed.stream(spark), f"{job}/output", f"{job}/checkpoint"))
+        return rows_by_file(job)
+
+    before, after = stored_after(range(20), 1), stored_after([7], 2)
+    assert before.items() <= after.items()
+    assert {row["meter_id"] for path in after.keys() - before for row in after[path]} == {7}
+
+
+@pytest.mark.parametrize("batch_size", [1, 10, None])
+def test_tied_files_raise_the_same_alerts_in_any_batches(spark, sink, tmp_path, batch_size):
+    meter = tmp_path / "files/7"
+    meter.mkdir(parents=True)
+    for minute in Random(1).sample(range(14), 14):
+        file = meter / f"part-{minute:02d}.json"
+        file.write_text(prediction(minute, 12.0 if minute % 2 else 3.0))
+        os.utime(file, (1e9, 1e9 + minute // 12))
+    finish(alerts.start_alert_log(stream_folders(spark, str(meter.parent), batch_size), *sink))
+    raised = alerts.read_alert_log(spark, sink[0]).select("alert_no", "read_at")
+    assert_rows(raised, enumerate(map(at, range(1, 14, 2)), start=1))
 
 
 def test_drift_retrains_once_for_a_better_model(spark, awkward_dir, topic, sink, tmp_path):
@@ -221,5 +317,44 @@ def test_drift_retrains_once_for_a_better_model(spark, awkward_dir, topic, sink,
     assert unchanged.action == "awaiting_readings"
 
     topic.add(sent(number, power=25.0) for number in range(300))
-    assert watch()[-1].action == "kept"
+    assert watch()[-1].action == "awaiting_readings"
     assert read_registry(spark, models.path).current().model_id == drifted.promoted_model_id == 2
+
+
+def test_a_promotion_is_logged_once_when_its_batch_is_replayed(
+    spark, topic, sink, tmp_path, monkeypatch
+):
+    archive, models = Feed(tmp_path / "archive", "meter_readings"), f"{tmp_path}/models"
+
+    def watch_after_loading(ids):
+        archive.add(reading(i, power_kw=i % 7, load_kw=i % 7 + i % 2) for i in ids)
+        topic.add(sent(number, power=25.0) for number in range(300))
+        finish(retraining.start_drift_watch(topic.stream(spark), archive.path, models, *sink))
+
+    def crash_before_logging(rows, output, *rest):
+        if output == sink[0]:
+            raise OSError("the machine was lost")
+        write_batch_once(rows, output, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="machine was lost"):
+        patch.setattr(retraining, "write_batch_once", crash_before_logging)
+        watch_after_loading(range(500))
+    watch_after_loading([500])
+    watch_after_loading(range(501, 700))
+    decisions = retraining.read_drift_decisions(spark, sink[0])
+    expected = [(0, "promoted", 1), (1, "awaiting_readings", None), (2, "kept", None)]
+    assert_rows(decisions.select("batch_no", "action", "promoted_model_id"), expected)
+    assert read_registry(spark, models).next_id() == 2
+
+
+@pytest.mark.parametrize("archive_values", [2_000, 10**7, 10**12])
+@pytest.mark.parametrize("shares", [[0, 0, 21, 29, 29, 21, 0, 0], [0.1, 2, 14, 34, 34, 14, 2, 0.1]])
+def test_short_windows_drift_only_if_they_have_moved(archive_values, shares):
+    rng, shares = np.random.default_rng(1), np.array(shares) / sum(shares)
+
+    def draw(values, shares):
+        return Counter(dict(enumerate(rng.multinomial(values, shares).tolist())))
+
+    archive = draw(archive_values, shares)
+    assert not any(significant_index(archive, draw(200, shares)) for _ in range(2000))
+    assert all(significant_index(archive, draw(200, np.roll(shares, 1))) > 0.1 for _ in range(50))

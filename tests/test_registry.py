@@ -4,17 +4,18 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from kilowatch.errors import ModelError, NoModelError
-from kilowatch.fields import FEATURES, LABEL
-from kilowatch.models import registry
+from kilowatch.errors import NoModelError
+from kilowatch.fields import FEATURES, LABEL, PREDICTION_FIELD
+from kilowatch.models.linear import LinearModel
 from kilowatch.models.registry import from_spark_ml, read_registry, save_model
 from kilowatch.plans.training import fit_archive
 from kilowatch.queries import folder
 from kilowatch.queries.catalog import all_queries
 from kilowatch.sources.archive import complete_rows
+from kilowatch.streaming.scoring import score_as_of_receipt, score_messages
 from tests.support.awkward import write_empty_folder
 from tests.support.compare import assert_rows, tuples
-from tests.support.rows import Feed, cleaning_entries, saved_model
+from tests.support.rows import Feed, at, cleaning_entries, frame, message, saved_model
 
 DEFECTS = [
     {"feature_names": None},
@@ -43,7 +44,7 @@ def test_the_current_model_is_the_newest_usable_one_of_its_kind(spark, models):
     usable = [saved_model(9, 1), saved_model(3, 2), saved_model(2, 2)]
     models.add([*broken, *usable, saved_model(1, 3, cleaning=cleaning_entries())])
     found = read_registry(spark, models.path)
-    assert found.rejected.keys() == {model["model_id"] for model in broken}
+    assert found.rejected().keys() == {model["model_id"] for model in broken}
     assert [found.current(kind).model_id for kind in ("plain", "bundle", "any")] == [3, 1, 1]
 
 
@@ -53,11 +54,21 @@ def test_a_missing_kind_of_model_is_an_error(spark, models):
         read_registry(spark, models.path).current("bundle")
 
 
-def test_an_overgrown_model_table_is_refused(spark, models, monkeypatch):
-    monkeypatch.setattr(registry, "MAX_VERSIONS", 2)
-    models.add(map(saved_model, range(3)))
-    with pytest.raises(ModelError, match="more than 2"):
-        read_registry(spark, models.path)
+def test_newer_unusable_versions_are_reported_when_they_are_passed_over(spark, models, caplog):
+    models.add([saved_model(1, intercept=None), saved_model(2), saved_model(3, cleaning=[])])
+    assert read_registry(spark, models.path).current().model_id == 2
+    assert "model 3 is rejected: its cleaning" in caplog.text and "model 1" not in caplog.text
+
+
+def test_scoring_and_saving_work_with_very_many_versions(spark, models):
+    models.add(saved_model(number, number, intercept=float(number)) for number in range(10_001))
+    messages = frame(spark, "meter_messages", [message(1, "{}", received=9000.5)])
+    found = read_registry(spark, models.path)
+    assert score_messages(messages, found.current()).first()[PREDICTION_FIELD] == 10_000
+    serving = found.in_service(at(8999.5), at(9001))
+    assert [model.model_id for model in serving] == [8999, 9000, 9001]
+    assert score_as_of_receipt(messages, serving).first()[PREDICTION_FIELD] == 9000
+    assert save_model(spark, LinearModel((1.0,) * 14, 0.0), models.path).model_id == 10_001
 
 
 def test_a_reloaded_bundle_predicts_the_same(spark, awkward_dir, models):
@@ -86,7 +97,9 @@ def test_an_imported_spark_ml_model_predicts_the_same(spark, awkward_dir, tmp_pa
         "apply_saved_cleaning",
         "messages_to_alerts",
         "model_error_slices",
+        "replay_landed_to_dashboard",
         "score_archive",
+        "score_live_topic",
         "score_message_stream",
         "stream_score_with_cleaning",
         "train_serve_skew",

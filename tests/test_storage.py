@@ -6,7 +6,8 @@ import pytest
 from kilowatch.errors import SettingsError
 from kilowatch.operators.latest import keep_last
 from kilowatch.session import session_settings, small_table
-from kilowatch.storage import scratch, tables, upsert
+from kilowatch.storage import layers, scratch, tables, upsert
+from kilowatch.storage.filesystem import exists
 from tests.support.compare import assert_rows
 
 SCHEMA = "key int, version int, part string"
@@ -45,6 +46,47 @@ def test_an_upsert_that_died_midway_loses_nothing(spark, tmp_path, monkeypatch):
     assert_rows(spark.read.parquet(str(path)), [(1, 3, "a"), (2, 2, "a"), (5, 1, "b")])
 
 
+def layer_names(path):
+    return {folder.name.removeprefix("batches=") for folder in path.iterdir()}
+
+
+def test_layers_are_merged_and_a_run_removes_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "_FAN_IN", 2)
+
+    def run(batch_ids):
+        table = layers.KeyedTable(str(tmp_path), SCHEMA, ["key"])
+        for batch_id in batch_ids:
+            table.add(small_table(spark, [(batch_id % 4, batch_id, "a")], SCHEMA), batch_id)
+        return table
+
+    run(range(2))
+    table = run(range(1, 7))
+    assert layer_names(tmp_path) == {"0-0", "1-1", "0-3", "4-4", "5-5", "4-5", "6-6"}
+    assert_rows(table.read(spark).select("key", "version"), [(0, 4), (1, 5), (2, 6), (3, 3)])
+    before_last = table.matching(small_table(spark, [(2,), (2,), (9,)], "key int"), before=6)
+    assert_rows(before_last.select("key", "version"), [(2, 2)])
+
+
+def test_a_half_written_layer_is_invisible_and_a_whole_one_final(spark, tmp_path):
+    table = layers.KeyedTable(str(tmp_path), SCHEMA, ["key"])
+
+    def version_after(version, batch_id):
+        table.add(small_table(spark, [(1, version, "a")], SCHEMA), batch_id)
+        return table.read(spark).first().version
+
+    assert [version_after(10, 0), version_after(11, 1), version_after(12, 1)] == [10, 11, 11]
+    (tmp_path / "batches=1-1/_SUCCESS").unlink()
+    assert table.read(spark).first().version == 10
+    assert version_after(13, 1) == 13
+
+
+def test_a_scratch_table_is_gone_after_its_block(spark):
+    with scratch.scratch_table(spark.range(3), "numbers") as table:
+        files, total = table.inputFiles(), scratch.settled(table.groupBy().sum())
+    assert files and not any(exists(spark, file) for file in files)
+    assert_rows(total, [(3,)])
+
+
 def test_a_table_that_was_never_written_has_no_rows(spark, tmp_path):
     assert tables.read_table(spark, f"{tmp_path}/absent", SCHEMA).count() == 0
 

@@ -1,6 +1,6 @@
 """Stream jobs give their one-batch result when fed in pieces, stopped, replayed and rerun."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from pathlib import Path
 from random import Random
 
@@ -11,6 +11,7 @@ from kilowatch.queries import folder
 from kilowatch.streaming import (
     activity,
     alerts,
+    labelling,
     landing,
     live_tables,
     outliers,
@@ -23,10 +24,6 @@ from tests.support.regression import monthly_versions
 from tests.support.rows import Feed
 
 
-def in_arrival_order(row):
-    return row["received_at"], row["message_id"]
-
-
 def in_write_order(row):
     return row["modified_at"] or datetime.min, row["file_id"]
 
@@ -109,10 +106,7 @@ def test_live_readings(spark, awkward_dir, bumpy_run):
 
 
 def test_window_load(spark, awkward_dir, bumpy_run):
-    def start(*arguments):
-        return live_tables.start_window_load(*arguments, period="hour")
-
-    output = bumpy_run("meter_messages", start)
+    output = bumpy_run("meter_messages", live_tables.start_window_load)
     windows = live_tables.read_window_load(spark, output)
     assert_matches_statement(windows, "stream_window_load", awkward_dir)
     reasons = {row.reason for row in spark.read.parquet(f"{output}/set_aside").collect()}
@@ -160,15 +154,28 @@ def test_load_profiles(spark, awkward_dir, bumpy_run):
     assert_matches_statement(profiles, "stream_load_profiles", awkward_dir)
 
 
-def test_sessions(spark, awkward_dir, bumpy_run, tmp_path):
-    def start(*arguments):
-        return activity.start_sessions(*arguments, max_lag=timedelta(seconds=1))
-
-    output = bumpy_run("meter_messages", start, in_arrival_order)
-    activity.publish_open_sessions(spark, output, f"{tmp_path}/checkpoint")
+@pytest.mark.parametrize("order", [None, lambda row: (-row["shard_id"], row["shard_offset"])])
+def test_sessions_from_shuffled_batches_and_lagging_shards(spark, awkward_dir, bumpy_run, order):
+    output = bumpy_run("meter_messages", activity.start_sessions, order)
     sessions = activity.read_sessions(spark, output)
     assert_matches_statement(sessions, "stream_meter_sessions", awkward_dir)
-    assert 0 < spark.read.parquet(f"{output}/open").count() <= 4
+
+
+def test_labelling(spark, awkward_dir, bumpy_run, tmp_path):
+    reports = pq.read_table(folder.path(awkward_dir, "observed_loads")).to_pylist()
+    pieces = iter([reports[:250], [], reports[250:]])
+    loads = Feed(tmp_path / "loads", "observed_loads")
+
+    def start(messages, *to):
+        loads.add(next(pieces))
+        return labelling.start_labelling(messages, loads.stream(spark), *to)
+
+    output = bumpy_run("meter_messages", start)
+    labelled = labelling.read_labelled_readings(spark, output)
+    assert_matches_statement(labelled, "stream_label_readings", awkward_dir)
+    refused = spark.read.parquet(f"{output}/quarantine").select("report.observation_id").dropna()
+    unplaced = [row for row in reports if None in (row["meter_id"], row["read_at"])]
+    assert_rows(refused, [(row["observation_id"],) for row in unplaced])
 
 
 def test_reporting_counts(spark, awkward_dir, bumpy_run):
