@@ -42,16 +42,16 @@ class Exploration:
     report: DataFrame
 
 
-def _sections(readings: DataFrame) -> list[DataFrame]:
+def _sections(readings: DataFrame, with_statistics: bool) -> list[DataFrame]:
     """The parts of the report that the input's columns allow."""
     # Counting first also fills a cache, which the other parts would otherwise wait on together.
     count = readings.count()
     total = "records", "all", count, float(count), None
-    rows = (f"'{name}', column_name, present_values, {v}" for name, v in _STATISTICS.items())
-    sections = [
-        small_table(readings.sparkSession, [total], _REPORT_SCHEMA),
-        describe_table(readings).selectExpr(f"stack({len(_STATISTICS)}, {', '.join(rows)})"),
-    ]
+    sections = [small_table(readings.sparkSession, [total], _REPORT_SCHEMA)]
+    if with_statistics:
+        rows = (f"'{name}', column_name, present_values, {v}" for name, v in _STATISTICS.items())
+        stacked = f"stack({len(_STATISTICS)}, {', '.join(rows)})"
+        sections.append(describe_table(readings).selectExpr(stacked))
     numeric = columns_of_type(readings, NumericType)
     if "power_kw" not in numeric:
         log.warning("no numeric power_kw column: skipping the load profiles and correlations")
@@ -70,7 +70,7 @@ def _sections(readings: DataFrame) -> list[DataFrame]:
     return sections
 
 
-def explore(readings: DataFrame, results: str) -> DataFrame:
+def explore(readings: DataFrame, results: str, with_statistics: bool = True) -> DataFrame:
     """Report on readings, and write the three load profiles as ordered CSV sets under `results`.
 
     The report has a `value` and the `row_count` behind it for each `section` and `item`: the
@@ -80,7 +80,7 @@ def explore(readings: DataFrame, results: str) -> DataFrame:
     """
     if "read_at" not in readings.columns:
         raise InputError(f"the input has no time column ({TIME_FIELD}); it has {readings.columns}")
-    report = checkpointed(reduce(DataFrame.union, _sections(readings)))
+    report = checkpointed(reduce(DataFrame.union, _sections(readings, with_statistics)))
     for section, folder in PROFILE_FOLDERS.items():
         profile = report.where(report.section == section)
         rows = profile.selectExpr("try_cast(item AS int) AS bucket", "value")
@@ -89,7 +89,11 @@ def explore(readings: DataFrame, results: str) -> DataFrame:
 
 
 def explore_best_source(
-    spark: SparkSession, cleaned: str, read_raw: Callable[[], DataFrame], results: str
+    spark: SparkSession,
+    cleaned: str,
+    read_raw: Callable[[], DataFrame],
+    results: str,
+    with_statistics: bool = True,
 ) -> Exploration:
     """Explore the cleaned table, or the raw input if that table is absent. A broken one raises."""
     try:
@@ -99,12 +103,15 @@ def explore_best_source(
             raise
         log.warning("no cleaned table at %s: exploring the raw input", cleaned)
         with cached(read_raw()) as records:
-            return Exploration("raw", explore(records, results))
+            return Exploration("raw", explore(records, results, with_statistics))
     log.info("exploring the cleaned table at %s", cleaned)
-    return Exploration("cleaned", explore(readings, results))
+    return Exploration("cleaned", explore(readings, results, with_statistics))
 
 
-def clean_and_explore(readings: DataFrame, cleaned: str, results: str) -> Exploration:
+def clean_and_explore(
+    readings: DataFrame, cleaned: str, results: str, with_statistics: bool = True
+) -> Exploration:
     """Clean the archive into the table at `cleaned`, then explore that table."""
     replace_table(clean_readings(readings)[0], cleaned)
-    return explore_best_source(readings.sparkSession, cleaned, lambda: readings, results)
+    spark = readings.sparkSession
+    return explore_best_source(spark, cleaned, lambda: readings, results, with_statistics)

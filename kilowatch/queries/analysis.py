@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.fields import NUMERIC_COLUMNS
-from kilowatch.operators.profiles import PROFILES, load_profile
+from kilowatch.operators.profiles import load_profile
 from kilowatch.operators.summaries import describe, describe_table
 from kilowatch.plans import archive_upkeep, demand, exploration, statistics
 from kilowatch.queries import folder
@@ -33,8 +33,9 @@ def clean_then_explore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load profiles and correlations of the archive after cleaning, in z-units."""
     root = new_folder(spark, "exploration")
     readings = folder.readings(spark, data_dir)
-    report = exploration.clean_and_explore(readings, f"{root}/cleaned", f"{root}/results").report
-    return report.where(report.section.isin(*PROFILES, "correlation")).drop("text")
+    folders = f"{root}/cleaned", f"{root}/results"
+    report = exploration.clean_and_explore(readings, *folders, with_statistics=False).report
+    return report.where("section != 'records'").drop("text")
 
 
 def load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
