@@ -4,6 +4,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kilowatch.llm import queries
+from kilowatch.llm.__main__ import main
 from kilowatch.llm.tokens.vocabularies import WORD_TOKENIZER, vocabulary_file
 from kilowatch.session import small_table
 from tests.llm.support import prose
@@ -48,6 +49,12 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(spark, tmp_path, [])).collect() == []
 
 
+def test_a_report_runs_from_the_command_line(spark, tmp_path):
+    folder = write_documents(spark, tmp_path, [(1, "Released under the MIT License.")])
+    main(["licence_report", folder, f"{folder}/report"], lambda _: spark)
+    assert spark.read.parquet(f"{folder}/report").collect() == [(1, "MIT", 1.0, ["MIT"])]
+
+
 @pytest.mark.parametrize("query", [queries.licence_report, queries.secret_report])
 def test_scans_read_two_columns_and_run_no_python(spark, given_dir, query):
     plan = query(spark, given_dir)._jdf.queryExecution().executedPlan().toString()
