@@ -3,12 +3,13 @@
 from collections import Counter, defaultdict
 from itertools import accumulate
 
-from kilowatch.llm.web.page import HEADINGS, Token
+from kilowatch.llm.web.page import CONTAINERS, HEADINGS, Token
 from kilowatch.llm.web.template import Layout, Template
 
 # A slot counts so many times more inside an `article`, and again if it follows the headline.
 _LANDMARK_WEIGHT = 4
 _FIXED_TEXT_WEIGHT = 0.05
+_NO_PARAGRAPHS = (CONTAINERS | HEADINGS) - {"td"}
 
 Slots = dict[Token, list[Token]]
 
@@ -22,15 +23,18 @@ def _within(page: list[Token], elements: set[Token]) -> set[Token]:
     return found
 
 
-def _heads_story(text: Token) -> bool:
+def _heads_story(text: Token, layout: Layout) -> bool:
     """Whether a text is a heading in the header of an article rather than of the site."""
     heading, header = text.parent, text.parent.parent
-    if heading.tag not in HEADINGS or not (heading.tag == "h1" or header.tag == "header"):
+    if heading.tag not in HEADINGS or header.parent is None:
         return False
-    return header.parent is not None and header.parent.tag in ("article", "main", "section")
+    in_story = header.parent.tag in ("article", "main", "section")
+    if heading.tag == "h1":
+        return in_story or (layout.knows_texts and text not in layout.fixed)
+    return in_story and header.tag == "header"
 
 
-def _outside_furniture(page: list[Token]) -> list[Token]:
+def _outside_furniture(page: list[Token], layout: Layout) -> list[Token]:
     """The texts that no marked element holds. A wrapper of the story is none, whatever its name."""
     prose_before = [0, *accumulate(token.prose for token in page)]
     landmark = next((token for token in page if token.tag in ("main", "article", "h1")), page[0])
@@ -45,10 +49,18 @@ def _outside_furniture(page: list[Token]) -> list[Token]:
         token
         for token in page
         if token.text
-        and (token.parent.parent.parent if _heads_story(token) else token) not in furniture
+        and (token.parent.parent.parent if _heads_story(token, layout) else token) not in furniture
     ]
 
 
+def _headline(texts: list[Token], layout: Layout) -> Token | None:
+    """The first `h1` text that is the page's own or stands in an `article`."""
+    for text in (text for text in texts if text.parent.tag == "h1"):
+        if text not in layout.fixed or any(e.tag == "article" for e in text.ancestry()):
+            return text
+    return None
+
+
 def _usual_prose(texts: list[Token], layout: Layout, template: Template) -> Counter:
     """For each slot, the prose that it holds on an average page of the site."""
     on_page, usual = Counter(), Counter()
@@ -62,29 +74,66 @@ def _usual_prose(texts: list[Token], layout: Layout, template: Template) -> Coun
     return usual
 
 
+def _series(slot: Token, layout: Layout) -> Token | int:
+    """The same for all slots that may be the parts of one body."""
+    return slot.key if slot.is_named or slot.tag == "section" or slot in layout.records else slot
+
+
 def _main_slot(page: list[Token], layout: Layout, prose: Counter, headline: Token | None) -> Token:
-    scores = prose.copy()
-    if headline:
-        least = max(prose.values()) / _LANDMARK_WEIGHT
-        after = (layout.slot_of[token] for token in page[headline.position + 1 :] if token.text)
-        if first := next((slot for slot in after if prose[slot] > least), None):
-            scores[first] *= _LANDMARK_WEIGHT
+    """The slot with most prose. Only right after the headline do the parts of a series add up."""
+    scores, in_series = prose.copy(), Counter()
+    for slot, amount in prose.items():
+        in_series[_series(slot, layout)] += amount
+    least = max(prose.values()) / _LANDMARK_WEIGHT
+    for token in page[headline.position + 1 :] if headline else ():
+        slot = layout.slot_of[token]
+        if token.text and slot in prose and (amount := in_series[_series(slot, layout)]) > least:
+            scores[slot] = amount * _LANDMARK_WEIGHT
+            break
     stories = {token for token in page if token.tag == "article"} - layout.records
     for slot in _within(page, stories) & scores.keys():
         scores[slot] *= _LANDMARK_WEIGHT
     return max(scores, key=scores.get)
 
 
-def _appendages(page: list[Token], layout: Layout, slots: Slots, last: int) -> set[Token]:
-    """What trails the body and is no part of it: lists of records, and headings over nothing."""
-    records = {token for token in layout.records if layout.slot_of[token] is token}
-    lists = {layout.slot_of[record.parent] for record in records}
-    bare = {s for s, texts in slots.items() if all(text.parent.tag in HEADINGS for text in texts)}
-    return _within(page, {slot for slot in records | lists | bare if slot.position > last})
+def _extent(main: Token, body: set[Token], slots: Slots, headline: Token | None) -> range:
+    """The `article` element around the body, else the body and what leads up to it."""
+    if story := next((element for element in main.ancestry() if element.tag == "article"), None):
+        return range(story.position, story.end)
+    if main.parent is None:
+        return range(slots[main][0].position, slots[main][-1].position + 1)
+    start, end = min(slot.position for slot in body), max(slot.end for slot in body)
+    if headline and 0 < main.parent.position < headline.position:
+        start = min(start, headline.position)
+    return range(start, end)
+
+
+def _link_share(texts: list[Token]) -> float:
+    return 1 - sum(text.prose for text in texts) / sum(len(text.text) for text in texts)
+
 
+def _inserts(page: list[Token], layout: Layout, others: Slots, body_end: int) -> set[Token]:
+    """What stands in or beside the body without being part of it.
 
-def _is_mostly_links(texts: list[Token]) -> bool:
-    return 2 * sum(text.prose for text in texts) < sum(len(text.text) for text in texts)
+    These are menus, boxes that the template labels or that hold no paragraphs, and lists of
+    records after the body, such as comments.
+    """
+
+    def is_box(slot: Token, texts: list[Token]) -> bool:
+        is_bare = all(text.parent.tag in _NO_PARAGRAPHS for text in texts)
+        is_labelled = any(text in layout.fixed for text in texts)
+        return is_labelled or (is_bare and slot.is_named) or _link_share(texts) > 0.5
+
+    found = {slot for slot, texts in others.items() if is_box(slot, texts)}
+    for record in layout.records & others.keys():
+        found |= {e for e in (record, layout.slot_of[record.parent]) if e.position > body_end}
+
+    items = defaultdict(list)
+    for token in page:
+        if token.text and token.parent.tag == "li":
+            items[token.parent.parent].append(token)
+    menus = {menu for menu, texts in items.items() if len(texts) > 2 and _link_share(texts) > 0.9}
+    return _within(page, found | {menu for menu in menus if menu.tag in ("ol", "ul")})
 
 
 def _without_template_text(texts: list[Token], layout: Layout, template: Template) -> list[Token]:
@@ -95,33 +144,25 @@ def _without_template_text(texts: list[Token], layout: Layout, template: Templat
 
 
 def article_blocks(page: list[Token], template: Template) -> list[str]:
-    """The texts of the main slot, its headline and the slots within it or its `article` element.
-
-    Left out are the template's own texts, slots that are mostly links, and comments.
-    """
-    layout, texts = Layout(page, template), _outside_furniture(page)
+    """The texts of the main slot and its series, their headline, and the prose around them."""
+    layout = Layout(page, template)
+    texts = _outside_furniture(page, layout)
     if not any(text.prose for text in texts):
         return []
     slots: Slots = defaultdict(list)
     for text in texts:
         slots[layout.slot_of[text]].append(text)
-    headline = next((t for t in texts if t.parent.tag == "h1" and t not in layout.fixed), None)
+    headline = _headline(texts, layout)
     main = _main_slot(page, layout, _usual_prose(texts, layout, template), headline)
 
-    may_continue = main.is_named or main.tag == "section"
-    body = {slot for slot in slots if slot is main or (may_continue and slot.key == main.key)}
-    places = [text.position for slot in body for text in slots[slot]]
-    story = next((element for element in main.ancestry() if element.tag == "article"), None)
-    reach = range(story.position, story.end) if story else range(min(places), max(places) + 1)
-
-    left_out = _appendages(page, layout, slots, max(places))
-    for slot in slots.keys() - body:
-        if _is_mostly_links(slots[slot]):
-            left_out.update(slots[slot])
+    body = {slot for slot in slots if _series(slot, layout) == _series(main, layout)}
+    others = {slot: slots[slot] for slot in slots.keys() - body - {*main.ancestry()}}
+    extent = _extent(main, body, slots, headline)
+    inserts = _inserts(page, layout, others, max(slots[slot][-1].position for slot in body))
     chosen = [
         text
         for text in texts
-        if (text is headline and text.position < reach.stop)
-        or (text.position in reach and text not in left_out)
+        if (text is headline and text.position < extent.stop)
+        or (text.position in extent and text not in inserts)
     ]
     return [text.text for text in _without_template_text(chosen, layout, template)]

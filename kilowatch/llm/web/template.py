@@ -76,10 +76,11 @@ def valid_occurrences(page: list[Token], template: Template) -> Iterator[list[To
 class Layout:
     """A page as its template explains it.
 
-    `fixed` holds the tokens that the template printed: those of valid classes that have markup in
-    them. A class of texts alone is a story that the site repeats. `records` holds the elements
-    that open a repeating group of several tokens, such as a comment. `slot_of` gives every token
-    the innermost template container around it.
+    `fixed` holds the tokens that the template printed: the elements of valid classes, and the
+    texts that share a class with a container or a named element. Other classes of texts are stories
+    that the site repeats. `records` holds the elements that open a repeating group of several
+    tokens, such as a comment. `slot_of` gives every token the innermost template container around
+    it. `knows_texts` says whether the site has shown any of its fixed texts.
     """
 
     def __init__(self, page: list[Token], template: Template) -> None:
@@ -89,10 +90,11 @@ class Layout:
         self.fixed: set[Token] = set()
         self.records: set[Token] = set()
         for occurrence in valid_occurrences(page, template):
-            if any(token.tag for token in occurrence):
-                self.fixed.update(occurrence)
-                if len(occurrence) > 1 and occurrence[0].key in self._repeating:
-                    self.records.add(occurrence[0])
+            is_frame = any(t.is_named or t.tag in CONTAINERS or not t.parent for t in occurrence)
+            self.fixed.update(token for token in occurrence if token.tag or is_frame)
+            if len(occurrence) > 1 and occurrence[0].key in self._repeating:
+                self.records.add(occurrence[0])
+        self.knows_texts = any(token.text for token in self.fixed)
         self.slot_of = {page[0]: page[0]}
         for token in page[1:]:
             self.slot_of[token] = token if self._opens_slot(token) else self.slot_of[token.parent]

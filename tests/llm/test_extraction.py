@@ -35,6 +35,13 @@ LAYOUTS = {
         <div class=y>{noise}</div>""",
     "threaded": """<article><h1>{title}</h1><div class=k>{first}</div><div class=k>{rest}</div>
         <div class=m><h3>{count} thoughts</h3>{comments}</div></article>""",
+    "wrapped": """<div class=top><h1>Site</h1></div><div class=post>
+        <div class=post-header><h1>{title}</h1></div>{wrapped}
+        <div class=u><p>{noise}</p><p>{noise}</p><p>{noise}</p><p>{noise}</p></div></div>""",
+    "sections": """<div class=v><h1>{title}</h1>{first}<section>{rest}</section>{menu}
+        <div class=w><h3>Letters</h3><p>{noise}</p><p>{noise}</p></div></div>""",
+    "boxed": """<article><h1>{title}</h1>{first}<div class=n>{noise}</div>{rest}</p>
+        <div class=o><div class=r>{noise}</div><div class=r>{noise}</div></div></article>""",
 }
 
 
@@ -53,6 +60,7 @@ def made_up_page(layout, seed, paragraphs=None):
         title=blocks[0][:30].strip(),
         first=f"<p>{blocks[1]}</p>",
         rest="".join(f"<p>{block}" for block in blocks[2:]),
+        wrapped="".join(f"<div><p>{block}</p></div>" for block in blocks[1:]),
         menu="<ul>" + "".join(f"<li><a href=/x>{sentence(rng, 4)}</a>" for _ in range(9)) + "</ul>",
         noise=sentence(rng, 15),
         notice=NOTICE,
@@ -101,6 +109,12 @@ def test_a_story_that_fills_much_of_a_site_is_not_taken_for_template(spark, othe
     assert_extracted(spark, copies + [made_up_page("semantic", seed) for seed in range(others)])
 
 
+def test_a_short_story_with_markup_of_its_own_survives_being_repeated(spark):
+    markup, text = made_up_page("semantic", 0, ["Brief", "A short story.", "The end."])
+    quoted = markup.replace("<p>The end.", "<blockquote>The end.</blockquote>"), text
+    assert_extracted(spark, [quoted] * 5 + [made_up_page("semantic", seed) for seed in range(10)])
+
+
 def test_tokens_printed_together_share_a_class(spark):
     markups = ["<h1>Shop" + f"<div><h2>{n}</h2></div>" * n + "<p>x" * (n % 2) for n in range(1, 7)]
     rows = [(i, "//User@A.example:80/", markup) for i, markup in enumerate(markups)]
