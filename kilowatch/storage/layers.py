@@ -36,11 +36,14 @@ class LayeredTable:
         self._written: set[range] = set()
 
     def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's changes unless they are there already, and return them as stored."""
+        """Store a batch's changes, if it has any and they are new, and return them as stored."""
         spark, layer = changes.sparkSession, range(batch_id, batch_id + 1)
         self._compact(spark, batch_id)
         if not is_complete(spark, self._folder(layer)):
             self._write(self._prepare(changes, batch_id), layer)
+            if self._rows(spark, [layer]).isEmpty():
+                self._remove_own(spark, layer)
+                return self._rows(spark, [])
         return self._rows(spark, [layer])
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -50,9 +53,8 @@ class LayeredTable:
         return self._resolve(rows) if len(layers) > 1 else rows
 
     def last_written(self, spark: SparkSession) -> Row | None:
-        """Some row of the newest layer that has any."""
-        rows = (self._rows(spark, [layer]).first() for layer in reversed(self._layers(spark)))
-        return next(filter(None, rows), None)
+        """Some row of the newest layer."""
+        return self._rows(spark, self._layers(spark)[-1:]).first()
 
     def matching(self, keys: DataFrame, before: int) -> DataFrame:
         """The contents before a batch that agree with a row of `keys`, which has `sort_by`."""
@@ -98,6 +100,11 @@ class LayeredTable:
         rows.sortWithinPartitions(self._sort_by).write.parquet(self._folder(layer), "overwrite")
         self._written.add(layer)
 
+    def _remove_own(self, spark: SparkSession, layer: range) -> None:
+        self._written.remove(layer)
+        filesystem, folder = hadoop_path(spark, self._folder(layer))
+        filesystem.delete(folder, True)
+
     def _compact(self, spark: SparkSession, batch_id: int) -> None:
         """Merge batches that lie before this one, and so will never be replayed."""
         size = 1
@@ -108,11 +115,9 @@ class LayeredTable:
         live, merged = self._layers(spark), range(batch_id - size, batch_id)
         # Readers have had eight batches to finish with these. Layers of earlier runs are left.
         for superseded in self._written.difference(live):
-            filesystem, folder = hadoop_path(spark, self._folder(superseded))
-            filesystem.delete(folder, True)
-        self._written.intersection_update(live)
-        if merged not in live:
-            parts = [layer for layer in live if layer.start in merged]
+            self._remove_own(spark, superseded)
+        parts = [layer for layer in live if layer.start in merged]
+        if len(parts) > 1:
             self._write(self._resolve(self._rows(spark, parts)), merged)
 
 

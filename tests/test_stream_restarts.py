@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kilowatch.queries import folder
+from kilowatch.storage import layers
 from kilowatch.streaming import (
     activity,
     alerts,
@@ -37,8 +38,12 @@ def forget_last_commit(checkpoint: Path):
 
 
 @pytest.fixture
-def bumpy_run(spark, awkward_dir, tmp_path):
-    """Runs a job over three batches, of which the second is replayed, and returns its output."""
+def bumpy_run(spark, awkward_dir, tmp_path, monkeypatch):
+    """Runs a job over three batches, of which the second is replayed, and returns its output.
+
+    A layered table has its first two batches merged before the third.
+    """
+    monkeypatch.setattr(layers, "_FAN_IN", 2)
 
     def run(table, start, order=None):
         rows = pq.read_table(folder.path(awkward_dir, table)).to_pylist()
