@@ -8,6 +8,7 @@ read from the slots that they leave.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -83,11 +84,12 @@ def deduce_templates(
 
 
 def _main_texts(hosts: pa.Array, roles: pa.Array, pages: pa.Array) -> pa.Array:
-    templates, texts = {}, []
-    for host, listed, markup in zip(hosts.to_pylist(), roles, pages):
-        if host not in templates:
-            templates[host] = {role.pop("token"): Role(**role) for role in listed.as_py() or ()}
-        texts.append("\n".join(article_blocks(read_page(markup.as_py()), templates[host])))
+    texts, host_of = [""] * len(pages), hosts.to_pylist().__getitem__
+    for _, group in groupby(sorted(range(len(pages)), key=host_of), host_of):
+        rows = list(group)
+        template = {role.pop("token"): Role(**role) for role in roles[rows[0]].as_py() or ()}
+        for row in rows:
+            texts[row] = "\n".join(article_blocks(read_page(pages[row].as_py()), template))
     return pa.array(texts, pa.string())
 
 
