@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kilowatch.storage.scratch import settled
@@ -57,22 +57,40 @@ def _rewire(homes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     )
 
 
+def _home(node: str, homes: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(homes)).cast("int").alias(f"home_{node}")
+
+
+def _without_hubs(edges: DataFrame, homes: int) -> DataFrame:
+    """The same components, with at most one edge from each other home down to any node.
+
+    The rest of that home's edges to the node go to their smallest end instead.
+    """
+    siblings = Window.partitionBy("b", "home_a")
+    may_stay = (F.col("home_a") == _home("b", homes)) | (F.col("a") == F.min("a").over(siblings))
+    return (
+        edges.where("a != b")
+        .selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
+        .select("*", _home("a", homes))
+        .repartition("home_a")
+        .distinct()
+        .withColumn("b", F.when(may_stay, F.col("b")).otherwise(F.min("a").over(siblings)))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node it can reach, from bigint edges `a`, `b`.
 
     Edges may repeat. A node with no edge to another node is not returned. The edges are read
-    twice, so they should be cheap to compute.
+    twice, so they should be cheap to compute. A node may have any number of larger neighbours, but
+    its smaller ones meet in one task, so the edges are best the spanning forests of parts.
     """
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     homes = max(partitions, edges.count() // _EDGES_PER_HOME)
-
-    def home(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(homes)).cast("int").alias(f"home_{node}")
-
     while True:
         sent = (
-            edges.where("a != b")
-            .select("a", "b", home("a"), home("b"))
+            _without_hubs(edges, homes)
+            .select("a", "b", "home_a", _home("b", homes))
             .withColumn("home", F.explode(F.array_distinct(F.array("home_a", "home_b"))))
             .repartitionById(homes, "home")
         )
