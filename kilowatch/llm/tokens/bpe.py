@@ -8,26 +8,29 @@ much per byte as a short word.
 
 import base64
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.errors import ModelError
-from kilowatch.llm.common.arrays import flat_bytes
-from kilowatch.llm.tokens.memo import encode_by_word, new_memo
+from kilowatch.llm.common.arrays import cut_bytes, flat_bytes, slabs
+from kilowatch.llm.tokens.memo import TEXT_BYTES_AT_ONCE, encode_by_word, new_memo
 from kilowatch.llm.tokens.rank_queue import RankQueue
 
 # The GPT-2 pattern that splits a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NONE = -1
-_ROWS_AT_ONCE = 512
+_TEXTS_AT_ONCE = 32
+_BYTES_PER_QUEUE = 1 << 14
+_WORD_LIST = pa.list_(pa.string())
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,10 +56,12 @@ class BytePairCodec:
         self._split = regex.compile(pattern).findall
         self._memo = memo or new_memo()
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> pa.Array:
         """The packed ids of each text."""
         pre_tokens = (self._split(text or "") for text in texts)
-        return encode_by_word(pre_tokens, self._encode_pre_tokens, self._memo)
+        chunks = iter(lambda: list(islice(pre_tokens, _TEXTS_AT_ONCE)), [])
+        lists = pa.chunked_array((pa.array(chunk, _WORD_LIST) for chunk in chunks), _WORD_LIST)
+        return encode_by_word(lists.combine_chunks(), self._encode_pre_tokens, self._memo)
 
     def decode(self, packed_ids: bytes | None) -> bytes:
         """The bytes that packed ids stand for. An id outside the vocabulary is an error."""
@@ -65,18 +70,20 @@ class BytePairCodec:
             raise IndexError("an id is not in the vocabulary")
         return flat_bytes(tokens)[0].tobytes()
 
-    def _encode_pre_tokens(self, pre_tokens: Sequence[str]) -> list[bytes]:
-        """All pre-tokens share one queue, which spreads the cost of opening a bucket."""
-        encoded = [pre_token.encode() for pre_token in pre_tokens]
-        bounds = list(accumulate(map(len, encoded), initial=0))
-        ids = np.array(self._merge(b"".join(encoded), bounds))
+    def _encode_pre_tokens(self, pre_tokens: pa.Array) -> pa.Array:
+        groups = slabs(pc.binary_length(pre_tokens).to_numpy(), _BYTES_PER_QUEUE)
+        return pa.concat_arrays([self._encode_together(pre_tokens[g].to_pylist()) for g in groups])
+
+    def _encode_together(self, pre_tokens: Sequence[bytes]) -> pa.Array:
+        """These pre-tokens share one queue, which spreads the cost of opening a bucket."""
+        bounds = list(accumulate(map(len, pre_tokens), initial=0))
+        ids = np.array(self._merge(b"".join(pre_tokens), bounds))
         # A pre-token that is a token needs no chain of merges to lead to it.
-        for start, whole in zip(bounds, encoded):
+        for start, whole in zip(bounds, pre_tokens):
             if whole in self._ranks:
                 ids[start], ids[start + 1 : start + len(whole)] = self._ranks[whole], _NONE
         starts = np.flatnonzero(ids != _NONE)
-        packed = ids[starts].astype("<u4").tobytes()
-        return [packed[a:b] for a, b in pairwise((4 * np.searchsorted(starts, bounds)).tolist())]
+        return cut_bytes(ids[starts].astype("<u4"), np.searchsorted(starts, bounds))
 
     def _merge(self, data: bytes, bounds: list[int]) -> list[int]:
         """For each byte, the id of the token that starts there. No token crosses a bound."""
@@ -136,10 +143,10 @@ def encode(
     def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = BytePairCodec(**settings.value)
         for texts in batches:
-            for first in range(0, len(texts), _ROWS_AT_ONCE):
-                ids = list(codec.encode(_values(texts.slice(first, _ROWS_AT_ONCE))))
-                decoded = [codec.decode(packed) if round_trip else None for packed in ids]
-                columns = [pa.array(column, pa.binary()) for column in (ids, decoded)]
+            for slab in slabs(pc.binary_length(texts).fill_null(0).to_numpy(), TEXT_BYTES_AT_ONCE):
+                ids = codec.encode(_values(texts[slab]))
+                decoded = [codec.decode(packed) if round_trip else None for packed in _values(ids)]
+                columns = [ids, pa.array(decoded, pa.binary())]
                 yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
 
     names = ["token_ids", "decoded"] if round_trip else ["token_ids"]

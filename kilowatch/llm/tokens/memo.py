@@ -1,44 +1,47 @@
 """Encoding each distinct word once, in bulk, within a bounded amount of memory."""
 
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from itertools import chain, filterfalse
+from collections.abc import Callable
 
-_WORDS_AT_ONCE = 20_000
-_MEMO_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 140
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from kilowatch.llm.common.arrays import cut_bytes, flat_bytes
 
-def new_memo() -> dict:
+# The more text is encoded together, the fewer of its words are distinct.
+TEXT_BYTES_AT_ONCE = 8 << 20
+
+_MEMO_BYTES = 48 << 20
+
+
+def new_memo() -> dict[str, pa.Array]:
     """An empty memo. It is plain data, so that a broadcast can keep one alive in each worker."""
-    return {"codes": {}, "bytes": 0}
+    return {"words": pa.array([], pa.binary()), "codes": pa.array([], pa.binary())}
+
 
+def _codes_of(
+    distinct: pa.Array, encode_words: Callable[[pa.Array], pa.Array], memo: dict[str, pa.Array]
+) -> pa.Array:
+    places = pc.index_in(memo["words"], distinct)
+    slots = np.full(len(distinct), -1)
+    slots[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    new = np.flatnonzero(slots < 0)
+    if not len(new):
+        return memo["codes"].take(slots)
 
-def _in_chunks(texts: Iterable[list]) -> Iterator[list[list]]:
-    chunk, size = [], 0
-    for words in texts:
-        chunk.append(words)
-        size += len(words)
-        if size >= _WORDS_AT_ONCE:
-            yield chunk
-            chunk, size = [], 0
-    yield chunk
+    slots[new] = len(memo["words"]) + np.arange(len(new))
+    words = pa.concat_arrays([memo["words"], distinct.take(new)])
+    codes = pa.concat_arrays([memo["codes"], encode_words(words[-len(new) :])])
+    # Frequent words are met early, so the latest entries are the ones to give up.
+    room = len(words) * _MEMO_BYTES // (words.nbytes + codes.nbytes)
+    memo.update(words=words[:room], codes=codes[:room])
+    return codes.take(slots)
 
 
 def encode_by_word(
-    texts: Iterable[list[Hashable]], encode_words: Callable[[list], Sequence[bytes]], memo: dict
-) -> Iterator[bytes]:
+    texts: pa.ListArray, encode_words: Callable[[pa.Array], pa.Array], memo: dict[str, pa.Array]
+) -> pa.Array:
     """For each list of words, their codes end to end. Only words new to the memo are encoded."""
-    codes = memo["codes"]
-    for chunk in _in_chunks(texts):
-        if memo["bytes"] > _MEMO_BYTES:
-            # Frequent words are met early, so the latest entries are the ones to give up.
-            while memo["bytes"] > _MEMO_BYTES * 0.9:
-                word, code = codes.popitem()
-                memo["bytes"] -= _BYTES_PER_ENTRY + len(word) + len(code)
-        new = list(set(filterfalse(codes.__contains__, chain.from_iterable(chunk))))
-        if new:
-            encoded = encode_words(new)
-            codes.update(zip(new, encoded, strict=True))
-            memo["bytes"] += _BYTES_PER_ENTRY * len(new) + sum(map(len, chain(new, encoded)))
-        for words in chunk:
-            yield b"".join(map(codes.__getitem__, words))
+    words = texts.flatten().cast(pa.binary()).dictionary_encode()
+    data, offsets = flat_bytes(_codes_of(words.dictionary, encode_words, memo).take(words.indices))
+    return cut_bytes(data, offsets[np.append(0, np.cumsum(texts.value_lengths().to_numpy()))])

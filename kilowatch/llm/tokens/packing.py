@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from kilowatch.errors import SettingsError
 from kilowatch.llm.common.arrays import flat_bytes, group_bounds, slabs, whole_groups
 from kilowatch.llm.tokens.bm25 import CorpusStatistics, InvertedIndex
-from kilowatch.llm.tokens.memo import new_memo
+from kilowatch.llm.tokens.memo import TEXT_BYTES_AT_ONCE, new_memo
 from kilowatch.llm.tokens.tokenizing import PackedTokenizer
 from kilowatch.storage.scratch import settled
 
-_TEXT_BYTES_AT_ONCE = 2 << 20
 _PASSAGES = (
     "doc_id bigint, shares_id boolean, start bigint, doc_tokens bigint, topic bigint, ids binary"
 )
@@ -56,10 +55,11 @@ def _tokenize(
     shuffled = np.random.default_rng(0).permutation(tokenizer.vocabulary_size).astype(np.int32)
     shuffled[settings.end_id] = tokenizer.vocabulary_size - 1
     for batch in batches:
-        for slab in slabs(np.diff(flat_bytes(batch["text"])[1]), _TEXT_BYTES_AT_ONCE):
-            doc_ids, texts = batch[slab].to_pydict().values()
+        for slab in slabs(np.diff(flat_bytes(batch["text"])[1]), TEXT_BYTES_AT_ONCE):
+            doc_ids = batch["doc_id"][slab].to_pylist()
+            encoded = tokenizer.encode(batch["text"][slab], memo).to_pylist()
             rows_with_id, passages = Counter(doc_ids), []
-            for doc_id, packed in zip(doc_ids, tokenizer.encode(texts, memo), strict=True):
+            for doc_id, packed in zip(doc_ids, encoded, strict=True):
                 ids = np.frombuffer(packed + end, tokenizer.id_type)
                 shares_id = rows_with_id[doc_id] > 1
                 for start in range(0, len(ids), settings.window):
@@ -202,7 +202,7 @@ def pack_by_retrieval(
         raise SettingsError(f"the vocabulary has no id {settings.end_id} to end documents with")
     shared = docs.sparkSession.sparkContext.broadcast((definition, new_memo()))
     passages = settled(
-        docs.selectExpr("bigint(doc_id) AS doc_id", "binary(coalesce(text, '')) AS text")
+        docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
         .mapInArrow(partial(_tokenize, shared, settings), _PASSAGES)
         # Ids spread a topic over its shards, the same way in every run. Repeated ids need help.
         .withColumn("salt", F.when(F.col("shares_id"), F.monotonically_increasing_id()))

@@ -1,10 +1,13 @@
 """Token ids by a tokenizer file of the `tokenizers` library."""
 
-from collections.abc import Iterable, Iterator
+import os
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from kilowatch.llm.common.arrays import cut_bytes
 from kilowatch.llm.tokens.memo import encode_by_word
 
 _WORDS_PER_CALL = 200
@@ -19,6 +22,8 @@ class PackedTokenizer:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, on which the library's pool of threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -30,22 +35,20 @@ class PackedTokenizer:
             # No word holds a line break, so one can separate many words in a single call.
             self._tokenizer.add_special_tokens(["\n"])
 
-    def encode(self, texts: Iterable[bytes], memo: dict) -> Iterator[bytes]:
-        """The packed ids of each UTF-8 text."""
+    def encode(self, texts: pa.Array, memo: dict) -> pa.Array:
+        """The packed ids of each of some texts, none of which is null."""
         if self._drops_white_space:
-            return encode_by_word(map(bytes.split, texts), self._encode_words, memo)
-        ids = (self._ids(text.decode(errors="replace")) for text in texts)
-        return (np.array(each, self.id_type).tobytes() for each in ids)
+            return encode_by_word(pc.ascii_split_whitespace(texts), self._encode_words, memo)
+        ids = (np.array(self._ids(text), self.id_type).tobytes() for text in texts.to_pylist())
+        return pa.array(ids, pa.binary())
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        found = []
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            lines = b"\n".join(words[first : first + _WORDS_PER_CALL]) + b"\n"
-            found += self._ids(lines.decode(errors="replace"))
-        ids, width = np.array(found), self.id_type.itemsize
-        ends = width * np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        packed = ids.astype(self.id_type).tobytes()
-        return [packed[a:b] for a, b in zip([0, *(ends + width).tolist()], ends.tolist())]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        calls = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        lines = pc.binary_join(pa.ListArray.from_arrays(calls, words.cast(pa.string())), "\n")
+        ids = np.concatenate([np.array(self._ids(f"{x}\n"), np.int32) for x in lines.to_pylist()])
+        is_break = ids == self._tokenizer.token_to_id("\n")
+        ends = np.flatnonzero(is_break) - np.arange(len(words))
+        return cut_bytes(ids[~is_break].astype(self.id_type), np.append(0, ends))

@@ -47,7 +47,7 @@ def test_the_queue_sorts_by_rank_and_position(entries):
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(st.text() | st.text("ab '\n\t1é\x1c\x85\xa0")))
 def test_any_text_gets_the_library_ids_and_comes_back(codec, expected_ids, texts):
-    ids = list(codec.encode(texts))
+    ids = codec.encode(texts).to_pylist()
     assert ids == [expected_ids(text) for text in texts]
     assert [codec.decode(packed).decode() for packed in ids] == texts
 
@@ -57,14 +57,15 @@ def test_any_text_gets_the_library_ids_and_comes_back(codec, expected_ids, texts
 def test_ranks_in_any_order_merge_as_in_the_library(tokens, texts):
     every = [bytes([byte]) for byte in range(256)] + [token.encode() for token in tokens]
     ranks = {token: rank for rank, token in enumerate(every)}
-    assert list(bpe.BytePairCodec(ranks).encode(texts)) == [*map(library_encoder(ranks), texts)]
+    found = bpe.BytePairCodec(ranks).encode(texts).to_pylist()
+    assert found == [*map(library_encoder(ranks), texts)]
 
 
 def test_a_full_memo_forgets_without_changing_the_ids(ranks, expected_ids, monkeypatch):
-    monkeypatch.setattr(memo, "_MEMO_BYTES", 20_000)
-    monkeypatch.setattr(memo, "_WORDS_AT_ONCE", 50)
+    monkeypatch.setattr(memo, "_MEMO_BYTES", 5000)
     texts, remembered = [prose(seed) for seed in range(40)], memo.new_memo()
-    found = list(bpe.BytePairCodec(ranks, memo=remembered).encode(texts))
+    codec = bpe.BytePairCodec(ranks, memo=remembered)
+    found = [codec.encode([text])[0].as_py() for text in texts]
     assert found == [expected_ids(text) for text in texts]
     assert len(remembered["codes"]) < 300
 
