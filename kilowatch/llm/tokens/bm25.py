@@ -9,6 +9,7 @@ from kilowatch.llm.common.arrays import ragged_range, run_bounds
 
 _SATURATION = 1.2
 _LENGTH_NORMALISATION = 0.75
+_COMMON_SHARE = 0.1
 
 
 class CorpusStatistics(NamedTuple):
@@ -32,33 +33,36 @@ def term_counts(passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class InvertedIndex:
-    """For each term, the passages of the shard that hold it and its BM25 weight in them."""
+    """For each term, the passages of the shard that hold it and its BM25 weight in them.
 
-    def __init__(self, passages: Sequence[np.ndarray], corpus: CorpusStatistics) -> None:
-        terms, counts = zip(*map(term_counts, passages))
-        self._size = len(passages)
-        self._passage_starts = np.cumsum([0, *map(len, terms)])
-        self._terms = np.concatenate(terms)
-        holders = np.repeat(np.arange(self._size), np.diff(self._passage_starts))
+    A common term's postings are a dense row with a weight for every passage, which is many times
+    faster to add up than a list. That makes it affordable to query with all terms of a passage.
+    """
 
+    def __init__(self, passages: Sequence[np.ndarray], corpus: CorpusStatistics) -> None:
+        self.terms_of, counts = zip(*map(term_counts, passages))
+        terms, frequency = np.concatenate(self.terms_of), np.concatenate(counts)
+        holders = np.repeat(np.arange(len(passages)), [*map(len, self.terms_of)])
         relative_length = np.array([*map(len, passages)]) * (corpus.passages / corpus.tokens)
         damping = _SATURATION * (1 + _LENGTH_NORMALISATION * (relative_length - 1))
-        frequency = np.concatenate(counts)
         saturated = frequency * (_SATURATION + 1) / (frequency + damping[holders])
-        self._weights = corpus.inverse_frequencies()[self._terms] * saturated
+        weights = corpus.inverse_frequencies()[terms] * saturated
 
-        by_term = np.argsort(self._terms, kind="stable")
-        self._posted_passages, self._posted_weights = holders[by_term], self._weights[by_term]
-        self._posting_lengths = np.bincount(self._terms)
-        self._posting_starts = np.cumsum(self._posting_lengths) - self._posting_lengths
+        lengths = np.bincount(terms)
+        self._is_common = lengths > _COMMON_SHARE * len(passages)
+        self._dense_row = np.cumsum(self._is_common) - 1
+        self._dense = np.zeros((self._is_common.sum(), len(passages)), np.float32)
+        common = self._is_common[terms]
+        self._dense[self._dense_row[terms[common]], holders[common]] = weights[common]
 
-    def key_terms(self, passage: int, count: int) -> np.ndarray:
-        """The terms that weigh most in a whole passage, as a query for more like it."""
-        own = slice(self._passage_starts[passage], self._passage_starts[passage + 1])
-        return self._terms[own][np.argsort(-self._weights[own], kind="stable")[:count]]
+        listed = np.flatnonzero(~common)[np.argsort(terms[~common], kind="stable")]
+        self._listed_passages, self._listed_weights = holders[listed], weights[listed]
+        self._list_lengths = np.where(self._is_common, 0, lengths)
+        self._list_starts = np.cumsum(self._list_lengths) - self._list_lengths
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Every passage's BM25 score for a query of distinct terms that occur in the shard."""
-        postings = ragged_range(self._posting_starts[query], self._posting_lengths[query])
-        passages, weights = self._posted_passages[postings], self._posted_weights[postings]
-        return np.bincount(passages, weights, self._size)
+        of_common = self._dense[self._dense_row[query[self._is_common[query]]]].sum(axis=0)
+        postings = ragged_range(self._list_starts[query], self._list_lengths[query])
+        passages, weights = self._listed_passages[postings], self._listed_weights[postings]
+        return of_common + np.bincount(passages, weights, len(of_common))

@@ -2,9 +2,9 @@
 
 Documents are cut into passages of at most one window and dealt into shards of bounded size, those
 with similar vocabularies together. Each shard has a BM25 index, weighted by the term frequencies
-of the whole corpus. A seed passage opens a window and queries the index; its best unused
-neighbours fill the window. The one that overflows is cut, and its rest seeds the next window, so
-only the last window of a shard needs padding.
+of the whole corpus. A seed passage opens a window and queries the index with all its terms; its best
+unused neighbours fill the window. The one that overflows is cut, and its rest seeds the next
+window, so only the last window of a shard needs padding.
 """
 
 from collections import Counter
@@ -37,12 +37,11 @@ _PIECES = (
 
 
 class PackingSettings(NamedTuple):
-    """The window, the id that ends a document, the size of a shard and the terms in a query."""
+    """The window, the id that ends a document, and about how many tokens a shard holds."""
 
     window: int = 2048
     end_id: int = 1
     shard_tokens: int = 2_000_000
-    query_terms: int = 64
 
 
 def _tokenize(
@@ -132,7 +131,7 @@ def fill_windows(
     seed, start = None, 0
     while seed is not None or unused.any():
         current = int(unused.argmax()) if seed is None else seed
-        scores = index.scores(index.key_terms(current, settings.query_terms))
+        scores = index.scores(index.terms_of[current])
         window, room = [], settings.window
         while True:
             unused[current] = False

@@ -38,8 +38,8 @@ def checked_lengths(pieces, rows, window, tokenizer=WORD_TOKENIZER):
 
 def test_the_index_scores_as_the_formula_says():
     rng = np.random.default_rng(1)
-    passages = [rng.integers(30, size=rng.integers(1, 40)).astype("<u2") for _ in range(25)]
-    holders = np.array([sum(term in passage for passage in passages) for term in range(30)])
+    passages = [(rng.zipf(1.3, rng.integers(1, 40)) % 200).astype("<u2") for _ in range(25)]
+    holders = np.array([sum(term in passage for passage in passages) for term in range(200)])
     tokens = sum(map(len, passages))
     index = InvertedIndex(passages, CorpusStatistics(holders, 25, tokens))
 
@@ -47,7 +47,7 @@ def test_the_index_scores_as_the_formula_says():
         count, rarity = (passage == term).sum(), math.log(26 / (holders[term] + 0.5))
         return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * len(passage) * 25 / tokens))
 
-    query = index.key_terms(3, 5)
+    query = index.terms_of[3]
     expected = [sum(weight(term, passage) for term in query) for passage in passages]
     assert index.scores(query) == pytest.approx(expected)
 
@@ -60,7 +60,8 @@ def test_the_query_places_every_id_once_and_pads_one_sequence(spark, larger_dir,
 
 @pytest.mark.parametrize("tokenizer", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_in_many_shards(spark, tokenizer):
-    texts = [None, "", " \n", "It's ΟΔΟΣ\u00a0e \u0301 x<|endoftext|>y\x1cz", "q" * 3000, prose(1, 9000)]
+    texts = [None, "", " \n", "It's ΟΔΟΣ\u00a0e \u0301 x<|endoftext|>y\x1cz"]
+    texts += ["q" * 3000, prose(1, 9000)]
     rows = [*enumerate(texts), (None, "no id"), *[(9, prose(2, 20))] * 200]
     docs = with_clashing_columns(documents(spark, rows), "start ids topic shard salt")
     pieces = packed(docs, tokenizer, window=64, shard_tokens=2000).collect()
