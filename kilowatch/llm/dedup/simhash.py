@@ -7,7 +7,7 @@ wide, which keeps the buckets nearly empty up to billions of documents.
 """
 
 from functools import partial
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
 _HASH_SEED = 42
+_HASHES_AT_ONCE = 1 << 15
 _SEGMENTS = 2
 _SEGMENT_BITS = 64 // _SEGMENTS
 
@@ -34,9 +35,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     and no word makes the fingerprint zero.
     """
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[i:] for i in range(min(shingle_words, len(words))))))
+    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(64, np.int64)
+    for first in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[first : first + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little")
 
 
