@@ -48,6 +48,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the DataFrame's session gives a shuffle before merging any."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:
