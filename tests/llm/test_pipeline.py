@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -7,7 +9,7 @@ from kilowatch.llm import queries
 from kilowatch.llm.__main__ import main
 from kilowatch.llm.tokens.vocabularies import WORD_TOKENIZER, vocabulary_file
 from kilowatch.session import small_table
-from tests.llm.support import prose
+from tests.llm.support import documents, prose, with_clashing_columns
 
 
 def write_documents(spark, folder, texts):
@@ -45,6 +47,38 @@ def test_all_stages_but_the_last_return_documents(spark, given_dir, tmp_path):
     assert counts[0] > counts[1] > counts[2] >= counts[3] == counts[4] > 0.7 * counts[0]
 
 
+def odd_documents(spark):
+    """Nulls in every column, empty and very long texts, a repeated row and clashing names."""
+    texts = [(1, None), (2, ""), (3, prose(3)), (3, prose(3)), (4, prose(3)), (None, prose(5))]
+    docs = documents(spark, [*texts, (6, prose(6, 40_000))])
+    nulls = "string(NULL) AS lang", "string(NULL) AS source", "bigint(NULL) AS n_chars"
+    return with_clashing_columns(docs.selectExpr("*", *nulls), "row key kept secrets start spans")
+
+
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 3, 3, 4, 6]),
+        ("simhash_near_dedup", [None, 1, 3, 6]),
+        ("suffix_array_dedup", [None, 1, 2, 3, 3, 6]),
+        ("secret_scans", [None, 1, 2, 3, 3, 4, 6]),
+    ],
+)
+def test_a_stage_on_its_own_copes_with_odd_rows(spark, name, ids):
+    docs = odd_documents(spark)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    texts, rows = dict(docs.select("doc_id", "text").collect()), result.collect()
+    assert result.dtypes == docs.dtypes
+    assert Counter(row[:2] for row in rows) == Counter((i, texts[i]) for i in ids)
+    assert all(row[5:] == ("extra",) * 6 for row in rows)
+
+
+def test_packing_on_its_own_ends_every_odd_row(spark):
+    pieces = corpus_pipeline.pack(spark, odd_documents(spark), "")
+    ends = pieces.where("start + length = doc_tokens").collect()
+    assert Counter(piece.doc_id for piece in ends) == Counter([None, 1, 2, 3, 3, 4, 6])
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_documents(spark, tmp_path, [])).collect() == []
 
