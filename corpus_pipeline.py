@@ -2,6 +2,9 @@
 
 Run as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`. Each stage takes all that the one
 before it kept, and its result is stored in the shared folder before the next begins.
+
+The stages read only `doc_id` and `text`. All but the last pass other columns through, whatever
+their names, and treat a null id as the largest.
 """
 
 import argparse
@@ -28,27 +31,39 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weighed rules reject, null and empty ones among them."""
+    """Drop the documents that the weighed rules reject, null and empty ones among them.
+
+    Repeated rows share their verdict.
+    """
     return drop_low_quality(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
+    """Keep one document, that with the smallest id, of each group of near copies.
+
+    Null and empty texts form one such group, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that occurred before, and drop the documents that have no text left."""
+    """Cut the passages that occurred before, and drop the documents that consist of them.
+
+    Null and empty texts stay as they are. A repeated row is no earlier than its copy.
+    """
     return _recounted(cut_repeated_passages(docs, drop_emptied=True))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder. Every document stays."""
+    """Replace secrets by a placeholder. Every row stays, and a null text stays null."""
     return _recounted(redact_secrets(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and return the pieces of the training sequences with their token ids."""
+    """Tokenize, and return the pieces of the training sequences with their token ids.
+
+    Every row is packed, a null or empty text as just the id that ends a document.
+    """
     return with_checksums(pack_by_retrieval(docs, vocabulary_file(WORD_TOKENIZER)))
 
 
