@@ -47,21 +47,6 @@ def start(
         return writer.start()
 
 
-def start_parquet_log(
-    stream: DataFrame,
-    output: str,
-    checkpoint: str,
-    interval: timedelta | None,
-    settings: Mapping[str, str] | None = None,
-) -> StreamingQuery:
-    """Append a stream to a Parquet table, exactly once."""
-
-    def sink(writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", output)
-
-    return start(stream, sink, checkpoint, interval, settings)
-
-
 def start_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -9,7 +9,7 @@ from kilowatch.operators import cleaning
 from kilowatch.plans import preparation
 from kilowatch.queries import folder
 from kilowatch.session import small_table
-from kilowatch.streaming.runner import finish, start_parquet_log
+from kilowatch.streaming.runner import finish
 from tests.support.compare import assert_matches_statement, assert_rows, tuples
 
 
@@ -70,7 +70,8 @@ def test_saved_figures_clean_a_stream_like_the_table(spark, awkward_dir, tmp_pat
     figures = preparation.load_figures(spark, f"{tmp_path}/figures")
     live = cleaning.apply_figures(folder.stream(spark, awkward_dir, "meter_readings"), figures)
     columns = ["reading_id", *figures]
-    finish(start_parquet_log(live.select(columns), f"{tmp_path}/out", f"{tmp_path}/progress", None))
+    writer = live.select(columns).writeStream.trigger(availableNow=True)
+    finish(writer.start(f"{tmp_path}/out", "parquet", checkpointLocation=f"{tmp_path}/progress"))
     expected = cleaning.clean(readings.select(columns))
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), tuples(expected))
 
