@@ -2,11 +2,12 @@
 
 Documents are cut into passages of at most one window and dealt into shards of bounded size, those
 with similar vocabularies together. Each shard has a BM25 index, weighted by the term frequencies
-of the whole corpus. A seed passage opens a window and queries the index with all its terms; its best
-unused neighbours fill the window. The one that overflows is cut, and its rest seeds the next
+of the whole corpus. A seed passage opens a window and queries the index with all its terms; its
+best unused neighbours fill the window. The one that overflows is cut, and its rest seeds the next
 window, so only the last window of a shard needs padding.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -24,8 +25,10 @@ from kilowatch.llm.common.arrays import flat_bytes, group_bounds, slabs, whole_g
 from kilowatch.llm.tokens.bm25 import CorpusStatistics, InvertedIndex
 from kilowatch.llm.tokens.memo import TEXT_BYTES_AT_ONCE, new_memo
 from kilowatch.llm.tokens.tokenizing import PackedTokenizer
+from kilowatch.session import shuffle_partitions
 from kilowatch.storage.scratch import settled
 
+_SHARDS_PER_TASK = 256
 _PASSAGES = (
     "doc_id bigint, shares_id boolean, start bigint, doc_tokens bigint, topic bigint, ids binary"
 )
@@ -105,14 +108,16 @@ def _corpus_counts(passages: DataFrame, tokenizer: PackedTokenizer) -> np.ndarra
 def _sharded(passages: DataFrame, topic_tokens: np.ndarray, shard_tokens: int) -> DataFrame:
     """Lay the topics end to end and cut that line evenly. A large topic spans many shards."""
     total = max(1, int(topic_tokens.sum()))
-    widths = topic_tokens * (-(-total // shard_tokens) / total)
+    shards = math.ceil(total / shard_tokens)
+    widths = topic_tokens * (shards / total)
     line = {"topic": np.arange(len(widths)), "low": np.cumsum(widths) - widths, "width": widths}
+    tasks = max(shuffle_partitions(passages), shards // _SHARDS_PER_TASK)
     fraction = "(pmod(xxhash64(doc_id, start, salt), 1000000000) + 0.5D) / 1e9"
     return (
         passages.join(F.broadcast(passages.sparkSession.createDataFrame(pa.table(line))), "topic")
-        .withColumn("shard", F.expr(f"bigint(low + width * {fraction})"))
+        .withColumn("shard", F.expr(f"int(low + width * {fraction})"))
         .select("shard", "doc_id", "start", "doc_tokens", "ids")
-        .repartition("shard")
+        .repartitionById(min(shards, tasks), "shard")
         .sortWithinPartitions("shard")
     )
 
