@@ -69,7 +69,7 @@ def _owned_ranges(pieces: DataFrame, window: int, anchor_bytes: int) -> DataFram
         f"{record(first='a.first', stop='z.stop', owner='a.owner')})",
     )
     with scratch_table(all_runs, "anchors") as runs:
-        owners = (
+        owners = settled(
             runs.groupBy("anchor")
             .agg(F.min("piece").alias("owner"), F.sum("occurrences").alias(KEY_ROWS))
             .where(F.col(KEY_ROWS) > 1)
