@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kilowatch.session import shuffle_partitions
 from kilowatch.storage.scratch import settled
 
 _EDGES_PER_HOME = 500_000
@@ -85,8 +86,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     twice, so they should be cheap to compute. A node may have any number of larger neighbours, but
     its smaller ones meet in one task, so the edges are best the spanning forests of parts.
     """
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    homes = max(partitions, edges.count() // _EDGES_PER_HOME)
+    homes = max(shuffle_partitions(edges), edges.count() // _EDGES_PER_HOME)
     while True:
         sent = (
             _without_hubs(edges, homes)
