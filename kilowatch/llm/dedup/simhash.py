@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kilowatch.llm.common.buckets import SLICE_ROWS, SMALL_TABLE_BYTES, group_linked_items
 from kilowatch.operators.lookup import KEY_ROWS, Lookup
+from kilowatch.session import shuffle_partitions
 from kilowatch.storage.scratch import settled
 
 SHINGLE_WORDS = 3
@@ -87,7 +88,9 @@ def link_fingerprints(
     items = settled(
         rows.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    entries = _table_entries(items, max_distance // _SEGMENTS)
+    # Spark has merged the small partitions of the items, which are about to grow thirtyfold.
+    spread = items.repartition(shuffle_partitions(items), "node")
+    entries = _table_entries(spread, max_distance // _SEGMENTS)
     grouped = group_linked_items(items, entries, partial(_within, max_distance), slice_rows)
     components = grouped.select("node", "component_id", F.col("copies").alias(KEY_ROWS))
     joined = Lookup(components, ["node"], SMALL_TABLE_BYTES).join_to(rows)
