@@ -9,6 +9,8 @@ from kilowatch.llm.web.template import Layout, Template
 # A slot counts so many times more inside an `article`, and again if it follows the headline.
 _LANDMARK_WEIGHT = 4
 _FIXED_TEXT_WEIGHT = 0.05
+# Fewer articles than this may well share a line by chance.
+_PAGES_TO_CUT = 3
 _NO_PARAGRAPHS = (CONTAINERS | HEADINGS) - {"td"}
 
 Slots = dict[Token, list[Token]]
@@ -103,8 +105,10 @@ def _extent(main: Token, body: set[Token], slots: Slots, headline: Token | None)
     if main.parent is None:
         return range(slots[main][0].position, slots[main][-1].position + 1)
     start, end = min(slot.position for slot in body), max(slot.end for slot in body)
-    if headline and 0 < main.parent.position < headline.position:
-        start = min(start, headline.position)
+    headings = [text for text in slots.get(main.parent, ()) if text.parent.tag in HEADINGS]
+    for heading in [headline] if headline else headings:
+        if 0 < main.parent.position < heading.position:
+            start = min(start, heading.position)
     return range(start, end)
 
 
@@ -121,8 +125,9 @@ def _inserts(page: list[Token], layout: Layout, others: Slots, body_end: int) ->
 
     def is_box(slot: Token, texts: list[Token]) -> bool:
         is_bare = all(text.parent.tag in _NO_PARAGRAPHS for text in texts)
+        is_bare &= slot.is_named or len(texts) == 1
         is_labelled = any(text in layout.fixed for text in texts)
-        return is_labelled or (is_bare and slot.is_named) or _link_share(texts) > 0.5
+        return is_labelled or is_bare or _link_share(texts) > 0.5
 
     found = {slot for slot, texts in others.items() if is_box(slot, texts)}
     for record in layout.records & others.keys():
@@ -139,8 +144,9 @@ def _inserts(page: list[Token], layout: Layout, others: Slots, body_end: int) ->
 def _without_template_text(texts: list[Token], layout: Layout, template: Template) -> list[Token]:
     """Where a site shows little but copies of one story, that story only looks like template."""
     usual = sum(template[key].prose for key in {t.parent.key for t in texts} & template.keys())
-    is_one_story = 2 * sum(text.prose for text in texts if text in layout.fixed) > usual
-    return [text for text in texts if is_one_story or text not in layout.fixed]
+    printed = {t for t in texts if t in layout.fixed and template[t.key].pages >= _PAGES_TO_CUT}
+    is_one_story = 2 * sum(text.prose for text in printed) > usual
+    return [text for text in texts if is_one_story or text not in printed]
 
 
 def article_blocks(page: list[Token], template: Template) -> list[str]:

@@ -21,13 +21,12 @@ from kilowatch.llm.web.page import read_page
 from kilowatch.llm.web.template import Role
 from kilowatch.operators.lookup import KEY_ROWS, Lookup
 
-MIN_PAGES = 3
 MIN_SHARE = 0.2
 
 _HOST_NAME = sql_string(r"^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)")
 _HOST = f"xxhash64(lower(regexp_extract(coalesce(url, ''), {_HOST_NAME}, 1))) AS host"
 _MARKUP = "make_valid_utf8(coalesce(html, '')) AS html"
-_OCCURRENCES = ("host", "page", "token", "is_tag", "times", "position", "prose")
+_OCCURRENCES = ("host", "page", "token", "times", "position", "prose")
 _PAGES_AT_ONCE = 256
 _BYTES_PER_ROLE = 64
 
@@ -40,29 +39,25 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for host, page, markup in zip(*batch.slice(first, _PAGES_AT_ONCE).to_pydict().values()):
                 counted = {}
                 for token in read_page(markup):
-                    new = [int(bool(token.tag)), 0, token.position, 0]
-                    counted.setdefault(token.key, new)[1] += 1
+                    counted.setdefault(token.key, [0, token.position, 0])[0] += 1
                     if token.prose:
-                        counted[token.parent.key][3] += token.prose
+                        counted[token.parent.key][2] += token.prose
                 rows += [(host, page, key, *figures) for key, figures in counted.items()]
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], list(_OCCURRENCES))
 
 
-def deduce_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
-) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """For each hashed `host`, the `roles` of its frequent tokens, and its number of pages.
 
-    A token is frequent on `min_share` of the host's pages, and on at least `min_pages` if it is a
-    text or two if it is a tag. A template thus has at most `1 / min_share` times the tokens of an
-    average page.
+    A token is frequent on `min_share` of the host's pages, and on at least two. A template thus has
+    at most `1 / min_share` times the tokens of an average page.
     """
     sizes = pages.selectExpr(_HOST).groupBy("host").agg(F.count("*").alias(KEY_ROWS))
     hosts = Lookup(sizes.withColumn("host_pages", F.col(KEY_ROWS)), ["host"], SMALL_TABLE_BYTES)
     tokens = (
         pages.selectExpr(_HOST, "xxhash64(page_id, url) AS page", _MARKUP)
         .mapInArrow(_token_counts, ", ".join(f"{name} bigint" for name in _OCCURRENCES))
-        .groupBy("host", "token", "is_tag")
+        .groupBy("host", "token")
         .agg(
             F.xxhash64(F.count("*"), F.sum(F.hash("page", "times"))).alias("class_id"),
             F.count("*").alias("pages"),
@@ -70,7 +65,7 @@ def deduce_templates(
             F.avg("position").alias("position"),
             F.avg("prose").alias("prose"),
         )
-        .where(f"pages >= if(is_tag = 1, 2, {min_pages})")
+        .where("pages > 1")
     )
     return (
         hosts.join_to(tokens)
@@ -93,9 +88,7 @@ def _main_texts(hosts: pa.Array, roles: pa.Array, pages: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def extract_main_text(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """For every row of `page_id`, `url` and `html`: the article's `text` and its `n_chars`.
 
     The text holds the headline and body, a line for each block, with character references decoded
@@ -105,7 +98,7 @@ def extract_main_text(
     columns are ignored.
     """
     templates = Lookup(
-        deduce_templates(pages, min_pages, min_share),
+        deduce_templates(pages, min_share),
         ["host"],
         row_bytes=(F.size("roles") + 1) * _BYTES_PER_ROLE,
     )

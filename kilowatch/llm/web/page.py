@@ -40,7 +40,8 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+_SERIAL_NUMBER = re.compile(r"\d{3}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)|aria-hidden=["']?true|display\s*:\s*none""", re.I)
 
@@ -81,9 +82,18 @@ def _key(parent: Token, description: str) -> int:
     return xxh64_intdigest(description.encode(), parent.key) >> 1
 
 
-def _name_words(attributes: str) -> list[str]:
-    """The words of an element's class, id and role. Numbers, which differ by page, are left out."""
-    return [word.lower() for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes)))]
+def _naming(tag: str, attributes: str) -> tuple[str, bool]:
+    """The name that tells an element from its siblings, and whether it is marked as furniture.
+
+    Classes with a serial number, and the ids of sections, belong to the content and are left out.
+    """
+    given = {key.lower(): value.strip("'\"") for key, value in _NAMING.findall(attributes)}
+    classes = given.get("class", "").split()
+    lasting = [name for name in classes if not _SERIAL_NUMBER.search(name)] or classes
+    name = " ".join(lasting[:2]) or ("" if tag == "section" else given.get("id", ""))
+    words = map(str.lower, _NAME_WORD.findall(" ".join(given.values())))
+    is_marked = tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words)
+    return name, is_marked or bool(_HIDDEN.search(attributes))
 
 
 class _Reader:
@@ -139,14 +149,10 @@ class _Reader:
         ended = _ENDED_BY.get(tag, ())
         while (top := self._open[-1].tag) == "p" or top in HEADINGS or top in ended:
             self._close()
-        parent, words = self._open[-1], _name_words(attributes) if attributes else []
-        is_furniture = (
-            tag in _FURNITURE_TAGS
-            or (tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words))
-            or bool(attributes and _HIDDEN.search(attributes))
-        )
-        key = _key(parent, f"<{tag} {' '.join(words[:3])}")
-        self.tokens.append(Token(key, len(self.tokens), parent, tag, bool(words), is_furniture))
+        name, is_marked = _naming(tag, attributes) if attributes else ("", False)
+        parent, is_furniture = self._open[-1], is_marked or tag in _FURNITURE_TAGS
+        key = _key(parent, f"<{tag} {name}")
+        self.tokens.append(Token(key, len(self.tokens), parent, tag, bool(name), is_furniture))
         self._open.append(self.tokens[-1])
         self._open_tags[tag] += 1
 

@@ -84,7 +84,7 @@ class Layout:
     """
 
     def __init__(self, page: list[Token], template: Template) -> None:
-        counts = Counter(token.key for token in page)
+        counts, self._template = Counter(token.key for token in page), template
         self._repeating = {key for key, count in counts.items() if count > 1}
         self._repeating.update(key for key in counts if key in template and template[key].repeats)
         self.fixed: set[Token] = set()
@@ -100,9 +100,9 @@ class Layout:
             self.slot_of[token] = token if self._opens_slot(token) else self.slot_of[token.parent]
 
     def _opens_slot(self, token: Token) -> bool:
-        """A container with one text in it is a mere paragraph if it is nameless or repeats."""
+        """A container with one text in it is a mere paragraph if it repeats or is unknown."""
         is_item = token.tag == "li" and token.is_named and token in self.records
         if not (token.tag in CONTAINERS or is_item) or token not in self.fixed:
             return False
-        is_unique = token.is_named and token.key not in self._repeating
-        return is_unique or token.end - token.position > 2
+        is_known = token.is_named or token.key in self._template
+        return (is_known and token.key not in self._repeating) or token.end - token.position > 2

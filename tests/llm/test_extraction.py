@@ -96,6 +96,20 @@ def test_the_article_is_found_in_any_layout(spark, layout):
     assert_extracted(spark, [made_up_page(layout, seed) for seed in range(25)])
 
 
+def test_two_pages_whose_classes_differ_only_by_number_are_enough(spark):
+    def numbered(markup):
+        return re.sub("class=q(.)", lambda match: f"class=c{ord(match[1]) % 10}", markup)
+
+    made = (made_up_page("obfuscated", seed) for seed in range(2))
+    plain = [(numbered(page.replace("<p>Subscribe today!</p>", "")), text) for page, text in made]
+    assert_extracted(spark, plain)
+
+
+def test_a_line_that_just_two_articles_share_is_kept(spark):
+    stories = ([sentence(random.Random(seed), words) for words in (5, 40)] for seed in range(2))
+    assert_extracted(spark, [made_up_page("bare", 0, [*story, "The end."]) for story in stories])
+
+
 @pytest.mark.parametrize("layout", ["semantic", "named", "bare"])
 def test_a_lone_page_is_read_by_its_own_structure(layout):
     for markup, text in (made_up_page(layout, seed) for seed in range(25)):
