@@ -6,8 +6,8 @@ any task can take. A task reports one row per linked item: its number of links a
 spanning forest.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kilowatch.llm.common.arrays import group_bounds, ragged_range, slabs, whole_groups
 from kilowatch.llm.common.components import connected_components, merge_labels
 from kilowatch.operators.lookup import KEY_ROWS, Lookup
+from kilowatch.session import shuffle_partitions
 from kilowatch.storage.scratch import settled
 
 SLICE_ROWS = 1024
@@ -83,20 +84,19 @@ def _link(verify: Verifier, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def group_linked_items(
-    items: DataFrame, entries: DataFrame, verify: Verifier, slice_rows: int = SLICE_ROWS
+    items: DataFrame, passes: Iterable[DataFrame], verify: Verifier, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """The items that have a copy or a link, with `n_links` and `component_id` added.
 
     An item has a unique `node` and stands for `copies` identical rows, whose smallest id is
-    `first_id`. An entry has `bucket`, `stored`, its item's `node` and `copies`, and whatever
-    `verify` reads. `component_id` is the smallest id reachable. `n_links` counts a row's own
-    copies, and a linked row once for each bucket in which `verify` accepts it.
+    `first_id`. Each of the `passes` holds the entries of some buckets, and only one is on disk at a
+    time. An entry has `bucket`, `stored`, its item's `node` and `copies`, and whatever `verify`
+    reads. `component_id` is the smallest id reachable. `n_links` counts a row's own copies, and a
+    linked row once for each bucket in which `verify` accepts it.
     """
-    forest = settled(
-        _in_tiles(entries, slice_rows).mapInArrow(
-            partial(_link, verify), "a bigint, b bigint, links bigint"
-        )
-    )
+    link, schema = partial(_link, verify), "a bigint, b bigint, links bigint"
+    forests = (settled(_in_tiles(each, slice_rows).mapInArrow(link, schema)) for each in passes)
+    forest = reduce(DataFrame.union, forests).coalesce(shuffle_partitions(items))
     links = forest.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     members = settled(
         items.join(links.join(connected_components(forest), "node"), "node", "left")

@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kilowatch.llm.common.buckets import SLICE_ROWS, SMALL_TABLE_BYTES, group_linked_items
@@ -38,22 +38,26 @@ def _by_length(vectors: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _table_entries(items: DataFrame, family: LatticeHash) -> DataFrame:
-    """Each vector in its own cell and in the cells it probes, in every table of its label."""
-    per_table = 1 + family.probes
+def _cells(family: LatticeHash) -> Column:
+    """The keys of each `embedding`, table after table."""
 
     @F.arrow_udf("array<bigint>")
     def cells(vectors: pa.Array) -> pa.Array:
-        keys = np.empty((len(vectors), family.tables * per_table), np.int64)
+        keys = np.empty((len(vectors), family.tables * (1 + family.probes)), np.int64)
         for rows, units in _by_length(vectors):
             keys[rows] = family.cells(units).reshape(len(rows), -1)
         return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1]), keys.ravel())
 
-    hashed = settled(items.drop("first_id").withColumn("cells", cells("embedding")))
-    return hashed.selectExpr("*", "posexplode(cells) AS (slot, cell)").selectExpr(
+    return cells("embedding")
+
+
+def _table_entries(items: DataFrame, family: LatticeHash, table: int) -> DataFrame:
+    """Each vector in its own cell of a table and in the cells it probes, label by label."""
+    own_cells = F.slice("cells", table * (1 + family.probes) + 1, 1 + family.probes)
+    return items.select("*", F.posexplode(own_cells).alias("probe", "cell")).selectExpr(
         "xxhash64(label, size(embedding), cell) AS bucket",
-        f"slot % {per_table} = 0 AS stored",
-        f"slot DIV {per_table} AS table",
+        "probe = 0 AS stored",
+        f"{table} AS table",
         "node",
         "copies",
         "embedding",
@@ -120,17 +124,18 @@ def embedding_groups(
     are ignored.
     """
     rows = vectors.select("vec_id", "label", "embedding")
+    label_sizes = rows.where("label IS NOT NULL").groupBy("label").count()
+    family = plan_tables(label_sizes.agg(F.max("count")).first()[0] or 0, min_cosine, recall)
     items = settled(
         rows.where(_IS_COMPARABLE)
         .groupBy("label", "embedding")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("cells", _cells(family))
     )
-    largest_label = items.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    family = plan_tables(largest_label, min_cosine, recall)
     grouped = group_linked_items(
         items.selectExpr("node", "first_id", "copies", _CONTENT),
-        _table_entries(items, family),
+        (_table_entries(items, family, table) for table in range(family.tables)),
         partial(_verify, family, min_cosine),
         slice_rows,
     ).select("content", "n_links", "component_id", F.col("copies").alias(KEY_ROWS))

@@ -91,7 +91,7 @@ def link_fingerprints(
     # Spark has merged the small partitions of the items, which are about to grow thirtyfold.
     spread = items.repartition(shuffle_partitions(items), "node")
     entries = _table_entries(spread, max_distance // _SEGMENTS)
-    grouped = group_linked_items(items, entries, partial(_within, max_distance), slice_rows)
+    grouped = group_linked_items(items, [entries], partial(_within, max_distance), slice_rows)
     components = grouped.select("node", "component_id", F.col("copies").alias(KEY_ROWS))
     joined = Lookup(components, ["node"], SMALL_TABLE_BYTES).join_to(rows)
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
