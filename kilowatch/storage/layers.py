@@ -7,6 +7,7 @@ number of times that a row is rewritten logarithmic. A table belongs to one stre
 """
 
 import re
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,6 +18,8 @@ from kilowatch.session import small_table
 from kilowatch.storage.filesystem import hadoop_path, is_complete, list_folder
 
 _FAN_IN = 8
+# A layer that has been merged stays this long for the readers that had already listed it.
+_GRACE_SECONDS = 600
 _LAYER_NAME = re.compile(r"/batches=(\d+)-(\d+)$")
 # Up to so many values of a sort column are passed to the scan, which then skips row groups.
 _PUSHED_VALUES = 1000
@@ -34,6 +37,7 @@ class LayeredTable:
     ) -> None:
         self._path, self._schema, self._resolve, self._sort_by = path, schema, resolve, sort_by
         self._written: set[range] = set()
+        self._superseded_at: dict[range, float] = {}
 
     def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's changes, if it has any and they are new, and return them as stored."""
@@ -105,6 +109,14 @@ class LayeredTable:
         filesystem, folder = hadoop_path(spark, self._folder(layer))
         filesystem.delete(folder, True)
 
+    def _remove_superseded(self, spark: SparkSession, live: Sequence[range]) -> None:
+        """Only the layers that this run wrote are removed; those of earlier runs are left."""
+        now = time.monotonic()
+        for layer in self._written.difference(live):
+            if now - self._superseded_at.setdefault(layer, now) >= _GRACE_SECONDS:
+                self._remove_own(spark, layer)
+                del self._superseded_at[layer]
+
     def _compact(self, spark: SparkSession, batch_id: int) -> None:
         """Merge batches that lie before this one, and so will never be replayed."""
         size = 1
@@ -113,9 +125,7 @@ class LayeredTable:
         if size == 1:
             return
         live, merged = self._layers(spark), range(batch_id - size, batch_id)
-        # Readers have had eight batches to finish with these. Layers of earlier runs are left.
-        for superseded in self._written.difference(live):
-            self._remove_own(spark, superseded)
+        self._remove_superseded(spark, live)
         parts = [layer for layer in live if layer.start in merged]
         if len(parts) > 1:
             self._write(self._resolve(self._rows(spark, parts)), merged)

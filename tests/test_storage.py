@@ -52,6 +52,7 @@ def layer_names(path):
 
 def test_layers_are_merged_and_a_run_removes_only_its_own(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(layers, "_FAN_IN", 2)
+    monkeypatch.setattr(layers, "_GRACE_SECONDS", 0)
 
     def run(batch_ids):
         table = layers.KeyedTable(str(tmp_path), SCHEMA, ["key"])
@@ -67,6 +68,15 @@ def test_layers_are_merged_and_a_run_removes_only_its_own(spark, tmp_path, monke
     assert_rows(before_last.select("key", "version"), [(2, 2)])
 
 
+def test_a_reader_keeps_its_version_while_layers_are_added_and_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "_FAN_IN", 2)
+    table, readers = layers.KeyedTable(str(tmp_path), SCHEMA, ["key"]), []
+    for batch_id in range(5):
+        table.add(small_table(spark, [(1, batch_id, "a")], SCHEMA), batch_id)
+        readers.append(table.read(spark))
+    assert [reader.first().version for reader in readers] == [0, 1, 2, 3, 4]
+
+
 def test_a_half_written_layer_is_invisible_and_a_whole_one_final(spark, tmp_path):
     table = layers.KeyedTable(str(tmp_path), SCHEMA, ["key"])
 
