@@ -40,7 +40,7 @@ _PIECES = (
 
 
 class PackingSettings(NamedTuple):
-    """The window, the id that ends a document, and about how many tokens a shard holds."""
+    """The window, the id that ends a document, and about how many tokens a shard may hold."""
 
     window: int = 2048
     end_id: int = 1
@@ -105,11 +105,11 @@ def _corpus_counts(passages: DataFrame, tokenizer: PackedTokenizer) -> np.ndarra
     return counts
 
 
-def _sharded(passages: DataFrame, topic_tokens: np.ndarray, shard_tokens: int) -> DataFrame:
+def _sharded(passages: DataFrame, topic_sizes: np.ndarray, shard_tokens: int) -> DataFrame:
     """Lay the topics end to end and cut that line evenly. A large topic spans many shards."""
-    total = max(1, int(topic_tokens.sum()))
+    total = max(1, int(topic_sizes.sum()))
     shards = math.ceil(total / shard_tokens)
-    widths = topic_tokens * (shards / total)
+    widths = topic_sizes * (shards / total)
     line = {"topic": np.arange(len(widths)), "low": np.cumsum(widths) - widths, "width": widths}
     tasks = max(shuffle_partitions(passages), shards // _SHARDS_PER_TASK)
     fraction = "(pmod(xxhash64(doc_id, start, salt), 1000000000) + 0.5D) / 1e9"
@@ -136,16 +136,16 @@ def fill_windows(
     seed, start = None, 0
     while seed is not None or unused.any():
         current = int(unused.argmax()) if seed is None else seed
-        scores = index.scores(index.terms_of[current])
+        scores = np.where(unused, index.scores(index.terms_of[current]), -1)
         window, room = [], settings.window
         while True:
-            unused[current] = False
+            unused[current], scores[current] = False, -1
             stop = min(lengths[current], start + room)
             window.append((short[current], start, stop))
             room -= stop - start
             if not room or not unused.any():
                 break
-            current, start = int(np.where(unused, scores, -1).argmax()), 0
+            current, start = int(scores.argmax()), 0
         seed, start = (current, stop) if stop < lengths[current] else (None, 0)
         yield window
 
@@ -213,7 +213,9 @@ def pack_by_retrieval(
     )
     holders, topic_passages, topic_tokens = _corpus_counts(passages, tokenizer)
     corpus = CorpusStatistics(holders, int(topic_passages.sum()), int(topic_tokens.sum()))
-    return _sharded(passages, topic_tokens, settings.shard_tokens).mapInArrow(
+    # Every passage weighs something, or a crowd of near-empty documents would fit in one shard.
+    topic_sizes = topic_tokens + topic_passages * (settings.window // 16)
+    return _sharded(passages, topic_sizes, settings.shard_tokens).mapInArrow(
         partial(_pack_shards, tokenizer.id_type, corpus, settings), _PIECES
     )
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kilowatch.llm import queries
@@ -86,5 +87,11 @@ def test_windows_hold_related_documents_however_the_input_is_split(spark):
         assert list(np.frombuffer(sequence.token_ids, "<u4")[20::21]) == [1] * 4
 
 
+def test_a_crowd_of_empty_documents_is_spread_over_shards(spark):
+    pieces = packed(spark.range(60_000).selectExpr("id AS doc_id", "'' AS text"))
+    sizes = [row[1] for row in pieces.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 16_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert packed(documents(spark, [])).collect() == []
