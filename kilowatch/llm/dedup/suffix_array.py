@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from kilowatch.llm.common.arrays import run_bounds
+from kilowatch.llm.common.arrays import ragged_range, run_bounds
 
 _ALPHABET = 256
 _ROWS_AT_ONCE = 4096
@@ -21,11 +21,19 @@ def _prefixes(text: np.ndarray, depth: int) -> np.ndarray:
     return sliding_window_view(np.concatenate([text, np.zeros(depth, np.uint8)]), depth)
 
 
-def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
+def _smaller_than_successor(text: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """For each suffix, whether the first different byte that follows it is a larger one."""
-    bounds = run_bounds(text)
-    run_bytes = text[bounds[:-1]]
-    return np.repeat(np.append(run_bytes[:-1] < run_bytes[1:], False), np.diff(bounds))
+    run_bytes = text[runs[:-1]]
+    return np.repeat(np.append(run_bytes[:-1] < run_bytes[1:], False), np.diff(runs))
+
+
+def _with_their_runs(run_ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A bucket's large suffixes, from the sorted ones that end a run of its byte.
+
+    A scan would take a step per byte to place each run's last, then each last but one, and so on.
+    """
+    steps_back = ragged_range(np.zeros_like(lengths), lengths)
+    return (np.repeat(run_ends, lengths) - steps_back)[np.argsort(steps_back, kind="stable")]
 
 
 def _sorted_directly(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -37,7 +45,8 @@ def _sorted_directly(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The start of every suffix of a non-empty text, in the order of their first `depth` bytes."""
-    prefixes, is_small = _prefixes(text, depth), _smaller_than_successor(text)
+    prefixes, runs = _prefixes(text, depth), run_bounds(text)
+    is_small = _smaller_than_successor(text, runs)
     sizes = np.bincount(text, minlength=_ALPHABET)
     bucket_end = np.cumsum(sizes)
     order = np.empty(len(text), np.int64)
@@ -52,10 +61,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
     # Stage two. A scanned suffix puts its large predecessor in the next free slot of its bucket.
     free = bucket_end - sizes
+    large_run_length = np.zeros(len(text), np.int32)
+    large_run_length[runs[1:] - 1] = np.diff(runs) * ~is_small[runs[:-1]]
 
     def induce(scanned: np.ndarray) -> None:
         before = scanned[scanned > 0] - 1
-        before = before[~is_small[before]]
+        before = before[large_run_length[before] > 0]
         before = before[np.argsort(text[before], kind="stable")]
         counts = np.bincount(text[before], minlength=_ALPHABET)
         shift = free - (np.cumsum(counts) - counts)
@@ -64,11 +75,10 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 
     induce(np.array([len(text)]))
     for byte in np.flatnonzero(sizes):
-        position = bucket_end[byte] - sizes[byte]
-        while position < (filled := free[byte]):
-            induce(order[position:filled])
-            position = filled
-        induce(order[small_start[byte] : bucket_end[byte]])
+        start = bucket_end[byte] - sizes[byte]
+        run_ends = order[start : free[byte]]
+        order[start : small_start[byte]] = _with_their_runs(run_ends, large_run_length[run_ends])
+        induce(order[start : bucket_end[byte]])
     return order
 
 
