@@ -55,12 +55,11 @@ def _outside_furniture(page: list[Token], layout: Layout) -> list[Token]:
     ]
 
 
-def _headline(texts: list[Token], layout: Layout) -> Token | None:
+def _headline(page: list[Token], texts: list[Token], layout: Layout) -> Token | None:
     """The first `h1` text that is the page's own or stands in an `article`."""
-    for text in (text for text in texts if text.parent.tag == "h1"):
-        if text not in layout.fixed or any(e.tag == "article" for e in text.ancestry()):
-            return text
-    return None
+    in_story = _within(page, {token for token in page if token.tag == "article"})
+    headings = (text for text in texts if text.parent.tag == "h1")
+    return next((text for text in headings if text in in_story or text not in layout.fixed), None)
 
 
 def _usual_prose(texts: list[Token], layout: Layout, template: Template) -> Counter:
@@ -158,7 +157,7 @@ def article_blocks(page: list[Token], template: Template) -> list[str]:
     slots: Slots = defaultdict(list)
     for text in texts:
         slots[layout.slot_of[text]].append(text)
-    headline = _headline(texts, layout)
+    headline = _headline(page, texts, layout)
     main = _main_slot(page, layout, _usual_prose(texts, layout, template), headline)
 
     body = {slot for slot in slots if _series(slot, layout) == _series(main, layout)}
