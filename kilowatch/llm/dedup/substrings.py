@@ -115,7 +115,7 @@ def _in_groups(stretches: DataFrame, group_bytes: int) -> DataFrame:
         .withColumn("part", F.expr("pmod(salt, coalesce(parts, 1))"))
         .withColumn("is_split", F.col("parts").isNotNull())
         .drop("salt", "parts")
-        .repartition(*_GROUP)
+        .repartitionByRange(*_GROUP)
         .sortWithinPartitions(*_GROUP)
     )
 
