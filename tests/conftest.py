@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from kilowatch.operators import lookup
 from kilowatch.session import build_session
 from tests.support.awkward import write_awkward_folder, write_empty_folder
 from tests.support.fleet import write_fleet_folder
@@ -38,6 +39,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def large_lookups(monkeypatch):
+    """Makes every lookup table count as too large to broadcast."""
+    monkeypatch.setattr(lookup, "_table_bytes", lambda *_: lookup.BROADCAST_BYTES + 1)
+
+
 @pytest.fixture(scope="session")
 def given_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--scale"))

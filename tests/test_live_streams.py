@@ -103,6 +103,18 @@ def test_starting_at_latest_skips_the_backlog_but_not_what_came_while_stopped(sp
     assert_rows(scoring.read_predictions(spark, sink[0]).select("message_id"), [(2,), (3,)])
 
 
+@pytest.mark.parametrize(("as_of", "expected"), [(None, [3, 4]), (at(2), [2, 3, 4])])
+def test_the_start_is_fixed_once_however_large_it_is(
+    spark, topic, sink, large_lookups, as_of, expected
+):
+    early = message(3, payload(), received=0), message(4, payload(), received=0, shard=1)
+    for arrivals in ([sent(1), sent(2)], early):
+        topic.add(arrivals)
+        messages = Topic(topic.path, "latest", as_of=as_of).open(spark, sink[1])
+        finish(scoring.start_scoring(messages, POWER, *sink))
+    assert_rows(scoring.read_predictions(spark, sink[0]).select("message_id"), zip(expected))
+
+
 def test_json_lines_are_messages_in_the_order_of_their_lines(spark, sink, tmp_path):
     meter = tmp_path / "lines/7"
     meter.mkdir(parents=True)
