@@ -75,6 +75,12 @@ def test_links_in_a_crowd_and_along_a_chain_count_once(spark, slice_rows):
     assert sorted(found.collect()) == plain_groups(rows)
 
 
+def test_groups_are_the_same_without_broadcasts(spark, large_lookups):
+    rows = [(i, [1.0, i % 20 / 500, i % 2], 1) for i in range(60)]
+    found = embedding_groups(vectors(spark, rows), slice_rows=4)
+    assert sorted(found.collect()) == plain_groups(rows)
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(i, vector, 1) for i, vector in enumerate(odd)]

@@ -96,6 +96,10 @@ def test_the_article_is_found_in_any_layout(spark, layout):
     assert_extracted(spark, [made_up_page(layout, seed) for seed in range(25)])
 
 
+def test_templates_reach_their_pages_without_broadcasts(spark, large_lookups):
+    assert_extracted(spark, [made_up_page("obfuscated", seed) for seed in range(10)])
+
+
 def test_two_pages_whose_classes_differ_only_by_number_are_enough(spark):
     def numbered(markup):
         return re.sub("class=q(.)", lambda match: f"class=c{ord(match[1]) % 10}", markup)

@@ -44,6 +44,11 @@ def test_the_query_matches_brute_force(spark, larger_dir, given_texts):
     assert sorted(found.collect()) == expected_rows(given_texts)
 
 
+def test_groups_are_the_same_without_broadcasts(spark, large_lookups):
+    rows = [(i, prose(i % 4, 900) + " end" * (i % 3)) for i in range(30)]
+    assert sorted(simhash_groups(documents(spark, rows)).collect()) == expected_rows(rows)
+
+
 @pytest.mark.parametrize("distance", [3, 4])
 def test_no_link_is_missed_in_buckets_that_are_cut_into_tiles(spark, distance):
     rng = random.Random(distance)
