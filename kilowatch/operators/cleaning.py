@@ -61,6 +61,7 @@ class ColumnFit:
 
     figures: Figures | None
     varies: bool
+    present_values: int
     missing_values: int
     capped_values: int = 0
 
@@ -103,7 +104,7 @@ def fit_limits(df: DataFrame, names: Sequence[str]) -> dict[str, ColumnFit]:
 
     def column_fit(row: Row) -> ColumnFit:
         figures = None if row.fill is None else Figures(row.fill, row.low, row.high)
-        return ColumnFit(figures, bool(row.varies), row.missing_values)
+        return ColumnFit(figures, bool(row.varies), row.present_values, row.missing_values)
 
     return {name: column_fit(found[name]) for name in names}
 

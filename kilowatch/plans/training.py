@@ -73,10 +73,10 @@ def train_on_csv(
     y = sql_name(label)
     held_out = is_held_out(*map(sql_name, raw.records.columns), seed=seed)
     with cached(raw.records.withColumn("held_out", held_out)) as records:
-        record_count = records.count()
+        fits = cleaning.fit_cleaning(records, numeric)
+        record_count = fits[numeric[0]].present_values + fits[numeric[0]].missing_values
         if record_count < MIN_TRAINING_ROWS:
             raise TooFewRowsError(f"training needs {MIN_TRAINING_ROWS} records, got {record_count}")
-        fits = cleaning.fit_cleaning(records, numeric)
         rows = cleaning.apply_figures(records, cleaning.figures_of(fits))
         rows = rows.withColumn(label, F.expr(present_sql(f"try_cast(string({y}) AS double)")))
         stored = replace_table(rows, cleaned)
