@@ -17,12 +17,9 @@ from kilowatch.storage.scratch import checkpointed
 
 SEGMENT = "segment"
 
-# A year of one meter spreads over some 2,000 tasks, yet an ordinary segment still has 16 readings.
-SEGMENT_LENGTH = timedelta(hours=4)
 
-
-def with_time_segments(df: DataFrame, time: str, length: timedelta = SEGMENT_LENGTH) -> DataFrame:
-    """Cut by the clock. Suits rows that are unique per key and time, so that none pile up."""
+def with_time_segments(df: DataFrame, time: str, length: timedelta) -> DataFrame:
+    """Cut by the clock. Suits times on a fixed grid, which bounds the rows of a segment."""
     # Declared non-null, or a join on it would filter one branch and so compute its input twice.
     return df.withColumn(SEGMENT, F.coalesce(slot_number(F.col(time), length), F.lit(0)))
 
@@ -92,65 +89,36 @@ class Sequences:
         )
 
 
-def _segments_reached(time: str, reach: timedelta, length: timedelta) -> Column:
-    """One row for the time's own segment and one for its neighbour if `reach` leads into it."""
-    if abs(reach) > length:
-        raise ValueError(f"segments of {length} are too short to look {abs(reach)} away")
-    ends = [slot_number(F.col(time), length), slot_number(F.col(time) + F.lit(reach), length)]
-    return F.explode(F.array_distinct(F.array(*ends)))
-
-
 def with_end_time(
-    df: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    longest: timedelta,
-    output: str,
-    length: timedelta = SEGMENT_LENGTH,
+    df: DataFrame, keys: Sequence[str], time: str, longest: timedelta, output: str
 ) -> DataFrame:
     """Add when each row ends: at its key's next time, but after `longest` at the latest.
 
-    Times are unique within a key. Rows near the start of a segment are lent to the one before.
+    Keys and times are never null, and times are unique within a key.
     """
-    following = F.lead(time).over(Window.partitionBy(*keys, SEGMENT).orderBy(time))
-    return (
-        df.withColumn(SEGMENT, _segments_reached(time, -longest, length))
-        .withColumn(output, F.least(following, F.col(time) + F.lit(longest)))
-        .where(F.col(SEGMENT) == slot_number(F.col(time), length))
-        .drop(SEGMENT)
-    )
+    rows = with_balanced_segments(df, keys, [time])
+    followed = Sequences(keys, [time]).min_after(rows, F.col(time), output)
+    end = F.least(output, F.col(time) + F.lit(longest))
+    return followed.select(*df.columns, end.alias(output))
 
 
 def join_as_of(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    tolerance: timedelta,
-    length: timedelta = SEGMENT_LENGTH,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
 ) -> DataFrame:
     """Give each left row the other columns of its key's latest right row that is not newer.
 
-    They are null if that row is older than `tolerance`. Right times are unique within a key.
-    Both sides are sorted together, so no pairs of rows are formed.
+    They are null if that row is older than `tolerance`. Keys and times are never null, and right
+    times are unique within a key. Both sides are sorted together, so no pairs of rows are formed.
     """
     values = [name for name in right.columns if name not in (*keys, time)]
-    offers = right.select(
-        *keys,
-        time,
-        F.struct(time, *values).alias("_offer"),
-        _segments_reached(time, tolerance, length).alias(SEGMENT),
-    )
-    so_far = (
-        Window.partitionBy(*keys, SEGMENT)
-        .orderBy(time, F.isnull("_offer"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    offers = right.select(*keys, time, F.struct(time, *values).alias("_offer"))
+    both = left.unionByName(offers, allowMissingColumns=True)
+    order = [time, "_is_left"]
+    rows = with_balanced_segments(both.withColumn("_is_left", F.isnull("_offer")), keys, order)
     is_recent = F.col("_match")[time] >= F.col(time) - F.lit(tolerance)
     return (
-        with_time_segments(left, time, length)
-        .unionByName(offers, allowMissingColumns=True)
-        .withColumn("_match", F.last("_offer", ignorenulls=True).over(so_far))
-        .where("_offer IS NULL")
+        Sequences(keys, order)
+        .max_before(rows, F.col("_offer"), "_match")
+        .where("_is_left")
         .select(*left.columns, *(F.when(is_recent, F.col("_match")[v]).alias(v) for v in values))
     )

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from kilowatch.fields import ALERT_THRESHOLD_KW, REFRESH_INTERVAL
 from kilowatch.functions.times import seconds_between, slot_number, slot_start
-from kilowatch.operators.sequences import Sequences, with_time_segments
+from kilowatch.operators.sequences import Sequences, with_balanced_segments, with_time_segments
 from kilowatch.plans.dashboard import alert_value
 from kilowatch.plans.prediction_history import final_predictions
 from kilowatch.sources.prediction_files import TIME_ORDER, data_files, timed_records
 
+_POLLS_PER_SEGMENT = 10_000
+
 
 def episodes(listing: DataFrame, threshold: float = ALERT_THRESHOLD_KW) -> DataFrame:
     """Each unbroken run of a meter's predictions above the threshold, with its peak and its end.
@@ -22,9 +24,10 @@ def episodes(listing: DataFrame, threshold: float = ALERT_THRESHOLD_KW) -> DataF
     loads = final_predictions(listing).select("meter_id", "read_at", alert_value().alias("load"))
     is_high = F.col("load") > threshold
     clearing = F.when(~is_high, F.col("read_at"))
+    keys, order = ["meter_id"], ["read_at"]
     return (
-        Sequences(["meter_id"], ["read_at"])
-        .min_after(with_time_segments(loads, "read_at"), clearing, "cleared_at")
+        Sequences(keys, order)
+        .min_after(with_balanced_segments(loads, keys, order), clearing, "cleared_at")
         .where(is_high)
         .groupBy("meter_id", "cleared_at")
         .agg(
@@ -56,9 +59,10 @@ def replay_polls(
     )
     is_active = F.col("shown.load") > threshold
     was_active = F.coalesce(F.col("shown_before.load") > threshold, F.lit(False))
+    polls = with_time_segments(arrivals, "polled_at", interval * _POLLS_PER_SEGMENT)
     return (
         Sequences(["meter_id"], ["polled_at"])
-        .max_before(with_time_segments(arrivals, "polled_at"), F.col("arrived"), "shown_before")
+        .max_before(polls, F.col("arrived"), "shown_before")
         .withColumn("shown", F.greatest("shown_before", "arrived"))
         .where(is_active != was_active)
         .select(

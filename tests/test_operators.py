@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kilowatch.functions.times import time_literal
 from kilowatch.operators import latest, moments, ranks, sequences
 from kilowatch.operators.lookup import KEY_ROWS, Lookup
 from kilowatch.operators.split import is_held_out
-from kilowatch.session import small_table
+from kilowatch.session import session_settings, small_table
 from tests.support.compare import assert_rows, tuples
 from tests.support.rows import at
 
@@ -68,16 +69,20 @@ def test_running_aggregates_cross_segments(series, cut):
         assert_rows(found, tuples(series.select("key", "time", plain)))
 
 
-@pytest.mark.parametrize("length", [QUARTER, timedelta(days=1)])
-def test_rows_end_at_the_next_time_or_the_limit(series, length):
+@pytest.fixture(params=[3, 40])
+def segments(spark, request):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(request.param)}):
+        yield request.param
+
+
+def test_rows_end_at_the_next_time_or_the_limit(series, segments):
     following = F.lead("time").over(Window.partitionBy("key").orderBy("time"))
     expected = series.withColumn("until", F.least(following, F.col("time") + F.lit(QUARTER)))
-    found = sequences.with_end_time(series, ["key"], "time", QUARTER, "until", length)
+    found = sequences.with_end_time(series, ["key"], "time", QUARTER, "until")
     assert_rows(found, tuples(expected))
 
 
-@pytest.mark.parametrize("length", [QUARTER, timedelta(days=1)])
-def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark, series, length):
+def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark, series, segments):
     asked = [(key, at(minute)) for key in (1, 2, 4) for minute in range(-200, 200)]
     offers = tuples(series)
 
@@ -86,13 +91,22 @@ def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark, series, len
         return max(near)[1] if near else None
 
     left = small_table(spark, asked, "key bigint, time timestamp_ntz")
-    found = sequences.join_as_of(left, series, ["key"], "time", QUARTER, length)
+    found = sequences.join_as_of(left, series, ["key"], "time", QUARTER)
     assert_rows(found, [(*row, match(*row)) for row in asked])
 
 
-def test_segments_must_be_as_long_as_the_reach(series):
-    with pytest.raises(ValueError, match="too short"):
-        sequences.with_end_time(series, ["key"], "time", timedelta(days=2), "until")
+def test_a_burst_of_one_key_is_spread_over_tasks(spark, segments):
+    time = F.lit(timedelta(microseconds=1)) * F.col("id") + time_literal(at(0))
+    burst = spark.range(4000).select(F.lit(1).alias("key"), time.alias("time"))
+    offer = small_table(spark, [(1, at(0), 7)], "key int, time timestamp_ntz, value int")
+    cut = sequences.with_balanced_segments(burst, ["key"], ["time"])
+    assert max(Counter(cut.select("segment").collect()).values()) < 2 * 4000 / segments
+
+    ended = sequences.with_end_time(burst, ["key"], "time", QUARTER, "until")
+    lengths = ended.groupBy(F.expr("until - time")).count()
+    assert_rows(lengths, [(timedelta(microseconds=1), 3999), (QUARTER, 1)])
+    matched = sequences.join_as_of(burst, offer, ["key"], "time", QUARTER)
+    assert_rows(matched.groupBy("value").count(), [(7, 4000)])
 
 
 def test_a_large_lookup_is_shuffled_with_its_busy_keys_split(spark):
