@@ -32,6 +32,7 @@ from kilowatch.streaming.recovery import rebuild_dashboard
 
 _ROWS_SHOWN = 200
 _LIVE_TABLES = {
+    "count-meters": activity.read_reporting_counts,
     "keep-view": live_tables.read_dashboard_view,
     "keep-readings": live_tables.read_live_readings,
     "keep-windows": live_tables.read_window_load,

@@ -2,18 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kilowatch.fields import MAX_DELAY
 from kilowatch.functions import times
-from kilowatch.operators.latest import keep_last
 from kilowatch.operators.profiles import load_profiles
 from kilowatch.sources.messages import decode
 from kilowatch.storage.layers import LayeredTable
 from kilowatch.storage.tables import read_table, replace_partitions
-from kilowatch.storage.upsert import upsert
 from kilowatch.streaming.runner import start_each_batch, state_partitions
 
 SESSION_GAP = timedelta(minutes=5)
@@ -25,6 +23,7 @@ _SESSIONS_SCHEMA = "meter_id bigint, first_at timestamp_ntz, last_at timestamp_n
 
 # A sketch of 2^14 registers has a standard error of about 0.8%.
 _SKETCH_BITS = 14
+_SKETCHES_SCHEMA = "hour_start timestamp_ntz, messages bigint, meters binary, readings binary"
 
 # State that is keyed by the calendar alone has few keys, and every state partition costs a commit.
 _CALENDAR_PARTITIONS = 32
@@ -99,12 +98,7 @@ def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     return _sessions(output).read(spark)
 
 
-def _approx_distinct(value: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, _SKETCH_BITS))
-
-
-def hourly_reporting(messages: DataFrame) -> DataFrame:
-    """Per clock hour of receipt: its messages, and about how many distinct meters and readings."""
+def _hourly_sketches(messages: DataFrame) -> DataFrame:
     hour_start = times.slot_start(times.slot_number(F.col("received_at"), times.HOUR), times.HOUR)
     is_placed = F.expr("meter_id IS NOT NULL AND read_at IS NOT NULL")
     reading = F.when(is_placed, F.xxhash64("meter_id", "read_at"))
@@ -113,32 +107,54 @@ def hourly_reporting(messages: DataFrame) -> DataFrame:
         .groupBy(hour_start.alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),
-            _approx_distinct(F.col("meter_id")).alias("approx_meters"),
-            _approx_distinct(reading).alias("approx_readings"),
+            F.hll_sketch_agg("meter_id", _SKETCH_BITS).alias("meters"),
+            F.hll_sketch_agg(reading, _SKETCH_BITS).alias("readings"),
         )
     )
 
 
+def _united_sketches(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("hour_start").agg(
+        F.sum("messages").alias("messages"),
+        F.hll_union_agg("meters").alias("meters"),
+        F.hll_union_agg("readings").alias("readings"),
+    )
+
+
+def _estimated(sketches: DataFrame) -> DataFrame:
+    return sketches.select(
+        "hour_start",
+        "messages",
+        F.hll_sketch_estimate("meters").alias("approx_meters"),
+        F.hll_sketch_estimate("readings").alias("approx_readings"),
+    )
+
+
+def hourly_reporting(messages: DataFrame) -> DataFrame:
+    """Per clock hour of receipt: its messages, and about how many distinct meters and readings."""
+    return _estimated(_hourly_sketches(messages))
+
+
+def _sketches(output: str) -> LayeredTable:
+    return LayeredTable(output, _SKETCHES_SCHEMA, _united_sketches, "hour_start")
+
+
 def start_reporting_counts(
     messages: DataFrame, output: str, checkpoint: str, interval: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep `hourly_reporting` current. The state is two sketches per hour, whatever the traffic."""
+    """Keep `hourly_reporting` current.
 
-    def fullest(rows: DataFrame) -> DataFrame:
-        return keep_last(rows, ["hour_start"], ["messages"])
+    A batch stores two sketches for each of its own hours, whatever the traffic, and these are
+    united with those of other batches. A replayed batch is stored once.
+    """
+    sketches = _sketches(output)
 
-    def merge(changed: DataFrame, _: int) -> None:
-        month = times.period_name(F.col("hour_start"), "month")
-        upsert(changed.withColumn("month", month), output, "month", fullest)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sketches.add(_hourly_sketches(batch), batch_id)
 
-    counts = hourly_reporting(messages)
-    settings = state_partitions(messages.sparkSession, _CALENDAR_PARTITIONS)
-    return start_each_batch(counts, merge, checkpoint, interval, "update", settings)
+    return start_each_batch(messages, add, checkpoint, interval)
 
 
 def read_reporting_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts that `start_reporting_counts` keeps."""
-    schema = (
-        "hour_start timestamp_ntz, messages bigint, approx_meters bigint, approx_readings bigint"
-    )
-    return read_table(spark, output, schema)
+    return _estimated(_sketches(output).read(spark))
