@@ -62,9 +62,15 @@ class Registry:
             raise NoModelError(f"model {model_id}: {saved.defect if saved else 'never saved'}")
         return self._model(saved)
 
-    def usable(self) -> list[LinearModel]:
-        """All usable versions, oldest first."""
-        return [*map(self._model, _newest_first(self.versions.where("defect IS NULL")))][::-1]
+    def usable_pages(self, size: int) -> Iterator[list[LinearModel]]:
+        """All usable versions by id, loaded `size` at a time. The last page may be empty."""
+        rest = usable = self.versions.where("defect IS NULL")
+        while True:
+            page = rest.orderBy("model_id").take(size)
+            yield [*map(self._model, page)]
+            if len(page) < size:
+                return
+            rest = usable.where(F.col("model_id") > page[-1].model_id)
 
     def in_service(self, start: datetime, end: datetime) -> list[LinearModel]:
         """The versions that were the newest usable one at some time of a period, oldest first."""

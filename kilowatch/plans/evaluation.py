@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from kilowatch.operators.reshape import one_row_per
 from kilowatch.session import small_table
 from kilowatch.sources.archive import without_repeats
 from kilowatch.sources.messages import decode_well_formed
+from kilowatch.storage.scratch import checkpointed
 from kilowatch.storage.tables import read_table, replace_partitions
 
 SWEEP_THRESHOLDS_KW = tuple(5.0 + step / 4 for step in range(41))
@@ -48,11 +50,10 @@ def backfill(readings: DataFrame, model: LinearModel, output: str) -> DataFrame:
     return read_table(readings.sparkSession, output, rows.schema).drop("month")
 
 
-def compare_models(readings: DataFrame, registry: Registry) -> DataFrame:
-    """Every saved version's `kind` and, if usable, its errors on the labelled rows, in one pass."""
-    errors = (
+def _model_errors(readings: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    return (
         missing_as_null(_labelled(readings), FEATURES)
-        .select(*FEATURES, LABEL, F.explode(as_array(registry.usable())).alias("model"))
+        .select(*FEATURES, LABEL, F.explode(as_array(models)).alias("model"))
         .select("model.model_id", LABEL, (F.col(LABEL) - prediction_of("model")).alias("error"))
         .groupBy("model_id")
         .agg(
@@ -62,6 +63,17 @@ def compare_models(readings: DataFrame, registry: Registry) -> DataFrame:
             r_squared("error", LABEL).alias("r2"),
         )
     )
+
+
+def compare_models(
+    readings: DataFrame, registry: Registry, models_per_pass: int = 256
+) -> DataFrame:
+    """Every saved version's `kind` and, if usable, its errors on the labelled rows.
+
+    One pass over the readings judges `models_per_pass` versions, and no more are loaded at a time.
+    """
+    pages = registry.usable_pages(models_per_pass)
+    errors = reduce(DataFrame.union, (checkpointed(_model_errors(readings, p)) for p in pages))
     versions = registry.versions.select("model_id", "kind")
     row_count = F.expr("IF(kind = 'unusable', NULL, coalesce(row_count, 0))")
     return versions.join(errors, "model_id", "left").withColumn("row_count", row_count)

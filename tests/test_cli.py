@@ -123,7 +123,7 @@ def test_training_on_a_csv_of_any_schema(spark, run, tmp_path):
     line = "train --layout inferred --raw @/site.csv --cleaned @/cleaned --models @/models"
     assert run(line) == run(line) == 0
     columns = {"features": ["No. of units", "heat"], "label": "consumption"}
-    first, second = read_registry(spark, f"{tmp_path}/models", **columns).usable()
+    [(first, second)] = read_registry(spark, f"{tmp_path}/models", **columns).usable_pages(10)
     assert first.coefficients == pytest.approx(second.coefficients)
     assert first.coefficients[0] == pytest.approx(0.91, abs=0.01)
 

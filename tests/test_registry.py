@@ -8,6 +8,7 @@ from kilowatch.errors import NoModelError
 from kilowatch.fields import FEATURES, LABEL, PREDICTION_FIELD
 from kilowatch.models.linear import LinearModel
 from kilowatch.models.registry import from_spark_ml, read_registry, save_model
+from kilowatch.plans.evaluation import compare_models
 from kilowatch.plans.training import fit_archive
 from kilowatch.queries import folder
 from kilowatch.queries.catalog import all_queries
@@ -71,6 +72,17 @@ def test_scoring_and_saving_work_with_very_many_versions(spark, models):
     assert save_model(spark, LinearModel((1.0,) * 14, 0.0), models.path).model_id == 10_001
 
 
+@pytest.mark.parametrize("per_pass", [2, 3])
+def test_versions_are_compared_alike_in_passes_of_any_size(spark, awkward_dir, models, per_pass):
+    models.add(saved_model(number, -number, intercept=float(number)) for number in (7, -1, 3, 4))
+    models.add([saved_model(5, intercept=None)])
+    readings, found = folder.readings(spark, awkward_dir), read_registry(spark, models.path)
+    assert max(map(len, found.usable_pages(per_pass))) == per_pass
+    at_once = compare_models(readings, found)
+    assert at_once.where("rmse_kw > 0").count() == 4
+    assert_rows(compare_models(readings, found, per_pass), tuples(at_once))
+
+
 def test_a_reloaded_bundle_predicts_the_same(spark, awkward_dir, models):
     models.add([saved_model(41)])
     readings = folder.readings(spark, awkward_dir)
