@@ -21,7 +21,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     defaults = THROUGHPUT_SETTINGS | {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        # Streams checkpoint DataFrames in every batch; Spark drops those no longer in use.
+        # Jobs that iterate checkpoint at every step; Spark drops those no longer in use.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording a call site for every column operator makes wide plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from kilowatch.session import session_settings
 from kilowatch.storage.filesystem import hadoop_path
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_temporary_tables: ContextVar[ExitStack | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,10 +36,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once into the shared folder, for several later readers."""
+    if tables := _temporary_tables.get():
+        return tables.enter_context(scratch_table(df, "temporary"))
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """What this thread has `checkpointed` within a block is removed after it.
+
+    Spark by default keeps checkpoints for good, so a job that never ends would fill the folder.
+    """
+    with ExitStack() as tables:
+        tables.callback(_temporary_tables.reset, _temporary_tables.set(tables))
+        yield
+
+
 def settled(df: DataFrame) -> DataFrame:
     """Checkpoint a DataFrame and free the disk of its shuffles at once, not at some later GC."""
     with session_settings(df.sparkSession, _DROP_SHUFFLE_FILES):

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from kilowatch.functions.times import JSON_OPTIONS, micros
 from kilowatch.session import THROUGHPUT_SETTINGS, session_settings, small_table
 from kilowatch.storage.filesystem import is_complete
+from kilowatch.storage.scratch import temporary_checkpoints
 from kilowatch.storage.tables import read_table
 
 
@@ -55,10 +56,17 @@ def start_each_batch(
     mode: str = "append",
     settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Call `handle` with every batch and its id. After a failure the last batch comes again."""
+    """Call `handle` with every batch and its id. After a failure the last batch comes again.
+
+    DataFrames that `handle` checkpoints last only until it returns.
+    """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_checkpoints():
+            handle(batch, batch_id)
 
     def sink(writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode(mode).foreachBatch(handle)
+        return writer.outputMode(mode).foreachBatch(handle_and_tidy)
 
     return start(stream, sink, checkpoint, interval, settings)
 

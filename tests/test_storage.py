@@ -97,6 +97,17 @@ def test_a_scratch_table_is_gone_after_its_block(spark):
     assert_rows(total, [(3,)])
 
 
+def test_only_checkpoints_made_within_a_block_go_with_it_even_on_failure(spark):
+    before = scratch.checkpointed(spark.range(3))
+    with pytest.raises(OSError, match="lost"), scratch.temporary_checkpoints():
+        within = scratch.checkpointed(before.groupBy().sum())
+        assert_rows(within, [(3,)])
+        files = within.inputFiles()
+        raise OSError("the machine was lost")
+    assert files and not any(exists(spark, file) for file in files)
+    assert scratch.checkpointed(before).count() == 3
+
+
 def test_a_table_that_was_never_written_has_no_rows(spark, tmp_path):
     assert tables.read_table(spark, f"{tmp_path}/absent", SCHEMA).count() == 0
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from kilowatch.queries import folder
-from kilowatch.storage import layers
+from kilowatch.storage import layers, scratch
 from kilowatch.streaming import (
     activity,
     alerts,
@@ -127,8 +127,10 @@ def test_dashboard_view(spark, awkward_dir, bumpy_run):
     assert view.where("meter_id = 1").count() == 1000
 
 
-def test_alert_log(spark, awkward_dir, bumpy_run):
+def test_alert_log_leaves_no_scratch_files(spark, awkward_dir, bumpy_run, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
     output = bumpy_run("prediction_files", alerts.start_alert_log, in_write_order)
+    assert list((tmp_path / "shared").iterdir()) == []
     raised = alerts.read_alert_log(spark, output)
     assert_matches_statement(raised, "stream_alert_edges", awkward_dir)
 
