@@ -36,17 +36,25 @@ def _heads_story(text: Token, layout: Layout) -> bool:
     return in_story and header.tag == "header"
 
 
-def _outside_furniture(page: list[Token], layout: Layout) -> list[Token]:
-    """The texts that no marked element holds. A wrapper of the story is none, whatever its name."""
+def _furniture(page: list[Token]) -> set[Token]:
+    """The marked elements and their contents. A wrapper of the story is none, whatever its name."""
+
+    def around_first(*tags: str) -> set[Token]:
+        return {*next((token for token in page if token.tag in tags), page[0]).ancestry()}
+
     prose_before = [0, *accumulate(token.prose for token in page)]
-    landmark = next((token for token in page if token.tag in ("main", "article", "h1")), page[0])
+    # Some sites put all of a page in one form.
+    page_forms = {e.parent for e in around_first("h2") if e.tag == "div" and e.parent.tag == "form"}
     wrappers = {
         element
-        for element in landmark.ancestry()
+        for element in around_first("main", "article", "h1") | around_first("h1") | page_forms
         if element.tag not in ("aside", "footer", "header", "nav")
         and 2 * (prose_before[element.end] - prose_before[element.position]) > prose_before[-1]
     }
-    furniture = _within(page, {token for token in page if token.is_furniture} - wrappers)
+    return _within(page, {token for token in page if token.is_furniture} - wrappers)
+
+
+def _texts_outside(furniture: set[Token], page: list[Token], layout: Layout) -> list[Token]:
     return [
         token
         for token in page
@@ -75,6 +83,21 @@ def _usual_prose(texts: list[Token], layout: Layout, template: Template) -> Coun
     return usual
 
 
+def _vacant_slots(page: list[Token], texts: list[Token], layout: Layout) -> set[Token]:
+    """The slots with nothing but headings in which a story could begin: at its title, if any."""
+    body = [text for text in texts if text.parent.tag not in HEADINGS]
+    filled = set(body)
+    for token in reversed(page):
+        if token in filled:
+            filled.add(token.parent)
+    vacant = {*layout.slot_of.values()} - filled
+    titles = (t for t in texts if t.parent.tag in ("h1", "h2") and t not in layout.fixed)
+    if not (title := next(titles, None)):
+        return vacant
+    next_text = next((text.position for text in body if text.position > title.position), len(page))
+    return {slot for slot in vacant if title.position < slot.end and slot.position < next_text}
+
+
 def _series(slot: Token, layout: Layout) -> Token | int:
     """The same for all slots that may be the parts of one body."""
     return slot.key if slot.is_named or slot.tag == "section" or slot in layout.records else slot
@@ -97,6 +120,17 @@ def _main_slot(page: list[Token], layout: Layout, prose: Counter, headline: Toke
     return max(scores, key=scores.get)
 
 
+def _with_surroundings(slot: Token, slots: Slots, layout: Layout, headline: Token | None) -> Token:
+    """A section or a quotation is part of the slot around it, even if it has more of the prose."""
+    holds_headline = {*headline.ancestry()} if headline else set()
+    while slot in layout.embedded and slot not in holds_headline:
+        outer = layout.slot_of[slot.parent]
+        if all(text in layout.fixed for text in slots.get(outer, ())):
+            break
+        slot = outer
+    return slot
+
+
 def _extent(main: Token, body: set[Token], slots: Slots, headline: Token | None) -> range:
     """The `article` element around the body, else the body and what leads up to it."""
     if story := next((element for element in main.ancestry() if element.tag == "article"), None):
@@ -118,15 +152,15 @@ def _link_share(texts: list[Token]) -> float:
 def _inserts(page: list[Token], layout: Layout, others: Slots, body_end: int) -> set[Token]:
     """What stands in or beside the body without being part of it.
 
-    These are menus, boxes that the template labels or that hold no paragraphs, and lists of
-    records after the body, such as comments.
+    These are menus, other articles, boxes that the template labels or that hold no paragraphs,
+    and lists of records after the body, such as comments.
     """
 
     def is_box(slot: Token, texts: list[Token]) -> bool:
         is_bare = all(text.parent.tag in _NO_PARAGRAPHS for text in texts)
         is_bare &= slot.is_named or len(texts) == 1
         is_labelled = any(text in layout.fixed for text in texts)
-        return is_labelled or is_bare or _link_share(texts) > 0.5
+        return slot.tag == "article" or is_labelled or is_bare or _link_share(texts) > 0.5
 
     found = {slot for slot, texts in others.items() if is_box(slot, texts)}
     for record in layout.records & others.keys():
@@ -150,16 +184,21 @@ def _without_template_text(texts: list[Token], layout: Layout, template: Templat
 
 def article_blocks(page: list[Token], template: Template) -> list[str]:
     """The texts of the main slot and its series, their headline, and the prose around them."""
-    layout = Layout(page, template)
-    texts = _outside_furniture(page, layout)
+    layout, furniture = Layout(page, template), _furniture(page)
+    texts = _texts_outside(furniture, page, layout)
     if not any(text.prose for text in texts):
         return []
     slots: Slots = defaultdict(list)
     for text in texts:
         slots[layout.slot_of[text]].append(text)
     headline = _headline(page, texts, layout)
-    main = _main_slot(page, layout, _usual_prose(texts, layout, template), headline)
+    prose = _usual_prose(texts, layout, template)
+    vacant = (template.get(slot.key) for slot in _vacant_slots(page, texts, layout) - furniture)
+    missed = max((role.paragraph_prose for role in vacant if role and not role.repeats), default=0)
+    if missed > max(prose.values()):
+        return [headline.text] if headline else []
 
+    main = _with_surroundings(_main_slot(page, layout, prose, headline), slots, layout, headline)
     body = {slot for slot in slots if _series(slot, layout) == _series(main, layout)}
     others = {slot: slots[slot] for slot in slots.keys() - body - {*main.ancestry()}}
     extent = _extent(main, body, slots, headline)

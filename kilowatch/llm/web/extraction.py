@@ -8,6 +8,7 @@ read from the slots that they leave.
 """
 
 from collections.abc import Iterator
+from dataclasses import fields
 from itertools import groupby
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from kilowatch.functions.expressions import sql_string
 from kilowatch.llm.common.buckets import SMALL_TABLE_BYTES
 from kilowatch.llm.web.article import article_blocks
 from kilowatch.llm.web.page import read_page
-from kilowatch.llm.web.template import Role
+from kilowatch.llm.web.template import Role, Tally, tally_tokens
 from kilowatch.operators.lookup import KEY_ROWS, Lookup
 
 MIN_SHARE = 0.2
@@ -26,23 +27,19 @@ MIN_SHARE = 0.2
 _HOST_NAME = sql_string(r"^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)")
 _HOST = f"xxhash64(lower(regexp_extract(coalesce(url, ''), {_HOST_NAME}, 1))) AS host"
 _MARKUP = "make_valid_utf8(coalesce(html, '')) AS html"
-_OCCURRENCES = ("host", "page", "token", "times", "position", "prose")
+_OCCURRENCES = ("host", "page", "token", *(field.name for field in fields(Tally)))
 _PAGES_AT_ONCE = 256
-_BYTES_PER_ROLE = 64
+_BYTES_PER_ROLE = 80
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each page and token: how often it occurs, where first, and the prose directly in it."""
+    """A row for each page and token, with the fields of its `Tally`."""
     for batch in batches:
         for first in range(0, len(batch), _PAGES_AT_ONCE):
             rows = []
             for host, page, markup in zip(*batch.slice(first, _PAGES_AT_ONCE).to_pydict().values()):
-                counted = {}
-                for token in read_page(markup):
-                    counted.setdefault(token.key, [0, token.position, 0])[0] += 1
-                    if token.prose:
-                        counted[token.parent.key][2] += token.prose
-                rows += [(host, page, key, *figures) for key, figures in counted.items()]
+                tallies = tally_tokens(read_page(markup))
+                rows += [(host, page, key, *vars(each).values()) for key, each in tallies.items()]
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], list(_OCCURRENCES))
 
 
@@ -64,6 +61,8 @@ def deduce_templates(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
             (F.max("times") > 1).alias("repeats"),
             F.avg("position").alias("position"),
             F.avg("prose").alias("prose"),
+            F.avg("paragraph_prose").alias("paragraph_prose"),
+            (F.max("times_amid_prose") > 0).alias("amid_prose"),
         )
         .where("pages > 1")
     )
@@ -92,10 +91,10 @@ def extract_main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFra
     """For every row of `page_id`, `url` and `html`: the article's `text` and its `n_chars`.
 
     The text holds the headline and body, a line for each block, with character references decoded
-    and white space collapsed. It is empty if there is no article or the html is null or empty.
-    Pages without a url count as one host, and a host's only page is read by its own structure.
-    Repeated rows all count and get the same text. Of equally good slots the first is taken. Other
-    columns are ignored.
+    and white space collapsed. It is empty if the html is null or empty, or has no article, as when
+    the site's slot for one is vacant. Pages without a url count as one host, and a host's only page
+    is read by its own structure. Repeated rows all count and get the same text. Of equally good
+    slots the first is taken. Other columns are ignored.
     """
     templates = Lookup(
         deduce_templates(pages, min_share),

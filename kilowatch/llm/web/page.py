@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _SERIAL_NUMBER = re.compile(r"\d{3}")
+# Classes such as `has-sidebar` or `category-social` describe an element without naming it.
+_DESCRIPTION = re.compile(r"(?<!\S)((category|has|no|tag|with)[-_]|\S*layout(?!\S))\S*", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)|aria-hidden=["']?true|display\s*:\s*none""", re.I)
 
@@ -69,6 +71,8 @@ class Token:
     text: str = ""
     # The characters of a text that lie outside links.
     prose: int = 0
+    # Whether an element stands between two paragraphs of its parent.
+    amid_prose: bool = False
 
     def ancestry(self) -> Iterator["Token"]:
         """The token and the elements around it, from the inside out."""
@@ -91,7 +95,7 @@ def _naming(tag: str, attributes: str) -> tuple[str, bool]:
     classes = given.get("class", "").split()
     lasting = [name for name in classes if not _SERIAL_NUMBER.search(name)] or classes
     name = " ".join(lasting[:2]) or ("" if tag == "section" else given.get("id", ""))
-    words = map(str.lower, _NAME_WORD.findall(" ".join(given.values())))
+    words = map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", " ".join(given.values()))))
     is_marked = tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words)
     return name, is_marked or bool(_HIDDEN.search(attributes))
 
@@ -103,6 +107,7 @@ class _Reader:
         self._parts, self._linked_chars, self._in_link = [], 0, False
         # An inline element whose content is no text, and how many of its kind are open.
         self._muted_tag, self._muted_depth, self._muted_in = "", 0, None
+        self._since_paragraph: dict[Token, list[Token]] = {}
 
     def text(self, raw: str) -> None:
         if not self._muted_depth:
@@ -155,6 +160,15 @@ class _Reader:
         self.tokens.append(Token(key, len(self.tokens), parent, tag, bool(name), is_furniture))
         self._open.append(self.tokens[-1])
         self._open_tags[tag] += 1
+        self._place_among_paragraphs(self.tokens[-1])
+
+    def _place_among_paragraphs(self, element: Token) -> None:
+        if element.tag == "p":
+            for sibling in self._since_paragraph.get(element.parent, ()):
+                sibling.amid_prose = True
+            self._since_paragraph[element.parent] = []
+        elif element.parent in self._since_paragraph:
+            self._since_paragraph[element.parent].append(element)
 
     def _close(self) -> str:
         element = self._open.pop()

@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
@@ -10,18 +11,49 @@ from kilowatch.llm.web.page import CONTAINERS, Token
 
 
 class Role(NamedTuple):
-    """What a site's pages say about a token: its class, and its mean place and prose on them."""
+    """What a site's pages say about a token: its class, and its mean place and prose on them.
+
+    `prose` stands directly in the token and `paragraph_prose` in its paragraphs. `amid_prose` says
+    whether any page has the token between two paragraphs.
+    """
 
     class_id: int
     pages: int
     repeats: bool
     position: float
     prose: float
+    paragraph_prose: float
+    amid_prose: bool
 
 
 Template = dict[int, Role]
 
 
+@dataclass
+class Tally:
+    """What one page says about a token: where it first occurs, how often, and with what prose."""
+
+    position: int
+    times: int = 0
+    prose: int = 0
+    paragraph_prose: int = 0
+    times_amid_prose: int = 0
+
+
+def tally_tokens(page: list[Token]) -> dict[int, Tally]:
+    """The tally of each key on a page."""
+    tallies = {}
+    for token in page:
+        tally = tallies.setdefault(token.key, Tally(token.position))
+        tally.times += 1
+        tally.times_amid_prose += token.amid_prose
+        if token.prose:
+            tallies[token.parent.key].prose += token.prose
+            if token.parent.tag == "p" and not token.parent.is_furniture:
+                tallies[token.parent.parent.key].paragraph_prose += token.prose
+    return tallies
+
+
 def _in_order(tokens: list[Token], expected: list[int]) -> list[Token]:
     """The longest subsequence of distinct tokens that keeps the expected order of keys."""
     rank = {key: i for i, key in enumerate(expected)}
@@ -78,9 +110,10 @@ class Layout:
 
     `fixed` holds the tokens that the template printed: the elements of valid classes, and the
     texts that share a class with a container or a named element. Other classes of texts are stories
-    that the site repeats. `records` holds the elements that open a repeating group of several
-    tokens, such as a comment. `slot_of` gives every token the innermost template container around
-    it. `knows_texts` says whether the site has shown any of its fixed texts.
+    that the site repeats. `embedded` holds the elements of a kind that is seen between paragraphs,
+    such as quotations and listings. `records` holds the other elements that open a repeating group
+    of several tokens, such as a comment. `slot_of` gives every token the innermost template
+    container around it. `knows_texts` says whether the site has shown any of its fixed texts.
     """
 
     def __init__(self, page: list[Token], template: Template) -> None:
@@ -94,6 +127,9 @@ class Layout:
             self.fixed.update(token for token in occurrence if token.tag or is_frame)
             if len(occurrence) > 1 and occurrence[0].key in self._repeating:
                 self.records.add(occurrence[0])
+        kinds = {token.key for token in page if template.get(token.key, token).amid_prose}
+        self.embedded = {token for token in page if token.key in kinds}
+        self.records -= self.embedded
         self.knows_texts = any(token.text for token in self.fixed)
         self.slot_of = {page[0]: page[0]}
         for token in page[1:]:

@@ -42,6 +42,13 @@ LAYOUTS = {
         <div class=w><h3>Letters</h3><p>{noise}</p><p>{noise}</p></div></div>""",
     "boxed": """<article><h1>{title}</h1>{first}<div class=n>{noise}</div>{rest}</p>
         <div class=o><div class=r>{noise}</div><div class=r>{noise}</div></div></article>""",
+    "tagged": """<div class=sidebar-layout><main><article class="post category-social tag-share">
+        <h1>{title}</h1><div class="entry has-comments">{first}{rest}</div></article>
+        <div id=comments>{comments}</div></main><div class=sidebar>{notice}</div></div>""",
+    "one form": """<form><div id=top>{menu}</div><div id=story><h2>{title}</h2>{first}{rest}</div>
+        <div id=bottom>{noise}</div></form>""",
+    "nested": """<nav>{menu}</nav><article><h1>{title}</h1>{first}{rest}
+        <section><article><h4>A reader</h4><p>{noise}</p></article></section></article>""",
 }
 
 
@@ -114,7 +121,7 @@ def test_a_line_that_just_two_articles_share_is_kept(spark):
     assert_extracted(spark, [made_up_page("bare", 0, [*story, "The end."]) for story in stories])
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named", "bare"])
+@pytest.mark.parametrize("layout", ["semantic", "named", "bare", "tagged", "one form", "nested"])
 def test_a_lone_page_is_read_by_its_own_structure(layout):
     for markup, text in (made_up_page(layout, seed) for seed in range(25)):
         assert "\n".join(article_blocks(read_page(markup), {})) == text
@@ -133,6 +140,47 @@ def test_a_short_story_with_markup_of_its_own_survives_being_repeated(spark):
     assert_extracted(spark, [quoted] * 5 + [made_up_page("semantic", seed) for seed in range(10)])
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>{}", "<div class=a>{}</div><div>{}</div>"])
+def test_quotations_listings_and_sections_are_not_taken_for_comments(spark, frame):
+    kinds = (
+        "<p>{}</p>",
+        "<p>{}</p>",
+        "<div class=quote><p>{}</p></div>",
+        "<div class=code><pre>{}</pre></div>",
+        "<section><h2>{}</h2><p>{}</p><p>{}</p><p>{}</p></section>",
+    )
+
+    def page(rng):
+        story = "<h1>{}</h1><p>{}</p>" + "".join(rng.choices(kinds, k=6))
+        blocks = [sentence(rng, 20) for _ in range(story.count("{}"))]
+        comments = "".join(f"<div class=b><p>{sentence(rng, 20)}</p></div>" for _ in range(3))
+        return frame.format(story.format(*blocks), comments), "\n".join(blocks)
+
+    assert_extracted(spark, [page(random.Random(seed)) for seed in range(25)])
+
+
+def test_an_empty_article_slot_is_not_made_up_for_by_the_sidebar(spark):
+    def page(seed, blocks):
+        rng = random.Random(seed)
+        texts = [sentence(rng, 30) for _ in range(blocks)]
+        story = "".join(("<p>" if i else "<h1>") + text for i, text in enumerate(texts))
+        return f"<div class=a>{story}</div><div class=b><p>{sentence(rng, 40)}", "\n".join(texts)
+
+    assert_extracted(spark, [*map(page, range(10), [0, 1, 2, 5, 5, 6, 6, 7, 7, 8])])
+
+
+def test_an_empty_lead_or_comment_slot_costs_the_article_nothing(spark):
+    def page(seed):
+        rng = random.Random(seed)
+        title, lead, body, comment = (sentence(rng, words) for words in (5, 50, 60, 150))
+        lead, comment = (lead, comment) if seed else ("", "")
+        markup = f"""<article><h1>{title}</h1><div class=a><p>{lead}</div>
+            <div class=b><p>{body}</div></article><div class=c><p>{comment}</div>"""
+        return markup, "\n".join(filter(None, [title, lead, body]))
+
+    assert_extracted(spark, [*map(page, range(10))])
+
+
 def test_tokens_printed_together_share_a_class(spark):
     markups = ["<h1>Shop" + f"<div><h2>{n}</h2></div>" * n + "<p>x" * (n % 2) for n in range(1, 7)]
     rows = [(i, "//User@A.example:80/", markup) for i, markup in enumerate(markups)]
