@@ -4,6 +4,7 @@ Any long token of letters and digits is presumed to be a key until the tests in
 a pattern in it. Clearing a token is a discovery, and the Benjamini-Hochberg procedure over all
 distinct tokens of the corpus keeps the share of random ones among those cleared at the given rate.
 The tests have more power on longer tokens, so each band of lengths gets a threshold of its own.
+A key may hide in a patterned token, as at the end of an address, so long parts are tested too.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -28,6 +29,7 @@ PATTERNS = {
     "hex": ("[0-9a-f]{24,}", 0, 24),
 }
 _TOKEN = ("(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}", 0, 20)
+_TOKEN_PART = ("[A-Za-z0-9]{20,}+={0,2}", 0, 20)
 
 # P-values are counted on a logarithmic grid: level L holds those up to 10 ** (-L / 50).
 _LEVELS_PER_DECADE = 50
@@ -54,8 +56,8 @@ def _matches(pattern: str, group: int, min_length: int) -> str:
     return f"filter({found}, m -> m.end - m.start >= {min_length})"
 
 
-def _tested_tokens() -> str:
-    """The tokens of `whole` that might be keys, with their length `band` and p-value `level`."""
+def _tested(matches: str) -> str:
+    """The matches that might be keys, with their length `band` and p-value `level`."""
     p_value = f"greatest({randomness_p_value('bare', 'encoding')}, {_LEAST_P_VALUE})"
     tested = lets(
         {"bare": "replace(m.value, '=', '')", "encoding": inferred_encoding("bare")},
@@ -68,17 +70,25 @@ def _tested_tokens() -> str:
             level=f"if(encoding IS NULL, NULL, int(-{_LEVELS_PER_DECADE} * log10({p_value})))",
         ),
     )
-    mixed = f"filter({_matches(*_TOKEN)}, m -> m.value RLIKE '[0-9]' AND m.value RLIKE '[A-Za-z]')"
+    mixed = f"filter({matches}, m -> m.value RLIKE '[0-9]' AND m.value RLIKE '[A-Za-z]')"
     return f"filter(transform({mixed}, m -> {tested}), t -> t.encoding IS NOT NULL)"
 
 
+def _tested_tokens() -> str:
+    """For each token of `whole`, what `_tested` makes of it and then of its long parts."""
+    parts = let("whole", "token.value", _matches(*_TOKEN_PART))
+    placed = record(start="token.start + p.start", end="token.start + p.end", value="p.value")
+    inner = f"transform(filter({parts}, p -> p.value != token.value), p -> {placed})"
+    return f"transform({_matches(*_TOKEN)}, token -> {_tested(f'concat(array(token), {inner})')})"
+
+
 def clearing_levels(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[int, int]:
     """For each band of lengths, of which there are under 64, the level that clears a token."""
     band = Window.partitionBy("band")
     rank = F.sum("count").over(band.orderBy(F.desc("level")))
     p_value = F.pow(10.0, -F.col("level") / _LEVELS_PER_DECADE)
     levels = (
-        docs.selectExpr(f"inline({let('whole', TEXT, _tested_tokens())})")
+        docs.selectExpr(f"inline(flatten({let('whole', TEXT, _tested_tokens())}))")
         .select("band", "level", "digest")
         .distinct()
         .groupBy("band", "level")
@@ -95,7 +105,12 @@ def _secrets(levels: dict[int, int]) -> str:
     """All spans in `whole`, by start and then kind."""
     thresholds = ", ".join(f"{band}, {level}" for band, level in sorted(levels.items()))
     threshold = f"try_element_at(CAST(map({thresholds}) AS map<int, int>), t.band)"
-    uncleared = f"filter({_tested_tokens()}, t -> coalesce(t.level < {threshold}, true))"
+    outermost = let(
+        "suspects",
+        f"filter(of_token, t -> coalesce(t.level < {threshold}, true))",
+        "filter(suspects, (t, i) -> i = 0 OR t.start >= suspects[0].end)",
+    )
+    uncleared = f"flatten(transform({_tested_tokens()}, of_token -> {outermost}))"
     sources = [(_matches(*rule), sql_string(kind)) for kind, rule in PATTERNS.items()]
     sources.append((uncleared, "concat('random_', m.encoding)"))
     ranked = []

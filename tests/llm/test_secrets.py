@@ -86,6 +86,19 @@ def test_random_keys_are_found_and_patterned_tokens_cleared(spark):
     assert flagged <= set(keys) and len(flagged) > 0.99 * len(keys)
 
 
+def test_a_key_is_found_once_even_within_a_patterned_token(spark):
+    keys = [key for key in random_keys(200) if key.isalnum()]
+    frames = ("https://a.example/services/incoming/webhook/{}/send", "service_account_key_{}")
+    texts = [f"é {frames[i % 2].format(key)}" for i, key in enumerate(keys)]
+    found = by_id(with_secrets(documents(spark, enumerate(texts))))
+    covered = 0
+    for i, key in enumerate(keys):
+        spans = [texts[i][s.start : s.end] for s in found[i].secrets if s.kind.startswith("random")]
+        assert len(spans) <= 1
+        covered += any(key in span for span in spans)
+    assert covered > 0.95 * len(keys)
+
+
 def test_thresholds_follow_benjamini_hochberg_and_ignore_copies(spark):
     words = [re.sub("[^a-z]", "", prose(i))[:28] + f"{i:04d}" for i in range(80)]
     tokens = words + [key for key in random_keys(300) if len(key) == 32]
