@@ -132,6 +132,8 @@ FULL_TEXTS = {
 TEMPLATES = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *FULL_TEXTS.items(),
+    # SPDX tags. Their first word is left out, or a tag of an unknown licence would come too close.
+    *((licence, f"License-Identifier: {licence}") for licence in _NAMES | FULL_TEXTS),
     *(
         (licence, notice.format(name))
         for licence, names in _NAMES.items()

@@ -7,6 +7,7 @@ the stretches in which bigrams of any template follow closely on each other. Dic
 under its own.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ MIN_DICE = 0.8
 
 # So many unknown bigrams in a row, such as a holder's name, do not end a passage.
 _MAX_GAP = 8
+_OPENING_WORDS = 5
 _NON_WORD = sql_string(r"[^\p{L}\p{N}]+")
-_PARAGRAPH_END = sql_string(r"\n\s*\n")
-_SENTENCE_END = sql_string(r"\n|[.!?]\s")
+_PARAGRAPH_END = r"\n\s*\n"
+_SENTENCE_END = r"\n|[.!?]\s"
 
 
 def _bigrams(text: str) -> str:
@@ -46,6 +48,13 @@ def _passages(text: str, known: Sequence[int]) -> str:
     )
 
 
+def _openings(templates: Sequence[tuple[str, str]]) -> str:
+    """A pattern for the end of a text and each start of a template that has several sentences."""
+    words = (re.findall(r"\w+", text) for _, text in templates if re.search(_SENTENCE_END, text))
+    firsts = sorted({r"\W+".join(each[:_OPENING_WORDS]) for each in words if each})
+    return f"(?iu)(?={'|'.join([*firsts, '$'])})"
+
+
 def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     rows = (record(license=sql_string(name), text=sql_string(text)) for name, text in templates)
     return (
@@ -72,17 +81,18 @@ def scan_licences(
     """For each `doc_id`: its main `license` with its `dice`, and all `licenses` found, sorted.
 
     Passages are sought in the whole text and, so that neighbouring licences come apart, in each
-    paragraph and sentence. A passage takes its closest template from `min_dice` on. The main
-    licence is that of the passage with the most matching bigrams; ties go to the higher Dice and
-    then the later name. Without a match, as for a null or empty text, `license` and `dice` are null
-    and `licenses` is empty. Rows that share an id, null included, are reported as one document.
-    Columns other than `doc_id` and `text` are ignored.
+    paragraph and sentence and from each opening of a long template to the next. A passage takes
+    its closest template from `min_dice` on. The main licence is that of the passage with the most
+    matching bigrams; ties go to the higher Dice and then the later name. Without a match, as for a
+    null or empty text, `license` and `dice` are null and `licenses` is empty. Rows that share an
+    id, null included, are reported as one document. Other columns are ignored.
 
     Only the templates, which do not grow with the corpus, are collected and broadcast.
     """
     listed = _templates(docs.sparkSession, templates)
     known = [row[0] for row in listed.selectExpr("explode(bigrams)").distinct().collect()]
-    parts = f"concat(split(text, {_PARAGRAPH_END}), split(text, {_SENTENCE_END}))"
+    cuts = _PARAGRAPH_END, _SENTENCE_END, _openings(templates)
+    parts = f"concat({', '.join(f'split(text, {sql_string(cut)})' for cut in cuts)})"
     in_parts = f"transform(array_remove({parts}, text), part -> {_passages('part', known)})"
     passages = let(
         "overall",

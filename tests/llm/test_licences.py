@@ -60,5 +60,18 @@ def test_odd_rows_ties_and_neighbouring_licences(spark):
     assert found[None].license == "LicenseRef-All-Rights-Reserved"
 
 
+def test_whole_licences_that_follow_each_other_come_apart(spark):
+    together = [(i, gap.join(FULL_TEXTS.values())) for i, gap in enumerate([" ", "\n\n---\n"])]
+    for row in scan_licences(documents(spark, together)).collect():
+        assert row.licenses == sorted(FULL_TEXTS)
+
+
+def test_identifier_tags_name_only_the_licences_that_are_known(spark):
+    names = [*FULL_TEXTS, "Beerware", "Apache-1.1", "EUPL-1.2"]
+    tags = (f"// SPDX-License-Identifier: {name}\n{prose(1)}" for name in names)
+    found = sorted(scan_licences(documents(spark, enumerate(tags))).collect())
+    assert [row.license for row in found] == [*FULL_TEXTS, None, None, None]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licences(documents(spark, [])).collect() == []
