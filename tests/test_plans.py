@@ -14,6 +14,7 @@ from kilowatch.session import session_settings
 from kilowatch.sources.archive import without_repeats
 from kilowatch.sources.csv_files import standard_exports
 from kilowatch.sources.messages import decode_well_formed
+from kilowatch.storage.scratch import checkpointed
 
 QUERIES = all_queries()
 
@@ -69,9 +70,16 @@ def test_only_the_needed_columns_are_read(spark, awkward_dir, plan, name, column
 
 
 @pytest.mark.parametrize("name", ["alert_episodes", "alert_poll_replay"])
-def test_running_aggregates_parse_their_files_once(spark, awkward_dir, plan, name):
-    steps = plan(QUERIES[name](spark, awkward_dir))
-    assert steps.count("Generate posexplode") == 1
+def test_running_aggregates_parse_their_files_once(spark, awkward_dir, plan, name, monkeypatch):
+    plans = []
+
+    def explained_and_checkpointed(df):
+        plans.append(plan(df))
+        return checkpointed(df)
+
+    monkeypatch.setattr("kilowatch.operators.sequences.checkpointed", explained_and_checkpointed)
+    plans.append(plan(QUERIES[name](spark, awkward_dir)))
+    assert "".join(plans).count("Generate posexplode") == 1
 
 
 def test_filters_on_decoded_values_do_not_parse_again(spark, awkward_dir, plan):
