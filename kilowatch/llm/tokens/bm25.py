@@ -1,15 +1,20 @@
 """One shard of a BM25 inverted index over passages of token ids."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from kilowatch.llm.common.arrays import ragged_range, run_bounds
+from kilowatch.llm.common.arrays import flat_bytes, ragged_range, run_bounds
 
 _SATURATION = 1.2
 _LENGTH_NORMALISATION = 0.75
-_COMMON_SHARE = 0.1
+# A term is common if this share of all pairs of a query and a passage have it on both sides.
+_COMMON_PAIR_SHARE = 0.002
+_SCORES_AT_ONCE = 1 << 20
 
 
 class CorpusStatistics(NamedTuple):
@@ -25,6 +30,12 @@ class CorpusStatistics(NamedTuple):
         return np.log1p((self.passages - held + 0.5) / (held + 0.5)).astype(np.float32)
 
 
+def id_arrays(column: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> list[np.ndarray]:
+    """The integers in each value of a binary column."""
+    data, offsets = flat_bytes(column)
+    return np.split(data.view(id_type), offsets[1:] // np.dtype(id_type).itemsize)[:-1]
+
+
 def term_counts(passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids of a passage, and how often each occurs."""
     ordered = np.sort(passage.astype(np.uint32))
@@ -40,29 +51,68 @@ class InvertedIndex:
     """
 
     def __init__(self, passages: Sequence[np.ndarray], corpus: CorpusStatistics) -> None:
-        self.terms_of, counts = zip(*map(term_counts, passages))
-        terms, frequency = np.concatenate(self.terms_of), np.concatenate(counts)
-        holders = np.repeat(np.arange(len(passages)), [*map(len, self.terms_of)])
+        terms_of, counts = zip(*map(term_counts, passages))
+        self._terms, frequency = np.concatenate(terms_of), np.concatenate(counts)
+        self._sizes = np.array([*map(len, terms_of)])
+        holders = np.repeat(np.arange(len(passages)), self._sizes)
         relative_length = np.array([*map(len, passages)]) * (corpus.passages / corpus.tokens)
         damping = _SATURATION * (1 + _LENGTH_NORMALISATION * (relative_length - 1))
         saturated = frequency * (_SATURATION + 1) / (frequency + damping[holders])
-        weights = corpus.inverse_frequencies()[terms] * saturated
+        self._weights = (corpus.inverse_frequencies()[self._terms] * saturated).astype(np.float32)
+
+    def to_bytes(self) -> bytes:
+        """The postings, to be stored between searches."""
+        stored = BytesIO()
+        for array in (self._sizes, self._terms, self._weights):
+            np.save(stored, array)
+        return stored.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "InvertedIndex":
+        """The reverse of `to_bytes`."""
+        index, stored = cls.__new__(cls), BytesIO(data)
+        index._sizes, index._terms, index._weights = (np.load(stored) for _ in range(3))
+        return index
+
+    @cached_property
+    def terms_of(self) -> list[np.ndarray]:
+        """The distinct terms of each passage."""
+        return np.split(self._terms, np.cumsum(self._sizes)[:-1])
 
-        lengths = np.bincount(terms)
-        self._is_common = lengths > _COMMON_SHARE * len(passages)
-        self._dense_row = np.cumsum(self._is_common) - 1
-        self._dense = np.zeros((self._is_common.sum(), len(passages)), np.float32)
-        common = self._is_common[terms]
-        self._dense[self._dense_row[terms[common]], holders[common]] = weights[common]
+    def scores(self, query: np.ndarray) -> np.ndarray:
+        """Every passage's BM25 score for a query of distinct terms."""
+        ((_, scores),) = self.score_blocks([query], np.ones(len(self._sizes), bool))
+        return scores[0]
+
+    def score_blocks(
+        self, queries: Sequence[np.ndarray], among: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each block of queries: its start, and a row of the marked passages' scores each."""
+        marked, count = np.repeat(among, self._sizes), int(among.sum())
+        terms, weights = self._terms[marked], self._weights[marked]
+        holders = np.repeat(np.arange(count), self._sizes[among])
+        demand = np.bincount(np.concatenate(queries), minlength=int(terms.max()) + 1)
+        lengths = np.bincount(terms, minlength=len(demand))
+
+        is_common = lengths * demand > _COMMON_PAIR_SHARE * count * len(queries)
+        dense_row, common = np.cumsum(is_common) - 1, is_common[terms]
+        dense = np.zeros((is_common.sum(), count), np.float32)
+        dense[dense_row[terms[common]], holders[common]] = weights[common]
 
         listed = np.flatnonzero(~common)[np.argsort(terms[~common], kind="stable")]
-        self._listed_passages, self._listed_weights = holders[listed], weights[listed]
-        self._list_lengths = np.where(self._is_common, 0, lengths)
-        self._list_starts = np.cumsum(self._list_lengths) - self._list_lengths
-
-    def scores(self, query: np.ndarray) -> np.ndarray:
-        """Every passage's BM25 score for a query of distinct terms that occur in the shard."""
-        of_common = self._dense[self._dense_row[query[self._is_common[query]]]].sum(axis=0)
-        postings = ragged_range(self._list_starts[query], self._list_lengths[query])
-        passages, weights = self._listed_passages[postings], self._listed_weights[postings]
-        return of_common + np.bincount(passages, weights, len(of_common))
+        listed_passages, listed_weights = holders[listed], weights[listed]
+        list_lengths = np.where(is_common, 0, lengths)
+        list_starts = np.cumsum(list_lengths) - list_lengths
+
+        step = max(1, _SCORES_AT_ONCE // max(dense.shape))
+        for first in range(0, len(queries), step):
+            block = queries[first : first + step]
+            asked = np.concatenate(block, dtype=np.intp)
+            askers, common = np.repeat(np.arange(len(block)), [*map(len, block)]), is_common[asked]
+            chosen = np.zeros((len(block), len(dense)), np.float32)
+            chosen[askers[common], dense_row[asked[common]]] = 1
+            scores = chosen @ dense
+            postings = ragged_range(list_starts[asked], list_lengths[asked])
+            cells = np.repeat(askers * count, list_lengths[asked]) + listed_passages[postings]
+            np.add.at(scores.reshape(-1), cells, listed_weights[postings])
+            yield first, scores

@@ -1,15 +1,19 @@
 """Packing documents into training sequences so that related documents share a window.
 
-Documents are cut into passages of at most one window and dealt into shards of bounded size, those
-with similar vocabularies together. Each shard has a BM25 index, weighted by the term frequencies
-of the whole corpus. A seed passage opens a window and queries the index with all its terms; its
-best unused neighbours fill the window. The one that overflows is cut, and its rest seeds the next
-window, so only the last window of a shard needs padding.
+Documents are cut into passages of at most one window and dealt into shards of bounded size. Each
+shard has a BM25 index, weighted by the term frequencies of the whole corpus; similar vocabularies
+share a shard only because that makes it faster to score. A seed passage opens a window and queries
+every shard with all its terms; its best unused neighbours in the corpus fill the window. The one
+that overflows is cut, and its rest stays open, so only the very last window needs padding.
+
+Seeds ask in batches and are served in turn. One whose hits have gone to those before it takes
+nothing and asks again, so no window settles for worse neighbours. The price of this exact search
+is work that grows with the square of the corpus.
 """
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -17,26 +21,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.errors import SettingsError
-from kilowatch.llm.common.arrays import flat_bytes, group_bounds, slabs, whole_groups
-from kilowatch.llm.tokens.bm25 import CorpusStatistics, InvertedIndex
+from kilowatch.llm.common.arrays import cut_bytes, flat_bytes, slabs
+from kilowatch.llm.tokens.bm25 import CorpusStatistics, id_arrays
 from kilowatch.llm.tokens.memo import TEXT_BYTES_AT_ONCE, new_memo
+from kilowatch.llm.tokens.retrieval import ShardedIndex
 from kilowatch.llm.tokens.tokenizing import PackedTokenizer
-from kilowatch.session import shuffle_partitions
-from kilowatch.storage.scratch import settled
+from kilowatch.session import small_table
+from kilowatch.storage.scratch import new_folder, settled
 
 _SHARDS_PER_TASK = 256
+_SEEDS_AT_ONCE = 4096
+_HITS_AT_ONCE = 1 << 21
 _PASSAGES = (
     "doc_id bigint, shares_id boolean, start bigint, doc_tokens bigint, topic bigint, ids binary"
 )
 _TERM_COUNTS = "term bigint, holders bigint, topic_passages bigint, topic_tokens bigint"
-_PIECES = (
-    "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
-    "offset bigint, token_ids binary"
-)
+_PLACES = ("number", "remaining", "length", "sequence_id", "offset")
 
 
 class PackingSettings(NamedTuple):
@@ -73,11 +77,6 @@ def _tokenize(
             yield pa.record_batch([pa.array(owners, pa.int64()), *map(pa.array, columns)], names)
 
 
-def _id_arrays(column: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> list[np.ndarray]:
-    data, offsets = flat_bytes(column)
-    return np.split(data.view(id_type), offsets[1:] // id_type.itemsize)[:-1]
-
-
 def _count_terms(
     vocabulary_size: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -85,7 +84,7 @@ def _count_terms(
     counts = np.zeros((3, vocabulary_size), np.int64)
     holders, topic_passages, topic_tokens = counts
     for batch in batches:
-        for topic, ids in zip(batch["topic"].to_pylist(), _id_arrays(batch["ids"], id_type)):
+        for topic, ids in zip(batch["topic"].to_pylist(), id_arrays(batch["ids"], id_type)):
             # An index that repeats is incremented only once.
             holders[ids.astype(np.intp)] += 1
             topic_passages[topic] += 1
@@ -105,87 +104,106 @@ def _corpus_counts(passages: DataFrame, tokenizer: PackedTokenizer) -> np.ndarra
     return counts
 
 
-def _sharded(passages: DataFrame, topic_sizes: np.ndarray, shard_tokens: int) -> DataFrame:
+def _with_shards(passages: DataFrame, topic_sizes: np.ndarray, shards: int) -> DataFrame:
     """Lay the topics end to end and cut that line evenly. A large topic spans many shards."""
     total = max(1, int(topic_sizes.sum()))
-    shards = math.ceil(total / shard_tokens)
     widths = topic_sizes * (shards / total)
     line = {"topic": np.arange(len(widths)), "low": np.cumsum(widths) - widths, "width": widths}
-    tasks = max(shuffle_partitions(passages), shards // _SHARDS_PER_TASK)
     fraction = "(pmod(xxhash64(doc_id, start, salt), 1000000000) + 0.5D) / 1e9"
     return (
         passages.join(F.broadcast(passages.sparkSession.createDataFrame(pa.table(line))), "topic")
         .withColumn("shard", F.expr(f"int(low + width * {fraction})"))
-        .select("shard", "doc_id", "start", "doc_tokens", "ids")
-        .repartitionById(min(shards, tasks), "shard")
-        .sortWithinPartitions("shard")
+        .select("shard", "key", "doc_id", "start", "doc_tokens", "ids")
     )
 
 
-def fill_windows(
-    passages: Sequence[np.ndarray], corpus: CorpusStatistics, settings: PackingSettings
-) -> Iterator[list[tuple[int, int, int]]]:
-    """The windows of a shard, each a list of a passage's index and a range of its ids."""
-    short = [i for i, passage in enumerate(passages) if len(passage) < settings.window]
-    yield from ([(i, 0, settings.window)] for i in sorted({*range(len(passages))} - {*short}))
-    if not short:
-        return
-    index = InvertedIndex([passages[i] for i in short], corpus)
-    lengths = [len(passages[i]) for i in short]
-    unused = np.ones(len(short), bool)
-    seed, start = None, 0
-    while seed is not None or unused.any():
-        current = int(unused.argmax()) if seed is None else seed
-        scores = np.where(unused, index.scores(index.terms_of[current]), -1)
-        window, room = [], settings.window
-        while True:
-            unused[current], scores[current] = False, -1
-            stop = min(lengths[current], start + room)
-            window.append((short[current], start, stop))
-            room -= stop - start
-            if not room or not unused.any():
-                break
-            current, start = int(scores.argmax()), 0
-        seed, start = (current, stop) if stop < lengths[current] else (None, 0)
-        yield window
-
-
-def _pack_shard(
-    rows: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, settings: PackingSettings
-) -> pa.Table:
-    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "start", "doc_tokens", "ids")])
-    passages, placed = _id_arrays(rows["ids"], id_type), []
-    first_sequence = rows["shard"][0].as_py() << 32
-    for sequence, window in enumerate(fill_windows(passages, corpus, settings), first_sequence):
-        offset = 0
-        for row, start, stop in window:
-            placed.append((row, start, stop, sequence, offset))
-            offset += stop - start
-    token_ids = [passages[row][a:b].astype("<u4").tobytes() for row, a, b, *_ in placed]
-    row, start, stop, sequence, offset = map(np.array, zip(*placed))
-    return pa.table(
-        {
-            "doc_id": rows["doc_id"].take(row),
-            "start": rows["start"].to_numpy()[row] + start,
-            "length": stop - start,
-            "doc_tokens": rows["doc_tokens"].take(row),
-            "sequence_id": sequence,
-            "offset": offset,
-            "token_ids": pa.array(token_ids, pa.binary()),
-        }
+def fill_windows(index: ShardedIndex, window: int) -> Iterator[list[np.ndarray]]:
+    """The windows of each batch of seeds.
+
+    A window has three rows: its passages' numbers, the ids each had left, and those it gives.
+    """
+    left, batch = index.lengths.copy(), _SEEDS_AT_ONCE
+    while unused := np.count_nonzero(left):
+        rests = np.flatnonzero((left > 0) & (left < index.lengths))[:batch]
+        whole = np.flatnonzero(left == index.lengths)
+        # Seeds from all over the corpus seldom want the same neighbours.
+        wanted = min(len(whole), batch - len(rests))
+        seeds = np.append(rests, whole[np.arange(wanted) * len(whole) // max(1, wanted)])
+        depth = int(min(unused, max(_HITS_AT_ONCE, window) // len(seeds)))
+        windows, waiting = [], 0
+        for seed, hits in zip(seeds, index.neighbours(seeds, left > 0, depth), strict=True):
+            if not left[seed]:
+                continue
+            members = np.append(seed, hits[(left[hits] > 0) & (hits != seed)])
+            ends = np.cumsum(left[members])
+            if ends[-1] < window and depth < unused:
+                waiting += 1
+                continue
+            members = members[: np.searchsorted(ends, window) + 1]
+            given = np.diff(np.minimum(ends[: len(members)], window), prepend=0)
+            windows.append(np.stack([members, left[members], given]))
+            left[members] -= given
+        yield windows
+        # Fewer seeds get more hits each, and a single one always gets enough.
+        if 2 * waiting > len(seeds):
+            batch = max(1, len(seeds) // 2)
+        elif 8 * waiting < len(seeds):
+            batch = min(_SEEDS_AT_ONCE, 2 * batch)
+
+
+def _places(
+    spark: SparkSession, index: ShardedIndex, first_run: int, settings: PackingSettings
+) -> DataFrame:
+    """Where the pieces of the indexed passages go. Each batch's are stored before the next."""
+    folder, schema = new_folder(spark, "places"), ", ".join(f"{name} bigint" for name in _PLACES)
+    if not len(index.lengths):
+        return small_table(spark, [], schema).withColumnRenamed("number", "key")
+    sequence, run_size = first_run << 32, 0
+    for windows in fill_windows(index, settings.window):
+        placed = []
+        for members, left, given in windows:
+            size = _size(int(given.sum()), len(given), settings)
+            if run_size + size > settings.shard_tokens:
+                sequence, run_size = ((sequence >> 32) + 1) << 32, 0
+            offsets = np.cumsum(given) - given
+            placed.append(np.stack([members, left, given, np.full(len(given), sequence), offsets]))
+            sequence, run_size = sequence + 1, run_size + size
+        if placed:
+            rows = spark.createDataFrame(pa.table([*np.hstack(placed)], _PLACES))
+            rows.coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder).join(index.numbers(), "number").drop("number")
+
+
+def _own_windows(passages: DataFrame, window: int) -> DataFrame:
+    """The places of passages that fill a window alone."""
+    rank = "row_number() OVER (PARTITION BY shard ORDER BY doc_id, start, doc_tokens, digest)"
+    return passages.withColumn("digest", F.xxhash64("ids")).selectExpr(
+        "key",
+        f"{window}L AS remaining",
+        f"{window}L AS length",
+        f"shiftleft(bigint(shard), 32) + {rank} - 1 AS sequence_id",
+        "0L AS offset",
     )
 
 
-def _pack_shards(
-    id_type: np.dtype,
-    corpus: CorpusStatistics,
-    settings: PackingSettings,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, ["shard"]):
-        bounds = group_bounds(rows, ["shard"])
-        for first, stop in zip(bounds, bounds[1:]):
-            yield from _pack_shard(rows[first:stop], id_type, corpus, settings).to_batches()
+def _size[T: (int, np.ndarray)](tokens: T, passages: T, settings: PackingSettings) -> T:
+    """Every passage weighs something, or a crowd of near-empty documents would fit in one shard."""
+    return tokens + passages * (settings.window // 16)
+
+
+def _pieces(passages: DataFrame, places: DataFrame, id_type: np.dtype) -> DataFrame:
+    def widened(ids: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(ids)
+        return cut_bytes(data.view(id_type).astype("<u4"), offsets // id_type.itemsize)
+
+    width = id_type.itemsize
+    ids = F.expr(f"substring(ids, int(-{width} * remaining), int({width} * length))")
+    return passages.join(places.hint("shuffle_hash"), "key").select(
+        "doc_id",
+        F.expr(f"start + length(ids) DIV {width} - remaining").alias("start"),
+        *("length", "doc_tokens", "sequence_id", "offset"),
+        F.arrow_udf(widened, "binary")(ids).alias("token_ids"),
+    )
 
 
 def pack_by_retrieval(
@@ -195,10 +213,12 @@ def pack_by_retrieval(
 
     A document is its ids followed by `end_id`, `doc_tokens` in all, and each lies in exactly one
     piece. A piece holds `length` ids from `start` on, as little-endian unsigned 32-bit integers,
-    and stands at `offset` in the sequence `sequence_id`. Sequence ids are not consecutive.
+    and stands at `offset` in the sequence `sequence_id`. Sequence ids are not consecutive:
+    their upper 32 bits number runs of sequences of about `shard_tokens` at most.
 
     A null or empty text is just `end_id`. Every row is packed, repeated or with a null id. Equal
-    scores go to the smaller `doc_id`. Columns other than `doc_id` and `text` are ignored.
+    scores go to the earlier shard and then the smaller `doc_id`. Columns other than `doc_id` and
+    `text` are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = PackedTokenizer(definition)
@@ -210,14 +230,20 @@ def pack_by_retrieval(
         .mapInArrow(partial(_tokenize, shared, settings), _PASSAGES)
         # Ids spread a topic over its shards, the same way in every run. Repeated ids need help.
         .withColumn("salt", F.when(F.col("shares_id"), F.monotonically_increasing_id()))
+        .withColumn("key", F.monotonically_increasing_id())
     )
     holders, topic_passages, topic_tokens = _corpus_counts(passages, tokenizer)
     corpus = CorpusStatistics(holders, int(topic_passages.sum()), int(topic_tokens.sum()))
-    # Every passage weighs something, or a crowd of near-empty documents would fit in one shard.
-    topic_sizes = topic_tokens + topic_passages * (settings.window // 16)
-    return _sharded(passages, topic_sizes, settings.shard_tokens).mapInArrow(
-        partial(_pack_shards, tokenizer.id_type, corpus, settings), _PIECES
-    )
+    topic_sizes = _size(topic_tokens, topic_passages, settings)
+    shards = max(1, math.ceil(topic_sizes.sum() / settings.shard_tokens))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, shards // _SHARDS_PER_TASK)
+    sharded = _with_shards(passages, topic_sizes, shards)
+    is_short = F.length("ids") < settings.window * tokenizer.id_type.itemsize
+    short = sharded.where(is_short).repartitionById(min(shards, tasks), "shard")
+    index = ShardedIndex(short.sortWithinPartitions("shard"), tokenizer.id_type, corpus)
+    places = _places(docs.sparkSession, index, shards, settings)
+    alone = _own_windows(sharded.where(~is_short), settings.window)
+    return _pieces(passages, places.unionByName(alone), tokenizer.id_type)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

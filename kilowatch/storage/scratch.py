@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from kilowatch.errors import SettingsError
@@ -60,6 +61,12 @@ def settled(df: DataFrame) -> DataFrame:
         return checkpointed(df.select("*"))
 
 
+def collected(df: DataFrame) -> pa.Table:
+    """Fetch a small result and, like `settled`, free the disk of its shuffles at once."""
+    with session_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+        return df.select("*").toArrow()
+
+
 @contextmanager
 def scratch_table(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """A DataFrame written as Parquet to a new folder, which is removed again after the block."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kilowatch.llm import queries
+from kilowatch.llm.tokens import packing
 from kilowatch.llm.tokens.bm25 import CorpusStatistics, InvertedIndex
 from kilowatch.llm.tokens.packing import PackingSettings, assemble_sequences, pack_by_retrieval
 from kilowatch.llm.tokens.vocabularies import WORD_TOKENIZER, vocabulary_file
@@ -87,6 +88,29 @@ def test_windows_hold_related_documents_however_the_input_is_split(spark):
         assert list(np.frombuffer(sequence.token_ids, "<u4")[20::21]) == [1] * 4
 
 
+@pytest.mark.parametrize("scarce_hits", [False, True])
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark, monkeypatch, scarce_hits):
+    if scarce_hits:
+        monkeypatch.setattr(packing, "_HITS_AT_ONCE", 300)
+    rows = [(i, prose(i % 60, 4 + i % 60 % 9)) for i in range(90)]
+    pieces = packed(documents(spark, rows), window=128, shard_tokens=300).collect()
+    assert sum(length < 128 for length in checked_lengths(pieces, rows, 128)) <= 1
+
+    encode = Tokenizer.from_file(vocabulary_file(WORD_TOKENIZER)).encode
+    ids = [Counter([*encode(text, add_special_tokens=False).ids, 1]) for _, text in rows]
+    terms = sorted(set().union(*ids))
+    counts = np.array([[own[term] for term in terms] for own in ids])
+    left, rarity = counts.sum(axis=1), np.log(91 / ((counts > 0).sum(axis=0) + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * left / left.mean())[:, None])
+    scores = (counts > 0) @ weights.T
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            of_seed = scores[piece.doc_id]
+        else:
+            assert of_seed[piece.doc_id] == pytest.approx(of_seed[left > 0].max(), rel=1e-5)
+        left[piece.doc_id] -= piece.length
+
+
 def test_a_crowd_of_empty_documents_is_spread_over_shards(spark):
     pieces = packed(spark.range(60_000).selectExpr("id AS doc_id", "'' AS text"))
     sizes = [row[1] for row in pieces.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
