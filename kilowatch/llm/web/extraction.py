@@ -5,6 +5,10 @@ of template prints share their vector and form an equivalence class; content har
 vector is never built: a sum of hashes stands for it, which partitions add up on their own, so a
 host may be of any size. Each page then nests the classes that are valid on it, and the article is
 read from the slots that they leave.
+
+A host may have sections that look nothing alike, so each layout, which is a set of containers, has
+its own template. A layout with few pages, often a variant of another, takes the vectors of its
+tokens from the whole host.
 """
 
 from collections.abc import Iterator
@@ -12,24 +16,37 @@ from dataclasses import fields
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from kilowatch.functions.expressions import sql_string
 from kilowatch.llm.common.buckets import SMALL_TABLE_BYTES
 from kilowatch.llm.web.article import article_blocks
-from kilowatch.llm.web.page import read_page
-from kilowatch.llm.web.template import Role, Tally, tally_tokens
+from kilowatch.llm.web.page import CONTAINERS, Token, read_page
+from kilowatch.llm.web.template import Layout, Role, Tally, Template, tally_tokens
 from kilowatch.operators.lookup import KEY_ROWS, Lookup
+from kilowatch.storage.scratch import settled
 
 MIN_SHARE = 0.2
 
 _HOST_NAME = sql_string(r"^\s*(?:[A-Za-z][\w+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)")
 _HOST = f"xxhash64(lower(regexp_extract(coalesce(url, ''), {_HOST_NAME}, 1))) AS host"
 _MARKUP = "make_valid_utf8(coalesce(html, '')) AS html"
-_OCCURRENCES = ("host", "page", "token", *(field.name for field in fields(Tally)))
+_OCCURRENCES = ("host", "layout", "page", "token", *(field.name for field in fields(Tally)))
 _PAGES_AT_ONCE = 256
 _BYTES_PER_ROLE = 80
+_PAGE_TOKEN = 0
+
+
+def _layout_id(page: list[Token]) -> int:
+    """A hash of the paths of a page's containers, however often each occurs."""
+    paths = sorted({token.key for token in page if token.tag in CONTAINERS})
+    return xxh64_intdigest(b"".join(path.to_bytes(8) for path in paths)) >> 1
+
+
+def _layout_ids(pages: pa.Array) -> pa.Array:
+    return pa.array([_layout_id(read_page(markup.as_py())) for markup in pages], pa.int64())
 
 
 def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,52 +55,93 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for first in range(0, len(batch), _PAGES_AT_ONCE):
             rows = []
             for host, page, markup in zip(*batch.slice(first, _PAGES_AT_ONCE).to_pydict().values()):
-                tallies = tally_tokens(read_page(markup))
-                rows += [(host, page, key, *vars(each).values()) for key, each in tallies.items()]
+                tokens = read_page(markup)
+                place, tallies = (host, _layout_id(tokens), page), tally_tokens(tokens)
+                rows += [(*place, key, *vars(each).values()) for key, each in tallies.items()]
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], list(_OCCURRENCES))
 
 
+def _totals(tallies: DataFrame, *keys: str) -> DataFrame:
+    """Tallies added up by some keys. The totals can be added up again by fewer."""
+    summed = ("pages", "vector", "position", "prose", "paragraph_prose", "times_amid_prose")
+    sums = (F.sum(name).alias(name) for name in summed)
+    return tallies.groupBy(*keys).agg(F.max("times").alias("times"), *sums)
+
+
+def _role() -> Column:
+    """A token and the fields of its `Role`, from its totals."""
+    means = ("position", "prose", "paragraph_prose")
+    return F.struct(
+        "token",
+        F.xxhash64("pages", "vector").alias("class_id"),
+        "pages",
+        (F.col("times") > 1).alias("repeats"),
+        *((F.col(name) / F.col("pages")).alias(name) for name in means),
+        (F.col("times_amid_prose") > 0).alias("amid_prose"),
+    )
+
+
+def _page_counts(tokens: DataFrame, name: str, *keys: str) -> Lookup:
+    roots = tokens.where(F.col("token") == _PAGE_TOKEN)
+    sizes = roots.groupBy(*keys).agg(F.sum("pages").alias(KEY_ROWS))
+    return Lookup(sizes.withColumn(name, F.col(KEY_ROWS)), keys, SMALL_TABLE_BYTES)
+
+
 def deduce_templates(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """For each hashed `host`, the `roles` of its frequent tokens, and its number of pages.
+    """For each hashed `host` and `layout`, the `roles` of its frequent tokens, and its page count.
 
-    A token is frequent on `min_share` of the host's pages, and on at least two. A template thus has
-    at most `1 / min_share` times the tokens of an average page.
+    A token is frequent on `min_share` of the layout's pages. Where that is under two pages, any two
+    of the host will do. A template thus has at most `2 / min_share` times the tokens of an average
+    page. `site_roles` are the roles, over the whole host, of those on `min_share` of all its pages.
     """
-    sizes = pages.selectExpr(_HOST).groupBy("host").agg(F.count("*").alias(KEY_ROWS))
-    hosts = Lookup(sizes.withColumn("host_pages", F.col(KEY_ROWS)), ["host"], SMALL_TABLE_BYTES)
-    tokens = (
+    tallies = (
         pages.selectExpr(_HOST, "xxhash64(page_id, url) AS page", _MARKUP)
         .mapInArrow(_token_counts, ", ".join(f"{name} bigint" for name in _OCCURRENCES))
-        .groupBy("host", "token")
-        .agg(
-            F.xxhash64(F.count("*"), F.sum(F.hash("page", "times"))).alias("class_id"),
-            F.count("*").alias("pages"),
-            (F.max("times") > 1).alias("repeats"),
-            F.avg("position").alias("position"),
-            F.avg("prose").alias("prose"),
-            F.avg("paragraph_prose").alias("paragraph_prose"),
-            (F.max("times_amid_prose") > 0).alias("amid_prose"),
-        )
-        .where("pages > 1")
+        .withColumns({"pages": F.lit(1), "vector": F.hash("page", "times")})
+    )
+    tokens = settled(_totals(tallies, "host", "layout", "token"))
+    hosts = _page_counts(tokens, "host_pages", "host")
+    layouts = _page_counts(tokens, "layout_pages", "host", "layout")
+    on_host = _totals(tokens, "host", "token").where("pages > 1")
+    shared = tokens.select("host", "layout", "token", _role().alias("own")).join(
+        on_host.select("host", "token", _role().alias("site")).hint("merge"), ["host", "token"]
     )
+    support = min_share * F.col("layout_pages")
+    role = F.when(support < 2, F.col("site")).when(F.col("own.pages") >= support, F.col("own"))
+    site_role = F.when(F.col("site.pages") >= min_share * F.col("host_pages"), F.col("site"))
     return (
-        hosts.join_to(tokens)
-        .where(F.col("pages") >= min_share * F.col("host_pages"))
-        .groupBy("host")
+        layouts.join_to(hosts.join_to(shared))
+        .groupBy("host", "layout")
         .agg(
-            F.collect_list(F.struct("token", *Role._fields)).alias("roles"),
-            F.max("host_pages").alias(KEY_ROWS),
+            F.collect_list(role).alias("roles"),
+            F.collect_list(site_role).alias("site_roles"),
+            F.max("layout_pages").alias(KEY_ROWS),
         )
     )
 
 
-def _main_texts(hosts: pa.Array, roles: pa.Array, pages: pa.Array) -> pa.Array:
-    texts, host_of = [""] * len(pages), hosts.to_pylist().__getitem__
-    for _, group in groupby(sorted(range(len(pages)), key=host_of), host_of):
+def _is_reprint(page: list[Token], template: Template, site: Template) -> bool:
+    """Whether a layout prints all of a page's titles. It is then one story, not a section."""
+    titles = [t for t in page if t.text and t.parent.tag in ("h1", "h2") and t.key not in site]
+    if not titles or any(title.key not in template for title in titles):
+        return False
+    return Layout(page, template).fixed.issuperset(titles)
+
+
+def _template(roles: pa.Scalar) -> Template:
+    return {role.pop("token"): Role(**role) for role in roles.as_py() or ()}
+
+
+def _main_texts(keys: pa.Array, roles: pa.Array, site_roles: pa.Array, pages: pa.Array) -> pa.Array:
+    texts, key_of = [""] * len(pages), keys.to_pylist().__getitem__
+    for _, group in groupby(sorted(range(len(pages)), key=key_of), key_of):
         rows = list(group)
-        template = {role.pop("token"): Role(**role) for role in roles[rows[0]].as_py() or ()}
+        own, site = _template(roles[rows[0]]), _template(site_roles[rows[0]])
+        template = site | own
         for row in rows:
-            texts[row] = "\n".join(article_blocks(read_page(pages[row].as_py()), template))
+            page = read_page(pages[row].as_py())
+            blocks = article_blocks(page, site if _is_reprint(page, template, site) else template)
+            texts[row] = "\n".join(blocks)
     return pa.array(texts, pa.string())
 
 
@@ -98,9 +156,11 @@ def extract_main_text(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFra
     """
     templates = Lookup(
         deduce_templates(pages, min_share),
-        ["host"],
-        row_bytes=(F.size("roles") + 1) * _BYTES_PER_ROLE,
+        ["host", "layout"],
+        row_bytes=(F.size("roles") + F.size("site_roles") + 1) * _BYTES_PER_ROLE,
     )
-    rows = templates.join_to(pages.selectExpr("page_id", "url", _HOST, _MARKUP))
-    text = F.arrow_udf(_main_texts, "string")("host", "roles", "html").alias("text")
+    layout = F.arrow_udf(_layout_ids, "bigint")("html").alias("layout")
+    rows = templates.join_to(pages.selectExpr("page_id", "url", _HOST, _MARKUP).select("*", layout))
+    read = F.arrow_udf(_main_texts, "string")
+    text = read(F.xxhash64("host", "layout"), "roles", "site_roles", "html").alias("text")
     return rows.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("long"))

@@ -103,6 +103,18 @@ def test_the_article_is_found_in_any_layout(spark, layout):
     assert_extracted(spark, [made_up_page(layout, seed) for seed in range(25)])
 
 
+def test_every_layout_of_a_mixed_host_has_its_template(spark):
+    assert_extracted(spark, [made_up_page(name, seed) for name in LAYOUTS for seed in range(25)])
+
+
+@pytest.mark.parametrize("copies", [3, 12])
+def test_reprints_of_a_story_with_its_own_container_are_no_section(spark, copies):
+    story = [sentence(random.Random(seed), 12) for seed in range(3)]
+    made = (made_up_page("obfuscated", seed, story) for seed in range(copies))
+    reprints = [(markup + "<div class=chart></div>", text) for markup, text in made]
+    assert_extracted(spark, reprints + [made_up_page("obfuscated", seed) for seed in range(20, 90)])
+
+
 def test_templates_reach_their_pages_without_broadcasts(spark, large_lookups):
     assert_extracted(spark, [made_up_page("obfuscated", seed) for seed in range(10)])
 
