@@ -5,6 +5,7 @@ independent and uniform over that alphabet; names, paths and counters are not.
 """
 
 import math
+import statistics
 import string
 from collections import Counter
 
@@ -15,13 +16,22 @@ _DIGITS, _UPPER, _LOWER = string.digits, string.ascii_uppercase, string.ascii_lo
 # From narrow to wide.
 ALPHABETS = {
     "base16": (_DIGITS + "abcdef", _DIGITS + "ABCDEF"),
+    "base26": (_UPPER, _LOWER),
     "base32": ("234567" + _UPPER, "234567" + _LOWER),
     "base36": (_DIGITS + _UPPER, _DIGITS + _LOWER),
+    "base52": (_UPPER + _LOWER,),
     "base62": (_DIGITS + _UPPER + _LOWER,),
     "base64": (_DIGITS + _UPPER + _LOWER + "+/", _DIGITS + _UPPER + _LOWER + "_-"),
 }
 _CHARACTERS = _DIGITS + _UPPER + _LOWER + "+/_-"
 _CLASSES = "d" * 10 + "U" * 26 + "l" * 26 + "s" * 4
+_VOWELS = "aeiouy"
+# The letters, from those that are rare in languages of the Latin script to those that are common.
+_LETTER_GRADES = ("jqxz", "bfkvwy", "cdghmpu", "aeilnorst")
+_COMMON_PAIRS = """th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha as
+    ou io le ve co me de hi ri ro ic ne ea ra ce li ch ll be ma si om ur ca el ta la ns di fo ho pe
+    ec pr no ct us ac ot il tr ly nc et ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na ul
+    ni ts mo ow pa im mi ai sh""".split()
 
 
 def _encoding(name: str, alphabet: str) -> str:
@@ -103,14 +113,68 @@ def _serial_correlation() -> str:
     )
 
 
+def _common_letters() -> str:
+    """The test for too many of the letters that words are mostly made of."""
+    grades = [grade for grade, letters in enumerate(_LETTER_GRADES) for _ in letters]
+    found = " + ".join(
+        f"{grade} * (n_letters - length(translate(letters, '{letters}', '')))"
+        for grade, letters in enumerate(_LETTER_GRADES)
+    )
+    mean, variance = sql_double(statistics.mean(grades)), sql_double(statistics.pvariance(grades))
+    return _normal_tail(f"({found} - n_letters * {mean}) / sqrt(n_letters * {variance})")
+
+
+def _common_pairs() -> str:
+    """The test for too many of the pairs of letters that are common in words. Pairs overlap."""
+    share = len(_COMMON_PAIRS) / len(_LOWER) ** 2
+    chained = sum(a[1] == b[0] for a in _COMMON_PAIRS for b in _COMMON_PAIRS) / len(_LOWER) ** 3
+    spread = sql_double(1 + 2 * (chained - share**2) / (share * (1 - share)))
+    pairs = "greatest(n_letters - 1, 1)"
+    found = f"regexp_count(letters, '(?={'|'.join(_COMMON_PAIRS)}).')"
+    excess = f"asin(sqrt({found} / {pairs})) - {sql_double(math.asin(math.sqrt(share)))}"
+    return _normal_tail(f"2 * sqrt({pairs} / {spread}) * ({excess})")
+
+
+def _syllables() -> str:
+    """The test for too many changes between vowels and consonants."""
+    share = len(_VOWELS) / len(_LOWER)
+    variance = "pairs * differ * (1 - differ) + (pairs - 1) * differ * (1 - 2 * differ)"
+    return lets(
+        {
+            "differ": sql_double(2 * share * (1 - share)),
+            "pairs": "greatest(n_letters - 1, 1)",
+            "changes": f"regexp_count(letters, '[{_VOWELS}]+|[^{_VOWELS}]+') - 1",
+        },
+        _normal_tail(f"(changes - pairs * differ) / sqrt({variance})"),
+    )
+
+
+def _surprise(*tests: str) -> str:
+    return " + ".join(f"-ln(greatest(least({test}, 1), 1e-300))" for test in tests)
+
+
 def randomness_p_value(token: str, encoding: str) -> str:
     """The chance that a random token of this length and encoding looks at least as patterned.
 
-    The four tests are combined by Fisher's method. They overlap somewhat, so their sum is read
-    with six degrees of freedom instead of eight (Brown's correction).
+    Without digits, the classes of its characters hardly tell a key from a word, so two tests for
+    language are added. An alphabet of one class leaves nothing to the two tests of classes.
+
+    The four or six tests are combined by Fisher's method. They overlap somewhat, so their sum is
+    read with two degrees of freedom fewer (Brown's correction).
     """
-    tests = (_symbol_uniformity(), _class_uniformity(), _runs(), _serial_correlation())
-    surprise = " + ".join(f"-ln(greatest(least({test}, 1), 1e-300))" for test in tests)
+    of_symbols = _surprise(_symbol_uniformity(), _serial_correlation())
+    of_classes = f"if(size(classes) = 1, 0D, {_surprise(_class_uniformity(), _runs())})"
+    of_language = lets(
+        {
+            "letters": "regexp_replace(lower(tested), '[^a-z]', '')",
+            "n_letters": "greatest(length(letters), 1)",
+        },
+        # Letters and their pairs say much the same, so they count as one test (Bonferroni).
+        _surprise(f"2D * least({_common_letters()}, {_common_pairs()})", _syllables()),
+    )
+    surprise = f"{of_symbols} + {of_classes} + if(contains(marks, 'd'), 0D, {of_language})"
+    has_six = "size(classes) > 1 AND NOT contains(marks, 'd')"
+    further_terms = f"if({has_six}, pow(half, 3D) / 6D + pow(half, 4D) / 24D, 0D)"
     return lets(
         {
             "tested": token,
@@ -119,7 +183,7 @@ def randomness_p_value(token: str, encoding: str) -> str:
             "marks": f"translate(tested, {sql_string(_CHARACTERS)}, {sql_string(_CLASSES)})",
             "n": "double(length(tested))",
             "k": "double(length(alphabet))",
-            "half": f"0.75D * ({surprise})",
+            "half": f"if({has_six}, 5D / 6D, 0.75D) * ({surprise})",
         },
-        "exp(-half) * (1 + half + half * half / 2)",
+        f"exp(-half) * (1 + half + half * half / 2 + {further_terms})",
     )

@@ -1,6 +1,6 @@
 """Finding and redacting secrets: by three known patterns, and by testing tokens for randomness.
 
-Any long token of letters and digits is presumed to be a key until the tests in `randomness` show
+Any long token with a letter in it is presumed to be a key until the tests in `randomness` show
 a pattern in it. Clearing a token is a discovery, and the Benjamini-Hochberg procedure over all
 distinct tokens of the corpus keeps the share of random ones among those cleared at the given rate.
 The tests have more power on longer tokens, so each band of lengths gets a threshold of its own.
@@ -70,8 +70,8 @@ def _tested(matches: str) -> str:
             level=f"if(encoding IS NULL, NULL, int(-{_LEVELS_PER_DECADE} * log10({p_value})))",
         ),
     )
-    mixed = f"filter({matches}, m -> m.value RLIKE '[0-9]' AND m.value RLIKE '[A-Za-z]')"
-    return f"filter(transform({mixed}, m -> {tested}), t -> t.encoding IS NOT NULL)"
+    lettered = f"filter({matches}, m -> m.value RLIKE '[A-Za-z]')"
+    return f"filter(transform({lettered}, m -> {tested}), t -> t.encoding IS NOT NULL)"
 
 
 def _tested_tokens() -> str:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import pytest
 
@@ -40,7 +41,7 @@ def plain_spans(text):
 def random_keys(count):
     rng, alphabets = random.Random(1), [each for group in ALPHABETS.values() for each in group]
     drawn = (rng.choices(rng.choice(alphabets), k=rng.choice([22, 32, 64])) for _ in range(count))
-    return [key for key in map("".join, drawn) if re.search(r"\d", key)]
+    return [*map("".join, drawn)]
 
 
 def p_values(spark, tokens):
@@ -86,6 +87,18 @@ def test_random_keys_are_found_and_patterned_tokens_cleared(spark):
     assert flagged <= set(keys) and len(flagged) > 0.99 * len(keys)
 
 
+def test_keys_without_digits_are_found_and_long_words_cleared(spark):
+    rng, alphabets = random.Random(2), (string.ascii_letters, string.ascii_lowercase)
+    keys = ["".join(rng.choices(a, k=n)) for a in alphabets for n in [20, 24, 32, 64] * 50]
+    words = """internationalization getElementsByClassName AbstractSingletonProxyFactoryBean
+        Donaudampfschifffahrtsgesellschaft anticonstitutionnellement electroencephalography
+        usr/local/share/applications state-of-the-art-methods MAXIMUM_CONNECTION_POOL_SIZE"""
+    texts = keys + words.split()
+    redacted = by_id(redact_secrets(documents(spark, enumerate(texts))))
+    hidden = {text for i, text in enumerate(texts) if redacted[i].text != text}
+    assert hidden <= set(keys) and len(hidden) > 0.99 * len(keys)
+
+
 def test_a_key_is_found_once_even_within_a_patterned_token(spark):
     keys = [key for key in random_keys(200) if key.isalnum()]
     frames = ("https://a.example/services/incoming/webhook/{}/send", "service_account_key_{}")
