@@ -5,6 +5,10 @@ the stretches in which bigrams of any template follow closely on each other. Dic
 2|A ∩ B| / (|A| + |B|), so it can reach `t` only if the sizes differ by a factor of at most
 (2 - t) / t. Templates are listed under every size that they admit, and a passage meets only those
 under its own.
+
+A notice may also be just a part of a longer passage. So wherever the last bigram of a template
+occurs in one, all windows of a fitting size that end there are compared with it. A notice ends with
+the licence's name, without which "licensed under the" would pass for one.
 """
 
 import re
@@ -35,7 +39,7 @@ def _bigrams(text: str) -> str:
 
 
 def _passages(text: str, known: Sequence[int]) -> str:
-    """The distinct bigrams of each stretch of a text that begins and ends with known ones."""
+    """The bigrams of each stretch of a text that begins and ends with known ones."""
     is_known = f"bigram IN ({', '.join(f'{bigram}L' for bigram in known) or 'NULL'})"
     reaches = f"transform(hits, at -> {record(start='at', end=f'at + {_MAX_GAP + 1}')})"
     covered = f"transform(sequence(run.start, run.end - {_MAX_GAP + 1}), at -> bigrams[at])"
@@ -44,7 +48,7 @@ def _passages(text: str, known: Sequence[int]) -> str:
             "bigrams": _bigrams(text),
             "hits": f"array_remove(transform(bigrams, (bigram, at) -> if({is_known}, at, -1)), -1)",
         },
-        f"transform({merged_spans(reaches)}, run -> array_distinct({covered}))",
+        f"transform({merged_spans(reaches)}, run -> {covered})",
     )
 
 
@@ -60,7 +64,8 @@ def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Dat
     return (
         spark.range(0, 1, 1, 1)
         .selectExpr(f"inline(array({', '.join(rows)}))")
-        .selectExpr("license", f"array_distinct({_bigrams('text')}) AS bigrams")
+        .selectExpr("license", f"{_bigrams('text')} AS chain")
+        .selectExpr("license", "array_distinct(chain) AS bigrams", "get(reverse(chain), 0) AS last")
     )
 
 
@@ -75,6 +80,43 @@ def _templates_by_size(templates: DataFrame, min_dice: float) -> DataFrame:
     )
 
 
+def _templates_by_ending(templates: DataFrame) -> DataFrame:
+    """One row, whose `endings` map a bigram to the templates that end with it."""
+    return (
+        templates.where("last IS NOT NULL")
+        .groupBy("last")
+        .agg(F.collect_list(F.struct("license", "bigrams")).alias("ended"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("last", "ended"))).alias("endings"))
+    )
+
+
+def _compared(distinct: str, **more: str) -> str:
+    """How well distinct bigrams match the template `t`. The better match is the greater."""
+    dice = "2 * shared / (size(own) + size(t.bigrams))"
+    return lets(
+        {"own": distinct, "shared": "size(array_intersect(own, t.bigrams))"},
+        record(dice=dice, shared="shared", license="t.license", **more),
+    )
+
+
+def _window_matches(min_dice: float) -> str:
+    """The matches of windows in `passage` that no better one overlaps."""
+    ratio = sql_double(min_dice / (2 - min_dice))
+    sizes = f"sequence(int(size(t.bigrams) * {ratio}), int(ceil(size(t.bigrams) / {ratio})))"
+    opens = "n > 0 AND array_contains(t.bigrams, get(passage, stop - n))"
+    window = "array_distinct(transform(sequence(stop - n, stop - 1), at -> passage[at]))"
+    compared = _compared(window, start="stop - n", end="stop")
+    best = f"array_max(transform(filter({sizes}, n -> {opens}), n -> {compared}))"
+    shorter = "filter(try_element_at(endings, bigram), t -> size(t.bigrams) < size(passage))"
+    ending_here = f"array_max(transform({shorter}, t -> {best}))"
+    by_end = f"transform(passage, (bigram, place) -> {let('stop', 'place + 1', ending_here)})"
+    return let(
+        "near",
+        f"filter({by_end}, m -> m.dice >= {min_dice}D)",
+        "filter(near, m -> NOT exists(near, o -> o.start < m.end AND m.start < o.end AND o > m))",
+    )
+
+
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
@@ -82,10 +124,11 @@ def scan_licences(
 
     Passages are sought in the whole text and, so that neighbouring licences come apart, in each
     paragraph and sentence and from each opening of a long template to the next. A passage takes
-    its closest template from `min_dice` on. The main licence is that of the passage with the most
-    matching bigrams; ties go to the higher Dice and then the later name. Without a match, as for a
-    null or empty text, `license` and `dice` are null and `licenses` is empty. Rows that share an
-    id, null included, are reported as one document. Other columns are ignored.
+    its closest template from `min_dice` on, and so does each window in it that this template does
+    not account for. The main licence is that of the match with the most shared bigrams; ties go to
+    the higher Dice and then the later name. Without a match, as for a null or empty text, `license`
+    and `dice` are null and `licenses` is empty. Rows that share an id, null included, are reported
+    as one document. Other columns are ignored.
 
     Only the templates, which do not grow with the corpus, are collected and broadcast.
     """
@@ -99,17 +142,24 @@ def scan_licences(
         f"filter({_passages(TEXT, known)}, passage -> size(passage) > 1)",
         f"if(size(overall) = 0, overall, concat(overall, flatten({in_parts})))",
     )
-    compared = let(
-        "shared",
-        "size(array_intersect(passage, t.bigrams))",
-        record(dice="2 * shared / (size + size(t.bigrams))", shared="shared", license="t.license"),
+    compared = f"transform(candidates, t -> {_compared('once', bigrams='t.bigrams')})"
+    is_new = "NOT coalesce(array_contains(closest.bigrams, passage[m.end - 1]), false)"
+    brief = record(dice="m.dice", shared="m.shared", license="m.license")
+    matches = lets(
+        {
+            "once": "array_distinct(passage)",
+            "closest": f"array_max(filter({compared}, m -> m.dice >= {min_dice}D))",
+            "entire": f"transform(array(closest), m -> {brief})",
+        },
+        f"if(closest.dice = 1, entire, concat(entire, "
+        f"transform(filter({_window_matches(min_dice)}, m -> {is_new}), m -> {brief})))",
     )
-    matches = f"filter(transform(candidates, t -> {compared}), m -> m.dice >= {min_dice}D)"
     return (
         docs.selectExpr("doc_id", f"explode_outer({passages}) AS passage")
-        .withColumn("size", F.array_size("passage"))
+        .withColumn("size", F.array_size(F.array_distinct("passage")))
         .join(F.broadcast(_templates_by_size(listed, min_dice)), "size", "left")
-        .selectExpr("doc_id", f"array_max({matches}) AS match")
+        .join(F.broadcast(_templates_by_ending(listed)), F.col("size") > 1, "left")
+        .selectExpr("doc_id", f"explode_outer({matches}) AS match")
         .groupBy("doc_id")
         .agg(
             F.max(F.struct("match.shared", "match.dice", "match.license")).alias("main"),

@@ -66,6 +66,21 @@ def test_whole_licences_that_follow_each_other_come_apart(spark):
         assert row.licenses == sorted(FULL_TEXTS)
 
 
+def test_a_notice_is_found_among_common_words_of_other_licences(spark):
+    cases = {
+        "This software is released under the MIT License.": "MIT",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "Under the terms of this software it is released under the ISC License as is": "ISC",
+        "It is released under the MIT License or licensed under the GNU GPL v3": "GPL-3.0 MIT",
+        "Any copy of this software is licensed under the GNU Lesser General Public License, "
+        "version 2.1, without any warranty": "LGPL-2.1",
+        "A copy of this work is licensed under the terms of the copyright holder": "",
+    }
+    found = sorted(scan_licences(documents(spark, enumerate(cases))).collect())
+    assert [" ".join(row.licenses) for row in found] == [*cases.values()]
+    assert [row.dice for row in found] == [1.0] * 5 + [None]
+
+
 def test_identifier_tags_name_only_the_licences_that_are_known(spark):
     names = [*FULL_TEXTS, "Beerware", "Apache-1.1", "EUPL-1.2"]
     tags = (f"// SPDX-License-Identifier: {name}\n{prose(1)}" for name in names)
