@@ -30,7 +30,7 @@ NOT_RANDOM = [
 def plain_spans(text):
     rules = [("assign", f"(?ia){ASSIGNMENT}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate([*rules, ("hex", "[0-9a-f]+", 0, 24)])
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -59,6 +59,16 @@ def test_the_query_matches_plain_patterns_and_spares_clean_texts(spark, larger_d
         assert re.sub(r",random_[^,]*", "", row.spans) == listed
 
 
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_redacted(spark, tmp_path):
+    docs = documents(spark, [(1, "😀 Token = 'hunter2' password=short api_key:" + "0a" * 12)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:18,assign:35:67,hex:43:67"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert queries.secret_report(spark, str(tmp_path)).collect() == [(1, 2, 0, 1, digest, listed)]
+    (redacted,) = redact_secrets(docs).collect()
+    assert redacted.text == "😀 Token = '[SECRET]' password=short api_key:[SECRET]"
+
+
 def test_positions_in_odd_and_very_long_texts(spark):
     texts = [None, "", "😀 é PassWord' : \"hunter2=\" token=short", "secret:token: abcdefgh"]
     texts += ["AKIA" + "A" * 15, "xAKIAAKIA" + "Z" * 12, "f" * 23, "api_key=" + "0a" * 12]
