@@ -3,18 +3,25 @@
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from io import BytesIO
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from kilowatch.llm.common.arrays import flat_bytes, ragged_range, run_bounds
+from kilowatch.llm.common.arrays import flat_bytes, ragged_range, run_bounds, slabs
 
 _SATURATION = 1.2
 _LENGTH_NORMALISATION = 0.75
 # A term is common if this share of all pairs of a query and a passage have it on both sides.
-_COMMON_PAIR_SHARE = 0.002
+_COMMON_PAIR_SHARE = 0.001
+# A term is typical of a shard if this share of its passages hold it.
+_TYPICAL_SHARE = 0.05
 _SCORES_AT_ONCE = 1 << 20
+_QUERIES_AT_ONCE = 256
+_TERMS_AT_ONCE = 1 << 15
+# Sums of the same weights in different orders differ by less than this factor.
+ROUNDING = np.float32(1.001)
 
 
 class CorpusStatistics(NamedTuple):
@@ -33,7 +40,8 @@ class CorpusStatistics(NamedTuple):
 def id_arrays(column: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> list[np.ndarray]:
     """The integers in each value of a binary column."""
     data, offsets = flat_bytes(column)
-    return np.split(data.view(id_type), offsets[1:] // np.dtype(id_type).itemsize)[:-1]
+    ids, bounds = data.view(id_type), (offsets // np.dtype(id_type).itemsize).tolist()
+    return [ids[first:stop] for first, stop in pairwise(bounds)]
 
 
 def term_counts(passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +51,24 @@ def term_counts(passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[bounds[:-1]].astype(passage.dtype), bounds[1:] - bounds[:-1]
 
 
+class Queries:
+    """Some queries of distinct terms, none of them empty, prepared once for many shards."""
+
+    def __init__(self, terms_of: Sequence[np.ndarray]) -> None:
+        self.terms_of, self.sizes = terms_of, np.array([*map(len, terms_of)])
+        cuts = slabs(self.sizes, _TERMS_AT_ONCE)
+        self._blocks = [(np.concatenate(terms_of[cut]), self.sizes[cut]) for cut in cuts]
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Each query's sum of a value per term. The last value stands for all later terms."""
+        sums = [_sums(values.take(terms, mode="clip"), sizes) for terms, sizes in self._blocks]
+        return np.concatenate(sums)
+
+    def terms(self, rows: np.ndarray) -> np.ndarray:
+        """The terms of some of the queries, end to end."""
+        return np.concatenate([self.terms_of[row] for row in rows.tolist()]).astype(np.intp)
+
+
 class InvertedIndex:
     """For each term, the passages of the shard that hold it and its BM25 weight in them.
 
@@ -77,42 +103,125 @@ class InvertedIndex:
     @cached_property
     def terms_of(self) -> list[np.ndarray]:
         """The distinct terms of each passage."""
-        return np.split(self._terms, np.cumsum(self._sizes)[:-1])
+        bounds = [0, *np.cumsum(self._sizes).tolist()]
+        return [self._terms[first:stop] for first, stop in pairwise(bounds)]
+
+    def heaviest(self, among: np.ndarray, count: int) -> np.ndarray:
+        """Marks the `count` of the marked passages whose weights add up to the most."""
+        totals = np.where(among, _sums(self._weights, self._sizes), -1)
+        return among & (np.argsort(np.argsort(-totals)) < count)
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """Every passage's BM25 score for a query of distinct terms."""
-        ((_, scores),) = self.score_blocks([query], np.ones(len(self._sizes), bool))
-        return scores[0]
+        everywhere = np.ones(len(self._sizes), bool)
+        ((_, passages, scores),) = self.score_blocks(Queries([query]), everywhere, np.zeros(1))
+        return scores[0, np.argsort(passages)]
+
+    def score_blocks(
+        self, queries: Queries, among: np.ndarray, floors: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Blocks of some queries, some of the marked passages, and a row of scores for each query.
+
+        A query is in one block at most. A pair is left out only if a bound proves that its score
+        is below the query's floor.
+        """
+        # No score exceeds the sum of the passage's weights, so the heaviest passages come first.
+        totals, floors = _sums(self._weights, self._sizes), floors / ROUNDING
+        passages = np.flatnonzero(among & (totals >= floors.min()))
+        if not len(passages):
+            return
+        passages = passages[np.argsort(-totals[passages], kind="stable")]
+        postings, reach = self._postings(passages), _reach(totals[passages], floors)
+        if floors.any():
+            # What typical terms cannot give a query has to come from a passage's other terms.
+            highest, others = postings.bounds()
+            lacking = floors - queries.totals(highest)
+            unusual = np.argsort(-others, kind="stable")
+            reach = np.minimum(reach, _reach(others, lacking))
+            unusual_reach = _reach(others[unusual], lacking)
+            is_unlike = 2 * unusual_reach < reach
+            reach[is_unlike], unusual_reach[~is_unlike] = 0, 0
+            if len(few := passages[unusual[: unusual_reach.max()]]):
+                yield from self._postings(few).score_blocks(queries, unusual_reach)
+        if reach.any():
+            yield from postings.score_blocks(queries, reach)
+
+    def _postings(self, passages: np.ndarray) -> "_Postings":
+        sizes, ends = self._sizes[passages], np.cumsum(self._sizes)[passages]
+        parts = [*map(slice, (ends - sizes).tolist(), ends.tolist())]
+        terms = np.concatenate([self._terms[part] for part in parts]).astype(np.intp)
+        weights = np.concatenate([self._weights[part] for part in parts])
+        return _Postings(passages, sizes, terms, weights)
+
+
+class _Postings:
+    """The terms and weights of some passages, end to end."""
+
+    def __init__(
+        self, passages: np.ndarray, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ) -> None:
+        self._passages, self._sizes, self._terms, self._weights = passages, sizes, terms, weights
+        # The last entry stands for the terms beyond those held here.
+        self._held = np.append(np.bincount(terms), 0)
+
+    def bounds(self) -> tuple[np.ndarray, np.ndarray]:
+        """The highest weight of each typical term, and what each passage's other terms weigh."""
+        is_typical = self._held >= _TYPICAL_SHARE * len(self._sizes)
+        highest = np.zeros(len(self._held), np.float32)
+        np.maximum.at(highest, self._terms, self._weights)
+        others = _sums(self._weights * ~is_typical.take(self._terms), self._sizes)
+        return highest * is_typical, others
 
     def score_blocks(
-        self, queries: Sequence[np.ndarray], among: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """For each block of queries: its start, and a row of the marked passages' scores each."""
-        marked, count = np.repeat(among, self._sizes), int(among.sum())
-        terms, weights = self._terms[marked], self._weights[marked]
-        holders = np.repeat(np.arange(count), self._sizes[among])
-        demand = np.bincount(np.concatenate(queries), minlength=int(terms.max()) + 1)
-        lengths = np.bincount(terms, minlength=len(demand))
-
-        is_common = lengths * demand > _COMMON_PAIR_SHARE * count * len(queries)
-        dense_row, common = np.cumsum(is_common) - 1, is_common[terms]
-        dense = np.zeros((is_common.sum(), count), np.float32)
-        dense[dense_row[terms[common]], holders[common]] = weights[common]
-
-        listed = np.flatnonzero(~common)[np.argsort(terms[~common], kind="stable")]
-        listed_passages, listed_weights = holders[listed], weights[listed]
-        list_lengths = np.where(is_common, 0, lengths)
-        list_starts = np.cumsum(list_lengths) - list_lengths
-
-        step = max(1, _SCORES_AT_ONCE // max(dense.shape))
-        for first in range(0, len(queries), step):
-            block = queries[first : first + step]
-            asked = np.concatenate(block, dtype=np.intp)
-            askers, common = np.repeat(np.arange(len(block)), [*map(len, block)]), is_common[asked]
-            chosen = np.zeros((len(block), len(dense)), np.float32)
-            chosen[askers[common], dense_row[asked[common]]] = 1
-            scores = chosen @ dense
-            postings = ragged_range(list_starts[asked], list_lengths[asked])
-            cells = np.repeat(askers * count, list_lengths[asked]) + listed_passages[postings]
-            np.add.at(scores.reshape(-1), cells, listed_weights[postings])
-            yield first, scores
+        self, queries: Queries, reach: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each query's scores for at least as many of the first passages as its `reach`."""
+        order = np.argsort(-reach, kind="stable")[: np.count_nonzero(reach)]
+        count, sample = len(self._sizes), order[:: 1 + len(order) // _QUERIES_AT_ONCE]
+        pairs = np.repeat(reach[sample] / reach[sample].sum(), queries.sizes[sample])
+        demand = np.bincount(queries.terms(sample), pairs, len(self._held))[: len(self._held)]
+        is_common = self._held * demand > _COMMON_PAIR_SHARE * count
+
+        # Column 0 takes the terms that are not common, and weighs nothing.
+        column, width = np.cumsum(is_common) * is_common, is_common.sum() + 1
+        columns = column.take(self._terms)
+        listed = np.flatnonzero(columns == 0)
+        dense = _matrix(self._sizes, columns, self._weights, width)
+        dense[:, 0] = 0
+
+        holders = np.searchsorted(np.cumsum(self._sizes), listed, side="right")
+        keys = self._terms[listed] * count + holders
+        by_term = np.argsort(keys)
+        holders, weights = holders[by_term], self._weights[listed[by_term]]
+        list_lengths = np.where(is_common, 0, self._held)
+        list_starts, listed_terms = np.cumsum(list_lengths) - list_lengths, keys[by_term] // count
+
+        step = np.clip(_SCORES_AT_ONCE // max(reach.max(), width), 1, _QUERIES_AT_ONCE)
+        for rows in np.split(order, range(step, len(order), step)):
+            asked, sizes, within = queries.terms(rows), queries.sizes[rows], reach[rows[0]]
+            scores = _matrix(sizes, column.take(asked, mode="clip"), 1, width) @ dense[:within].T
+            lengths = np.bincount(listed_terms[holders < within], minlength=len(self._held))
+            places = np.flatnonzero((lengths > 0).take(asked, mode="clip"))
+            askers, asked = np.searchsorted(np.cumsum(sizes), places, side="right"), asked[places]
+            found = ragged_range(list_starts[asked], lengths[asked])
+            cells = np.repeat(askers * within, lengths[asked]) + holders.take(found)
+            np.add.at(scores.reshape(-1), cells, weights.take(found))
+            yield rows, self._passages[:within], scores
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, np.cumsum(sizes) - sizes)
+
+
+def _reach(bounds: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """For each floor, after how many of the bounds all later ones are below it."""
+    return np.searchsorted(-np.maximum.accumulate(bounds[::-1])[::-1], -floors, side="right")
+
+
+def _matrix(
+    sizes: np.ndarray, columns: np.ndarray, values: np.ndarray | int, width: int
+) -> np.ndarray:
+    """A dense matrix from the number of entries in each row, their columns and their values."""
+    cells = np.zeros(len(sizes) * width, np.float32)
+    cells[np.repeat(np.arange(len(sizes)) * width, sizes) + columns] = values
+    return cells.reshape(-1, width)

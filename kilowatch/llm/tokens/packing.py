@@ -8,7 +8,7 @@ that overflows is cut, and its rest stays open, so only the very last window nee
 
 Seeds ask in batches and are served in turn. One whose hits have gone to those before it takes
 nothing and asks again, so no window settles for worse neighbours. The price of this exact search
-is work that grows with the square of the corpus.
+is work that grows with the square of the corpus, although bounds spare it most of the scores.
 """
 
 import math
@@ -34,6 +34,8 @@ from kilowatch.session import small_table
 from kilowatch.storage.scratch import new_folder, settled
 
 _SHARDS_PER_TASK = 256
+_SHARDS_PER_POOL = 8
+_FEWEST_POOLS = 24
 _SEEDS_AT_ONCE = 4096
 _HITS_AT_ONCE = 1 << 21
 _PASSAGES = (
@@ -239,8 +241,10 @@ def pack_by_retrieval(
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, shards // _SHARDS_PER_TASK)
     sharded = _with_shards(passages, topic_sizes, shards)
     is_short = F.length("ids") < settings.window * tokenizer.id_type.itemsize
-    short = sharded.where(is_short).repartitionById(min(shards, tasks), "shard")
-    index = ShardedIndex(short.sortWithinPartitions("shard"), tokenizer.id_type, corpus)
+    pooled = min(_SHARDS_PER_POOL, max(1, shards // _FEWEST_POOLS))
+    short = sharded.where(is_short).withColumn("pool", F.expr(f"int(shard DIV {pooled})"))
+    pools = short.repartitionById(min(math.ceil(shards / pooled), tasks), "pool")
+    index = ShardedIndex(pools.sortWithinPartitions("pool"), tokenizer.id_type, corpus)
     places = _places(docs.sparkSession, index, shards, settings)
     alone = _own_windows(sharded.where(~is_short), settings.window)
     return _pieces(passages, places.unionByName(alone), tokenizer.id_type)

@@ -10,8 +10,9 @@ from tokenizers import Tokenizer
 
 from kilowatch.llm import queries
 from kilowatch.llm.tokens import packing
-from kilowatch.llm.tokens.bm25 import CorpusStatistics, InvertedIndex
+from kilowatch.llm.tokens.bm25 import CorpusStatistics, InvertedIndex, Queries
 from kilowatch.llm.tokens.packing import PackingSettings, assemble_sequences, pack_by_retrieval
+from kilowatch.llm.tokens.retrieval import ShardedIndex
 from kilowatch.llm.tokens.vocabularies import WORD_TOKENIZER, vocabulary_file
 from tests.llm.support import documents, prose, with_clashing_columns
 
@@ -54,6 +55,50 @@ def test_the_index_scores_as_the_formula_says():
     assert index.scores(query) == pytest.approx(expected)
 
 
+def passages_of_three_languages(count):
+    """Passages of made-up ids, every 40th of them noise; their statistics; all pairs' scores."""
+    rng, passages = np.random.default_rng(2), []
+    for i, length in enumerate(rng.integers(1, 300, count)):
+        ids = rng.zipf(1.3, length) % 100 + i % 3 * 95 if i % 40 else rng.integers(0, 900, length)
+        passages.append(ids.astype("<u2"))
+    passages[-30:] = passages[1:2] * 30
+    counts = np.array([np.bincount(passage, minlength=900) for passage in passages])
+    lengths, holders = counts.sum(axis=1), (counts > 0).sum(axis=0)
+    damping = 1.2 * (0.25 + 0.75 * lengths / lengths.mean())[:, None]
+    weights = np.log((count + 1) / (holders + 0.5)) * counts * 2.2 / (counts + damping)
+    return passages, CorpusStatistics(holders, count, int(lengths.sum())), (counts > 0) @ weights.T
+
+
+def test_most_pairs_are_not_scored_but_all_that_reach_the_floor_are():
+    passages, corpus, expected = passages_of_three_languages(3000)
+    floors, found = np.sort(expected, axis=1)[:, -5], np.full(expected.shape, np.nan)
+    asking, is_open = Queries([*map(np.unique, passages)]), np.arange(3000) % 7 > 0
+    for language in range(3):
+        index = InvertedIndex(passages[language::3], corpus)
+        for rows, columns, scores in index.score_blocks(asking, is_open[language::3], floors):
+            found[np.ix_(rows, 3 * columns + language)] = scores
+    scored = ~np.isnan(found)
+    np.testing.assert_allclose(found[scored], expected[scored], rtol=1e-5)
+    assert scored[(expected >= floors[:, None]) & is_open].all() and not scored[:, ~is_open].any()
+    assert scored[:, is_open].mean() < 0.5
+
+
+@pytest.mark.parametrize("depth", [1, 20])
+def test_hits_from_regrouped_shards_are_those_of_brute_force(spark, depth):
+    passages, corpus, scores = passages_of_three_languages(3000)
+    rows = [(i // 2200, i // 1100, i, i, 0, 0, ids.tobytes()) for i, ids in enumerate(passages)]
+    pools = spark.createDataFrame(rows, "pool shard key doc_id start doc_tokens ids".split())
+    pools = pools.repartitionById(2, F.col("pool").cast("int"))
+    index = ShardedIndex(pools, np.dtype("<u2"), corpus)
+    keys = np.array([row.key for row in sorted(index.numbers().collect())])
+    assert sorted(keys) == [*range(3000)]
+    seeds, is_open = np.arange(2999, 0, -9), np.arange(3000) % 4 > 0
+    for seed, hits in zip(seeds, index.neighbours(seeds, is_open, depth), strict=True):
+        of_seed = scores[keys[seed], keys]
+        assert is_open[hits].all() and len(set(hits)) == depth
+        assert of_seed[hits] == pytest.approx(np.sort(of_seed[is_open])[::-1][:depth], rel=1e-5)
+
+
 def test_the_query_places_every_id_once_and_pads_one_sequence(spark, larger_dir, given_texts):
     pieces = queries.packing_layout(spark, larger_dir).collect()
     lengths = checked_lengths(pieces, given_texts, 2048)
