@@ -36,7 +36,9 @@ from kilowatch.storage.scratch import new_folder, settled
 _SHARDS_PER_TASK = 256
 _SHARDS_PER_POOL = 8
 _FEWEST_POOLS = 24
-_SEEDS_AT_ONCE = 4096
+# Each batch reads the whole index, so it grows with the corpus, between these numbers of seeds.
+_SEEDS_AT_ONCE = (4096, 16384)
+_PASSAGES_PER_SEED = 16
 _HITS_AT_ONCE = 1 << 21
 _PASSAGES = (
     "doc_id bigint, shares_id boolean, start bigint, doc_tokens bigint, topic bigint, ids binary"
@@ -124,7 +126,8 @@ def fill_windows(index: ShardedIndex, window: int) -> Iterator[list[np.ndarray]]
 
     A window has three rows: its passages' numbers, the ids each had left, and those it gives.
     """
-    left, batch = index.lengths.copy(), _SEEDS_AT_ONCE
+    full_batch = int(np.clip(len(index.lengths) // _PASSAGES_PER_SEED, *_SEEDS_AT_ONCE))
+    left, batch = index.lengths.copy(), full_batch
     while unused := np.count_nonzero(left):
         rests = np.flatnonzero((left > 0) & (left < index.lengths))[:batch]
         whole = np.flatnonzero(left == index.lengths)
@@ -150,7 +153,7 @@ def fill_windows(index: ShardedIndex, window: int) -> Iterator[list[np.ndarray]]
         if 2 * waiting > len(seeds):
             batch = max(1, len(seeds) // 2)
         elif 8 * waiting < len(seeds):
-            batch = min(_SEEDS_AT_ONCE, 2 * batch)
+            batch = min(full_batch, 2 * batch)
 
 
 def _places(

@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -156,6 +157,20 @@ def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark, monkeypat
         left[piece.doc_id] -= piece.length
 
 
+def test_a_larger_corpus_takes_no_more_passes_over_its_index():
+    def passes(count):
+        def next_open(seeds, is_open, depth):
+            unused = np.flatnonzero(is_open)
+            return unused.take(np.searchsorted(unused, seeds)[:, None] + [1], mode="wrap")
+
+        index = SimpleNamespace(lengths=np.full(count, 32), neighbours=next_open)
+        windows = [*map(len, packing.fill_windows(index, 64))]
+        assert sum(windows) == count // 2
+        return len(windows)
+
+    assert passes(1 << 17) == passes(1 << 16)
+
+
 def test_a_crowd_of_empty_documents_is_spread_over_shards(spark):
     pieces = packed(spark.range(60_000).selectExpr("id AS doc_id", "'' AS text"))
     sizes = [row[1] for row in pieces.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
