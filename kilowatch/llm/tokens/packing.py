@@ -29,7 +29,7 @@ from kilowatch.llm.common.arrays import cut_bytes, flat_bytes, slabs
 from kilowatch.llm.tokens.bm25 import CorpusStatistics, id_arrays
 from kilowatch.llm.tokens.memo import TEXT_BYTES_AT_ONCE, new_memo
 from kilowatch.llm.tokens.retrieval import ShardedIndex
-from kilowatch.llm.tokens.tokenizing import PackedTokenizer
+from kilowatch.llm.tokens.tokenizing import PackedTokenizer, narrowest_id_type
 from kilowatch.session import small_table
 from kilowatch.storage.scratch import new_folder, settled
 
@@ -55,6 +55,16 @@ class PackingSettings(NamedTuple):
     shard_tokens: int = 2_000_000
 
 
+def _vocabulary_size(spark: SparkSession, shared: Broadcast) -> int:
+    """Asked of a task, as a process that has once loaded a tokenizer keeps much of its memory."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            yield pa.record_batch({"size": [PackedTokenizer(shared.value[0]).vocabulary_size]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(measure, "size bigint").collect()[0][0]
+
+
 def _tokenize(
     shared: Broadcast, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -98,12 +108,12 @@ def _count_terms(
     yield pa.record_batch([used, *(column[used] for column in counts)], names)
 
 
-def _corpus_counts(passages: DataFrame, tokenizer: PackedTokenizer) -> np.ndarray:
+def _corpus_counts(passages: DataFrame, vocabulary_size: int, id_type: np.dtype) -> np.ndarray:
     """The counts of `_count_terms` for the whole corpus. The vocabulary bounds their size."""
-    count = partial(_count_terms, tokenizer.vocabulary_size, tokenizer.id_type)
+    count = partial(_count_terms, vocabulary_size, id_type)
     partial_counts = passages.select("topic", "ids").mapInArrow(count, _TERM_COUNTS)
     terms, *totals = partial_counts.groupBy("term").sum(*partial_counts.columns[1:]).toArrow()
-    counts = np.zeros((3, tokenizer.vocabulary_size), np.int64)
+    counts = np.zeros((3, vocabulary_size), np.int64)
     counts[:, terms.to_numpy()] = [column.to_numpy() for column in totals]
     return counts
 
@@ -113,9 +123,10 @@ def _with_shards(passages: DataFrame, topic_sizes: np.ndarray, shards: int) -> D
     total = max(1, int(topic_sizes.sum()))
     widths = topic_sizes * (shards / total)
     line = {"topic": np.arange(len(widths)), "low": np.cumsum(widths) - widths, "width": widths}
+    used = passages.sparkSession.createDataFrame(pa.table(line).filter(topic_sizes > 0))
     fraction = "(pmod(xxhash64(doc_id, start, salt), 1000000000) + 0.5D) / 1e9"
     return (
-        passages.join(F.broadcast(passages.sparkSession.createDataFrame(pa.table(line))), "topic")
+        passages.join(F.broadcast(used), "topic")
         .withColumn("shard", F.expr(f"int(low + width * {fraction})"))
         .select("shard", "key", "doc_id", "start", "doc_tokens", "ids")
     )
@@ -226,10 +237,11 @@ def pack_by_retrieval(
     `text` are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    tokenizer = PackedTokenizer(definition)
-    if not 0 <= settings.end_id < tokenizer.vocabulary_size:
-        raise SettingsError(f"the vocabulary has no id {settings.end_id} to end documents with")
     shared = docs.sparkSession.sparkContext.broadcast((definition, new_memo()))
+    vocabulary_size = _vocabulary_size(docs.sparkSession, shared)
+    if not 0 <= settings.end_id < vocabulary_size:
+        raise SettingsError(f"the vocabulary has no id {settings.end_id} to end documents with")
+    id_type = narrowest_id_type(vocabulary_size)
     passages = settled(
         docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
         .mapInArrow(partial(_tokenize, shared, settings), _PASSAGES)
@@ -237,20 +249,20 @@ def pack_by_retrieval(
         .withColumn("salt", F.when(F.col("shares_id"), F.monotonically_increasing_id()))
         .withColumn("key", F.monotonically_increasing_id())
     )
-    holders, topic_passages, topic_tokens = _corpus_counts(passages, tokenizer)
+    holders, topic_passages, topic_tokens = _corpus_counts(passages, vocabulary_size, id_type)
     corpus = CorpusStatistics(holders, int(topic_passages.sum()), int(topic_tokens.sum()))
     topic_sizes = _size(topic_tokens, topic_passages, settings)
     shards = max(1, math.ceil(topic_sizes.sum() / settings.shard_tokens))
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, shards // _SHARDS_PER_TASK)
     sharded = _with_shards(passages, topic_sizes, shards)
-    is_short = F.length("ids") < settings.window * tokenizer.id_type.itemsize
+    is_short = F.length("ids") < settings.window * id_type.itemsize
     pooled = min(_SHARDS_PER_POOL, max(1, shards // _FEWEST_POOLS))
     short = sharded.where(is_short).withColumn("pool", F.expr(f"int(shard DIV {pooled})"))
     pools = short.repartitionById(min(math.ceil(shards / pooled), tasks), "pool")
-    index = ShardedIndex(pools.sortWithinPartitions("pool"), tokenizer.id_type, corpus)
+    index = ShardedIndex(pools.sortWithinPartitions("pool"), id_type, corpus)
     places = _places(docs.sparkSession, index, shards, settings)
     alone = _own_windows(sharded.where(~is_short), settings.window)
-    return _pieces(passages, places.unionByName(alone), tokenizer.id_type)
+    return _pieces(passages, places.unionByName(alone), id_type)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -14,6 +14,11 @@ _WORDS_PER_CALL = 200
 _PROBE = "It's  a\tprobe,\n\n of 12 wörds \r\n"
 
 
+def narrowest_id_type(vocabulary_size: int) -> np.dtype:
+    """The type in which the ids of a vocabulary are packed."""
+    return np.dtype("<u2" if vocabulary_size <= 1 << 16 else "<u4")
+
+
 class PackedTokenizer:
     """Gives each text's ids, without added special tokens, packed in the narrowest safe type.
 
@@ -28,7 +33,7 @@ class PackedTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        self.id_type = np.dtype("<u2" if self.vocabulary_size <= 1 << 16 else "<u4")
+        self.id_type = narrowest_id_type(self.vocabulary_size)
         word_by_word = [token for word in _PROBE.split() for token in self._ids(word)]
         self._drops_white_space = self._ids(_PROBE) == word_by_word
         if self._drops_white_space:

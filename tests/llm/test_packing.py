@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from kilowatch.errors import SettingsError
 from kilowatch.llm import queries
-from kilowatch.llm.tokens import packing
+from kilowatch.llm.tokens import packing, retrieval, tokenizing
 from kilowatch.llm.tokens.bm25 import CorpusStatistics, InvertedIndex, Queries
 from kilowatch.llm.tokens.packing import PackingSettings, assemble_sequences, pack_by_retrieval
 from kilowatch.llm.tokens.retrieval import ShardedIndex
@@ -100,6 +101,27 @@ def test_hits_from_regrouped_shards_are_those_of_brute_force(spark, depth):
         assert of_seed[hits] == pytest.approx(np.sort(of_seed[is_open])[::-1][:depth], rel=1e-5)
 
 
+def test_hits_are_collected_as_four_bytes_each_and_held_once(spark, monkeypatch):
+    passages, corpus, _ = passages_of_three_languages(600)
+    rows = [(0, 0, i, i, 0, 0, ids.tobytes()) for i, ids in enumerate(passages)]
+    pool = spark.createDataFrame(rows, "pool shard key doc_id start doc_tokens ids".split())
+    index = ShardedIndex(pool.coalesce(1), np.dtype("<u2"), corpus)
+    fetch, fetched = retrieval.collected, []
+    monkeypatch.setattr(retrieval, "collected", lambda df: fetched.append(fetch(df)) or fetched[-1])
+    hits = index.neighbours(np.arange(600), np.ones(600, bool), 500)
+    assert [*map(len, hits)] == [500] * 600 and fetched[-1].nbytes < 4.1 * 500 * 600
+    received = [np.frombuffer(chunk.buffers()[2], np.uint8) for chunk in fetched[-1][1].chunks]
+    assert all(any(np.shares_memory(row, chunk) for chunk in received) for row in hits)
+
+
+def test_only_tasks_load_the_tokenizer(spark, monkeypatch):
+    monkeypatch.setattr(tokenizing, "Tokenizer", None)
+    rows = [(1, prose(1, 20))]
+    assert len(checked_lengths(packed(documents(spark, rows)).collect(), rows, 2048)) == 1
+    with pytest.raises(SettingsError, match="no id 49408"):
+        packed(documents(spark, rows), end_id=49408)
+
+
 def test_the_query_places_every_id_once_and_pads_one_sequence(spark, larger_dir, given_texts):
     pieces = queries.packing_layout(spark, larger_dir).collect()
     lengths = checked_lengths(pieces, given_texts, 2048)

@@ -6,6 +6,7 @@ import re
 import string
 
 import pytest
+from py4j.java_gateway import get_field
 
 from kilowatch.llm import queries
 from kilowatch.llm.scans.randomness import ALPHABETS, inferred_encoding, randomness_p_value
@@ -144,3 +145,13 @@ def test_redaction_replaces_overlapping_spans_once_and_keeps_the_rest(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert with_secrets(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("scan", [with_secrets, redact_secrets])
+def test_a_scan_does_not_fill_the_lasting_parser_cache(spark, scan):
+    docs, settings = documents(spark, [(1, prose(1, 20))]), spark.conf.getAll
+    parser = spark._jvm.org.apache.spark.sql.catalyst.parser.SqlBaseParser(None).getInterpreter()
+    parser.clearDFA()
+    assert len(scan(docs).collect()) == 1
+    assert sum(len(get_field(dfa, "states")) for dfa in get_field(parser, "decisionToDFA")) < 100
+    assert spark.conf.getAll == settings
