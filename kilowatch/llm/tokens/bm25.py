@@ -17,8 +17,11 @@ _LENGTH_NORMALISATION = 0.75
 _COMMON_PAIR_SHARE = 0.001
 # A term is typical of a shard if this share of its passages hold it.
 _TYPICAL_SHARE = 0.05
-_SCORES_AT_ONCE = 1 << 20
-_QUERIES_AT_ONCE = 256
+# A product reads all the dense weights, however few queries it is for.
+_SCORES_AT_ONCE = 6 << 20
+_QUERIES_AT_ONCE = 512
+_LISTED_AT_ONCE = 1 << 16
+_SAMPLED_QUERIES = 256
 _TERMS_AT_ONCE = 1 << 15
 # Sums of the same weights in different orders differ by less than this factor.
 ROUNDING = np.float32(1.001)
@@ -123,7 +126,7 @@ class InvertedIndex:
         """Blocks of some queries, some of the marked passages, and a row of scores for each query.
 
         A query is in one block at most. A pair is left out only if a bound proves that its score
-        is below the query's floor.
+        is below the query's floor. A block's scores are overwritten by the next.
         """
         # No score exceeds the sum of the passage's weights, so the heaviest passages come first.
         totals, floors = _sums(self._weights, self._sizes), floors / ROUNDING
@@ -177,7 +180,7 @@ class _Postings:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Each query's scores for at least as many of the first passages as its `reach`."""
         order = np.argsort(-reach, kind="stable")[: np.count_nonzero(reach)]
-        count, sample = len(self._sizes), order[:: 1 + len(order) // _QUERIES_AT_ONCE]
+        count, sample = len(self._sizes), order[:: 1 + len(order) // _SAMPLED_QUERIES]
         pairs = np.repeat(reach[sample] / reach[sample].sum(), queries.sizes[sample])
         demand = np.bincount(queries.terms(sample), pairs, len(self._held))[: len(self._held)]
         is_common = self._held * demand > _COMMON_PAIR_SHARE * count
@@ -197,15 +200,20 @@ class _Postings:
         list_starts, listed_terms = np.cumsum(list_lengths) - list_lengths, keys[by_term] // count
 
         step = np.clip(_SCORES_AT_ONCE // max(reach.max(), width), 1, _QUERIES_AT_ONCE)
+        space = np.empty(min(step, len(order)) * reach.max(), np.float32)
         for rows in np.split(order, range(step, len(order), step)):
             asked, sizes, within = queries.terms(rows), queries.sizes[rows], reach[rows[0]]
-            scores = _matrix(sizes, column.take(asked, mode="clip"), 1, width) @ dense[:within].T
+            scores = space[: len(rows) * within].reshape(-1, within)
+            asks = _matrix(sizes, column.take(asked, mode="clip"), 1, width)
+            np.matmul(asks, dense[:within].T, out=scores)
             lengths = np.bincount(listed_terms[holders < within], minlength=len(self._held))
             places = np.flatnonzero((lengths > 0).take(asked, mode="clip"))
-            askers, asked = np.searchsorted(np.cumsum(sizes), places, side="right"), asked[places]
-            found = ragged_range(list_starts[asked], lengths[asked])
-            cells = np.repeat(askers * within, lengths[asked]) + holders.take(found)
-            np.add.at(scores.reshape(-1), cells, weights.take(found))
+            row_starts = np.searchsorted(np.cumsum(sizes), places, side="right") * within
+            starts, lengths = list_starts[asked[places]], lengths[asked[places]]
+            for cut in slabs(lengths, _LISTED_AT_ONCE):
+                found = ragged_range(starts[cut], lengths[cut])
+                cells = np.repeat(row_starts[cut], lengths[cut]) + holders.take(found)
+                np.add.at(space, cells, weights.take(found))
             yield rows, self._passages[:within], scores
 
 

@@ -20,16 +20,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowatch.errors import SettingsError
-from kilowatch.llm.common.arrays import cut_bytes, flat_bytes, slabs
+from kilowatch.llm.common.arrays import cut_bytes, flat_bytes, ragged_range, slabs
 from kilowatch.llm.tokens.bm25 import CorpusStatistics, id_arrays
-from kilowatch.llm.tokens.memo import TEXT_BYTES_AT_ONCE, new_memo
+from kilowatch.llm.tokens.memo import TEXT_BYTES_AT_ONCE
 from kilowatch.llm.tokens.retrieval import ShardedIndex
-from kilowatch.llm.tokens.tokenizing import PackedTokenizer, narrowest_id_type
+from kilowatch.llm.tokens.tokenizing import LazyTokenizer, narrowest_id_type
 from kilowatch.session import small_table
 from kilowatch.storage.scratch import new_folder, settled
 
@@ -60,7 +61,7 @@ def _vocabulary_size(spark: SparkSession, shared: Broadcast) -> int:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _ in batches:
-            yield pa.record_batch({"size": [PackedTokenizer(shared.value[0]).vocabulary_size]})
+            yield pa.record_batch({"size": [shared.value.loaded.vocabulary_size]})
 
     return spark.range(1, numPartitions=1).mapInArrow(measure, "size bigint").collect()[0][0]
 
@@ -69,26 +70,30 @@ def _tokenize(
     shared: Broadcast, settings: PackingSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Passages, each with a topic: the MinHash of its ids, which similar passages tend to share."""
-    definition, memo = shared.value
-    tokenizer = PackedTokenizer(definition)
+    tokenizer = shared.value.loaded
     end = np.array([settings.end_id], tokenizer.id_type).tobytes()
     shuffled = np.random.default_rng(0).permutation(tokenizer.vocabulary_size).astype(np.int32)
     shuffled[settings.end_id] = tokenizer.vocabulary_size - 1
     for batch in batches:
         for slab in slabs(np.diff(flat_bytes(batch["text"])[1]), TEXT_BYTES_AT_ONCE):
             doc_ids = batch["doc_id"][slab].to_pylist()
-            encoded = tokenizer.encode(batch["text"][slab], memo).to_pylist()
-            rows_with_id, passages = Counter(doc_ids), []
-            for doc_id, packed in zip(doc_ids, encoded, strict=True):
-                ids = np.frombuffer(packed + end, tokenizer.id_type)
-                shares_id = rows_with_id[doc_id] > 1
-                for start in range(0, len(ids), settings.window):
-                    part = ids[start : start + settings.window]
-                    topic = int(shuffled.take(part).min())
-                    passages.append((doc_id, shares_id, start, len(ids), topic, part.tobytes()))
-            owners, *columns = zip(*passages)
-            names = ["doc_id", "shares_id", "start", "doc_tokens", "topic", "ids"]
-            yield pa.record_batch([pa.array(owners, pa.int64()), *map(pa.array, columns)], names)
+            rows_with_id = Counter(doc_ids)
+            encoded = pc.binary_join_element_wise(tokenizer.encode(batch["text"][slab]), end, b"")
+            data, offsets = flat_bytes(encoded)
+            ids, offsets = data.view(tokenizer.id_type), offsets // tokenizer.id_type.itemsize
+            counts = -(-np.diff(offsets) // settings.window)
+            owners = np.repeat(np.arange(len(counts)), counts)
+            starts = ragged_range(np.zeros_like(counts), counts) * settings.window
+            firsts = offsets[owners] + starts
+            passages = {
+                "doc_id": batch["doc_id"][slab].take(owners),
+                "shares_id": np.array([rows_with_id[doc_id] > 1 for doc_id in doc_ids])[owners],
+                "start": starts,
+                "doc_tokens": np.diff(offsets)[owners],
+                "topic": np.minimum.reduceat(shuffled[ids], firsts).astype(np.int64),
+                "ids": cut_bytes(ids, np.append(firsts, len(ids))),
+            }
+            yield pa.record_batch(passages)
 
 
 def _count_terms(
@@ -237,7 +242,7 @@ def pack_by_retrieval(
     `text` are ignored.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, new_memo()))
+    shared = docs.sparkSession.sparkContext.broadcast(LazyTokenizer(definition))
     vocabulary_size = _vocabulary_size(docs.sparkSession, shared)
     if not 0 <= settings.end_id < vocabulary_size:
         raise SettingsError(f"the vocabulary has no id {settings.end_id} to end documents with")

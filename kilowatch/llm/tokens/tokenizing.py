@@ -1,6 +1,8 @@
 """Token ids by a tokenizer file of the `tokenizers` library."""
 
+import json
 import os
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from kilowatch.llm.common.arrays import cut_bytes
-from kilowatch.llm.tokens.memo import encode_by_word
+from kilowatch.llm.tokens.memo import encode_by_word, new_memo
+from kilowatch.llm.tokens.plain_words import PlainWords, is_plain
 
 _WORDS_PER_CALL = 200
 _PROBE = "It's  a\tprobe,\n\n of 12 wörds \r\n"
@@ -23,7 +26,7 @@ class PackedTokenizer:
     """Gives each text's ids, without added special tokens, packed in the narrowest safe type.
 
     A tokenizer that drops white space is asked once for each distinct word, which is several times
-    faster. Any other gets whole texts.
+    faster, and not at all for those that `PlainWords` can encode. Any other gets whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -37,13 +40,16 @@ class PackedTokenizer:
         word_by_word = [token for word in _PROBE.split() for token in self._ids(word)]
         self._drops_white_space = self._ids(_PROBE) == word_by_word
         if self._drops_white_space:
+            steps = json.loads(self._tokenizer.to_str())
+            self._plain = PlainWords(steps, self.id_type) if PlainWords.suits(steps) else None
+            self._memo = new_memo()
             # No word holds a line break, so one can separate many words in a single call.
             self._tokenizer.add_special_tokens(["\n"])
 
-    def encode(self, texts: pa.Array, memo: dict) -> pa.Array:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each of some texts, none of which is null."""
         if self._drops_white_space:
-            return encode_by_word(pc.ascii_split_whitespace(texts), self._encode_words, memo)
+            return encode_by_word(pc.ascii_split_whitespace(texts), self._encode_words, self._memo)
         ids = (np.array(self._ids(text), self.id_type).tobytes() for text in texts.to_pylist())
         return pa.array(ids, pa.binary())
 
@@ -51,9 +57,31 @@ class PackedTokenizer:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        if self._plain is None:
+            return self._ask_library(words)
+        plain = is_plain(words)
+        others = self._ask_library(words.filter(pc.invert(plain)))
+        codes = pa.concat_arrays([others, self._plain.encode(words.filter(plain))])
+        return codes.take(pc.rank(plain, tiebreaker="first").to_numpy() - 1)
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        if not len(words):
+            return words
         calls = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
         lines = pc.binary_join(pa.ListArray.from_arrays(calls, words.cast(pa.string())), "\n")
         ids = np.concatenate([np.array(self._ids(f"{x}\n"), np.int32) for x in lines.to_pylist()])
         is_break = ids == self._tokenizer.token_to_id("\n")
         ends = np.flatnonzero(is_break) - np.arange(len(words))
         return cut_bytes(ids[~is_break].astype(self.id_type), np.append(0, ends))
+
+
+class LazyTokenizer:
+    """A definition to be broadcast. Each worker loads it once, and keeps the words it has met."""
+
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+
+    @cached_property
+    def loaded(self) -> PackedTokenizer:
+        """The tokenizer itself."""
+        return PackedTokenizer(self._definition)

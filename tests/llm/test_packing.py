@@ -85,6 +85,16 @@ def test_most_pairs_are_not_scored_but_all_that_reach_the_floor_are():
     assert scored[:, is_open].mean() < 0.5
 
 
+def test_a_large_shard_is_read_once_for_hundreds_of_queries():
+    passages, corpus, expected = passages_of_three_languages(1000)
+    index, asking = InvertedIndex(passages * 12, corpus), Queries([*map(np.unique, passages)])
+    sizes = []
+    for rows, columns, scores in index.score_blocks(asking, np.ones(12_000, bool), np.zeros(1000)):
+        np.testing.assert_allclose(scores, expected[np.ix_(rows, columns % 1000)], rtol=1e-5)
+        sizes.append(len(rows))
+    assert sum(sizes) == 1000 and len(sizes) <= 2
+
+
 @pytest.mark.parametrize("depth", [1, 20])
 def test_hits_from_regrouped_shards_are_those_of_brute_force(spark, depth):
     passages, corpus, scores = passages_of_three_languages(3000)
