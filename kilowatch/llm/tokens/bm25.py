@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from io import BytesIO
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -89,19 +88,19 @@ class InvertedIndex:
         saturated = frequency * (_SATURATION + 1) / (frequency + damping[holders])
         self._weights = (corpus.inverse_frequencies()[self._terms] * saturated).astype(np.float32)
 
-    def to_bytes(self) -> bytes:
+    def to_row(self) -> dict[str, bytes]:
         """The postings, to be stored between searches."""
-        stored = BytesIO()
-        for array in (self._sizes, self._terms, self._weights):
-            np.save(stored, array)
-        return stored.getvalue()
+        arrays = {"sizes": self._sizes, "terms": self._terms, "weights": self._weights}
+        return {name: array.tobytes() for name, array in arrays.items()}
 
     @classmethod
-    def from_bytes(cls, data: bytes) -> "InvertedIndex":
-        """The reverse of `to_bytes`."""
-        index, stored = cls.__new__(cls), BytesIO(data)
-        index._sizes, index._terms, index._weights = (np.load(stored) for _ in range(3))
-        return index
+    def from_rows(cls, rows: pa.RecordBatch, id_type: np.dtype) -> Iterator["InvertedIndex"]:
+        """The reverse of `to_row` for each row, as views that copy nothing."""
+        types = {"sizes": np.int64, "terms": id_type, "weights": np.float32}
+        for arrays in zip(*(id_arrays(rows[name], kind) for name, kind in types.items())):
+            index = cls.__new__(cls)
+            index._sizes, index._terms, index._weights = arrays
+            yield index
 
     @cached_property
     def terms_of(self) -> list[np.ndarray]:
@@ -192,12 +191,12 @@ class _Postings:
         dense = _matrix(self._sizes, columns, self._weights, width)
         dense[:, 0] = 0
 
-        holders = np.searchsorted(np.cumsum(self._sizes), listed, side="right")
-        keys = self._terms[listed] * count + holders
-        by_term = np.argsort(keys)
-        holders, weights = holders[by_term], self._weights[listed[by_term]]
+        # A stable sort of narrow integers takes linear time.
+        terms = self._terms[listed]
+        by_term = np.argsort(terms.astype(np.min_scalar_type(len(self._held))), kind="stable")
+        holders, weights = _owners(listed, self._sizes)[by_term], self._weights[listed[by_term]]
         list_lengths = np.where(is_common, 0, self._held)
-        list_starts, listed_terms = np.cumsum(list_lengths) - list_lengths, keys[by_term] // count
+        list_starts, listed_terms = np.cumsum(list_lengths) - list_lengths, terms[by_term]
 
         step = np.clip(_SCORES_AT_ONCE // max(reach.max(), width), 1, _QUERIES_AT_ONCE)
         space = np.empty(min(step, len(order)) * reach.max(), np.float32)
@@ -208,7 +207,7 @@ class _Postings:
             np.matmul(asks, dense[:within].T, out=scores)
             lengths = np.bincount(listed_terms[holders < within], minlength=len(self._held))
             places = np.flatnonzero((lengths > 0).take(asked, mode="clip"))
-            row_starts = np.searchsorted(np.cumsum(sizes), places, side="right") * within
+            row_starts = _owners(places, sizes) * within
             starts, lengths = list_starts[asked[places]], lengths[asked[places]]
             for cut in slabs(lengths, _LISTED_AT_ONCE):
                 found = ragged_range(starts[cut], lengths[cut])
@@ -221,6 +220,12 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, np.cumsum(sizes) - sizes)
 
 
+def _owners(places: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """In which of some consecutive runs of these sizes each of the ascending places lies."""
+    counts = np.diff(np.searchsorted(places, np.cumsum(sizes)), prepend=0)
+    return np.repeat(np.arange(len(sizes)), counts)
+
+
 def _reach(bounds: np.ndarray, floors: np.ndarray) -> np.ndarray:
     """For each floor, after how many of the bounds all later ones are below it."""
     return np.searchsorted(-np.maximum.accumulate(bounds[::-1])[::-1], -floors, side="right")

@@ -4,6 +4,9 @@ A plain word is Latin or Cyrillic letters and then any punctuation marks. Such a
 lower-cases it and parts it before the marks, so all that is left to do are its merges.
 """
 
+import re
+import string
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -11,9 +14,10 @@ import pyarrow.compute as pc
 
 from kilowatch.llm.common.arrays import cut_bytes, flat_bytes
 
-_MARKS = ".,;:!?"
+# Without the one mark that every added token holds.
+_MARKS = string.punctuation.replace("<", "")
 # Without the capital I with a dot, which is two characters in lower case.
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-žЀ-ҁ]{{1,24}}[{_MARKS}]{{0,3}}$"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-žЀ-ҁ]{{1,24}}[{re.escape(_MARKS)}]{{0,3}}$"
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [
     {"type": "NFC"},

@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from kilowatch.llm.common.arrays import cut_bytes
-from kilowatch.llm.tokens.memo import encode_by_word, new_memo
 from kilowatch.llm.tokens.plain_words import PlainWords, is_plain
+from kilowatch.llm.tokens.word_cache import WordCache
 
 _WORDS_PER_CALL = 200
 _PROBE = "It's  a\tprobe,\n\n of 12 wörds \r\n"
@@ -25,7 +25,7 @@ def narrowest_id_type(vocabulary_size: int) -> np.dtype:
 class PackedTokenizer:
     """Gives each text's ids, without added special tokens, packed in the narrowest safe type.
 
-    A tokenizer that drops white space is asked once for each distinct word, which is several times
+    A tokenizer that drops white space is asked only for words not met lately, which is many times
     faster, and not at all for those that `PlainWords` can encode. Any other gets whole texts.
     """
 
@@ -42,14 +42,14 @@ class PackedTokenizer:
         if self._drops_white_space:
             steps = json.loads(self._tokenizer.to_str())
             self._plain = PlainWords(steps, self.id_type) if PlainWords.suits(steps) else None
-            self._memo = new_memo()
+            self._words = WordCache(self.id_type)
             # No word holds a line break, so one can separate many words in a single call.
             self._tokenizer.add_special_tokens(["\n"])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each of some texts, none of which is null."""
         if self._drops_white_space:
-            return encode_by_word(pc.ascii_split_whitespace(texts), self._encode_words, self._memo)
+            return self._words.encode(texts, self._encode_words)
         ids = (np.array(self._ids(text), self.id_type).tobytes() for text in texts.to_pylist())
         return pa.array(ids, pa.binary())
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -124,6 +125,27 @@ def test_hits_are_collected_as_four_bytes_each_and_held_once(spark, monkeypatch)
     assert all(any(np.shares_memory(row, chunk) for chunk in received) for row in hits)
 
 
+def test_a_stored_index_is_searched_where_it_lies():
+    passages, corpus, expected = passages_of_three_languages(200)
+    halves = [slice(0, 101), slice(101, 200)]
+    rows = pa.RecordBatch.from_pylist([InvertedIndex(passages[x], corpus).to_row() for x in halves])
+    stored = np.frombuffer(rows["terms"].buffers()[2], np.uint8)
+    for half, index in zip(halves, InvertedIndex.from_rows(rows, np.dtype("<u2")), strict=True):
+        assert index.scores(np.unique(passages[5])) == pytest.approx(expected[5, half], rel=1e-5)
+        assert np.shares_memory(index.terms_of[0], stored)
+
+
+def test_hits_from_many_partitions_are_merged_in_few_sorts(monkeypatch):
+    scores = np.random.default_rng(4).permutation(400)
+    lists = np.split(scores << 32 | (1 << 32) - 1 - np.arange(400), range(0, 400, 10))
+    batch = pa.record_batch({"query": [7] * len(lists), "hits": [x.tobytes() for x in lists]})
+    sort, sorted_lists = np.sort, []
+    monkeypatch.setattr(np, "sort", lambda hits: sorted_lists.append(hits) or sort(hits))
+    (merged,) = retrieval._merge_hits(10, [batch[:15], batch[15:]])
+    assert merged["numbers"].to_pylist() == [np.argsort(-scores)[:10].astype(np.uint32).tobytes()]
+    assert len(sorted_lists) <= 6
+
+
 def test_only_tasks_load_the_tokenizer(spark, monkeypatch):
     monkeypatch.setattr(tokenizing, "Tokenizer", None)
     rows = [(1, prose(1, 20))]

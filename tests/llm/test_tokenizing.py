@@ -1,5 +1,7 @@
 import json
 import random
+import string
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from kilowatch.llm.tokens import word_cache
 from kilowatch.llm.tokens.plain_words import is_plain
 from kilowatch.llm.tokens.tokenizing import PackedTokenizer
 from kilowatch.llm.tokens.vocabularies import WORD_TOKENIZER, vocabulary_file
@@ -36,6 +39,14 @@ def test_plain_words_get_the_ids_of_the_library_without_a_call_to_it(definition,
     assert_same_ids_as_the_library(tokenizer, definition, texts)
 
 
+def test_words_that_end_in_any_marks_need_no_call_to_the_library(definition, monkeypatch):
+    marks = string.punctuation.replace("<", "")
+    endings = ["".join(ending) for size in (1, 2, 3) for ending in product(marks, repeat=size)]
+    tokenizer = PackedTokenizer(definition)
+    monkeypatch.setattr(tokenizer, "_tokenizer", None)
+    assert_same_ids_as_the_library(tokenizer, definition, [f"Said{x} s" for x in endings])
+
+
 def test_other_words_get_the_ids_of_the_library_alone_and_among_plain_ones(definition):
     # Made-up odd spellings.
     odd = "İz. it's é, ΟΔΟΣ 12 a.b ... x×y a\0 so.... <|endoftext|> 東京。 " + "a" * 25
@@ -56,3 +67,36 @@ def test_a_tokenizer_with_other_steps_keeps_its_own_ids(definition, change):
     change(steps := json.loads(definition))
     changed = json.dumps(steps)
     assert_same_ids_as_the_library(PackedTokenizer(changed), changed, [prose(2)])
+
+
+def spelling_encoder(id_type, asked):
+    """Gives a word one id for each byte but the x's, and notes the words it is asked for."""
+
+    def encode(words):
+        asked.extend(words.to_pylist())
+        spelled = ([*word.replace(b"x", b"")] for word in words.to_pylist())
+        return pa.array([np.array(ids, id_type).tobytes() for ids in spelled])
+
+    return encode
+
+
+@pytest.mark.parametrize("id_type", ["<u2", "<u4"])
+@pytest.mark.parametrize("slot_bits", [1, 12])
+def test_words_keep_their_own_ids_whatever_shares_their_slot(monkeypatch, id_type, slot_bits):
+    monkeypatch.setattr(word_cache, "_SLOT_BITS", slot_bits)
+    monkeypatch.setattr(word_cache, "_WORDS_AT_ONCE", 7)
+    # Made-up words that differ only at the end, around the most bytes and ids that a slot holds.
+    words = [x * size + end for x in "xa\0" for size in range(19) for end in ("", "b", "é", "\x1c")]
+    rng, cache = random.Random(2), word_cache.WordCache(np.dtype(id_type))
+    texts = [rng.choice(string.whitespace).join(rng.choices(words, k=i % 9)) for i in range(900)]
+    for some in (["\0" * 16], texts, ["", " \n"], []):
+        encoded = cache.encode(pa.array(some, pa.string()), spelling_encoder(id_type, []))
+        expected = [[*b"".join(text.replace("x", "").encode().split())] for text in some]
+        assert [np.frombuffer(ids, id_type).tolist() for ids in encoded.to_pylist()] == expected
+
+
+def test_a_word_met_before_is_not_encoded_again():
+    cache, asked = word_cache.WordCache(np.dtype("<u2")), []
+    for texts in (["one two one", "two"], ["two three\none"]):
+        cache.encode(pa.array(texts), spelling_encoder("<u2", asked))
+    assert asked == [b"one", b"two", b"three"]
