@@ -8,20 +8,26 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from kilowatch.llm.common.arrays import flat_bytes, ragged_range, run_bounds, slabs
+from kilowatch.llm.common.arrays import flat_bytes, run_bounds, slabs
 
 _SATURATION = 1.2
 _LENGTH_NORMALISATION = 0.75
 # A term is common if this share of all pairs of a query and a passage have it on both sides.
 _COMMON_PAIR_SHARE = 0.001
+# Fetching a list for a query costs as much as this many such pairs, however short the list is.
+_PAIRS_PER_LIST = 4
 # A term is typical of a shard if this share of its passages hold it.
 _TYPICAL_SHARE = 0.05
 # A product reads all the dense weights, however few queries it is for.
 _SCORES_AT_ONCE = 6 << 20
 _QUERIES_AT_ONCE = 512
-_LISTED_AT_ONCE = 1 << 16
+_LISTED_AT_ONCE = 1 << 15
 _SAMPLED_QUERIES = 256
 _TERMS_AT_ONCE = 1 << 15
+_PROFILE_SIZE = 1 << 13
+# What a passage costs besides its postings, counted in postings.
+_PASSAGE_SIZE = 32
+_POSTING = np.dtype([("holder", np.int32), ("weight", np.float32)])
 # Sums of the same weights in different orders differ by less than this factor.
 ROUNDING = np.float32(1.001)
 
@@ -46,29 +52,48 @@ def id_arrays(column: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> list[np.
     return [ids[first:stop] for first, stop in pairwise(bounds)]
 
 
-def term_counts(passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of a passage, and how often each occurs."""
-    ordered = np.sort(passage.astype(np.uint32))
-    bounds = run_bounds(ordered)
-    return ordered[bounds[:-1]].astype(passage.dtype), bounds[1:] - bounds[:-1]
+def term_counts(passages: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids of a few passages, end to end, with their passages and their counts."""
+    ids = np.concatenate(passages)
+    bits, wide = (16, np.uint32) if ids.itemsize <= 2 else (32, np.uint64)
+    holders = np.repeat(np.arange(len(passages), dtype=wide) << bits, [*map(len, passages)])
+    pairs = holders | ids.astype(wide)
+    pairs.sort()
+    bounds = run_bounds(pairs)
+    distinct = pairs.take(bounds[:-1])
+    return distinct.astype(ids.dtype), (distinct >> bits).astype(np.intp), np.diff(bounds)
+
+
+class _Runs:
+    """Consecutive runs of values, any of which can be copied out whole."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self._type, offsets = values.dtype, np.append(0, np.cumsum(sizes)) * values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+        self._runs = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)
+
+    def take(self, rows: np.ndarray) -> np.ndarray:
+        """Some of the runs, end to end."""
+        return flat_bytes(self._runs.take(rows))[0].view(self._type)
 
 
 class Queries:
     """Some queries of distinct terms, none of them empty, prepared once for many shards."""
 
     def __init__(self, terms_of: Sequence[np.ndarray]) -> None:
-        self.terms_of, self.sizes = terms_of, np.array([*map(len, terms_of)])
-        cuts = slabs(self.sizes, _TERMS_AT_ONCE)
-        self._blocks = [(np.concatenate(terms_of[cut]), self.sizes[cut]) for cut in cuts]
+        self._terms, self.sizes = np.concatenate(terms_of), np.array([*map(len, terms_of)])
+        self._runs = _Runs(self._terms, self.sizes)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Each query's sum of a value per term. The last value stands for all later terms."""
-        sums = [_sums(values.take(terms, mode="clip"), sizes) for terms, sizes in self._blocks]
-        return np.concatenate(sums)
+        sums = np.empty(len(self.sizes), values.dtype)
+        for rows, part in _stretches(self.sizes):
+            sums[rows] = _sums(values.take(self._terms[part], mode="clip"), self.sizes[rows])
+        return sums
 
     def terms(self, rows: np.ndarray) -> np.ndarray:
         """The terms of some of the queries, end to end."""
-        return np.concatenate([self.terms_of[row] for row in rows.tolist()]).astype(np.intp)
+        return self._runs.take(rows)
 
 
 class InvertedIndex:
@@ -79,14 +104,22 @@ class InvertedIndex:
     """
 
     def __init__(self, passages: Sequence[np.ndarray], corpus: CorpusStatistics) -> None:
-        terms_of, counts = zip(*map(term_counts, passages))
-        self._terms, frequency = np.concatenate(terms_of), np.concatenate(counts)
-        self._sizes = np.array([*map(len, terms_of)])
-        holders = np.repeat(np.arange(len(passages)), self._sizes)
-        relative_length = np.array([*map(len, passages)]) * (corpus.passages / corpus.tokens)
-        damping = _SATURATION * (1 + _LENGTH_NORMALISATION * (relative_length - 1))
-        saturated = frequency * (_SATURATION + 1) / (frequency + damping[holders])
-        self._weights = (corpus.inverse_frequencies()[self._terms] * saturated).astype(np.float32)
+        lengths, rarities = np.array([*map(len, passages)]), corpus.inverse_frequencies()
+        relative_length = lengths * (corpus.passages / corpus.tokens)
+        damping, parts = _SATURATION * (1 + _LENGTH_NORMALISATION * (relative_length - 1)), []
+        for cut in slabs(lengths, _TERMS_AT_ONCE):
+            terms, holders, frequency = term_counts(passages[cut])
+            saturated = frequency * (_SATURATION + 1) / (frequency + damping[cut].take(holders))
+            weights = (rarities.take(terms) * saturated).astype(np.float32)
+            sizes = np.diff(holders.searchsorted(np.arange(cut.stop - cut.start + 1)))
+            parts.append((sizes, terms, weights))
+        self._sizes, self._terms, self._weights = map(np.concatenate, zip(*parts))
+
+    @classmethod
+    def _of(cls, sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> "InvertedIndex":
+        index = cls.__new__(cls)
+        index._sizes, index._terms, index._weights = sizes, terms, weights
+        return index
 
     def to_row(self) -> dict[str, bytes]:
         """The postings, to be stored between searches."""
@@ -98,9 +131,30 @@ class InvertedIndex:
         """The reverse of `to_row` for each row, as views that copy nothing."""
         types = {"sizes": np.int64, "terms": id_type, "weights": np.float32}
         for arrays in zip(*(id_arrays(rows[name], kind) for name, kind in types.items())):
-            index = cls.__new__(cls)
-            index._sizes, index._terms, index._weights = arrays
-            yield index
+            yield cls._of(*arrays)
+
+    @classmethod
+    def joined(cls, indexes: Sequence["InvertedIndex"]) -> "InvertedIndex":
+        """One index of the passages of several, in their order."""
+        parts = [(index._sizes, index._terms, index._weights) for index in indexes]
+        return cls._of(*map(np.concatenate, zip(*parts)))
+
+    def only(self, passages: np.ndarray) -> "InvertedIndex":
+        """The index of some of the passages, in the order given."""
+        taken = (_Runs(each, self._sizes).take(passages) for each in (self._terms, self._weights))
+        return self._of(self._sizes[passages], *taken)
+
+    @property
+    def size(self) -> int:
+        """A measure of the memory that a search needs."""
+        return len(self._terms) + _PASSAGE_SIZE * len(self._sizes)
+
+    @cached_property
+    def profile(self) -> np.ndarray:
+        """A unit vector, which points much the same way for indexes with similar vocabularies."""
+        sample = self._terms[:: 1 + len(self._terms) // _TERMS_AT_ONCE]
+        counts = np.bincount(sample % _PROFILE_SIZE, minlength=_PROFILE_SIZE)
+        return counts / np.linalg.norm(counts)
 
     @cached_property
     def terms_of(self) -> list[np.ndarray]:
@@ -149,11 +203,8 @@ class InvertedIndex:
             yield from postings.score_blocks(queries, reach)
 
     def _postings(self, passages: np.ndarray) -> "_Postings":
-        sizes, ends = self._sizes[passages], np.cumsum(self._sizes)[passages]
-        parts = [*map(slice, (ends - sizes).tolist(), ends.tolist())]
-        terms = np.concatenate([self._terms[part] for part in parts]).astype(np.intp)
-        weights = np.concatenate([self._weights[part] for part in parts])
-        return _Postings(passages, sizes, terms, weights)
+        chosen = self.only(passages)
+        return _Postings(passages, chosen._sizes, chosen._terms, chosen._weights)
 
 
 class _Postings:
@@ -164,14 +215,18 @@ class _Postings:
     ) -> None:
         self._passages, self._sizes, self._terms, self._weights = passages, sizes, terms, weights
         # The last entry stands for the terms beyond those held here.
-        self._held = np.append(np.bincount(terms), 0)
+        self._held = np.zeros(int(terms.max()) + 2, np.int64)
+        np.add.at(self._held, terms, 1)
 
     def bounds(self) -> tuple[np.ndarray, np.ndarray]:
         """The highest weight of each typical term, and what each passage's other terms weigh."""
         is_typical = self._held >= _TYPICAL_SHARE * len(self._sizes)
         highest = np.zeros(len(self._held), np.float32)
         np.maximum.at(highest, self._terms, self._weights)
-        others = _sums(self._weights * ~is_typical.take(self._terms), self._sizes)
+        others, is_other = np.empty(len(self._sizes), np.float32), np.float32(~is_typical)
+        for rows, part in _stretches(self._sizes):
+            weights = self._weights[part] * is_other.take(self._terms[part])
+            others[rows] = _sums(weights, self._sizes[rows])
         return highest * is_typical, others
 
     def score_blocks(
@@ -181,41 +236,79 @@ class _Postings:
         order = np.argsort(-reach, kind="stable")[: np.count_nonzero(reach)]
         count, sample = len(self._sizes), order[:: 1 + len(order) // _SAMPLED_QUERIES]
         pairs = np.repeat(reach[sample] / reach[sample].sum(), queries.sizes[sample])
-        demand = np.bincount(queries.terms(sample), pairs, len(self._held))[: len(self._held)]
-        is_common = self._held * demand > _COMMON_PAIR_SHARE * count
+        asked, known = queries.terms(sample), len(self._held)
+        demand = np.bincount(asked, pairs, known)[:known]
+        fetches = np.bincount(asked, minlength=known)[:known] * (count / reach[sample].sum())
+        fetches *= np.minimum(1, self._held * reach[sample].mean() / count)
+        is_common = self._held * demand + _PAIRS_PER_LIST * fetches > _COMMON_PAIR_SHARE * count
 
         # Column 0 takes the terms that are not common, and weighs nothing.
         column, width = np.cumsum(is_common) * is_common, is_common.sum() + 1
-        columns = column.take(self._terms)
-        listed = np.flatnonzero(columns == 0)
-        dense = _matrix(self._sizes, columns, self._weights, width)
-        dense[:, 0] = 0
+        dense, listed = np.zeros((count, width), np.float32), []
+        for rows, part in _stretches(self._sizes):
+            columns = column.take(self._terms[part])
+            _fill(dense[rows], self._sizes[rows], columns, self._weights[part])
+            listed.append(part.start + np.flatnonzero(columns == 0))
+        dense[:, 0], listed = 0, np.concatenate(listed)
 
         # A stable sort of narrow integers takes linear time.
-        terms = self._terms[listed]
-        by_term = np.argsort(terms.astype(np.min_scalar_type(len(self._held))), kind="stable")
-        holders, weights = _owners(listed, self._sizes)[by_term], self._weights[listed[by_term]]
-        list_lengths = np.where(is_common, 0, self._held)
-        list_starts, listed_terms = np.cumsum(list_lengths) - list_lengths, terms[by_term]
+        postings, terms = np.empty(len(listed), _POSTING), self._terms.take(listed)
+        postings["holder"], postings["weight"] = _owners(listed, self._sizes), self._weights[listed]
+        by_term = np.argsort(terms, kind="stable")
+        lists = _Lists(terms.take(by_term), postings.take(by_term), count)
 
         step = np.clip(_SCORES_AT_ONCE // max(reach.max(), width), 1, _QUERIES_AT_ONCE)
         space = np.empty(min(step, len(order)) * reach.max(), np.float32)
         for rows in np.split(order, range(step, len(order), step)):
             asked, sizes, within = queries.terms(rows), queries.sizes[rows], reach[rows[0]]
             scores = space[: len(rows) * within].reshape(-1, within)
-            asks = _matrix(sizes, column.take(asked, mode="clip"), 1, width)
-            np.matmul(asks, dense[:within].T, out=scores)
-            lengths = np.bincount(listed_terms[holders < within], minlength=len(self._held))
-            places = np.flatnonzero((lengths > 0).take(asked, mode="clip"))
-            row_starts = _owners(places, sizes) * within
-            starts, lengths = list_starts[asked[places]], lengths[asked[places]]
-            for cut in slabs(lengths, _LISTED_AT_ONCE):
-                found = ragged_range(starts[cut], lengths[cut])
-                cells = np.repeat(row_starts[cut], lengths[cut]) + holders.take(found)
-                np.add.at(space, cells, weights.take(found))
+            asks = np.zeros((len(rows), width), np.uint8)
+            _fill(asks, sizes, column.take(asked, mode="clip"), 1)
+            np.matmul(asks.astype(np.float32), dense[:within].T, out=scores)
+            lists = lists.first(within)
+            lists.add_to(scores, asked, sizes)
             yield rows, self._passages[:within], scores
 
 
+class _Lists:
+    """The postings of the terms that are not common in `count` passages, sorted by term."""
+
+    def __init__(self, terms: np.ndarray, postings: np.ndarray, count: int) -> None:
+        self._terms, self._postings, self._count = terms, postings, count
+        bounds = run_bounds(terms)
+        # List 0 is empty. It stands for all terms without postings, as does the last entry.
+        self._lengths = np.diff(bounds, prepend=0)
+        self._list_of = np.zeros(int(terms.max(initial=0)) + 2, np.int32)
+        self._list_of[terms.take(bounds[:-1])] = np.arange(1, len(bounds))
+        self._lists = _Runs(postings, self._lengths)
+
+    def first(self, count: int) -> "_Lists":
+        """The postings of the first passages only."""
+        if count == self._count:
+            return self
+        kept = np.flatnonzero(self._postings["holder"] < count)
+        return _Lists(self._terms.take(kept), self._postings.take(kept), count)
+
+    def add_to(self, scores: np.ndarray, asked: np.ndarray, sizes: np.ndarray) -> None:
+        """Add the weights of the terms that each query asks for to its row of scores."""
+        lists = self._list_of.take(asked, mode="clip")
+        places = np.flatnonzero(lists > 0)
+        lists, row_starts = lists.take(places), _owners(places, sizes) * self._count
+        lengths = self._lengths.take(lists)
+        for cut in slabs(lengths, _LISTED_AT_ONCE):
+            found, cells = self._lists.take(lists[cut]), np.repeat(row_starts[cut], lengths[cut])
+            cells += found["holder"]
+            # A type that was pickled on its way to the task would make `add.at` many times slower.
+            np.add.at(scores.reshape(-1), cells, found["weight"].view(np.float32))
+
+
+def _stretches(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Consecutive runs, few enough at a time for the processor's cache, and their values."""
+    bounds = np.append(0, np.cumsum(sizes))
+    for rows in slabs(sizes, _TERMS_AT_ONCE):
+        yield rows, slice(bounds[rows.start], bounds[rows.stop])
+
+
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, np.cumsum(sizes) - sizes)
 
@@ -231,10 +324,10 @@ def _reach(bounds: np.ndarray, floors: np.ndarray) -> np.ndarray:
     return np.searchsorted(-np.maximum.accumulate(bounds[::-1])[::-1], -floors, side="right")
 
 
-def _matrix(
-    sizes: np.ndarray, columns: np.ndarray, values: np.ndarray | int, width: int
-) -> np.ndarray:
-    """A dense matrix from the number of entries in each row, their columns and their values."""
-    cells = np.zeros(len(sizes) * width, np.float32)
-    cells[np.repeat(np.arange(len(sizes)) * width, sizes) + columns] = values
-    return cells.reshape(-1, width)
+def _fill(
+    matrix: np.ndarray, sizes: np.ndarray, columns: np.ndarray, values: np.ndarray | int
+) -> None:
+    """Set entries of a matrix, given their number in each row, their columns and their values."""
+    cells = np.repeat(np.arange(0, matrix.size, matrix.shape[1]), sizes)
+    cells += columns
+    matrix.reshape(-1)[cells] = values

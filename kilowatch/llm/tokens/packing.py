@@ -90,10 +90,12 @@ def _tokenize(
                 "shares_id": np.array([rows_with_id[doc_id] > 1 for doc_id in doc_ids])[owners],
                 "start": starts,
                 "doc_tokens": np.diff(offsets)[owners],
-                "topic": np.minimum.reduceat(shuffled[ids], firsts).astype(np.int64),
+                "topic": np.minimum.reduceat(shuffled.take(ids), firsts).astype(np.int64),
                 "ids": cut_bytes(ids, np.append(firsts, len(ids))),
             }
             yield pa.record_batch(passages)
+    # The worker outlives its task, and Arrow would keep the memory from those that follow.
+    pa.default_memory_pool().release_unused()
 
 
 def _count_terms(

@@ -17,7 +17,7 @@ from kilowatch.llm.common.arrays import cut_bytes, flat_bytes
 # Without the one mark that every added token holds.
 _MARKS = string.punctuation.replace("<", "")
 # Without the capital I with a dot, which is two characters in lower case.
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-žЀ-ҁ]{{1,24}}[{re.escape(_MARKS)}]{{0,3}}$"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-žЀ-ҁ]{{1,24}}[{re.escape(_MARKS)}]{{0,24}}$"
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -30,6 +30,12 @@ _PRE_TOKENIZERS = [
 ]
 _MODEL = {"type": "BPE", "end_of_word_suffix": "</w>"}
 _OTHER_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
+# Follows the 512 byte tokens, stands between pieces and merges with nothing.
+_GAP = 512
+# A pair's priority is the rank of its merge and then its place in a piece of at most 48 bytes.
+_PLACE_BITS = 6
+_NO_MERGE = (1 << 32) - (1 << _PLACE_BITS)
+_WORDS_AT_ONCE = 1 << 13
 
 
 def _byte_tokens() -> list[str]:
@@ -49,10 +55,13 @@ class PlainWords:
 
     def __init__(self, definition: dict, id_type: np.dtype) -> None:
         ids, merges = definition["model"]["vocab"], definition["model"]["merges"]
-        self._byte_ids = np.array([ids[token] for token in _byte_tokens()], id_type)
-        self._radix = max(ids.values()) + 1
+        self._id_type, self._gap = id_type, max(ids.values()) + 1
+        self._byte_ids = np.array([*(ids[token] for token in _byte_tokens()), self._gap], np.int32)
+        self._radix = np.int64(self._gap + 1)
         self._pairs = pd.Index([ids[left] * self._radix + ids[right] for left, right in merges])
-        self._merged = np.array([ids[left + right] for left, right in merges], id_type)
+        self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
+        lefts, rights = np.meshgrid(self._byte_ids, self._byte_ids, indexing="ij")
+        self._byte_priorities = self._priorities(lefts.ravel(), rights.ravel())
 
     @staticmethod
     def suits(definition: dict) -> bool:
@@ -70,35 +79,60 @@ class PlainWords:
 
     def encode(self, words: pa.Array) -> pa.Array:
         """The packed ids of each of some plain words."""
+        # Words of much the same length need much the same number of merges.
+        order = np.argsort(pc.binary_length(words).to_numpy().astype(np.uint8), kind="stable")
+        words, firsts = words.take(order), range(0, len(words), _WORDS_AT_ONCE)
+        parts = [self._encode(words[first : first + _WORDS_AT_ONCE]) for first in firsts]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks().take(np.argsort(order))
+
+    def _encode(self, words: pa.Array) -> pa.Array:
         lowered = pc.utf8_lower(words.cast(pa.string()))
         data, offsets = flat_bytes(lowered)
-        bounds = np.repeat(offsets, 2)[:-1]
-        bounds[1::2] += pc.binary_length(pc.ascii_rtrim(lowered, _MARKS)).to_numpy()
-        ids, lasts = self._byte_ids.take(data), bounds[1:] - 1
-        ids[lasts] = self._byte_ids[256:].take(data[lasts])
-        is_left = self._merge(ids, bounds)
-        return cut_bytes(ids[is_left], np.append(0, np.cumsum(is_left))[offsets])
-
-    def _merge(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Merge the ids of each piece in place, and mark those that are left.
-
-        Pieces of one length form a matrix. Each merges its best pair and joins the next shorter.
+        letters = pc.binary_length(pc.ascii_rtrim(lowered, _MARKS)).to_numpy()
+        is_last = np.zeros(len(data), bool)
+        is_last[offsets[1:] - 1] = is_last[offsets[:-1] + letters - 1] = True
+        ends = np.flatnonzero(is_last) + 1
+        tokens = np.insert(data + is_last * np.uint16(256), ends, _GAP)
+        ids = self._merge(tokens, np.diff(ends, prepend=0) + 1)
+        is_left = ids != self._gap
+        word_ends = offsets[1:] + np.cumsum(1 + (letters < np.diff(offsets)))
+        bounds = np.append(0, np.cumsum(is_left, dtype=np.int32).take(word_ends - 1))
+        return cut_bytes(ids.compress(is_left).astype(self._id_type), bounds)
+
+    def _priorities(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        # A pair without a merge has the rank -1, which is the largest when unsigned.
+        ranks = self._pairs.get_indexer(lefts * self._radix + rights)
+        return ranks.astype(np.uint32) << _PLACE_BITS
+
+    def _merge(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The ids of pieces of byte tokens that each end in a gap. Merging leaves more gaps.
+
+        All pieces merge their best pair at once, and only the two pairs beside it are looked up.
         """
-        lengths, is_left = np.diff(bounds), np.zeros(len(ids), bool)
-        starts, rows = bounds[:0], ids[:0]
-        for length in range(lengths.max(initial=0), 0, -1):
-            columns, joining = np.arange(length), bounds[np.flatnonzero(lengths == length)]
-            starts = np.append(starts, joining)
-            rows = np.append(rows, ids.take(joining[:, None] + columns)).reshape(-1, length)
-            # A pair without a merge has the rank -1, which is the largest when unsigned.
-            ranks, every = np.full(rows.shape, -1), np.arange(len(rows))
-            pairs = rows[:, :-1].astype(np.int64) * self._radix + rows[:, 1:]
-            ranks[:, :-1] = self._pairs.get_indexer(pairs.ravel()).reshape(pairs.shape)
-            best = ranks.view(np.uint64).argmin(axis=1)
-            rank = ranks[every, best]
-            done, going = every[rank < 0], every[rank >= 0]
-            places = starts[done, None] + columns
-            ids[places], is_left[places] = rows.take(done, axis=0), True
-            rows[going, best[going]] = self._merged[rank[going]]
-            starts, rows = starts[going], rows.take(going, axis=0)[columns != best[going, None] + 1]
-        return is_left
+        starts, count = np.cumsum(sizes) - sizes, len(sizes)
+        owners, every = np.repeat(np.arange(count), sizes), np.arange(len(tokens))
+        places = (every - starts.take(owners)).astype(np.uint8)
+        found = self._byte_priorities.take(tokens * np.intp(_GAP + 1) + np.roll(tokens, -1))
+        # A matrix with a row for each place and a column for each piece.
+        priorities = np.full(sizes.max() * count, _NO_MERGE, np.uint32)
+        priorities[places * np.intp(count) + owners] = found | places
+        # A token's width in bytes stands at its first byte and at its last.
+        ids, widths = self._byte_ids.take(tokens), np.ones(len(tokens), np.uint8)
+        while True:
+            best = priorities.reshape(-1, count).min(axis=0)
+            if not len(going := np.flatnonzero(best < _NO_MERGE)):
+                return ids
+            best = best.take(going).astype(np.intp)
+            place, merged = best & (1 << _PLACE_BITS) - 1, self._merged.take(best >> _PLACE_BITS)
+            left = starts.take(going) + place
+            back, step = widths.take(left - 1), widths.take(left)
+            width = step + widths.take(left + step)
+            ids[left], ids[left + step] = merged, self._gap
+            widths[left] = widths[left + width - 1] = width
+            lefts = np.concatenate([ids.take(left - back), merged])
+            rights = np.concatenate([merged, ids.take(left + width)])
+            # Before a piece's first place comes the last row, which holds no pair.
+            beside = np.stack([place - back, place])
+            found = self._priorities(lefts, rights).reshape(2, -1)
+            priorities[beside * count + going] = found | beside.astype(np.uint32)
+            priorities[(place + step) * count + going] = _NO_MERGE

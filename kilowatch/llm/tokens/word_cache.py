@@ -62,22 +62,27 @@ class WordCache:
             new, offsets = flat_bytes(encode_words(words.dictionary).take(words.indices))
             ids, bounds = np.append(ids, new.view(ids.dtype)), offsets // ids.itemsize
             firsts[missed], counts[missed] = rows.size + bounds[:-1], np.diff(bounds)
-            room = np.arange(rows.shape[1] - self._first_id - 1)
-            kept = missed[(lengths[missed] <= _KEY_BYTES) & (counts[missed] <= len(room))]
-            own = ids.take(firsts[kept, None] + room, mode="clip")
-            parts = [keys[kept].view(self._id_type), own, counts[kept, None].astype(self._id_type)]
-            self._slots[slots[kept]] = np.hstack(parts).ravel().view(self._slots.dtype)
+            room = rows.shape[1] - self._first_id - 1
+            kept = missed[(lengths[missed] <= _KEY_BYTES) & (counts[missed] <= room)]
+            own = _bytes_at(new, (firsts[kept] - rows.size) * ids.itemsize, _ID_BYTES)
+            filled = np.hstack([keys.take(kept, axis=0), own]).view(self._id_type)
+            filled[:, -1] = counts[kept]
+            self._slots.put(slots[kept], filled.view(self._slots.dtype))
         return ids.take(ragged_range(firsts, counts)), counts
 
 
 def _words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return cut_bytes(data.take(ragged_range(starts, lengths)), np.append(0, np.cumsum(lengths)))
+    with_gaps = cut_bytes(data, np.column_stack([starts, starts + lengths]).ravel())
+    return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
 
 def _keys(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The first bytes of each word, padded with zeros, as two integers."""
     # This makes zero stand for the space, so neither padding nor an empty slot looks like a word.
-    coded = np.pad(data ^ _SPACE, (0, _KEY_BYTES))
-    at_each_byte = np.ndarray(len(data), f"V{_KEY_BYTES}", coded, strides=(1,))
-    keys = at_each_byte[starts].view(np.uint64).reshape(-1, 2)
-    return keys & _KEY_MASKS.take(lengths, axis=0, mode="clip")
+    return _bytes_at(data ^ _SPACE, starts, _KEY_BYTES) & _KEY_MASKS.take(lengths, 0, mode="clip")
+
+
+def _bytes_at(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A row of integers for the `size` bytes from each start on, with zeros past the end."""
+    at_each_byte = np.ndarray(len(data) + 1, f"V{size}", np.pad(data, (0, size)), strides=(1,))
+    return at_each_byte[starts].view(np.uint64).reshape(-1, size // 8)

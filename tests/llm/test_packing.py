@@ -112,6 +112,43 @@ def test_hits_from_regrouped_shards_are_those_of_brute_force(spark, depth):
         assert of_seed[hits] == pytest.approx(np.sort(of_seed[is_open])[::-1][:depth], rel=1e-5)
 
 
+def test_used_passages_are_no_longer_read_and_hits_stay_those_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "_PARTITION_TOKENS", 20_000, raising=False)
+    passages, corpus, scores = passages_of_three_languages(1200)
+    rows = [(i % 12, 0, i, i, 0, 0, ids.tobytes()) for i, ids in enumerate(passages)]
+    pools = spark.createDataFrame(rows, "pool shard key doc_id start doc_tokens ids".split())
+    pools = pools.repartitionById(2, F.col("pool").cast("int")).sortWithinPartitions("pool")
+    index = ShardedIndex(pools, np.dtype("<u2"), corpus)
+    keys = np.array([row.key for row in sorted(index.numbers().collect())])
+    apply, read = type(pools).mapInArrow, []
+    monkeypatch.setattr(type(pools), "mapInArrow", lambda df, *x: read.append(df) or apply(df, *x))
+
+    def bytes_searched(is_open):
+        seeds = np.arange(1199, 0, -49)
+        for seed, hits in zip(seeds, index.neighbours(seeds, is_open, 5), strict=True):
+            of_seed = scores[keys[seed], keys]
+            assert is_open[hits].all() and len(set(hits)) == 5
+            assert of_seed[hits] == pytest.approx(np.sort(of_seed[is_open])[::-1][:5], rel=1e-5)
+        searched = [df for df in read if "terms" in df.columns][-1]
+        return searched.selectExpr("sum(length(terms))").first()[0]
+
+    whole, fifth, few, reopened = (bytes_searched(np.arange(1200) % n == 0) for n in (1, 5, 50, 2))
+    assert fifth < 0.3 * whole and few < 0.1 * whole and reopened == whole
+
+
+def test_alike_shards_are_searched_as_one_within_a_bounded_size(monkeypatch):
+    passages, corpus, expected = passages_of_three_languages(1200)
+    shards = [(np.arange(i, 1200, 21), InvertedIndex(passages[i::21], corpus)) for i in range(21)]
+    assert len([*retrieval._join_alike(iter(shards))]) == 3
+    largest = max(index.size for _, index in shards)
+    monkeypatch.setattr(retrieval, "_MOST_JOINED", 2 * largest)
+    joined = [*retrieval._join_alike(iter(shards))]
+    assert sorted(np.concatenate([numbers for numbers, _ in joined])) == [*range(1200)]
+    for numbers, index in joined:
+        assert index.size <= 3 * largest and len(set(numbers % 3)) == 1
+        assert index.scores(np.unique(passages[5])) == pytest.approx(expected[5, numbers], rel=1e-5)
+
+
 def test_hits_are_collected_as_four_bytes_each_and_held_once(spark, monkeypatch):
     passages, corpus, _ = passages_of_three_languages(600)
     rows = [(0, 0, i, i, 0, 0, ids.tobytes()) for i, ids in enumerate(passages)]

@@ -3,6 +3,7 @@ import random
 import string
 from itertools import product
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,17 @@ def test_words_that_end_in_any_marks_need_no_call_to_the_library(definition, mon
     assert_same_ids_as_the_library(tokenizer, definition, [f"Said{x} s" for x in endings])
 
 
+def test_a_merge_looks_up_only_the_two_pairs_beside_it(definition, monkeypatch):
+    tokenizer, looked_up = PackedTokenizer(definition), []
+    find = tokenizer._plain._pairs.get_indexer
+    counting = SimpleNamespace(get_indexer=lambda pairs: looked_up.extend(pairs) or find(pairs))
+    monkeypatch.setattr(tokenizer._plain, "_pairs", counting)
+    # Made-up words of the greatest plain lengths.
+    text = "internationalisationists " + "Я" * 24 + " so" + "!." * 12
+    assert_same_ids_as_the_library(tokenizer, definition, [text])
+    assert 0 < len(looked_up) <= 2 * len(text.encode())
+
+
 def test_other_words_get_the_ids_of_the_library_alone_and_among_plain_ones(definition):
     # Made-up odd spellings.
     odd = "İz. it's é, ΟΔΟΣ 12 a.b ... x×y a\0 so.... <|endoftext|> 東京。 " + "a" * 25
